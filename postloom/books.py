@@ -1,6 +1,6 @@
 """The inputs of a posting run, and the columns that keep separate runs apart."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -37,6 +37,10 @@ class Books:
     cost_centers: DataFrame
     mapping: DataFrame
 
+    def each(self, change: Callable[[DataFrame], DataFrame]) -> "Books":
+        """Apply the same change to all four tables."""
+        return Books(*map(change, (self.listing, self.lines, self.cost_centers, self.mapping)))
+
     def only(self, snapshots: Sequence[str]) -> "Books":
         """Narrow the books to some workbooks, with a filter that reaches the file scans."""
         wanted = F.col("snapshot").isin(list(snapshots))

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -83,6 +84,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=date.fromisoformat, help="post as of this day (YYYY-MM-DD)")
     elif parameter.name == "snapshots":
         command.add_argument(flag, nargs="+", metavar="NAME")
+    elif parameter.name == "header_aliases":
+        command.add_argument(flag, type=json.loads, help='as JSON: {"found": "expected", ...}')
     elif default is False:
         command.add_argument(flag, action="store_true")
     elif isinstance(default, Number):

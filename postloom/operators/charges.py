@@ -54,10 +54,7 @@ def coded_lines(books: Books) -> DataFrame:
 
 
 def by_account(books: Books) -> DataFrame:
-    """The charges: billed net and VAT per `charge_key`. Codes with the same accounts merge.
-
-    The lines may be a stream, in which case the sums are kept as stream state.
-    """
+    """The charges: billed net and VAT per `charge_key`. Codes with the same accounts merge."""
     lines = coded_lines(books)
     return lines.groupBy(*charge_key(lines)).agg(*totals("billed_net", "vat"))
 

@@ -1,6 +1,6 @@
 """Put each invoice's charges in order, without giving a large invoice to a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,26 +30,27 @@ def line_order() -> Column:
 def collective_invoices(rows: DataFrame) -> DataFrame:
     """The invoice numbers that have, in all snapshots together, too many rows for one task."""
     limit = int(rows.sparkSession.conf.get(INVOICE_ROWS_SETTING, str(DEFAULT_INVOICE_ROWS)))
-    return rows.groupBy(*_number_key(rows)).count().where(F.col("count") > limit).drop("count")
+    sizes = rows.where("invoice_no IS NOT NULL").groupBy(*_number_key(rows)).count()
+    return sizes.where(F.col("count") > limit).drop("count")
 
 
 def number_lines(
-    charges: DataFrame, source: DataFrame | None = None, latest_only: bool = False
+    rows: DataFrame, to_charges: Callable[[DataFrame], DataFrame], latest_only: bool = False
 ) -> DataFrame:
-    """Add `line_no`, and the invoice's `first_customer`, `charge_rows` and `residual`.
+    """Make charges of the rows, and add `line_no`, `first_customer`, `charge_rows` and `residual`.
 
-    Invoice sizes are counted first, at once. `source` may name the lines that the charges sum,
-    which are cheaper to count. Ordinary invoices then take one window each, and collective ones
-    are cut into blocks.
+    `to_charges` turns all rows of some invoices into their charges, each with its `net`. Invoice
+    sizes are counted first, at once, from the key columns alone. Ordinary invoices then take one
+    window each, and collective ones are cut into blocks.
 
     With `latest_only`, an invoice that several snapshots hold is kept only from the last of them.
     """
-    collective = collective_invoices(charges if source is None else source)
+    collective = collective_invoices(rows)
     if collective.isEmpty():
-        return _number_whole(charges, latest_only)
-    charges, collective = materialize(charges), materialize(collective)
-    ordinary = charges.join(collective, collective.columns, "left_anti")
-    large = charges.join(collective, collective.columns, "left_semi")
+        return _number_whole(to_charges(rows), latest_only)
+    collective = materialize(collective)
+    ordinary = to_charges(rows.join(collective, collective.columns, "left_anti"))
+    large = materialize(to_charges(rows.join(collective, collective.columns, "left_semi")))
     return _number_whole(ordinary, latest_only).unionByName(_number_in_blocks(large, latest_only))
 
 
@@ -70,7 +71,8 @@ def _number_whole(charges: DataFrame, latest_only: bool) -> DataFrame:
 def _number_in_blocks(charges: DataFrame, latest_only: bool) -> DataFrame:
     """Number within blocks cut along the leading columns of the line order, then add offsets.
 
-    Only one summary row per block is compared across the invoice.
+    Only one summary row per block is compared across the invoice. The window leaves the rows sorted
+    by block, so a merge join brings the offsets to them without moving them again.
     """
     block = [*invoice_key(charges), *BLOCK]
     rows = charges.withColumns(
@@ -88,7 +90,7 @@ def _number_in_blocks(charges: DataFrame, latest_only: bool) -> DataFrame:
     in_block = Window.partitionBy(*block).orderBy("line_order")
     return (
         rows.withColumn("line_no", F.row_number().over(in_block))
-        .join(_place(parts, BLOCK, latest_only).drop("customer_no"), block)
+        .join(_place(parts, BLOCK, latest_only).drop("customer_no").hint("merge"), block)
         .withColumn("line_no", F.expr("CAST(rows_before + line_no AS int)"))
         .drop(*BLOCK, "line_order", "rows_before")
     )

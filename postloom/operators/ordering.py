@@ -36,8 +36,9 @@ def running_total(
     sums = rows.groupBy(*block).agg(F.sum(amount).alias(amount))
     through = running_total(sums, amount, name, group, blocks[:-1], order=blocks[-1])
     offsets = through.selectExpr(*block, f"{name} - {amount} AS before_block")
+    # The window has sorted the rows by block, so a merge join does not move them again.
     return (
-        within.join(offsets, block)
+        within.join(offsets.hint("merge"), block)
         .withColumn(name, F.expr(f"{name} + before_block"))
         .drop("before_block")
     )

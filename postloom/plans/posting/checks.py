@@ -8,8 +8,6 @@ from postloom.feeds import LEASE, PASS_ON, Feed
 from postloom.functions.labels import quoted
 from postloom.operators.accounts import faulty_codes, unmapped_codes
 from postloom.sinks.editions import new_edition
-from postloom.sinks.files import write_files
-from postloom.sinks.formats import text_format
 from postloom.sources.tables import Tables
 from postloom.storage import output_folder
 
@@ -62,12 +60,22 @@ def require_sound_codes(books: Books, report_dir: str) -> None:
 
 def _report_unmapped(tables: Tables, feed: Feed, output_dir: str | None) -> DataFrame:
     missing = unmapped_codes(tables.lines(feed), tables.mapping(feed)).drop("feed")
-    heading = f"Charge codes missing in the {feed.name} mapping:"
-    message = text_format(heading, quoted(F.col("charge_code")))
-    file_name = F.concat(F.url_encode("snapshot"), F.lit(".txt"))
-
     folder = output_folder(tables.spark, output_dir, f"{feed.name}_mapping_check")
     with new_edition(tables.spark, folder) as edition:
         missing = edition.write("unmapped_codes", missing)
-        write_files(edition, "messages", missing, file_name, "charge_code", message)
+        _messages(missing, feed).write.partitionBy("workbook").text(edition.path("messages"))
     return missing
+
+
+def _messages(missing: DataFrame, feed: Feed) -> DataFrame:
+    """For each failing workbook, a heading and then its codes in the order of their first use."""
+    wording = f"%s has charge codes that are missing in the {feed.name} mapping:"
+    headings = missing.select("snapshot", F.format_string(wording, "snapshot").alias("line"))
+    codes = missing.select("snapshot", "first_row_no", quoted(F.col("charge_code")).alias("line"))
+    return (
+        codes.unionByName(headings.distinct(), allowMissingColumns=True)
+        .withColumn("workbook", F.url_encode("snapshot"))
+        .repartition("workbook")
+        .sortWithinPartitions("workbook", "first_row_no")
+        .select("workbook", "line")
+    )

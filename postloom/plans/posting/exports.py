@@ -10,7 +10,7 @@ from postloom.operators.postings import post
 from postloom.plans.posting.checks import RunRefused
 from postloom.plans.posting.monthly import last_books, no_rows
 from postloom.rules import DEFAULT_RULES, PostingRules
-from postloom.schemas import POSTINGS_SCHEMA
+from postloom.schemas import POSTINGS_SCHEMA, TOTAL
 from postloom.sinks.editions import new_edition
 from postloom.sinks.invoice_sheets import (
     read_invoice_csv,
@@ -21,6 +21,10 @@ from postloom.sinks.invoice_sheets import (
 from postloom.sources.tables import Tables
 from postloom.storage import output_folder
 
+FILE_LIST_SCHEMA = (
+    "feed string, invoice_no bigint, path string, data_rows bigint, segment string, "
+    f"first_account string, net {TOTAL}, vat {TOTAL}, gross {TOTAL}, rounding_net {TOTAL}"
+)
 NOT_IN_CSV_RESULT = ("snapshot", "tax_code", "accrual_start", "accrual_periods")
 
 
@@ -40,11 +44,11 @@ def invoice_workbook_export(
     try:
         books = last_books(Tables(spark, input_dir)).dated(run_date)
     except RunRefused as refusal:
-        return _file_list(no_rows(spark, POSTINGS_SCHEMA, refusal, strict))
+        return no_rows(spark, FILE_LIST_SCHEMA, refusal, strict)
     with new_edition(spark, output_folder(spark, output_dir, "invoice_workbooks")) as edition:
         postings = edition.write("postings", post(books, rules))
-        write_invoice_workbooks(edition, postings)
-        return edition.write("files", _file_list(postings))
+        written = write_invoice_workbooks(edition, postings)
+        return edition.write("files", _file_list(written, postings))
 
 
 def invoice_csv_export(
@@ -69,13 +73,14 @@ def invoice_csv_export(
     return read_invoice_csv(edition, postings.schema).drop(*NOT_IN_CSV_RESULT)
 
 
-def _file_list(postings: DataFrame) -> DataFrame:
-    """Control totals for each invoice's workbook."""
-    return postings.groupBy("feed", "invoice_no").agg(
-        sheet_path(postings, "xlsx").alias("path"),
-        F.count("*").alias("data_rows"),
+def _file_list(written: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each written workbook with its number of rows and its invoice's control totals."""
+    invoices = postings.groupBy("feed", "invoice_no").agg(
         F.min_by("segment", "line_no").alias("segment"),
         F.min_by("account", "line_no").alias("first_account"),
         *totals("net", "vat", "gross"),
         F.max_by("net", "line_no").alias("rounding_net"),
     )
+    return invoices.join(written, sheet_path(invoices, "xlsx") == F.col("path")).selectExpr(
+        "feed", "invoice_no", "path", "records AS data_rows", *invoices.columns[2:]
+    )

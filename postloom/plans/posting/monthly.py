@@ -97,8 +97,7 @@ def last_books(tables: Tables) -> Books:
 def store_run(edition: Edition, books: Books, rules: PostingRules) -> DataFrame:
     """Write the tables of one run into an edition, and return its stored postings."""
     books = replace(books, cost_centers=edition.write("cost_centers", books.cost_centers))
-    postings = edition.write("postings", post(books, rules))
-    edition.write("rejected", rejected(books))
+    postings = edition.write_all(postings=post(books, rules), rejected=rejected(books))["postings"]
     edition.write("warnings", residual_warnings(postings, rules))
     return postings
 

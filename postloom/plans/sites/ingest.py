@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from postloom.feeds import FEEDS, LEASE, PASS_ON, Feed
 from postloom.operators.accounts import TARGET_COLUMNS
 from postloom.operators.cost_centers import cost_center_map
-from postloom.operators.joins import lookup
 from postloom.operators.projections import as_mapping, stack_feeds
 from postloom.schemas import VOUCHER_SHEET
 from postloom.sinks.editions import Edition, new_edition
@@ -65,11 +64,12 @@ def site_cost_center_maps(
     maps = cost_center_map(workbooks.sheet_rows(scan, VOUCHER_SHEET))
 
     with new_edition(spark, output_folder(spark, output_dir, "site_cost_centers")) as edition:
-        maps = edition.write("cost_centers", lookup(maps, sound, ["site_id"], "inner"))
+        maps = edition.write_all(
+            cost_centers=maps.join(sound, "site_id"),
+            sites_without_map=files.select("site_id").distinct().join(sound, "site_id", "anti"),
+            **workbooks.problems(scan),
+        )["cost_centers"]
         _write_map_workbooks(edition, sound.select("site_id").join(maps, "site_id", "left"))
-        sites = files.select("site_id").distinct()
-        edition.write("sites_without_map", sites.join(sound, "site_id", "left_anti"))
-        store_problems(edition, scan)
     return maps
 
 
@@ -79,12 +79,6 @@ def mapping_rows(scan: DataFrame) -> DataFrame:
     return stack_feeds(feeds).select("site_id", "feed", "row_no", "charge_code", *TARGET_COLUMNS)
 
 
-def store_problems(edition: Edition, scan: DataFrame) -> None:
-    """Write what a scan could not load into an edition."""
-    edition.write("quarantined_rows", workbooks.quarantined_rows(scan))
-    edition.write("unusable_sheets", workbooks.unusable_sheets(scan))
-
-
 def _ingest_lines(
     spark: SparkSession, input_dir: str, output_dir: str | None, feed: Feed
 ) -> DataFrame:
@@ -99,8 +93,7 @@ def _ingest(
     """Decode once, and publish the typed rows along with what was set aside."""
     spark, scan = scan.sparkSession, materialize(scan)
     with new_edition(spark, output_folder(spark, output_dir, table)) as edition:
-        store_problems(edition, scan)
-        return edition.write(table, typed(scan))
+        return edition.write_all(**{table: typed(scan)}, **workbooks.problems(scan))[table]
 
 
 def _write_map_workbooks(edition: Edition, maps: DataFrame) -> None:

@@ -9,9 +9,11 @@ changed or removed; how long to keep them is for the owner of the folder to deci
 import logging
 import re
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -49,14 +51,28 @@ class Edition:
         stored = self.read(table, rows.schema)
         return stored.selectExpr(*rows.columns) if partition_by else stored
 
+    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Store tables that do not depend on each other side by side, as concurrent Spark jobs."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            in_job = inheritable_thread_target(self.folder.spark)
+            writes = {t: pool.submit(in_job(self.write), t, rows) for t, rows in tables.items()}
+        return {table: write.result() for table, write in writes.items()}
+
 
 @contextmanager
-def new_edition(spark: SparkSession, output_dir: str) -> Iterator[Edition]:
-    """Open the next edition, and publish it if the block ends without an error."""
+def new_edition(
+    spark: SparkSession, output_dir: str, stamp: str | None = None
+) -> Iterator[Edition]:
+    """Open the next edition, and publish it if the block ends without an error.
+
+    A `stamp` names the piece of work, so that `is_done` can tell when it is offered again.
+    """
     numbers = [int(name[1]) for name in _edition_names(Location(spark, output_dir))]
     folder = OwnFolder(spark, output_dir, f"edition-{max(numbers, default=0) + 1:08d}")
     try:
         yield Edition(folder)
+        if stamp is not None:
+            (folder / f"_{stamp}").touch()
     except Exception:
         folder.discard()
         raise
@@ -76,6 +92,12 @@ def current_edition(spark: SparkSession, output_dir: str) -> Edition | None:
     return next(published_editions(spark, output_dir), None)
 
 
+def is_done(spark: SparkSession, output_dir: str, stamp: str) -> bool:
+    """Whether the current edition was published with this stamp."""
+    edition = current_edition(spark, output_dir)
+    return edition is not None and edition.has(f"_{stamp}")
+
+
 def read_appended(
     spark: SparkSession, output_dir: str, table: str, schema: StructType | str
 ) -> DataFrame:

@@ -5,8 +5,9 @@ not hold up for millions of small documents.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -14,57 +15,114 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from postloom.operators.partitioning import spread
 from postloom.sinks.editions import Edition
-from postloom.storage import OwnFolder, task_file_system
+from postloom.storage import OwnFolder, materialize, task_file_system
 
 WRITE_BUFFER_BYTES = 1 << 16
+WRITTEN = pa.struct(
+    {"path": pa.string(), "part": pa.int64(), "records": pa.int64(), "piece": pa.string()}
+)
 
 
 @dataclass(frozen=True)
 class FileFormat:
-    """`record` renders a row as text in the JVM; `write` streams one file's records into it."""
+    """How rows become a file.
+
+    `record` renders a row as text in the JVM. `write` streams up to `part_rows` records into a
+    valid file, and `join` copies the bytes of several such files into one.
+    """
 
     record: Column
+    part_rows: int
     write: Callable[[BinaryIO, Iterator[str]], None]
+    join: Callable[[BinaryIO, Iterator[BinaryIO]], None]
 
 
 def write_files(
     edition: Edition, name: str, rows: DataFrame, path: Column, position: str, format: FileFormat
-) -> int:
-    """Write each row into the file `<edition>/<name>/<path>`, and return the number of files.
+) -> DataFrame:
+    """Write each row into the file `<edition>/<name>/<path>`; return each `path` and its `records`.
 
-    Spark sorts each file's rows by `position`, spilling as needed, and they pass through Python a
-    batch at a time. A file gets its name only when it is complete, so a lost or repeated task
-    leaves no partial file.
+    `position` must number each file's rows from 1 without gaps. A long file is rendered and
+    compressed in parts by many tasks, and only the finished bytes are put together by one. A file
+    gets its name when it is complete, so a lost or repeated task leaves no partial file.
     """
     drafts = OwnFolder(rows.sparkSession, edition.folder.uri, "_drafts")
-    drafts_uri, target_uri, write = drafts.uri, edition.path(name), format.write
-
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, target = task_file_system(target_uri)
-        draft = f"{task_file_system(drafts_uri)[1]}/attempt-{TaskContext.get().taskAttemptId()}"
-        records = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
-        written, made_folder = 0, None
-        for file_path, group in groupby(records, itemgetter(0)):
-            with files.open_output_stream(draft, buffer_size=WRITE_BUFFER_BYTES) as stream:
-                write(stream, map(itemgetter(1), group))
-            final = f"{target}/{file_path}"
-            if (folder := final.rpartition("/")[0]) != made_folder:
-                files.create_dir(folder)
-                made_folder = folder
-            files.move(draft, final)
-            written += 1
-        yield pa.record_batch({"files": [written]})
-
-    (counts,) = (
-        rows.withColumn("path", path)
-        .repartition("path")
+    folders = (drafts.uri, edition.path(name))
+    part_rows, write, join = format.part_rows, format.write, format.join
+
+    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        desk, written = _Desk(*folders), []
+        for (file, part), group in groupby(_tuples(batches), itemgetter(0, 1)):
+            tally = count()
+            with desk.draft() as stream:
+                write(stream, (record for (_, _, record), _ in zip(group, tally)))
+            records = next(tally)
+            if part == 0 and records < part_rows:
+                desk.publish(file)
+                written.append((file, part, records, None))
+            else:
+                written.append((file, part, records, desk.set_aside()))
+        yield pa.RecordBatch.from_struct_array(pa.array(written, WRITTEN))
+
+    def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        desk = _Desk(*folders)
+        for file, group in groupby(_tuples(batches), itemgetter(0)):
+            with desk.draft() as stream:
+                join(stream, desk.open_each(piece for *_, piece in group))
+            desk.publish(file)
+            yield pa.record_batch({"path": [file]})
+
+    placed = rows.withColumns({"path": path, "part": F.expr(f"({position} - 1) DIV {part_rows}")})
+    parts = materialize(
+        spread(placed, "path", "part")
         .sortWithinPartitions("path", position)
-        .select("path", format.record.alias("record"))
-        .mapInArrow(write_partition, "files bigint")
-        .agg(F.sum("files").alias("files"))
-        .collect()
+        .select("path", "part", format.record.alias("record"))
+        .mapInArrow(write_parts, from_arrow_type(WRITTEN))
     )
+    pieces = parts.where("piece IS NOT NULL")
+    if not pieces.isEmpty():
+        in_order = spread(pieces, "path").sortWithinPartitions("path", "part")
+        in_order.mapInArrow(join_parts, "path string").count()
     drafts.discard()
-    return counts.files or 0
+    return parts.groupBy("path").agg(F.sum("records").alias("records"))
+
+
+class _Desk:
+    """One task attempt's place to draft files, which no other attempt writes to."""
+
+    def __init__(self, drafts_uri: str, target_uri: str):
+        self._files, self._target = task_file_system(target_uri)
+        self._draft = f"{task_file_system(drafts_uri)[1]}/{TaskContext.get().taskAttemptId()}"
+        self._pieces = count()
+        self._made_folder = None
+
+    def draft(self) -> AbstractContextManager[BinaryIO]:
+        return self._files.open_output_stream(self._draft, buffer_size=WRITE_BUFFER_BYTES)
+
+    def publish(self, path: str) -> None:
+        """Give the draft its final name."""
+        final = f"{self._target}/{path}"
+        if (folder := final.rpartition("/")[0]) != self._made_folder:
+            self._files.create_dir(folder)
+            self._made_folder = folder
+        self._files.move(self._draft, final)
+
+    def set_aside(self) -> str:
+        """Keep the draft as one piece of a longer file, and tell where."""
+        piece = f"{self._draft}-piece-{next(self._pieces)}"
+        self._files.move(self._draft, piece)
+        return piece
+
+    def open_each(self, pieces: Iterator[str]) -> Iterator[BinaryIO]:
+        for piece in pieces:
+            with self._files.open_input_file(piece) as stream:
+                yield stream
+
+
+def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*batch.to_pydict().values())

@@ -1,16 +1,17 @@
-"""Text files, CSV files and workbooks for `write_files`."""
+"""CSV files and workbooks for `write_files`."""
 
 import csv
 import io
 import re
+import shutil
 import zipfile
-from collections.abc import Iterator, Mapping
-from itertools import chain, islice
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import batched, chain
 from string import ascii_uppercase
 from typing import BinaryIO
 from xml.sax.saxutils import escape
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.sinks.files import FileFormat
@@ -18,19 +19,19 @@ from postloom.sinks.files import FileFormat
 # Each header with the column that goes under it, or with None if it stays blank.
 Headers = Mapping[str, str | None]
 
-# RFC 4180: inner quotes are doubled, and spaces belong to the field.
+# A worksheet has 1,048,576 rows, and the headers take one. CSV files are cut into parts alike.
+PART_ROWS = 1_048_575
+RECORDS_PER_WRITE = 1_000
+# As in RFC 4180, inner quotes are doubled and spaces belong to the field.
 CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-RECORDS_PER_WRITE = 1_000
 
-# A worksheet has 1,048,576 rows, and the headers take one.
-SHEET_DATA_ROWS = 1_048_575
 # Characters that XML cannot hold, and underscores that a reader would take for an escaped one.
-NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4}_)")
-# The namespaces and media types of ECMA-376.
+NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9a-fA-F]{4})")
+# The namespaces, media types and cell markup of ECMA-376.
 SPREADSHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PACKAGE = "http://schemas.openxmlformats.org/package/2006"
@@ -40,34 +41,36 @@ TEXT_CELL = (' t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
 NUMBER_CELL = ("><v>", "</v></c>")
 
 
-def text_format(heading: str, line: Column) -> FileFormat:
-    """UTF-8 text: a heading, then one line for each row."""
+def csv_format(sheet: Headers, part_rows: int = PART_ROWS) -> FileFormat:
+    """UTF-8 CSV with a header record. Null is an empty field."""
+    first_line = io.StringIO()
+    csv.writer(first_line, lineterminator="\n").writerow(sheet)
+    header = first_line.getvalue().encode()
 
     def write(stream: BinaryIO, records: Iterator[str]) -> None:
-        for chunk in _chunks(chain([heading], records)):
+        stream.write(header)
+        for chunk in batched(records, RECORDS_PER_WRITE):
             stream.write(("\n".join(chunk) + "\n").encode())
 
-    return FileFormat(line, write)
+    def join(stream: BinaryIO, pieces: Iterator[BinaryIO]) -> None:
+        stream.write(header)
+        for piece in pieces:
+            piece.seek(len(header))
+            shutil.copyfileobj(piece, stream)
 
-
-def csv_format(sheet: Headers) -> FileFormat:
-    """UTF-8 CSV with a header record. Null is an empty field."""
-    header = io.StringIO()
-    csv.writer(header, lineterminator="").writerow(sheet)
     values = ", ".join(source or "CAST(NULL AS string)" for source in sheet.values())
-    return text_format(header.getvalue(), F.to_csv(F.expr(f"struct({values})"), CSV_DIALECT))
+    return FileFormat(F.to_csv(F.expr(f"struct({values})"), CSV_DIALECT), part_rows, write, join)
 
 
 def workbook_format(
-    sheet: Headers, rows: DataFrame, position: str, sheet_rows: int = SHEET_DATA_ROWS
+    sheet: Headers, rows: DataFrame, position: str, part_rows: int = PART_ROWS
 ) -> FileFormat:
     """An .xlsx workbook. Strings become text cells, numbers number cells, and nulls no cells.
 
-    `position` must number each file's rows from 1 without gaps. After `sheet_rows` rows, the file
-    continues on a further sheet with the same headers.
+    After `part_rows` rows, the file continues on a further worksheet with the same headers.
     """
     types = dict(rows.dtypes)
-    row_number = f"CAST(({position} - 1) % {sheet_rows} + 2 AS string)"
+    row_number = f"CAST(({position} - 1) % {part_rows} + 2 AS string)"
     header, cells = "", []
     for index, (title, source) in enumerate(sheet.items()):
         address = f'<c r="{_column_letters(index)}'
@@ -81,24 +84,35 @@ def workbook_format(
             (opening, closing), value = NUMBER_CELL, f"CAST({source} AS string)"
         cells.append(f"""concat('{address}', {row_number}, '"{opening}', {value}, '{closing}')""")
     record = f"""concat_ws('', '<row r="', {row_number}, '">', {", ".join(cells)}, '</row>')"""
+    top = f'<worksheet xmlns="{SPREADSHEET}"><sheetData><row r="1">{header}</row>'
 
     def write(stream: BinaryIO, records: Iterator[str]) -> None:
         with zipfile.ZipFile(stream, "w") as package:
-            sheets = 0
-            for first in records:
-                sheets += 1
-                body = chain([first], islice(records, sheet_rows - 1))
-                opening = f'<worksheet xmlns="{SPREADSHEET}"><sheetData><row r="1">{header}</row>'
-                content = chain([opening], body, ["</sheetData></worksheet>"])
-                _write_part(package, f"xl/worksheets/sheet{sheets}.xml", content)
-            for name, content in _package_parts(sheets).items():
-                _write_part(package, name, iter([content]))
+            content = chain([top], records, ["</sheetData></worksheet>"])
+            _write_part(package, "xl/worksheets/sheet1.xml", content)
+            _describe_package(package, sheets=1)
 
-    return FileFormat(F.expr(record), write)
+    return FileFormat(F.expr(record), part_rows, write, _join_workbooks)
 
 
-def _package_parts(sheets: int) -> dict[str, str]:
-    """The parts that make a workbook of this many worksheets."""
+def _join_workbooks(stream: BinaryIO, pieces: Iterator[BinaryIO]) -> None:
+    """Gather the only worksheet of each piece in one workbook, without decompressing any."""
+    entries = []
+    for number, piece in enumerate(pieces, start=1):
+        entry = zipfile.ZipFile(piece).infolist()[0]
+        piece.seek(len(entry.FileHeader()))
+        entry.filename = f"xl/worksheets/sheet{number}.xml"
+        entry.header_offset, entry.flag_bits = stream.tell(), 0
+        stream.write(entry.FileHeader())
+        stream.write(piece.read(entry.compress_size))
+        entries.append(entry)
+    with zipfile.ZipFile(stream, "w") as package:
+        package.infolist().extend(entries)
+        _describe_package(package, len(entries))
+
+
+def _describe_package(package: zipfile.ZipFile, sheets: int) -> None:
+    """Add the parts that make a workbook of this many worksheets."""
 
     def each(template: str) -> str:
         return "".join(template.replace("#", str(n)) for n in range(1, sheets + 1))
@@ -112,7 +126,7 @@ def _package_parts(sheets: int) -> dict[str, str]:
 
     tabs = each('<sheet name="Sheet#" sheetId="#" r:id="rId#"/>')
     worksheet = f'<Relationship Id="rId#" Type="{LINK}/worksheet" Target="worksheets/sheet#.xml"/>'
-    return {
+    parts = {
         "xl/workbook.xml": (
             f'<workbook xmlns="{SPREADSHEET}" xmlns:r="{LINK}"><sheets>{tabs}</sheets></workbook>'
         ),
@@ -129,23 +143,20 @@ def _package_parts(sheets: int) -> dict[str, str]:
             + "</Types>"
         ),
     }
+    for name, content in parts.items():
+        _write_part(package, name, [content])
 
 
-def _write_part(package: zipfile.ZipFile, name: str, content: Iterator[str]) -> None:
+def _write_part(package: zipfile.ZipFile, name: str, content: Iterable[str]) -> None:
     """Stream XML into the package. Parts carry no time, so equal rows give equal files."""
     entry = zipfile.ZipInfo(name)
     entry.compress_type = zipfile.ZIP_DEFLATED
     with package.open(entry, "w") as part:
-        for chunk in _chunks(chain([XML_DECLARATION], content)):
+        for chunk in batched(chain([XML_DECLARATION], content), RECORDS_PER_WRITE):
             text = NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", "".join(chunk))
             part.write(text.encode())
 
 
-def _chunks(records: Iterator[str]) -> Iterator[list[str]]:
-    while chunk := list(islice(records, RECORDS_PER_WRITE)):
-        yield chunk
-
-
 def _column_letters(index: int) -> str:
     """The spreadsheet name of a column counted from 0: A to Z, then AA and so on."""
     leading, last = divmod(index, 26)

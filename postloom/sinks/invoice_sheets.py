@@ -12,6 +12,7 @@ from postloom.operators.layout import IMPORT_COLUMNS, IMPORT_SHEET
 from postloom.sinks.editions import Edition
 from postloom.sinks.files import write_files
 from postloom.sinks.formats import CSV_DIALECT, csv_format, workbook_format
+from postloom.storage import materialize
 
 SHEETS = "sheets"
 
@@ -22,14 +23,14 @@ def sheet_path(invoices: DataFrame, extension: str) -> Column:
     return F.concat(F.concat_ws("/", *parts), F.lit(f".{extension}"))
 
 
-def write_invoice_workbooks(edition: Edition, postings: DataFrame) -> int:
-    """Write the postings of one snapshot, or of one per site, as workbooks, and count the files."""
+def write_invoice_workbooks(edition: Edition, postings: DataFrame) -> DataFrame:
+    """Write the postings of one snapshot, or of one per site, as workbooks, and list the files."""
     workbook = workbook_format(IMPORT_SHEET, postings, "line_no")
     return write_files(edition, SHEETS, postings, sheet_path(postings, "xlsx"), "line_no", workbook)
 
 
-def write_invoice_csv(edition: Edition, postings: DataFrame) -> int:
-    """Write the postings of one snapshot, or of one per site, as CSV, and count the files."""
+def write_invoice_csv(edition: Edition, postings: DataFrame) -> DataFrame:
+    """Write the postings of one snapshot, or of one per site, as CSV, and list the files."""
     path = sheet_path(postings, "csv")
     return write_files(edition, SHEETS, postings, path, "line_no", csv_format(IMPORT_SHEET))
 
@@ -40,7 +41,7 @@ def read_invoice_csv(edition: Edition, posting_schema: StructType) -> DataFrame:
     schema = ", ".join(f"{c.name} {types.get(c.source, 'string')}" for c in IMPORT_COLUMNS)
     leftmost = {c.source: c.name for c in reversed(IMPORT_COLUMNS) if c.source}
     # A file with line breaks inside its fields is never split, so its records get running ids.
-    records = (
+    records = materialize(
         edition.folder.spark.read.schema(schema)
         .options(**CSV_DIALECT, header=True, multiLine=True, lineSep="\n", mode="FAILFAST")
         .option("recursiveFileLookup", True)

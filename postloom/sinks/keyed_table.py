@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from postloom.operators.joins import lookup
 from postloom.operators.snapshots import superseded_versions
-from postloom.sinks.editions import new_edition, published_editions
+from postloom.sinks.editions import current_edition, is_done, new_edition, published_editions
 
 CHANGED_ROWS = "changed_rows"
 ALL_ROWS = "all_rows"
@@ -47,10 +47,16 @@ class KeyedTable:
         rows = lookup(near, wanted.distinct(), wanted.columns, "left_semi")
         return self._newest(rows, len(loads))
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Store a load, and return its rows as stored."""
+    def upsert(self, rows: DataFrame, stamp: str | None = None) -> DataFrame:
+        """Store a load, and return its rows as stored.
+
+        Rows that were worked out from the table itself must not be applied twice. Give such a load
+        a `stamp`: if the last load had the same one, that load stands and its rows are returned.
+        """
+        if stamp is not None and is_done(self.spark, self.folder, stamp):
+            return current_edition(self.spark, self.folder).read(CHANGED_ROWS, self.schema)
         earlier = self._loads()
-        with new_edition(self.spark, self.folder) as edition:
+        with new_edition(self.spark, self.folder, stamp) as edition:
             stored = edition.write(CHANGED_ROWS, rows)
             if len(earlier) >= self.merge_after:
                 loads = [edition.path(CHANGED_ROWS), *earlier]

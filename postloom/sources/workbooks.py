@@ -3,17 +3,18 @@
 Python only unpacks cell text. Numbers are read, checked and typed by Spark expressions.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
 from postloom.feeds import FEEDS
 from postloom.functions.numbers import parse_number
 from postloom.operators.joins import lookup
+from postloom.operators.partitioning import spread
 from postloom.operators.snapshots import latest_snapshot, without_lock_files
 from postloom.schemas import DATA_FOLDER, DELIVERED_SHEETS, MAPPING_FOLDER, TEXT, Sheet
 from postloom.sources import xlsx
@@ -59,32 +60,28 @@ def is_mapping_file() -> Column:
     return (F.col("folder") == MAPPING_FOLDER) & F.col("file_name").isin(*MAPPING_SHEETS)
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal files out over all cores, whatever site they belong to.
-
-    The number of tasks is fixed, because a workbook is far more work than its size suggests.
-    """
-    spark = files.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism), *FILE_KEY)
-
-
-def scan_workbooks(files: DataFrame, sheets: Sequence[Sheet] = DELIVERED_SHEETS) -> DataFrame:
+def scan_workbooks(
+    files: DataFrame,
+    sheets: Sequence[Sheet] = DELIVERED_SHEETS,
+    header_aliases: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Decode `sheets` from every data file, and the first tab from every mapping file.
 
     Each pair of file and sheet gives one record with a `status` and no `row_no`. If the status is
     `ok`, each data row gives a record too, with its `cells` as text in the order of the sheet's
     fields, their `numbers`, and the `bad_cells` that should be numbers but are not. `table` tells
     the kinds of sheet apart. No damage to a file stops the scan.
+
+    Headers must match exactly. `header_aliases` maps other spellings to the headers they stand for.
     """
+    aliases = dict(header_aliases or {})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = _records(batches, sheets)
-        while chunk := list(islice(records, ROWS_PER_BATCH)):
+        for chunk in batched(_records(batches, sheets, aliases), ROWS_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, RECORD))
 
-    contents = spread(files.select("site_id", "folder", "file_name", "content"))
-    decoded = contents.mapInArrow(decode, from_arrow_schema(pa.schema(RECORD)))
+    contents = spread(files.select("site_id", "folder", "file_name", "content"), *FILE_KEY)
+    decoded = contents.mapInArrow(decode, from_arrow_type(RECORD))
     return _with_numbers(decoded, [*sheets, *MAPPING_SHEETS.values()])
 
 
@@ -103,14 +100,18 @@ def has_bad_cell() -> Column:
     return F.array_size("bad_cells") > 0
 
 
-def quarantined_rows(scan: DataFrame) -> DataFrame:
-    """The data rows that have a bad cell, with the text of all their cells."""
-    return scan.where(has_bad_cell()).select(*FILE_KEY, "table", "row_no", "cells", "bad_cells")
-
+def problems(scan: DataFrame) -> dict[str, DataFrame]:
+    """What a scan could not load, as two tables by name.
 
-def unusable_sheets(scan: DataFrame) -> DataFrame:
-    """The sheets that gave no rows because they, or their files, cannot be read."""
-    return scan.where(F.col("status") != OK).select(*FILE_KEY, "table", "status", "missing_headers")
+    `quarantined_rows` has the data rows with a bad cell, with the text of all their cells.
+    `unusable_sheets` has the sheets that gave no rows because they or their files cannot be read.
+    """
+    sheet = [*FILE_KEY, "table"]
+    bad_rows, bad_sheets = scan.where(has_bad_cell()), scan.where(F.col("status") != OK)
+    return {
+        "quarantined_rows": bad_rows.select(*sheet, "row_no", "cells", "bad_cells"),
+        "unusable_sheets": bad_sheets.select(*sheet, "status", "missing_headers"),
+    }
 
 
 def sheet_summary(scan: DataFrame, *more: Column) -> DataFrame:
@@ -142,7 +143,9 @@ def _with_numbers(decoded: DataFrame, sheets: Iterable[Sheet]) -> DataFrame:
     )
 
 
-def _records(batches: Iterator[pa.RecordBatch], sheets: Sequence[Sheet]) -> Iterator[tuple]:
+def _records(
+    batches: Iterator[pa.RecordBatch], sheets: Sequence[Sheet], aliases: Mapping[str, str]
+) -> Iterator[tuple]:
     for batch in batches:
         for file in zip(*batch.columns):
             site_id, folder, file_name, content = (value.as_py() for value in file)
@@ -151,13 +154,15 @@ def _records(batches: Iterator[pa.RecordBatch], sheets: Sequence[Sheet]) -> Iter
             except xlsx.DAMAGE:
                 workbook = None
             for sheet in [MAPPING_SHEETS[file_name]] if folder == MAPPING_FOLDER else sheets:
-                status, missing_headers, rows = _read_sheet(workbook, sheet)
+                status, missing_headers, rows = _read_sheet(workbook, sheet, aliases)
                 origin = (site_id, file_name, sheet.table, sheet.tab, status, missing_headers)
                 yield (*origin, None, None)
                 yield from (origin + row for row in rows)
 
 
-def _read_sheet(workbook: xlsx.Workbook | None, sheet: Sheet) -> tuple[str, str | None, list]:
+def _read_sheet(
+    workbook: xlsx.Workbook | None, sheet: Sheet, aliases: Mapping[str, str]
+) -> tuple[str, str | None, list]:
     """A sheet's status, missing headers and data rows.
 
     Rows are held back until the sheet has been read to its end, so that a sheet which is damaged
@@ -172,7 +177,7 @@ def _read_sheet(workbook: xlsx.Workbook | None, sheet: Sheet) -> tuple[str, str
         stored_rows = workbook.rows(tab)
         number, headers = next(stored_rows, (0, {}))
         right_to_left = sorted(headers.items(), reverse=True) if number == 1 else []
-        column_of = {header: column for column, header in right_to_left}
+        column_of = {aliases.get(header, header): column for column, header in right_to_left}
         if missing := sorted(set(sheet.headers) - set(column_of)):
             return MISSING_HEADER, "|".join(missing), []
         columns = [column_of[header] for header in sheet.headers]

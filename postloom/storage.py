@@ -87,9 +87,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.uri
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table, which outlives any executor, and read them back."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a scratch table, which outlives any executor, and read them back.
+
+    A stream's batch belongs to a session of its own; pass `spark` to go on in the job's session.
+    """
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -10,13 +10,13 @@ PROGRESS = "progress"
 
 
 def catch_up(
-    updates: DataFrame, output_dir: str, store_batch: Callable[[DataFrame, int], object]
+    updates: DataFrame, output_dir: str, store_batch: Callable[[DataFrame, str], object]
 ) -> None:
-    """Pass each new batch of updates, with its number, to `store_batch`."""
+    """Pass each new batch of updates to `store_batch`, with a stamp that a replay repeats."""
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output_dir}/{PROGRESS}")
-        .foreachBatch(store_batch)
+        .foreachBatch(lambda batch, number: store_batch(batch, f"BATCH_{number}"))
         .trigger(availableNow=True)
         .start()
     )

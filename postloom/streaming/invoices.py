@@ -1,5 +1,7 @@
 """Postings, control totals and missing codes, kept current as invoice lines arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,19 +20,25 @@ from postloom.streaming.batches import catch_up, keep_table
 def keep_postings(books: Books, output_dir: str, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
     """Keep the table `postings` balanced for books whose `lines` are a stream.
 
-    A late line can change its invoice's sums, numbering, segment and rounding line, so each invoice
-    that a batch touches is posted anew from its stored `charges`. Other invoices are left alone.
+    A late line can change its invoice's sums, numbering, segment and rounding line. So a batch is
+    added to the stored `charges` of the invoices that it touches, and those are posted anew. The
+    sums are kept in a table rather than as stream state because Spark does not split hot join keys
+    in a stateful stream.
     """
     sums = by_account(books)
-    spark, invoice = sums.sparkSession, invoice_key(sums)
-    charges = KeyedTable(spark, f"{output_dir}/charges", sums.schema, charge_key(sums))
+    spark, invoice, charge = sums.sparkSession, invoice_key(sums), charge_key(sums)
+    charges = KeyedTable(spark, f"{output_dir}/charges", sums.schema, invoice)
     postings = KeyedTable(spark, f"{output_dir}/postings", POSTINGS_SCHEMA, invoice)
 
-    def repost(batch: DataFrame, _: int) -> None:
-        touched = charges.upsert(batch).select(*invoice)
-        postings.upsert(balance(materialize(charges.matching(touched)), rules))
+    def repost(batch: DataFrame, stamp: str) -> None:
+        # The batch has no more snapshots than there have been deliveries.
+        snapshots = [row.snapshot for row in batch.select("snapshot").distinct().collect()]
+        added = materialize(by_account(replace(books, lines=batch).only(snapshots)), spark)
+        so_far = added.unionByName(charges.matching(added.select(*invoice)))
+        summed = so_far.groupBy(*charge).agg(*totals("billed_net", "vat"))
+        postings.upsert(balance(charges.upsert(summed, stamp), rules))
 
-    catch_up(sums, output_dir, repost)
+    catch_up(books.lines, output_dir, repost)
     return postings.read()
 
 

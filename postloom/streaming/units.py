@@ -39,7 +39,7 @@ def keep_unit_spend(lines: DataFrame, voucher: DataFrame, output_dir: str) -> Da
     cost_centers = KeyedTable(spark, f"{output_dir}/cost_center_spend", sums.schema, cost_center)
     units = KeyedTable(spark, f"{output_dir}/unit_spend", _per_unit(sums).schema, ["snapshot"])
 
-    def retotal(batch: DataFrame, _: int) -> None:
+    def retotal(batch: DataFrame, _: str) -> None:
         touched = cost_centers.upsert(batch).select("snapshot")
         units.upsert(_per_unit(cost_centers.matching(touched)))
 

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from postloom.feeds import FEEDS
 from postloom.functions.amounts import total
-from postloom.plans.sites.ingest import store_problems
 from postloom.schemas import DELIVERED_SHEETS, VOUCHER_SHEET
-from postloom.sinks.editions import current_edition, new_edition, read_appended
+from postloom.sinks.editions import is_done, new_edition, read_appended
 from postloom.sources import workbooks
 from postloom.storage import materialize
 from postloom.streaming.batches import catch_up
@@ -25,17 +24,14 @@ def load_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
     spark = files.sparkSession
     scans = workbooks.scan_workbooks(workbooks.delivered_files(files))
 
-    def append(batch: DataFrame, batch_no: int) -> None:
-        stamp, last = f"_BATCH_{batch_no}", current_edition(spark, output_dir)
-        if last is not None and last.has(stamp):
+    def append(batch: DataFrame, stamp: str) -> None:
+        if is_done(spark, output_dir, stamp):
             return
-        scan = materialize(batch)
-        with new_edition(spark, output_dir) as edition:
-            for sheet in DELIVERED_SHEETS:
-                edition.write(sheet.table, workbooks.sheet_rows(scan, sheet))
-            store_problems(edition, scan)
-            edition.write(LOAD_LOG, _load_log(scan))
-            (edition.folder / stamp).touch()
+        scan = materialize(batch, spark)
+        tables = {sheet.table: workbooks.sheet_rows(scan, sheet) for sheet in DELIVERED_SHEETS}
+        tables[LOAD_LOG] = _load_log(scan)
+        with new_edition(spark, output_dir, stamp) as edition:
+            edition.write_all(**tables, **workbooks.problems(scan))
 
     catch_up(scans, output_dir, append)
     return read_appended(spark, output_dir, LOAD_LOG, _load_log(scans).schema)

@@ -40,7 +40,7 @@ def is_prepaid(period: Column, run_date: Column) -> Column:
     """True if the period starts in the month after the run; false for any other, or none."""
     following = F.add_months(run_date, 1)
     label = (F.year(following) * 100 + F.month(following)).cast("string")
-    return period.substr(1, 6).eqNullSafe(F.lpad(label, 6, "0"))
+    return F.coalesce(period.startswith(F.lpad(label, 6, "0")), F.lit(False))
 
 
 def accrual_fields(prepaid: Column, run_date: Column) -> dict[str, Column]:

@@ -53,10 +53,14 @@ def coded_lines(books: Books) -> DataFrame:
     return attach_accounts(kept, books.mapping)
 
 
+def sum_charges(coded: DataFrame) -> DataFrame:
+    """Billed net and VAT per `charge_key`, from coded lines or from partial sums of them."""
+    return coded.groupBy(*charge_key(coded)).agg(*totals("billed_net", "vat"))
+
+
 def by_account(books: Books) -> DataFrame:
-    """The charges: billed net and VAT per `charge_key`. Codes with the same accounts merge."""
-    lines = coded_lines(books)
-    return lines.groupBy(*charge_key(lines)).agg(*totals("billed_net", "vat"))
+    """The charges in the books. Charge codes with the same account columns merge."""
+    return sum_charges(coded_lines(books))
 
 
 def with_rejection_reason(books: Books) -> DataFrame:

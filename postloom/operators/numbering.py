@@ -101,7 +101,7 @@ def _place(parts: DataFrame, order: Sequence[str], latest_only: bool) -> DataFra
     if latest_only:
         last = F.max("snapshot").over(Window.partitionBy(*_number_key(parts)))
         parts = parts.withColumn("last", last).where("snapshot = last").drop("last")
-    in_order = Window.partitionBy(*invoice_key(parts)).orderBy(*order)
+    in_order = Window.partitionBy(*_delivery_key(parts)).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return parts.withColumns(
@@ -114,6 +114,11 @@ def _place(parts: DataFrame, order: Sequence[str], latest_only: bool) -> DataFra
     ).drop("part_rows", "part_residual")
 
 
+def _delivery_key(rows: DataFrame) -> list[str]:
+    """The `invoice_key` with the invoice number first, as Spark sorts fastest on its first key."""
+    return invoice_key(rows)[::-1]
+
+
 def _number_key(rows: DataFrame) -> list[str]:
     """The columns that identify an invoice through all its deliveries."""
-    return [name for name in invoice_key(rows) if name != "snapshot"]
+    return [name for name in _delivery_key(rows) if name != "snapshot"]

@@ -34,6 +34,8 @@ def running_total(
     if not blocks:
         return within
     sums = rows.groupBy(*block).agg(F.sum(amount).alias(amount))
+    if len(blocks) > 1:
+        sums = materialize(sums)
     through = running_total(sums, amount, name, group, blocks[:-1], order=blocks[-1])
     offsets = through.selectExpr(*block, f"{name} - {amount} AS before_block")
     # The window has sorted the rows by block, so a merge join does not move them again.

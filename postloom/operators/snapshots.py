@@ -22,6 +22,11 @@ def latest_snapshot(files: DataFrame, name: str = "snapshot", per: Sequence[str]
     return last.where(F.col(name).isNotNull())
 
 
+def snapshot_names(rows: DataFrame) -> list[str]:
+    """The rows' snapshots in order. There is one name per delivery, however many lines it has."""
+    return sorted(row.snapshot for row in rows.select("snapshot").distinct().collect())
+
+
 def superseded_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The pairs of key and version for which the rows also hold a later version."""
     later = F.lead(version).over(Window.partitionBy(*keys).orderBy(version))

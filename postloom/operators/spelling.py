@@ -39,8 +39,8 @@ def nearest_words(unknown: DataFrame, known: DataFrame, max_distance: int) -> Da
     )
     return (
         probes.join(index, ["size", "segment_no", "segment"])
-        .withColumn("distance", F.levenshtein("text", "target"))
-        .where(F.col("distance") <= max_distance)
+        .withColumn("distance", F.levenshtein("text", "target", max_distance))
+        .where("distance >= 0")
         .groupBy("word")
         .agg(F.min(F.struct("distance", "nearest")).alias("best"))
         .select("word", "best.nearest", "best.distance")

@@ -49,11 +49,20 @@ def line_amount_mismatches(
 
 
 def duplicate_lease_charges(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find lease charges billed more than once for a vehicle and period, resent invoices apart."""
-    lines = current_lines(Tables(spark, input_dir).lines(LEASE))
+    """Find lease charges billed more than once for a vehicle and period, resent invoices apart.
+
+    Nearly all charges are unique. Counting an 8-byte fingerprint rules those out cheaply, and only
+    the rest are compared in full.
+    """
+    lines = Tables(spark, input_dir).lines(LEASE)
+    charges = lines.where(all_filled(["vehicle", "billed_code", "period"])).where("billed_net > 0")
+    charges = charges.withColumn("fingerprint", F.xxhash64(*CHARGE, "billed_net"))
+    repeated = charges.groupBy("fingerprint").count().where("count > 1")
+    suspects = lookup(charges, repeated, ["fingerprint"], "left_semi")
+
     first = F.min(F.struct("snapshot", "row_no"))
     return (
-        lines.where(all_filled(CHARGE) & (F.col("billed_net") > 0))
+        current_lines(suspects, deliveries=lines)
         .groupBy(*CHARGE, "billed_net", "invoice_no", "snapshot")
         .agg(F.count("*").alias("line_count"), F.min("row_no").alias("row_no"))
         .groupBy(*CHARGE, "billed_net")
@@ -114,7 +123,7 @@ def pass_on_outliers(spark: SparkSession, input_dir: str, deviations: int = 10)
     distance = F.expr("abs(billed_net - median_net)").cast(AMOUNT)
     distances = amounts.join(medians, code).withColumn("distance", distance)
     usual = lower_median(distances, "distance", "median_deviation", [*code, "median_net"])
-    return lookup(lines, usual, code, "inner").where(
+    return lookup(lines, materialize(usual), code, "inner").where(
         F.col("billed_net") > F.col("median_net") + F.col("median_deviation") * deviations
     )
 
@@ -132,7 +141,7 @@ def monetary_unit_sample(spark: SparkSession, input_dir: str, interval: int = 10
         .selectExpr(
             *line,
             f"CAST(through AS {TOTAL}) AS cumulative_net",
-            f"through DIV {interval:d} - (through - weight) DIV {interval:d} AS hits",
+            f"bigint(through) DIV {interval:d} - bigint(through - weight) DIV {interval:d} AS hits",
         )
         .where("hits > 0")
     )

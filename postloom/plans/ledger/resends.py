@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from postloom.operators.snapshots import (
     INVOICE,
     against_previous_delivery,
     resent_deliveries,
+    snapshot_names,
 )
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import LEASE_SHEET, POSTINGS_SCHEMA
@@ -43,13 +45,9 @@ def postings_upsert(
     """
     books = Tables(spark, input_dir).books()
     table = ledger_table(spark, output_folder(spark, output_dir, "ledger"))
-    if snapshots is None:
-        # The listing has one row per delivery, however many lines the deliveries hold.
-        snapshots = [row.snapshot for row in books.listing.select("snapshot").collect()]
-    names = sorted(snapshots)
-    per_load = max(math.ceil(len(names) / loads), 1)
-    for start in range(0, len(names), per_load):
-        _apply_load(table, books, names[start : start + per_load], rules)
+    names = snapshot_names(books.listing) if snapshots is None else sorted(snapshots)
+    for load in batched(names, max(math.ceil(len(names) / loads), 1)):
+        _apply_load(table, books, load, rules)
     return table.read()
 
 

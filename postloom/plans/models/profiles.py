@@ -17,8 +17,8 @@ from postloom.storage import materialize
 
 SEED = 7
 MAX_ITERATIONS = 200
-# Shares lie between 0 and 1, so means that move less than this have stopped moving.
-TOLERANCE = 1e-6
+# Shares lie between 0 and 1, so means that move less than this take hardly any vehicle along.
+TOLERANCE = 1e-4
 VEHICLES_PER_TASK = 200_000
 
 

@@ -1,6 +1,7 @@
 """Post a whole archive of workbooks, each as a checked run of its own, in resumable steps."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from postloom.books import Books
 from postloom.functions.amounts import totals
 from postloom.operators.accounts import faulty_codes
 from postloom.operators.postings import post
-from postloom.operators.snapshots import without_lock_files
+from postloom.operators.snapshots import snapshot_names, without_lock_files
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import POSTINGS_SCHEMA, TOTAL
 from postloom.sinks.editions import current_edition, new_edition, read_appended
@@ -43,11 +44,9 @@ def posting_backfill_resume(
     if retry_refused:
         finished = finished.where("status = 'posted'")
     waiting = without_lock_files(books.listing).join(finished, "snapshot", "left_anti")
-    # The listing has one row per delivery, however many lines the deliveries hold.
-    names = sorted(row.snapshot for row in waiting.select("snapshot").collect())
 
-    for start in range(0, len(names), workbooks_per_step):
-        _archive_step(spark, archive, books, names[start : start + workbooks_per_step], rules)
+    for names in batched(snapshot_names(waiting), workbooks_per_step):
+        _archive_step(spark, archive, books, names, rules)
     return archive_status(spark, archive)
 
 
@@ -69,7 +68,7 @@ def _archive_step(
     others = archive_status(spark, archive).where(~F.col("snapshot").isin(list(names)))
     with new_edition(spark, archive) as edition:
         faults = edition.write("faulty_codes", faulty_codes(step.lines, step.mapping))
-        refused = {row.snapshot for row in faults.select("snapshot").distinct().collect()}
+        refused = snapshot_names(faults)
         postings = post(books.only([name for name in names if name not in refused]), rules)
         by_workbook = postings.withColumn("workbook", F.url_encode("snapshot"))
         stored = edition.write("postings", by_workbook, partition_by=["workbook"])

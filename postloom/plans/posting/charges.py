@@ -1,8 +1,10 @@
-"""The sums that lie between invoice lines and postings, for those who need more detail."""
+"""The stages that lie between invoice lines and postings, for those who need more detail."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postloom.feeds import LEASE, PASS_ON, Feed
+from postloom.functions.periods import billing_month
 from postloom.operators.charges import attach_run_date, by_account, flag_prepaid, sum_lines
 from postloom.operators.cost_centers import attach_unit
 from postloom.operators.postings import numbered_charges, residuals
@@ -12,6 +14,24 @@ from postloom.sources.tables import Tables
 INVOICE_UNIT = ("snapshot", "invoice_no", "unit_no")
 
 
+def lines_with_units(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every line of both feeds its ledger unit, billing month and `prepaid` flag.
+
+    No line is left out, which makes this the table to start from for questions of one's own.
+    """
+    tables = Tables(spark, input_dir)
+    lines = flag_prepaid(attach_run_date(tables.all_lines(), tables.listing(), "left"))
+    return attach_unit(lines, tables.cost_centers()).select(
+        "snapshot",
+        "feed",
+        "row_no",
+        *LEASE.sheet.names,
+        "unit_no",
+        billing_month(F.col("period")).alias("billing_month"),
+        "prepaid",
+    )
+
+
 def lease_by_charge(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sum lease lines as billed per invoice, unit and charge code, with prepaid charges apart."""
     tables = Tables(spark, input_dir)

@@ -4,23 +4,28 @@ Beside its result, each job publishes the rows that have a bad cell as `quaranti
 files and sheets that could not be read as `unusable_sheets`.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postloom.feeds import FEEDS, LEASE, PASS_ON, Feed
+from postloom.feeds import FEEDS
+from postloom.functions.periods import utc_date
 from postloom.operators.accounts import TARGET_COLUMNS
 from postloom.operators.cost_centers import cost_center_map
 from postloom.operators.projections import as_mapping, stack_feeds
-from postloom.schemas import VOUCHER_SHEET
+from postloom.schemas import DELIVERED_SHEETS, LEASE_SHEET, PASS_ON_SHEET, VOUCHER_SHEET, Sheet
 from postloom.sinks.editions import Edition, new_edition
 from postloom.sinks.files import write_files
 from postloom.sinks.formats import workbook_format
 from postloom.sources import workbooks
-from postloom.sources.folders import site_files
+from postloom.sources.folders import office_files, site_files
+from postloom.sources.tables import Tables
 from postloom.storage import materialize, output_folder
 
+log = logging.getLogger(__name__)
+
 # The headers of a stored cost-centre map, with the columns under them.
 COST_CENTER_SHEET = {"Kostsenternummer": "cost_center_key", "Kostsenter, beskrivelse": "unit_no"}
 
@@ -29,14 +34,21 @@ def lease_sheet_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the lease lines of every delivered workbook into the table `lease_sheet`."""
-    return _ingest_lines(spark, input_dir, output_dir, LEASE)
+    return _ingest_sheet(spark, input_dir, output_dir, LEASE_SHEET)
 
 
 def pass_on_sheet_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the pass-on lines of every delivered workbook into the table `pass_on_sheet`."""
-    return _ingest_lines(spark, input_dir, output_dir, PASS_ON)
+    return _ingest_sheet(spark, input_dir, output_dir, PASS_ON_SHEET)
+
+
+def voucher_sheet_ingest(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the voucher rows of every delivered workbook into the table `voucher_sheet`."""
+    return _ingest_sheet(spark, input_dir, output_dir, VOUCHER_SHEET)
 
 
 def mapping_workbook_ingest(
@@ -73,16 +85,46 @@ def site_cost_center_maps(
     return maps
 
 
+def office_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Convert all of one office's workbooks into the Parquet tables that the other jobs read.
+
+    The published edition is itself an input folder for those jobs. Each workbook gets the day of
+    its last change as its run date. What cannot be read is left out, with a warning. Returns the
+    listing of the workbooks.
+    """
+    files = office_files(spark, input_dir)
+    delivered = workbooks.delivered_files(files)
+    scan = materialize(
+        workbooks.scan_workbooks(delivered.unionByName(files.where(workbooks.is_mapping_file())))
+    )
+
+    def as_stored(sheet: Sheet, *position: str) -> DataFrame:
+        columns = [f"{field.name} AS {field.stored_name}" for field in sheet.fields]
+        return workbooks.sheet_rows(scan, sheet).selectExpr(*position, *columns)
+
+    snapshot = "file_name AS snapshot"
+    tables = {sheet.table: as_stored(sheet, snapshot, "row_no") for sheet in DELIVERED_SHEETS}
+    tables |= {feed.mapping.table: as_stored(feed.mapping) for feed in FEEDS}
+    dated = delivered.withColumn("run_date", utc_date("modified_at"))
+    tables["snapshot_files"] = dated.selectExpr(snapshot, "run_date", "modified_at")
+    with new_edition(spark, output_folder(spark, output_dir, "office_tables")) as edition:
+        edition.write_all(**{f"{name}.parquet": rows for name, rows in tables.items()})
+        for name, left_out in edition.write_all(**workbooks.problems(scan)).items():
+            if not left_out.isEmpty():
+                log.warning("some input was left out; see %s", edition.path(name))
+    return Tables(spark, edition.folder.uri).listing()
+
+
 def mapping_rows(scan: DataFrame) -> DataFrame:
     """The rows of both feeds' mapping workbooks in a scan, as one table."""
     feeds = (as_mapping(workbooks.sheet_rows(scan, feed.mapping), feed) for feed in FEEDS)
     return stack_feeds(feeds).select("site_id", "feed", "row_no", "charge_code", *TARGET_COLUMNS)
 
 
-def _ingest_lines(
-    spark: SparkSession, input_dir: str, output_dir: str | None, feed: Feed
+def _ingest_sheet(
+    spark: SparkSession, input_dir: str, output_dir: str | None, sheet: Sheet
 ) -> DataFrame:
-    sheet, files = feed.sheet, workbooks.delivered_files(site_files(spark, input_dir))
+    files = workbooks.delivered_files(site_files(spark, input_dir))
     scan = workbooks.scan_workbooks(files, [sheet])
     return _ingest(scan, sheet.table, lambda rows: workbooks.sheet_rows(rows, sheet), output_dir)
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from postloom.operators.partitioning import spread
 from postloom.sinks.editions import Edition
-from postloom.storage import OwnFolder, materialize, task_file_system
+from postloom.storage import OwnFolder, materialize, python_file_system
 
 WRITE_BUFFER_BYTES = 1 << 16
 WRITTEN = pa.struct(
@@ -95,8 +95,8 @@ class _Desk:
     """One task attempt's place to draft files, which no other attempt writes to."""
 
     def __init__(self, drafts_uri: str, target_uri: str):
-        self._files, self._target = task_file_system(target_uri)
-        self._draft = f"{task_file_system(drafts_uri)[1]}/{TaskContext.get().taskAttemptId()}"
+        self._files, self._target = python_file_system(target_uri)
+        self._draft = f"{python_file_system(drafts_uri)[1]}/{TaskContext.get().taskAttemptId()}"
         self._pieces = count()
         self._made_folder = None
 

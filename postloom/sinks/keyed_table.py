@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,21 +31,9 @@ class KeyedTable:
     keys: Sequence[str]
     merge_after: int = 16
 
-    def read(self) -> DataFrame:
-        """All rows of the table."""
-        loads = self._loads()
-        return self._newest(self._stack(loads), len(loads))
-
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of `wanted`, which has some of the key columns.
-
-        Parquet statistics skip the files that lie outside the range of its first column.
-        """
-        loads, leading = self._loads(), wanted.columns[0]
-        lowest, highest = wanted.agg(F.min(leading), F.max(leading)).first()
-        near = self._stack(loads).where(F.col(leading).between(lowest, highest) | F.isnull(leading))
-        rows = lookup(near, wanted.distinct(), wanted.columns, "left_semi")
-        return self._newest(rows, len(loads))
+    def read(self, where: Column | str = "true") -> DataFrame:
+        """The table's rows. A filter on key columns that is given here reaches every file scan."""
+        return self._newest(self._loads(), where)
 
     def upsert(self, rows: DataFrame, stamp: str | None = None) -> DataFrame:
         """Store a load, and return its rows as stored.
@@ -59,8 +47,7 @@ class KeyedTable:
         with new_edition(self.spark, self.folder, stamp) as edition:
             stored = edition.write(CHANGED_ROWS, rows)
             if len(earlier) >= self.merge_after:
-                loads = [edition.path(CHANGED_ROWS), *earlier]
-                merged = self._newest(self._stack(loads), len(loads))
+                merged = self._newest([edition.path(CHANGED_ROWS), *earlier])
                 edition.write(ALL_ROWS, merged.sortWithinPartitions(*self.keys))
         return stored
 
@@ -73,14 +60,12 @@ class KeyedTable:
             paths.append(edition.path(CHANGED_ROWS))
         return paths
 
-    def _stack(self, paths: Sequence[str]) -> DataFrame:
-        """The rows of all loads, with a `load` number that is highest for the newest."""
+    def _newest(self, paths: Sequence[str], where: Column | str = "true") -> DataFrame:
+        """Each key's rows from the first of these loads that has the key."""
         reader = self.spark.read.schema(self.schema)
-        loads = [reader.parquet(path).withColumn("load", F.lit(-i)) for i, path in enumerate(paths)]
-        return reduce(DataFrame.union, loads) if loads else reader.parquet()
-
-    def _newest(self, rows: DataFrame, load_count: int) -> DataFrame:
-        if load_count > 1:
-            replaced = superseded_versions(rows, self.keys, "load")
-            rows = lookup(rows, replaced, [*self.keys, "load"], "left_anti")
-        return rows.drop("load")
+        if len(paths) <= 1:
+            return reader.parquet(*paths).where(where)
+        loads = (reader.parquet(path).withColumn("load", F.lit(-i)) for i, path in enumerate(paths))
+        rows = reduce(DataFrame.union, loads).where(where)
+        replaced = superseded_versions(rows, self.keys, "load")
+        return lookup(rows, replaced, [*self.keys, "load"], "left_anti").drop("load")

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -54,8 +56,8 @@ class OwnFolder(Location):
         self._files.deleteOnExit(self._path)
 
 
-def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path by which Python code inside a task reaches a `Location.uri`."""
+def python_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which Python code, as in a task, reaches a `Location.uri`."""
     parts = URI_PARTS.fullmatch(uri)
     scheme = "s3" if parts["scheme"] == "s3a" else parts["scheme"]
     return fs.FileSystem.from_uri(f"{scheme}://{parts['authority'] or ''}{quote(parts['path'])}")
@@ -87,12 +89,21 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.uri
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute rows once into a scratch table, which outlives any executor, and read them back.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table, which outlives any executor, and read them back."""
+    return _stored(rows, scratch_folder(rows.sparkSession))
 
-    A stream's batch belongs to a session of its own; pass `spark` to go on in the job's session.
-    """
-    spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for work that repeats: the table is removed when the block ends."""
+    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "scratch")
+    try:
+        yield _stored(rows, folder.uri)
+    finally:
+        folder.discard()
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from postloom.books import Books, invoice_key
 from postloom.functions.amounts import is_large_residual, total, totals, vat_rate
 from postloom.operators.accounts import without_mapping
-from postloom.operators.charges import by_account, charge_key
+from postloom.operators.charges import by_account, coded_lines, sum_charges
+from postloom.operators.joins import lookup
 from postloom.operators.postings import balance
+from postloom.operators.snapshots import snapshot_names
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import POSTINGS_SCHEMA, TOTAL
 from postloom.sinks.keyed_table import KeyedTable
-from postloom.storage import materialize
 from postloom.streaming.batches import catch_up, keep_table
 
 
@@ -25,17 +26,16 @@ def keep_postings(books: Books, output_dir: str, rules: PostingRules = DEFAULT_R
     sums are kept in a table rather than as stream state because Spark does not split hot join keys
     in a stateful stream.
     """
-    sums = by_account(books)
-    spark, invoice, charge = sums.sparkSession, invoice_key(sums), charge_key(sums)
-    charges = KeyedTable(spark, f"{output_dir}/charges", sums.schema, invoice)
+    spark, invoice = books.lines.sparkSession, invoice_key(books.lines)
+    charges = KeyedTable(spark, f"{output_dir}/charges", by_account(books).schema, invoice)
     postings = KeyedTable(spark, f"{output_dir}/postings", POSTINGS_SCHEMA, invoice)
 
     def repost(batch: DataFrame, stamp: str) -> None:
-        # The batch has no more snapshots than there have been deliveries.
-        snapshots = [row.snapshot for row in batch.select("snapshot").distinct().collect()]
-        added = materialize(by_account(replace(books, lines=batch).only(snapshots)), spark)
-        so_far = added.unionByName(charges.matching(added.select(*invoice)))
-        summed = so_far.groupBy(*charge).agg(*totals("billed_net", "vat"))
+        snapshots = snapshot_names(batch)
+        added = coded_lines(replace(books, lines=batch).only(snapshots))
+        stored = charges.read(F.col("snapshot").isin(snapshots))
+        touched = lookup(stored, batch.select(*invoice).distinct(), invoice, "left_semi")
+        summed = sum_charges(touched.unionByName(added.select(*touched.columns)))
         postings.upsert(balance(charges.upsert(summed, stamp), rules))
 
     catch_up(books.lines, output_dir, repost)

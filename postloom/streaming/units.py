@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postloom.feeds import LEASE, PASS_ON, in_feed
 from postloom.functions.amounts import total, totals
+from postloom.operators.snapshots import snapshot_names
 from postloom.sinks.keyed_table import KeyedTable
 from postloom.streaming.batches import catch_up, keep_table
 
@@ -40,8 +41,8 @@ def keep_unit_spend(lines: DataFrame, voucher: DataFrame, output_dir: str) -> Da
     units = KeyedTable(spark, f"{output_dir}/unit_spend", _per_unit(sums).schema, ["snapshot"])
 
     def retotal(batch: DataFrame, _: str) -> None:
-        touched = cost_centers.upsert(batch).select("snapshot")
-        units.upsert(_per_unit(cost_centers.matching(touched)))
+        touched = snapshot_names(cost_centers.upsert(batch))
+        units.upsert(_per_unit(cost_centers.read(F.col("snapshot").isin(touched))))
 
     catch_up(sums, output_dir, retotal)
     return units.read()

@@ -5,36 +5,40 @@ from pyspark.sql import functions as F
 
 from postloom.feeds import FEEDS
 from postloom.functions.amounts import total
-from postloom.schemas import DELIVERED_SHEETS, VOUCHER_SHEET
+from postloom.schemas import DELIVERED_SHEETS, TOTAL, VOUCHER_SHEET
 from postloom.sinks.editions import is_done, new_edition, read_appended
 from postloom.sources import workbooks
-from postloom.storage import materialize
+from postloom.storage import materialized
 from postloom.streaming.batches import catch_up
 
 LOAD_LOG = "load_log"
+LOAD_LOG_SCHEMA = (
+    "site_id bigint, file_name string, sheet string, loaded boolean, loaded_rows bigint, "
+    f"quarantined_rows bigint, billed_net {TOTAL}"
+)
 
 
 def load_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
     """Append each arriving workbook's three sheets to their tables, and return the load log.
 
-    A batch publishes its rows, its quarantine and its log as one edition, stamped with the batch's
-    number. A batch that is replayed after it was published is recognised by that stamp and skipped.
-    Read the tables with `sinks.editions.read_appended`.
+    Rows with a bad cell go to `quarantined_rows`, and files with an unusable sheet are kept whole
+    in `quarantined_files`. A batch publishes all its tables as one stamped edition, and is skipped
+    if it is replayed after that. Read the tables with `sinks.editions.read_appended`.
     """
     spark = files.sparkSession
-    scans = workbooks.scan_workbooks(workbooks.delivered_files(files))
 
     def append(batch: DataFrame, stamp: str) -> None:
         if is_done(spark, output_dir, stamp):
             return
-        scan = materialize(batch, spark)
-        tables = {sheet.table: workbooks.sheet_rows(scan, sheet) for sheet in DELIVERED_SHEETS}
-        tables[LOAD_LOG] = _load_log(scan)
-        with new_edition(spark, output_dir, stamp) as edition:
-            edition.write_all(**tables, **workbooks.problems(scan))
-
-    catch_up(scans, output_dir, append)
-    return read_appended(spark, output_dir, LOAD_LOG, _load_log(scans).schema)
+        with materialized(workbooks.scan_workbooks(batch)) as scan:
+            tables = {sheet.table: workbooks.sheet_rows(scan, sheet) for sheet in DELIVERED_SHEETS}
+            tables |= {LOAD_LOG: _load_log(scan), **workbooks.problems(scan)}
+            damaged = batch.join(tables["unusable_sheets"], list(workbooks.FILE_KEY), "left_semi")
+            with new_edition(spark, output_dir, stamp) as edition:
+                edition.write_all(**tables, quarantined_files=damaged)
+
+    catch_up(workbooks.delivered_files(files), output_dir, append)
+    return read_appended(spark, output_dir, LOAD_LOG, LOAD_LOG_SCHEMA)
 
 
 def _load_log(scan: DataFrame) -> DataFrame:

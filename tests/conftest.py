@@ -3,7 +3,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from hypothesis import Phase, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from postloom.session import build_session
@@ -12,7 +12,12 @@ from tests.support.tables import write_tables
 
 # Every example is a Spark job, so examples are few, large and not shrunk.
 settings.register_profile(
-    "spark", max_examples=4, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate]
+    "spark",
+    max_examples=4,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=[HealthCheck.too_slow],
 )
 settings.load_profile("spark")
 

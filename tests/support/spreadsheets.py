@@ -107,9 +107,9 @@ def office(changed: dict[str, bytes | None] | None = None) -> dict[str, bytes]:
     return {path: content for path, content in files.items() if content is not None}
 
 
-def site_rows(site_id: int, files: dict[str, bytes], modified_at: str = june.RUN_DATE) -> list[dict]:
+def site_rows(site_id: int, files: dict[str, bytes], changed: str = june.RUN_DATE) -> list[dict]:
     """An office's files as rows of the table `site_files`."""
-    moment = datetime.fromisoformat(modified_at).replace(tzinfo=UTC)
+    moment = datetime.fromisoformat(changed).replace(tzinfo=UTC)
     rows = [(site_id, *path.split("/"), moment, content) for path, content in files.items()]
     return [dict(zip(COLUMNS["site_files"], row)) for row in rows]
 

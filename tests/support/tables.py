@@ -1,6 +1,6 @@
 """Write small input tables from rows given as dictionaries; absent columns are null."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -94,4 +94,4 @@ def records(name: str, values: list[tuple]) -> list[dict]:
 
 def listed(snapshot: str, run_date: str) -> dict:
     modified_at = datetime.fromisoformat(run_date).replace(tzinfo=UTC)
-    return {"snapshot": snapshot, "run_date": date.fromisoformat(run_date), "modified_at": modified_at}
+    return {"snapshot": snapshot, "run_date": modified_at.date(), "modified_at": modified_at}

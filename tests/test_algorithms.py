@@ -53,7 +53,7 @@ def test_running_totals_carry_across_blocks(spark, amounts):
 
 
 def test_ranks_run_on_through_a_group_that_spans_partitions(spark):
-    rows = spark.range(500).selectExpr("IF(id < 450, 0, id % 7) AS team", "CAST(id AS string) AS name")
+    rows = spark.range(500).selectExpr("IF(id < 450, 0, id % 7) AS team", "string(id) AS name")
     found = ranked(rows, "place", ["team"], [F.desc("name")]).select("team", "name", "place")
 
     place = F.expr("row_number() OVER (PARTITION BY team ORDER BY name DESC)")
@@ -96,7 +96,8 @@ def test_the_segment_join_misses_no_close_word(spark):
     def garbled(word: str) -> str:
         for _ in range(draw.randint(1, 5)):
             at = draw.randint(0, len(word))
-            word = word[:at] + draw.choice(["", draw.choice(letters)]) + word[at + draw.randint(0, 1) :]
+            inserted, removed = draw.choice(["", draw.choice(letters)]), draw.randint(0, 1)
+            word = word[:at] + inserted + word[at + removed :]
         return word
 
     for sizes in (range(14), range(8, 30)):

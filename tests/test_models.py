@@ -127,7 +127,7 @@ def test_a_held_out_vat_code_never_informs_the_model(spark, tmp_path, training,
     extreme = {"ivam": "0.000001", "moms": "999999999999"}
     cases = [{"row_no": 10, "vtcd": 4, "ivam": 0, "moms": 1}, {"row_no": 11, **extreme}]
     folder = write_tables(tmp_path, lease_sheet=training + cases)
-    assert [row.predicted_code for row in vat_code_prediction(spark, folder).collect()] == [answer] * 2
+    assert bag(vat_code_prediction(spark, folder).select("predicted_code")) == bag([(answer,)] * 2)
 
 
 def test_the_forecast_beats_repeating_the_month_before(spark, sample_dir):
@@ -176,7 +176,8 @@ def test_vehicles_lie_nearest_to_the_mean_of_their_own_cluster(spark, input_dir)
         FROM current_lines JOIN accounts USING (feed, charge_code)
         WHERE vehicle IS NOT NULL AND billed_net > 0 GROUP BY ALL
     """
-    spent = pd.DataFrame(exact(query, input_dir)).set_index([0, 1])[2].unstack(fill_value=Decimal(0))
+    sums = pd.DataFrame(exact(query, input_dir), columns=["vehicle", "account", "net"])
+    spent = sums.set_index(["vehicle", "account"]).net.unstack(fill_value=Decimal(0))
     shares = spent.div(spent.sum(axis=1), axis=0).astype(float)
     found = vehicle_cost_profiles(spark, input_dir).toPandas().set_index("vehicle").sort_index()
 
@@ -185,7 +186,7 @@ def test_vehicles_lie_nearest_to_the_mean_of_their_own_cluster(spark, input_dir)
     assert list(found.main_account) == list(shares.idxmax(axis=1))
     assert set(found.cluster) <= set(range(5))
     means = shares.groupby(found.cluster).mean()
-    distances = pd.DataFrame({c: ((shares - mean) ** 2).sum(axis=1) for c, mean in means.iterrows()})
+    distances = pd.DataFrame({c: ((shares - m) ** 2).sum(axis=1) for c, m in means.iterrows()})
     assert np.allclose(found.distance, distances.min(axis=1))
     assert found.distance.sum() < 0.7 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 

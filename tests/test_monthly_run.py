@@ -41,7 +41,8 @@ def test_a_run_publishes_both_feeds_with_its_map_rejects_and_warnings(spark, jun
     assert bag(cost_centers) == bag([(10, 410100), (20, 410200), (30, None)])
     rejects = stored(spark, out, "rejected").select("vehicle", "billed_gross", "reason")
     assert bag(rejects) == bag([("V4", 625, "no_unit"), ("V7", 100, "no_unit")])
-    assert bag(stored(spark, out, "warnings").select("invoice_no", "residual")) == bag([(5002, 400)])
+    warnings = stored(spark, out, "warnings").select("invoice_no", "residual")
+    assert bag(warnings) == bag([(5002, 400)])
 
 
 def test_faulty_codes_are_each_named_once_and_earlier_output_stays(spark, june_dir, out, caplog):

@@ -73,7 +73,7 @@ def case_books(spark, tmp_path_factory):
     voucher = [(10, 410100), (None, 410900)]
     folder = write_tables(
         tmp_path_factory.mktemp("cases"),
-        snapshot_files=[listed(n, case.get("run_date", june.RUN_DATE)) for n, case in CASES.items()],
+        snapshot_files=[listed(n, c.get("run_date", june.RUN_DATE)) for n, c in CASES.items()],
         lease_sheet=[{**PLAIN_LINE, **case, "snapshot": name} for name, case in CASES.items()],
         voucher_sheet=[row for name in CASES for row in sheet("voucher_sheet", name, voucher)],
         lease_accounts=records("lease_accounts", june.LEASE_ACCOUNTS + MORE_ACCOUNTS),
@@ -87,7 +87,8 @@ def first_line(case_books) -> dict[str, Row]:
 
 
 @pytest.mark.parametrize(
-    ("job", "feed", "warned"), [(lease_postings, "lease", [5002]), (pass_on_postings, "pass_on", [])]
+    ("job", "feed", "warned"),
+    [(lease_postings, "lease", [5002]), (pass_on_postings, "pass_on", [])],
 )
 def test_a_delivery_is_posted_as_worked_out_by_hand(spark, june_dir, out, job, feed, warned):
     expected = bag(row for row in june.postings() if row[1] == feed)
@@ -110,10 +111,13 @@ def test_a_charge_for_the_coming_month_is_accrued(first_line, case, comment, sta
     assert (line.comment, line.accrual_start, line.accrual_periods) == (comment, start, 1)
 
 
-@pytest.mark.parametrize("case", ["no period", "malformed period", "two months ahead", "padded code"])
+@pytest.mark.parametrize(
+    "case", ["no period", "malformed period", "two months ahead", "padded code"]
+)
 def test_any_other_charge_belongs_to_the_run_month(first_line, case):
     line = first_line[case]
-    assert (line.comment, line.accrual_start, line.accrual_periods) == ("2023_06_Leasing", None, None)
+    assert line.comment == "2023_06_Leasing"
+    assert line.accrual_start is None and line.accrual_periods is None
 
 
 def test_a_blank_cost_centre_matches_a_blank_voucher_key(first_line):

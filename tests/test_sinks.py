@@ -14,7 +14,13 @@ from postloom.sinks.editions import current_edition, new_edition
 from postloom.sinks.files import write_files
 from postloom.sinks.formats import csv_format, workbook_format
 from postloom.sinks.keyed_table import KeyedTable
-from postloom.storage import SHARED_FOLDER_SETTING, materialize, shared_folder
+from postloom.storage import (
+    SHARED_FOLDER_SETTING,
+    Location,
+    materialize,
+    materialized,
+    shared_folder,
+)
 from tests.support.results import bag, current_folder, digests, stored
 from tests.support.spreadsheets import read_cells
 
@@ -70,8 +76,7 @@ def test_a_load_replaces_all_rows_of_its_keys_before_and_after_merging(spark, ou
         assert bag(table.read()) == bag(expected)
 
     assert len({file.split("/")[-3] for file in table.read().inputFiles()}) == 2
-    wanted = spark.createDataFrame([(3,), (None,), (3,)], "key int")
-    assert bag(table.matching(wanted)) == bag([(3, "i"), (None, "g"), (None, "h")])
+    assert bag(table.read("key = 3 OR key IS NULL")) == bag([(3, "i"), (None, "g"), (None, "h")])
 
 
 def test_a_long_workbook_continues_on_further_sheets(spark, documents, out):
@@ -126,6 +131,13 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
 
 
+def test_a_table_for_one_block_is_gone_after_it(spark):
+    with materialized(spark.range(1)) as rows:
+        files = [Location(spark, file) for file in rows.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_not_given_a_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

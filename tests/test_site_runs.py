@@ -8,6 +8,8 @@ import pytest
 
 from postloom import cli
 from postloom.plans.posting.checks import RunRefused
+from postloom.plans.posting.monthly import posting_run
+from postloom.plans.sites.ingest import office_tables
 from postloom.plans.sites.inspection import site_file_manifest
 from postloom.plans.sites.run import office_posting_run, site_posting_run, site_run_preflight
 from tests.support import june
@@ -65,7 +67,8 @@ def test_the_manifest_ranks_by_name_and_lists_empty_and_hidden_files(spark, tmp_
 
 
 def test_a_refused_site_keeps_its_earlier_output_and_stops_no_other(spark, tmp_path, out):
-    folder = write_tables(tmp_path / "in", site_files=site_rows(1, office()) + site_rows(2, office()))
+    files = site_rows(1, office()) + site_rows(2, office())
+    folder = write_tables(tmp_path / "in", site_files=files)
     postings = site_posting_run(spark, folder, out)
     assert bag(postings) == bag((site, *row) for site in (1, 2) for row in june.postings())
     first, before = current_folder(spark, out), digests(current_folder(spark, out) / "sheets")
@@ -77,7 +80,7 @@ def test_a_refused_site_keeps_its_earlier_output_and_stops_no_other(spark, tmp_p
     sites = stored(spark, out, "sites").select("site_id", "status", "edition")
     assert bag(sites) == bag([(1, "ready", second.name), (2, "unreadable", first.name)])
     assert digests(first / "sheets") == before
-    assert digests(second / "sheets") == {f"1/{name}": before[f"1/{name}"] for name in INVOICE_FILES}
+    assert digests(second / "sheets") == {f"1/{n}": before[f"1/{n}"] for n in INVOICE_FILES}
     assert bag(stored(spark, out, "rejected").select("site_id", "vehicle")) == bag(
         [(1, "V4"), (1, "V7")]
     )
@@ -101,7 +104,8 @@ def test_an_office_folder_becomes_one_workbook_per_invoice(spark, tmp_path, out)
 @pytest.mark.parametrize(
     ("changed", "complaint"),
     [
-        ({"data/2023-07.xlsm": b""}, "cannot post 2023-07.xlsm: unreadable"),
+        ({"data/2023-07.xlsm": b""}, "2023-07.xlsm refused as unreadable"),
+        ({WORKBOOK: None}, "there is no input file"),
         ({WORKBOOK: delivery(pass_on_sheet=CODE_ONLY)}, 'pass_on code "9" has 0 mapping rows'),
     ],
 )
@@ -109,7 +113,12 @@ def test_a_faulty_office_folder_is_refused(spark, tmp_path, out, changed, compla
     folder = write_folder(tmp_path / "in", office(changed))
     with pytest.raises(RunRefused, match=complaint):
         office_posting_run(spark, folder, out, date(2023, 6, 14))
-    assert os.listdir(out) == ["refusals"]
+    assert all(path.startswith("refusals/") for path in digests(out))
+
+
+def test_converted_workbooks_serve_as_input_for_the_table_jobs(spark, tmp_path, out):
+    office_tables(spark, write_folder(tmp_path / "in", office()), out)
+    assert bag(posting_run(spark, str(current_folder(spark, out)))) == bag(june.postings())
 
 
 def test_a_missing_input_folder_is_an_error(spark, tmp_path, out):

@@ -95,7 +95,8 @@ def test_manifest(spark, sample_dir, sites):
     expected = []
     for site in sites:
         for rank, name in enumerate(sorted(site.delivered, reverse=True), start=1):
-            changed, size = site.delivered[name]["modified_at"], len(site.delivered[name]["content"])
+            file = site.delivered[name]
+            changed, size = file["modified_at"], len(file["content"])
             newer = changed > site.delivered[site.last]["modified_at"]
             expected.append((site.site_id, name, changed, size, rank, rank == 1, newer))
     assert bag(inspection.site_file_manifest(spark, sample_dir)) == bag(expected)
@@ -116,8 +117,8 @@ def test_bad_cells(spark, sample_dir, sheets):
     assert expected and bag(inspection.bad_number_cells(spark, sample_dir)) == expected
 
 
-@pytest.mark.parametrize("table", ["lease_sheet", "pass_on_sheet"])
-def test_line_ingest(spark, sample_dir, out, sheets, table):
+@pytest.mark.parametrize("table", TABS)
+def test_sheet_ingest(spark, sample_dir, out, sheets, table):
     found = getattr(ingest, f"{table}_ingest")(spark, sample_dir, out)
 
     assert bag(found) == loadable_rows(sheets, table)
@@ -174,18 +175,20 @@ def test_each_ready_site_is_posted_as_if_it_were_alone(spark, sample_dir, out, s
         }
         run_date = site.delivered[site.last]["modified_at"].date()
         tables["snapshot_files"] = [{"snapshot": site.last, "run_date": run_date}]
-        expected += bag(run_sql(over_common_views(f"SELECT {site.site_id}, * FROM postings"), tables))
+        query = over_common_views(f"SELECT {site.site_id}, * FROM postings")
+        expected += bag(run_sql(query, tables))
 
     assert expected and bag(run.site_posting_run(spark, sample_dir, out)) == expected
 
     folder, in_files = current_folder(spark, out) / "sheets", []
     for path in digests(folder):
         (cells,) = read_cells((folder / path).read_bytes()).values()
-        in_files += [(path, n - 1, *map(row.get, "BCDFILMNOQR")) for n, row in cells.items() if n > 1]
+        del cells[1]
+        in_files += [(path, n - 1, *map(row.get, "BCDFILMNOQR")) for n, row in cells.items()]
     assert bag(in_files) == bag((f"{r[0]}/{r[2]}/{r[3]}.xlsx", *r[4:]) for r in expected)
 
 
-def test_files_that_arrive_over_several_runs_are_each_loaded_once(spark, tmp_path, out, files, sheets):
+def test_files_arriving_over_several_runs_are_loaded_once(spark, tmp_path, out, files, sheets):
     def log_entry(tab: str, sheet: ReadSheet) -> tuple:
         net = sum(row.get("ivam") or row.get("piam") or 0 for row in sheet.rows)
         billed = None if tab == TABS["voucher_sheet"] else net
@@ -199,3 +202,5 @@ def test_files_that_arrive_over_several_runs_are_each_loaded_once(spark, tmp_pat
     for table in TABS:
         rows = read_appended(spark, out, table, stored(spark, out, table).schema)
         assert bag(rows) == loadable_rows(sheets, table)
+    damaged = read_appended(spark, out, "quarantined_files", "site_id bigint, file_name string")
+    assert bag(damaged) == bag({entry[:2] for entry in sheets if entry[3].status != "ok"})

@@ -28,7 +28,8 @@ def results(request, spark, tmp_path_factory) -> Iterator[dict[tuple[str, str],
         stores = "output_dir" in inspect.signature(JOBS[name]).parameters
         return JOBS[name](spark, input_dir, *([str(output_dir)] if stores else [])).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["data"]): pool.submit(

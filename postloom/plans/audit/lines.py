@@ -49,20 +49,11 @@ def line_amount_mismatches(
 
 
 def duplicate_lease_charges(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find lease charges billed more than once for a vehicle and period, resent invoices apart.
-
-    Nearly all charges are unique. Counting an 8-byte fingerprint rules those out cheaply, and only
-    the rest are compared in full.
-    """
-    lines = Tables(spark, input_dir).lines(LEASE)
-    charges = lines.where(all_filled(["vehicle", "billed_code", "period"])).where("billed_net > 0")
-    charges = charges.withColumn("fingerprint", F.xxhash64(*CHARGE, "billed_net"))
-    repeated = charges.groupBy("fingerprint").count().where("count > 1")
-    suspects = lookup(charges, repeated, ["fingerprint"], "left_semi")
-
+    """Find lease charges billed more than once for a vehicle and period, resent invoices apart."""
+    lines = current_lines(Tables(spark, input_dir).lines(LEASE))
     first = F.min(F.struct("snapshot", "row_no"))
     return (
-        current_lines(suspects, deliveries=lines)
+        lines.where(all_filled(["vehicle", "billed_code", "period"]) & (F.col("billed_net") > 0))
         .groupBy(*CHARGE, "billed_net", "invoice_no", "snapshot")
         .agg(F.count("*").alias("line_count"), F.min("row_no").alias("row_no"))
         .groupBy(*CHARGE, "billed_net")

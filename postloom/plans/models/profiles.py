@@ -20,6 +20,7 @@ MAX_ITERATIONS = 200
 # Shares lie between 0 and 1, so means that move less than this take hardly any vehicle along.
 TOLERANCE = 1e-4
 VEHICLES_PER_TASK = 200_000
+FEWEST_TASKS = 8
 
 
 def vehicle_cost_profiles(spark: SparkSession, input_dir: str, clusters: int = 5) -> DataFrame:
@@ -70,7 +71,7 @@ def _assign_clusters(vehicles: DataFrame, clusters: int) -> DataFrame:
     if count == 0:
         return vehicles.withColumn("cluster", F.lit(0))
     points = vehicles.withColumn("features", array_to_vector("profile"))
-    tasks = math.ceil(count / VEHICLES_PER_TASK)
+    tasks = max(math.ceil(count / VEHICLES_PER_TASK), FEWEST_TASKS)
     laid_out = points.repartition(tasks, "vehicle").sortWithinPartitions("vehicle")
     kmeans = KMeans(
         k=clusters, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster"

@@ -12,12 +12,15 @@ SMOOTHING = 0.05
 PROBABILITY_DIGITS = 9
 
 
-def classify(examples: DataFrame, cases: DataFrame) -> DataFrame:
+def classify(examples: DataFrame, cases: DataFrame, overlap: int = 1) -> DataFrame:
     """Add the `predicted` label and its probability, `confidence`, to each case.
 
     Both inputs have an array `tokens`; examples also have a `label` and a `weight`. Training reads
     the examples several times, so they should come from a stored table. Tokens that no example has
     are ignored. Without any example, both new columns are null.
+
+    If each piece of evidence shows up in several tokens, the model is too sure of itself. `overlap`
+    says in how many, and the probabilities are tempered by as much.
     """
     label_type = examples.schema["label"].dataType
     if examples.isEmpty():
@@ -32,10 +35,13 @@ def classify(examples: DataFrame, cases: DataFrame) -> DataFrame:
     ]
     vocabulary, indexer, model = Pipeline(stages=stages).fit(examples).stages
 
-    odds = F.transform(vector_to_array("probability"), lambda p: F.round(p, PROBABILITY_DIGITS))
+    tempered = F.transform(vector_to_array("probability"), lambda p: F.pow(p, 1 / overlap))
+    odds = F.transform("tempered", lambda p: F.round(p / F.col("whole"), PROBABILITY_DIGITS))
     best = F.array_position("odds", F.array_max("odds")).cast("int")
     return (
         model.transform(vocabulary.transform(cases))
+        .withColumn("tempered", tempered)
+        .withColumn("whole", F.aggregate("tempered", F.lit(0.0), lambda a, b: a + b))
         .withColumn("odds", odds)
         .select(
             *cases.columns,

@@ -14,14 +14,16 @@ from postloom.sources.tables import Tables
 from postloom.storage import materialize
 
 INVOICE = ("snapshot", "feed", "invoice_no", "customer_no")
-# The feed as a whole counts as this many of a customer's own invoices, which matters for customers
+# What an invoice is compared with. Feeds are kept apart, and so are credit notes and charges.
+PEERS = {"own": ("feed", "is_credit", "customer_no"), "all": ("feed", "is_credit")}
+# All customers together count as this many of a customer's own invoices, which matters for those
 # with little history: barely for what is usual, more for how much it varies.
 USUAL_PRIOR = 0.001
 SPREAD_PRIOR = 2.0
 # No customer is taken to be steadier than this, in either measure.
 LEAST_SPREAD = 0.02
 # Measures are summed as decimals, so that the ranking does not depend on the order of rows.
-EXACT = "decimal(18,9)"
+EXACT = "decimal(18,12)"
 
 
 def invoice_anomaly_ranking(
@@ -29,13 +31,13 @@ def invoice_anomaly_ranking(
 ) -> DataFrame:
     """Rank all invoices in the ledger by how far they depart from their customer's history.
 
-    An invoice is judged against the customer's other invoices in its feed. `amount_score` measures
+    An invoice is judged against the customer's other invoices of its kind. `amount_score` measures
     how far its net is from `usual_net`, on a logarithmic scale. `mix_score` measures how much of
     its money lies on other accounts than usual, most of all on `unusual_account`. Both are
     multiples of the customer's normal departure, and `score` joins the two.
     """
     invoices = materialize(_describe(ledger(Tables(spark, input_dir).books(), rules)))
-    scored = materialize(_scores(materialize(_departures(invoices))))
+    scored = _scores(materialize(_departures(invoices)))
     in_order = ranked(scored, "anomaly_rank", [], [F.desc("score"), "feed", "invoice_no"])
     return in_order.select("anomaly_rank", *scored.columns)
 
@@ -55,8 +57,9 @@ def _describe(entries: DataFrame) -> DataFrame:
         .selectExpr(
             *INVOICE,
             "net",
+            "net < 0 AS is_credit",
             "1 AS invoices",
-            "signum(net) * log1p(abs(net)) AS size",
+            "log1p(abs(net)) AS size",
             f"transform(mix, a -> struct(a.account AS account, {share} AS share)) AS mix",
         )
     )
@@ -64,15 +67,15 @@ def _describe(entries: DataFrame) -> DataFrame:
 
 def _departures(invoices: DataFrame) -> DataFrame:
     """How far each invoice is from the usual: in size, and in the share of money put elsewhere."""
-    sized = _with_sums(invoices, ["invoices", "size"]).selectExpr(
-        "*", f"{_mean_of_others('size', USUAL_PRIOR)} AS usual_size"
+    accounts = invoices.selectExpr("*", "inline(mix)")
+    sized = _with_sums(invoices, invoices, ["invoices", "size"]).selectExpr(
+        "*", f"{_mean_of_others('size', USUAL_PRIOR)} AS usual_size", "inline(mix)"
     )
-    accounts = invoices.selectExpr("feed", "customer_no", "inline(mix)")
     surplus = f"CAST(greatest(share - {_mean_of_others('share', USUAL_PRIOR)}, 0) AS {EXACT})"
     return (
-        _with_sums(sized.selectExpr("*", "inline(mix)"), ["share"], ["account"], accounts)
+        _with_sums(sized, accounts, ["share"], "account")
         .withColumn("surplus", F.expr(surplus))
-        .groupBy(*INVOICE, "net", "size", "usual_size", "customer_invoices", "feed_invoices")
+        .groupBy(*INVOICE, "net", "is_credit", "size", "usual_size", "own_invoices", "all_invoices")
         .agg(
             F.expr("abs(size - usual_size) AS amount_gap"),
             F.expr("double(sum(surplus)) AS mix_gap"),
@@ -87,10 +90,10 @@ def _scores(departures: DataFrame) -> DataFrame:
     def relative(gap: str) -> str:
         return f"{gap} / greatest({_mean_of_others(gap, SPREAD_PRIOR)}, {LEAST_SPREAD}D)"
 
-    return _with_sums(departures, ["amount_gap", "mix_gap"]).selectExpr(
+    return _with_sums(departures, departures, ["amount_gap", "mix_gap"]).selectExpr(
         *INVOICE,
         "net",
-        "signum(usual_size) * expm1(abs(usual_size)) AS usual_net",
+        "IF(is_credit, -1, 1) * expm1(usual_size) AS usual_net",
         "unusual_account",
         f"{relative('amount_gap')} AS amount_score",
         f"{relative('mix_gap')} AS mix_score",
@@ -99,24 +102,16 @@ def _scores(departures: DataFrame) -> DataFrame:
 
 
 def _with_sums(
-    rows: DataFrame,
-    measures: Sequence[str],
-    detail: Sequence[str] = (),
-    source: DataFrame | None = None,
+    rows: DataFrame, source: DataFrame, measures: Sequence[str], *detail: str
 ) -> DataFrame:
-    """Add each measure's sum for the row's customer and for its feed, per `detail`.
-
-    The sums are taken over `source`, which defaults to the rows themselves.
-    """
-    source = rows if source is None else source
-    for level, keys in {"customer": ["feed", "customer_no"], "feed": ["feed"]}.items():
+    """Add `own_<measure>` and `all_<measure>`: its sums over the row's `PEERS` in `source`."""
+    for level, peers in PEERS.items():
         sums = [F.expr(f"double(sum(CAST({m} AS {EXACT}))) AS {level}_{m}") for m in measures]
-        rows = lookup(rows, source.groupBy(*keys, *detail).agg(*sums), [*keys, *detail])
+        rows = lookup(rows, source.groupBy(*peers, *detail).agg(*sums), [*peers, *detail])
     return rows
 
 
 def _mean_of_others(measure: str, prior: float) -> str:
-    """A measure's mean over the customer's other invoices, drawn towards the feed's by `prior`."""
-    feed_mean = f"feed_{measure} / feed_invoices"
-    others = f"customer_{measure} - {measure} + {prior}D * {feed_mean}"
-    return f"(({others}) / (customer_invoices - 1 + {prior}D))"
+    """A measure's mean over the customer's other invoices, drawn towards everyone's by `prior`."""
+    others = f"own_{measure} - {measure} + {prior}D * all_{measure} / all_invoices"
+    return f"(({others}) / (own_invoices - 1 + {prior}D))"

@@ -49,7 +49,8 @@ def account_suggestions(
         {"tokens": _letter_runs(), "label": F.col("known_account"), "weight": F.lit(1.0)}
     )
     codes = used.join(known, CODE, "left").fillna({"held_out": False}).drop("feed")
-    suggestions = classify(examples, codes.withColumn("tokens", _letter_runs())).drop("tokens")
+    cases = codes.withColumn("tokens", _letter_runs())
+    suggestions = classify(examples, cases, overlap=GRAM_LENGTH).drop("tokens")
 
     folder = output_folder(spark, output_dir, "account_suggestions")
     _publish_accuracy(folder, suggestions.where("held_out"), "known_account", F.lit(1))

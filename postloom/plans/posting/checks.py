@@ -1,4 +1,6 @@
-"""Make sure that charge codes have an account before anything is posted."""
+"""The checks around a run: charge codes before it posts, and residuals after."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,10 +9,14 @@ from postloom.books import Books
 from postloom.feeds import LEASE, PASS_ON, Feed
 from postloom.functions.labels import quoted
 from postloom.operators.accounts import faulty_codes, unmapped_codes
-from postloom.sinks.editions import new_edition
+from postloom.operators.postings import residual_warnings
+from postloom.rules import PostingRules
+from postloom.sinks.editions import Edition, new_edition
 from postloom.sources.tables import Tables
 from postloom.storage import output_folder
 
+log = logging.getLogger(__name__)
+
 # An error message spells out this many codes, and points to the stored list of all of them.
 CODES_IN_MESSAGE = 200
 
@@ -58,6 +64,12 @@ def require_sound_codes(books: Books, report_dir: str) -> None:
     raise RunRefused("\n".join([heading, *(row[0] for row in named)]))
 
 
+def report_residuals(edition: Edition, postings: DataFrame, rules: PostingRules) -> None:
+    """Store the invoices with a large residual as `warnings`, and say so in the log."""
+    if invoices := edition.write("warnings", residual_warnings(postings, rules)).count():
+        log.warning("%d large residual(s); see %s", invoices, edition.path("warnings"))
+
+
 def _report_unmapped(tables: Tables, feed: Feed, output_dir: str | None) -> DataFrame:
     missing = unmapped_codes(tables.lines(feed), tables.mapping(feed)).drop("feed")
     folder = output_folder(tables.spark, output_dir, f"{feed.name}_mapping_check")

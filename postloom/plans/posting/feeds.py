@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postloom.feeds import LEASE, PASS_ON, Feed
 from postloom.operators.layout import posting_layout
-from postloom.operators.postings import post, residual_warnings
+from postloom.operators.postings import post
+from postloom.plans.posting.checks import report_residuals
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.sinks.editions import new_edition
 from postloom.sources.tables import Tables
@@ -50,5 +51,5 @@ def _post_feed(
     folder = output_folder(tables.spark, output_dir, f"{feed.name}_postings")
     with new_edition(tables.spark, folder) as edition:
         postings = edition.write("postings", post(tables.books([feed]), rules))
-        edition.write("warnings", residual_warnings(postings, rules))
+        report_residuals(edition, postings, rules)
     return postings

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from postloom.books import Books
 from postloom.feeds import LEASE, PASS_ON, in_feed
 from postloom.operators.charges import rejected
-from postloom.operators.postings import post, residual_warnings
+from postloom.operators.postings import post
 from postloom.operators.snapshots import latest_snapshot, without_lock_files
-from postloom.plans.posting.checks import RunRefused, require_sound_codes
+from postloom.plans.posting.checks import RunRefused, report_residuals, require_sound_codes
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import POSTINGS_SCHEMA
 from postloom.sinks.editions import Edition, new_edition
@@ -97,9 +97,11 @@ def last_books(tables: Tables) -> Books:
 def store_run(edition: Edition, books: Books, rules: PostingRules) -> DataFrame:
     """Write the tables of one run into an edition, and return its stored postings."""
     books = replace(books, cost_centers=edition.write("cost_centers", books.cost_centers))
-    postings = edition.write_all(postings=post(books, rules), rejected=rejected(books))["postings"]
-    edition.write("warnings", residual_warnings(postings, rules))
-    return postings
+    stored = edition.write_all(postings=post(books, rules), rejected=rejected(books))
+    if lines := stored["rejected"].count():
+        log.warning("%d line(s) could not be posted; see %s", lines, edition.path("rejected"))
+    report_residuals(edition, stored["postings"], rules)
+    return stored["postings"]
 
 
 def no_rows(spark: SparkSession, schema: str, refusal: RunRefused, strict: bool) -> DataFrame:

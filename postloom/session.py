@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +25,13 @@ SETTINGS = {
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The master and resources are left to `spark-submit`."""
+    """Start or reuse a session. The master and resources are left to `spark-submit`.
+
+    On a single machine, shuffles get one task per core unless their number has been set.
+    """
     settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("postloom").config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName("postloom").config(map=settings).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(SHUFFLE_TASKS):
+        spark.conf.set(SHUFFLE_TASKS, context.defaultParallelism)
+    return spark

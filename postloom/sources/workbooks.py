@@ -4,6 +4,7 @@ Python only unpacks cell text. Numbers are read, checked and typed by Spark expr
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache
 from itertools import batched
 
 import pyarrow as pa
@@ -77,8 +78,9 @@ def scan_workbooks(
     aliases = dict(header_aliases or {})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(_records(batches, sheets, aliases), ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, RECORD))
+        for batch in batches:
+            for file in batch.to_struct_array():
+                yield from _decode_file(file.as_py(), sheets, aliases)
 
     contents = spread(files.select("site_id", "folder", "file_name", "content"), *FILE_KEY)
     decoded = contents.mapInArrow(decode, from_arrow_type(RECORD))
@@ -143,45 +145,49 @@ def _with_numbers(decoded: DataFrame, sheets: Iterable[Sheet]) -> DataFrame:
     )
 
 
-def _records(
-    batches: Iterator[pa.RecordBatch], sheets: Sequence[Sheet], aliases: Mapping[str, str]
-) -> Iterator[tuple]:
-    for batch in batches:
-        for file in zip(*batch.columns):
-            site_id, folder, file_name, content = (value.as_py() for value in file)
-            try:
-                workbook = xlsx.Workbook(content)
-            except xlsx.DAMAGE:
-                workbook = None
-            for sheet in [MAPPING_SHEETS[file_name]] if folder == MAPPING_FOLDER else sheets:
-                status, missing_headers, rows = _read_sheet(workbook, sheet, aliases)
-                origin = (site_id, file_name, sheet.table, sheet.tab, status, missing_headers)
-                yield (*origin, None, None)
-                yield from (origin + row for row in rows)
+def _decode_file(
+    file: dict, sheets: Sequence[Sheet], aliases: Mapping[str, str]
+) -> Iterator[pa.RecordBatch]:
+    """One file's records.
 
+    A sheet's batches are held back until it has been read to its end, so that a sheet which is
+    damaged halfway gives no rows. The file format limits a sheet to about a million rows.
+    """
+    if file["folder"] == MAPPING_FOLDER:
+        sheets = [MAPPING_SHEETS[file["file_name"]]]
+    workbook = cache(lambda: xlsx.Workbook(file["content"]))
+    for sheet in sheets:
+        origin = (file["site_id"], file["file_name"], sheet.table, sheet.tab)
+        try:
+            batches = _as_batches(origin, _read_sheet(workbook(), sheet, aliases))
+        except xlsx.DAMAGE:
+            batches = _as_batches(origin, [(UNREADABLE, None, None, None)])
+        yield from batches
 
-def _read_sheet(
-    workbook: xlsx.Workbook | None, sheet: Sheet, aliases: Mapping[str, str]
-) -> tuple[str, str | None, list]:
-    """A sheet's status, missing headers and data rows.
 
-    Rows are held back until the sheet has been read to its end, so that a sheet which is damaged
-    halfway gives none. The file format limits a sheet to about a million rows.
-    """
-    if workbook is None:
-        return UNREADABLE, None, []
+def _read_sheet(
+    workbook: xlsx.Workbook, sheet: Sheet, aliases: Mapping[str, str]
+) -> Iterator[tuple]:
+    """The status, missing headers, row number and cells of each of a sheet's records."""
     tab = sheet.tab or next(iter(workbook.tabs))
     if tab not in workbook.tabs:
-        return MISSING_SHEET, None, []
-    try:
-        stored_rows = workbook.rows(tab)
-        number, headers = next(stored_rows, (0, {}))
-        right_to_left = sorted(headers.items(), reverse=True) if number == 1 else []
-        column_of = {aliases.get(header, header): column for column, header in right_to_left}
-        if missing := sorted(set(sheet.headers) - set(column_of)):
-            return MISSING_HEADER, "|".join(missing), []
-        columns = [column_of[header] for header in sheet.headers]
-        picked = ((number - 1, list(map(cells.get, columns))) for number, cells in stored_rows)
-        return OK, None, [(row_no, cells) for row_no, cells in picked if any(cells)]
-    except xlsx.DAMAGE:
-        return UNREADABLE, None, []
+        yield MISSING_SHEET, None, None, None
+        return
+    rows = workbook.rows(tab)
+    number, headers = next(rows, (0, {}))
+    right_to_left = sorted(headers.items(), reverse=True) if number == 1 else []
+    column_of = {aliases.get(header, header): column for column, header in right_to_left}
+    if missing := sorted(set(sheet.headers) - set(column_of)):
+        yield MISSING_HEADER, "|".join(missing), None, None
+        return
+
+    yield OK, None, None, None
+    columns = [column_of[header] for header in sheet.headers]
+    for number, row in rows:
+        if any(cells := list(map(row.get, columns))):
+            yield OK, None, number - 1, cells
+
+
+def _as_batches(origin: tuple, records: Iterable[tuple]) -> list[pa.RecordBatch]:
+    chunks = batched((origin + record for record in records), ROWS_PER_BATCH)
+    return [pa.RecordBatch.from_struct_array(pa.array(chunk, RECORD)) for chunk in chunks]

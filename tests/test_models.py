@@ -206,6 +206,7 @@ def test_a_slipped_decimal_point_and_a_strange_account_rank_first(spark, tmp_pat
     lines.append({"snapshot": MONTHS[3], "piiv": 901, "kundnr": 1, "picd": 1, "piam": 10_000})
     lines.append({"snapshot": MONTHS[5], "piiv": 902, "kundnr": 3, "picd": 3, "piam": 950})
     lines.append({"snapshot": MONTHS[5], "piiv": 903, "kundnr": 4, "picd": 1, "piam": 1500})
+    lines += [{"snapshot": MONTHS[6], "kundnr": customer, "piam": -40} for customer in (1, 2)]
 
     found = sorted(invoice_anomaly_ranking(spark, monthly_outlays(tmp_path, lines)).collect())
     too_large, misbooked = sorted(found[:2], key=lambda row: row.invoice_no)
@@ -216,6 +217,7 @@ def test_a_slipped_decimal_point_and_a_strange_account_rank_first(spark, tmp_pat
     assert too_large.amount_score > 5 > too_large.mix_score
     assert misbooked.mix_score > 5 > misbooked.amount_score
     assert misbooked.unusual_account == "700000"
+    assert [row.usual_net for row in found if row.net < 0] == pytest.approx([-40, -40])
 
 
 @pytest.mark.parametrize(

@@ -72,7 +72,7 @@ def test_a_run_that_stops_halfway_publishes_nothing(spark, june_dir, out, monkey
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(monthly, "residual_warnings", fail)
+        patch.setattr(monthly, "report_residuals", fail)
         posting_run(spark, june_dir, out)
 
     assert digests(out) == {}

@@ -1,20 +1,19 @@
 """Put each invoice's charges in order, without giving a large invoice to a single task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.books import invoice_key
-from postloom.feeds import FEEDS, PASS_ON, Feed, in_feed
-from postloom.storage import materialize
+from postloom.feeds import FEEDS, Feed
+from postloom.operators.ordering import in_range_blocks
 
-# An invoice number with more rows than this session setting allows is numbered in blocks.
+# An invoice with more rows than this session setting allows is a collective one.
 INVOICE_ROWS_SETTING = "spark.postloom.maxInvoiceRowsPerTask"
 DEFAULT_INVOICE_ROWS = 100_000
-# A block spans at most 2 ** UNIT_BLOCK_BITS unit numbers.
-UNIT_BLOCK_BITS = 8
-BLOCK = ("block_text", "block_units")
+# Up to this many collective invoices are singled out. With more, all invoices are treated as such.
+MOST_SINGLED_OUT = 1_000
 
 
 def line_order() -> Column:
@@ -28,7 +27,7 @@ def line_order() -> Column:
 
 
 def collective_invoices(rows: DataFrame) -> DataFrame:
-    """The invoice numbers that have, in all snapshots together, too many rows for one task."""
+    """The invoices that have, in all their deliveries together, too many rows for one task."""
     limit = int(rows.sparkSession.conf.get(INVOICE_ROWS_SETTING, str(DEFAULT_INVOICE_ROWS)))
     sizes = rows.where("invoice_no IS NOT NULL").groupBy(*_number_key(rows)).count()
     return sizes.where(F.col("count") > limit).drop("count")
@@ -41,17 +40,19 @@ def number_lines(
 
     `to_charges` turns all rows of some invoices into their charges, each with its `net`. Invoice
     sizes are counted first, at once, from the key columns alone. Ordinary invoices then take one
-    window each, and collective ones are cut into blocks.
+    window each, and collective ones are cut into blocks. Both ways give the same rows.
 
     With `latest_only`, an invoice that several snapshots hold is kept only from the last of them.
     """
-    collective = collective_invoices(rows)
-    if collective.isEmpty():
+    collective = collective_invoices(rows).take(MOST_SINGLED_OUT + 1)
+    if not collective:
         return _number_whole(to_charges(rows), latest_only)
-    collective = materialize(collective)
-    ordinary = to_charges(rows.join(collective, collective.columns, "left_anti"))
-    large = materialize(to_charges(rows.join(collective, collective.columns, "left_semi")))
-    return _number_whole(ordinary, latest_only).unionByName(_number_in_blocks(large, latest_only))
+    if len(collective) > MOST_SINGLED_OUT:
+        return _number_in_blocks(to_charges(rows), latest_only)
+    is_collective = F.col("invoice_no").isin([invoice.invoice_no for invoice in collective])
+    ordinary = _number_whole(to_charges(rows.where(~is_collective)), latest_only)
+    large = _number_in_blocks(to_charges(rows.where(is_collective)), latest_only)
+    return ordinary.unionByName(large)
 
 
 def _number_whole(charges: DataFrame, latest_only: bool) -> DataFrame:
@@ -63,25 +64,20 @@ def _number_whole(charges: DataFrame, latest_only: bool) -> DataFrame:
             "part_residual": F.expr("billed_net - net"),
         }
     )
-    placed = _place(parts, ["line_order"], latest_only)
+    placed = _place(parts, "line_order", latest_only)
     line_no = F.expr("CAST(rows_before + 1 AS int)")
     return placed.withColumn("line_no", line_no).drop("line_order", "rows_before")
 
 
 def _number_in_blocks(charges: DataFrame, latest_only: bool) -> DataFrame:
-    """Number within blocks cut along the leading columns of the line order, then add offsets.
+    """Number within even blocks cut along the line order, then add each block's offset.
 
     Only one summary row per block is compared across the invoice. The window leaves the rows sorted
     by block, so a merge join brings the offsets to them without moving them again.
     """
-    block = [*invoice_key(charges), *BLOCK]
-    rows = charges.withColumns(
-        {
-            "line_order": line_order(),
-            "block_text": F.when(in_feed(PASS_ON), F.col("account_text")).otherwise(""),
-            "block_units": F.shiftright("unit_no", UNIT_BLOCK_BITS),
-        }
-    )
+    invoice = _delivery_key(charges)
+    block = [*invoice, "block"]
+    rows = in_range_blocks(charges, [*invoice, line_order()]).withColumn("line_order", line_order())
     parts = rows.groupBy(*block).agg(
         F.count("*").alias("part_rows"),
         F.expr("sum(billed_net - net) AS part_residual"),
@@ -90,18 +86,18 @@ def _number_in_blocks(charges: DataFrame, latest_only: bool) -> DataFrame:
     in_block = Window.partitionBy(*block).orderBy("line_order")
     return (
         rows.withColumn("line_no", F.row_number().over(in_block))
-        .join(_place(parts, BLOCK, latest_only).drop("customer_no").hint("merge"), block)
+        .join(_place(parts, "block", latest_only).drop("customer_no").hint("merge"), block)
         .withColumn("line_no", F.expr("CAST(rows_before + line_no AS int)"))
-        .drop(*BLOCK, "line_order", "rows_before")
+        .drop("block", "line_order", "rows_before")
     )
 
 
-def _place(parts: DataFrame, order: Sequence[str], latest_only: bool) -> DataFrame:
+def _place(parts: DataFrame, order: str, latest_only: bool) -> DataFrame:
     """Tell each part of an invoice how many rows come before it, and the invoice's own figures."""
     if latest_only:
         last = F.max("snapshot").over(Window.partitionBy(*_number_key(parts)))
         parts = parts.withColumn("last", last).where("snapshot = last").drop("last")
-    in_order = Window.partitionBy(*_delivery_key(parts)).orderBy(*order)
+    in_order = Window.partitionBy(*_delivery_key(parts)).orderBy(order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return parts.withColumns(

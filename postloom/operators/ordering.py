@@ -63,17 +63,21 @@ def running_sheet_total(
     return totalled.drop(*cuts)
 
 
+def in_range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add `block`, which rises along an order of any type and cuts the rows into even shares.
+
+    The cuts come from a sample, so the rows are stored once to keep every reader, and every retried
+    task, on the same blocks.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+
+
 def ranked(
     rows: DataFrame, name: str, group: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Add `name`: the row's position in its group, from 1, for an order of any type.
-
-    Range partitions serve as blocks. Their bounds come from a sample, so the rows are stored once
-    to keep every reader, and every retried task, on the same blocks.
-    """
-    cuts = {"block": F.spark_partition_id(), "one": F.lit(1)}
-    blocked = materialize(rows.repartitionByRange(*group, *order).withColumns(cuts))
-    return running_total(blocked, "one", name, group, [["block"]], order).drop(*cuts)
+    """Add `name`: the row's position in its group, from 1."""
+    blocked = in_range_blocks(rows, [*group, *order]).withColumn("one", F.lit(1))
+    return running_total(blocked, "one", name, group, [["block"]], order).drop("block", "one")
 
 
 def lower_median(counts: DataFrame, value: str, name: str, group: Sequence[str]) -> DataFrame:

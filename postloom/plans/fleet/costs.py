@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from postloom.feeds import LEASE, PASS_ON, in_feed
 from postloom.functions.amounts import total, totals
+from postloom.functions.labels import WHITE_SPACE
 from postloom.functions.periods import billing_month, month_number, month_of
 from postloom.operators.charges import attach_run_date
 from postloom.operators.cost_centers import attach_unit
+from postloom.operators.joins import lookup
 from postloom.operators.snapshots import current_lines
 from postloom.sources.tables import Tables
 from postloom.storage import materialize
@@ -42,6 +44,27 @@ def vehicle_monthly_cost(
     )
 
 
+def plate_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find plates that differ from a more common spelling only in case or white space.
+
+    Such a spelling counts as a vehicle of its own everywhere else, which splits the real vehicle's
+    costs and makes up gaps in its lease.
+    """
+    spellings = materialize(
+        current_lines(Tables(spark, input_dir).all_lines())
+        .where("vehicle IS NOT NULL")
+        .groupBy("vehicle")
+        .agg(F.count("*").alias("line_count"), *totals("billed_net"))
+        .withColumn("plate", F.upper(F.translate("vehicle", WHITE_SPACE, "")))
+    )
+    commonest = F.expr("min_by(vehicle, struct(-line_count, vehicle)) AS usual_spelling")
+    return (
+        lookup(spellings, spellings.groupBy("plate").agg(commonest), ["plate"])
+        .where("vehicle != usual_spelling")
+        .select("vehicle", "usual_spelling", "line_count", "billed_net")
+    )
+
+
 def top_vehicles_per_unit(spark: SparkSession, input_dir: str, top: int = 3) -> DataFrame:
     """Show each ledger unit its `top` most expensive vehicles, beside the total for all of them.
 

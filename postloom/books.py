@@ -14,8 +14,7 @@ def scope_of(rows: DataFrame) -> list[str]:
     Operators join and group within this scope, so the same code posts a single workbook (neither
     column), an archive of workbooks (`snapshot`) or many independent sites (both).
     """
-    columns = rows.columns
-    return [name for name in ("site_id", "snapshot") if name in columns]
+    return [name for name in ("site_id", "snapshot") if name in rows.columns]
 
 
 def invoice_key(rows: DataFrame) -> list[str]:

@@ -17,12 +17,16 @@ def project_sheet(rows: DataFrame, sheet: Sheet) -> DataFrame:
     Columns that place a row (site, snapshot, row number) are kept and all others are dropped. Under
     ANSI mode, Spark's default, text that spells no number is an error.
     """
-    columns = rows.columns
-    position = [name for name in ("site_id", "snapshot", "row_no") if name in columns]
+    position = [name for name in ("site_id", "snapshot", "row_no") if name in rows.columns]
     typed = [f"CAST({field.stored_name} AS {field.type}) AS {field.name}" for field in sheet.fields]
     return rows.selectExpr(*position, *typed)
 
 
+def as_stored(rows: DataFrame, sheet: Sheet, *position: str) -> DataFrame:
+    """The reverse of `project_sheet`: the `position` columns, then the sheet's stored columns."""
+    return rows.selectExpr(*position, *[f"{f.name} AS {f.stored_name}" for f in sheet.fields])
+
+
 def as_lines(rows: DataFrame, feed: Feed) -> DataFrame:
     """Shape one feed's invoice lines. `billed_code` keeps the charge code as it was delivered."""
     delivered = rows.withColumn("billed_code", F.col("charge_code").cast(TEXT))
@@ -31,7 +35,7 @@ def as_lines(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def as_mapping(rows: DataFrame, feed: Feed) -> DataFrame:
     """Shape one feed's account mapping."""
-    return _in_common_shape(rows.drop("accrual_note"), feed, {"charge_desc": TEXT})
+    return _in_common_shape(rows, feed, {"charge_desc": TEXT, "accrual_note": TEXT})
 
 
 def _in_common_shape(rows: DataFrame, feed: Feed, optional: dict[str, str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postloom.feeds import LEASE, PASS_ON, in_feed
 from postloom.functions.amounts import is_large_residual, or_zero, total, totals
 from postloom.functions.labels import balancing_segment
+from postloom.operators.accounts import TARGET_COLUMNS
 from postloom.operators.charges import (
     by_account,
     charge_key,
@@ -78,7 +79,8 @@ def invoice_reconciliation(
 def posting_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Link each invoice line to every posting line that includes it, and say how many `times`."""
     books = Tables(spark, input_dir).books()
-    targets = books.mapping.groupBy(*books.mapping.columns).agg(F.count("*").alias("times"))
+    target = ["feed", "charge_code", *TARGET_COLUMNS]
+    targets = books.mapping.groupBy(*target).agg(F.count("*").alias("times"))
     lines = coded_lines(replace(books, mapping=targets)).fillna({"charge_desc": ""})
     charges = numbered_charges(books).fillna({"charge_desc": ""})
     # The most telling key comes first, which makes the join's sort cheaper.

@@ -9,6 +9,7 @@ from postloom.feeds import LEASE
 from postloom.functions.amounts import totals
 from postloom.operators.accounts import amend_mapping
 from postloom.operators.postings import post
+from postloom.operators.projections import as_stored
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.sinks.editions import new_edition
 from postloom.sources.tables import Tables
@@ -25,13 +26,16 @@ def mapping_change_reclassification(
 ) -> DataFrame:
     """Merge the amendments into the lease mapping, and return the entries that move money to match.
 
-    Publishes the amended `mapping`. Invoices are posted in full under both mappings, because an
-    amendment can also change which line comes first, and with it the rounding line's unit.
+    Publishes the amended `lease_accounts.parquet`, ready to take the input table's place. Invoices
+    are posted in full under both mappings, because an amendment can also change which line comes
+    first, and with it the rounding line's unit.
     """
     tables = Tables(spark, input_dir)
     books = tables.books([LEASE])
+    merged = amend_mapping(books.mapping, tables.mapping_changes())
     with new_edition(spark, output_folder(spark, output_dir, "lease_mapping")) as edition:
-        amended = edition.write("mapping", amend_mapping(books.mapping, tables.mapping_changes()))
+        edition.write(f"{LEASE.mapping.table}.parquet", as_stored(merged, LEASE.mapping))
+    amended = Tables(spark, edition.folder.uri).mapping(LEASE)
 
     old = post(books, rules).selectExpr(*CODING, "net AS old_net")
     new = post(replace(books, mapping=amended), rules).selectExpr(*CODING, "net AS new_net")

@@ -75,6 +75,7 @@ def snapshot_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
     chosen = latest_snapshot(tables.listing()).withColumn("chosen", F.lit(True))
     return (
         without_lock_files(tables.listing())
+        .select("snapshot", "run_date")
         .join(sizes, "snapshot", "left")
         .join(chosen, "snapshot", "left")
         .fillna({"lease_lines": 0, "pass_on_lines": 0, "chosen": False})

@@ -14,7 +14,7 @@ from postloom.feeds import FEEDS
 from postloom.functions.periods import utc_date
 from postloom.operators.accounts import TARGET_COLUMNS
 from postloom.operators.cost_centers import cost_center_map
-from postloom.operators.projections import as_mapping, stack_feeds
+from postloom.operators.projections import as_mapping, as_stored, stack_feeds
 from postloom.schemas import DELIVERED_SHEETS, LEASE_SHEET, PASS_ON_SHEET, VOUCHER_SHEET, Sheet
 from postloom.sinks.editions import Edition, new_edition
 from postloom.sinks.files import write_files
@@ -98,13 +98,12 @@ def office_tables(spark: SparkSession, input_dir: str, output_dir: str | None =
         workbooks.scan_workbooks(delivered.unionByName(files.where(workbooks.is_mapping_file())))
     )
 
-    def as_stored(sheet: Sheet, *position: str) -> DataFrame:
-        columns = [f"{field.name} AS {field.stored_name}" for field in sheet.fields]
-        return workbooks.sheet_rows(scan, sheet).selectExpr(*position, *columns)
+    def table(sheet: Sheet, *position: str) -> DataFrame:
+        return as_stored(workbooks.sheet_rows(scan, sheet), sheet, *position)
 
     snapshot = "file_name AS snapshot"
-    tables = {sheet.table: as_stored(sheet, snapshot, "row_no") for sheet in DELIVERED_SHEETS}
-    tables |= {feed.mapping.table: as_stored(feed.mapping) for feed in FEEDS}
+    tables = {sheet.table: table(sheet, snapshot, "row_no") for sheet in DELIVERED_SHEETS}
+    tables |= {feed.mapping.table: table(feed.mapping) for feed in FEEDS}
     dated = delivered.withColumn("run_date", utc_date("modified_at"))
     tables["snapshot_files"] = dated.selectExpr(snapshot, "run_date", "modified_at")
     with new_edition(spark, output_folder(spark, output_dir, "office_tables")) as edition:

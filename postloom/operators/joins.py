@@ -1,19 +1,51 @@
-"""The join that attaches a lookup table, such as units or totals per key, to many rows."""
+"""Joins that attach a lookup table, such as units or totals per key, to many rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postloom.operators.partitioning import fits_broadcast, max_rows_per_key
+
+# The hottest keys are salted, up to this many. Any other key has a negligible share of the rows.
+MOST_SALTED_KEYS = 10_000
+MOST_SALTS = 100_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on equal keys, null matching null, and keep one copy of the keys.
 
-    There is no broadcast hint: Spark broadcasts `table` only if its size is under the session's
-    limit, and shuffles both sides otherwise. Null-safe keys also give each side a shuffle of its
-    own, even where `table` was just grouped by the same keys, which is what lets adaptive
-    execution split the partition of a hot key over many tasks.
+    Spark broadcasts `table` if its size is under the session's limit, and shuffles both sides
+    otherwise. Null-safe keys give each side a shuffle of its own, even where `table` was just
+    grouped by the same keys, which is what lets adaptive execution split a hot key's partition.
     """
     matched = {key: f"_matched_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in matched.items()))
     return rows.join(table.withColumnsRenamed(matched), condition, how).drop(*matched.values())
+
+
+def salted_lookup(
+    lines: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A `lookup` for sheet rows that spreads hot keys itself if `table` is too large to broadcast.
+
+    The rows of a hot key are dealt out by `row_no` over as many salts as their number calls for,
+    and only that key's table rows are copied to each salt. Finding the hot keys takes one more pass
+    over the key columns, so `lines` should be cheap to read again.
+    """
+    if fits_broadcast(table):
+        return lookup(lines, table, keys, how)
+
+    needed = F.least(F.ceil(F.count("*") / max_rows_per_key(lines)), F.lit(MOST_SALTS))
+    hot_keys = F.broadcast(
+        lines.groupBy(*keys)
+        .agg(needed.alias("salts"))
+        .where("salts > 1")
+        .orderBy(F.desc("salts"), *keys)
+        .limit(MOST_SALTED_KEYS)
+    )
+    own_salt = F.expr("pmod(xxhash64(row_no), coalesce(salts, 1))")
+    every_salt = F.expr("explode(sequence(0, coalesce(salts, 1) - 1))")
+    salted = lookup(lines, hot_keys, keys).withColumn("salt", own_salt).drop("salts")
+    copies = lookup(table, hot_keys, keys).withColumn("salt", every_salt).drop("salts")
+    return lookup(salted, copies, [*keys, "salt"], how).drop("salt")

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from postloom.books import invoice_key
 from postloom.feeds import FEEDS, Feed
 from postloom.operators.ordering import in_range_blocks
+from postloom.operators.partitioning import max_rows_per_key
 
-# An invoice with more rows than this session setting allows is a collective one.
-INVOICE_ROWS_SETTING = "spark.postloom.maxInvoiceRowsPerTask"
-DEFAULT_INVOICE_ROWS = 100_000
 # Up to this many collective invoices are singled out. With more, all invoices are treated as such.
 MOST_SINGLED_OUT = 1_000
 
@@ -28,9 +26,8 @@ def line_order() -> Column:
 
 def collective_invoices(rows: DataFrame) -> DataFrame:
     """The invoices that have, in all their deliveries together, too many rows for one task."""
-    limit = int(rows.sparkSession.conf.get(INVOICE_ROWS_SETTING, str(DEFAULT_INVOICE_ROWS)))
     sizes = rows.where("invoice_no IS NOT NULL").groupBy(*_number_key(rows)).count()
-    return sizes.where(F.col("count") > limit).drop("count")
+    return sizes.where(F.col("count") > max_rows_per_key(rows)).drop("count")
 
 
 def number_lines(

@@ -1,7 +1,23 @@
-"""Deal out work that is heavier than the size of its rows suggests."""
+"""How much may go to one task, and how to deal out work that is heavier than it looks."""
 
 from pyspark.sql import DataFrame
 
+# A key with more rows than this session setting allows is hot, and is split over several tasks.
+ROWS_PER_KEY_SETTING = "spark.postloom.maxRowsPerKey"
+DEFAULT_ROWS_PER_KEY = 100_000
+
+
+def max_rows_per_key(rows: DataFrame) -> int:
+    """The number of rows above which a key counts as hot."""
+    return int(rows.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's size, worked out from its files, is under the session's limit."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows by their keys over all cores.

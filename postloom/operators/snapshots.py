@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postloom.operators.joins import lookup
+from postloom.operators.partitioning import max_rows_per_key
+
 # A spreadsheet program marks an open workbook with a file whose name starts like this.
 LOCK_FILE_PREFIX = "~$"
 INVOICE = ("feed", "invoice_no")
 DELIVERY = (*INVOICE, "snapshot")
+STRETCH = (*DELIVERY, "stretch")
 
 
 def without_lock_files(files: DataFrame, name: str = "snapshot") -> DataFrame:
@@ -27,40 +31,26 @@ def snapshot_names(rows: DataFrame) -> list[str]:
     return sorted(row.snapshot for row in rows.select("snapshot").distinct().collect())
 
 
-def superseded_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """The pairs of key and version for which the rows also hold a later version."""
-    later = F.lead(version).over(Window.partitionBy(*keys).orderBy(version))
-    versions = rows.select(*keys, version).distinct()
-    return versions.withColumn("later", later).where("later IS NOT NULL").drop("later")
-
-
-def current_lines(lines: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
-    """Keep each invoice's rows from its last snapshot, and all rows without an invoice number.
+def current_lines(lines: DataFrame, all_lines: DataFrame | None = None) -> DataFrame:
+    """Keep each invoice's lines from its last snapshot, and all lines without an invoice number.
 
-    Only the list of deliveries is ranked. The lines meet just the few that were resent. If the
-    lines have been summed or filtered, pass the original ones as `deliveries`.
+    If the lines have been filtered or joined, pass the original ones as `all_lines`.
     """
-    resent = superseded_versions(lines if deliveries is None else deliveries, INVOICE, "snapshot")
-    return lines.join(resent, list(DELIVERY), "left_anti")
+    resent = _resent_stretches(_in_stretches(lines if all_lines is None else all_lines, "row_no"))
+    superseded = resent.where("next_snapshot IS NOT NULL")
+    return lookup(_in_stretches(lines, "row_no"), superseded, STRETCH, "left_anti").drop("stretch")
 
 
-def resent_deliveries(rows: DataFrame) -> DataFrame:
-    """Every delivery of an invoice that came more than once, with the one before and after it."""
-    in_order = Window.partitionBy(*INVOICE).orderBy("snapshot")
-    neighbours = {
-        "previous_snapshot": F.lag("snapshot").over(in_order),
-        "next_snapshot": F.lead("snapshot").over(in_order),
-    }
-    return (
-        rows.where("invoice_no IS NOT NULL")
-        .select(*DELIVERY)
-        .distinct()
-        .withColumns(neighbours)
-        .where("previous_snapshot IS NOT NULL OR next_snapshot IS NOT NULL")
-    )
+def resent_rows(rows: DataFrame, position: str = "row_no") -> DataFrame:
+    """The rows of invoices that came more than once, with `previous_snapshot` and `next_snapshot`.
 
+    `position` is a column that numbers the rows of a delivery.
+    """
+    rows = _in_stretches(rows, position)
+    return lookup(rows, _resent_stretches(rows), STRETCH, "inner").drop("stretch")
 
-def against_previous_delivery(rows: DataFrame) -> DataFrame:
+
+def against_previous_delivery(rows: DataFrame, position: str = "row_no") -> DataFrame:
     """Line up each resent invoice with its previous delivery, so that a group-by compares them.
 
     A row appears under its own `snapshot` with `sign` 1 if there is a delivery before it, and under
@@ -70,9 +60,33 @@ def against_previous_delivery(rows: DataFrame) -> DataFrame:
         named_struct('newer', snapshot, 'older', previous_snapshot, 'sign', 1),
         named_struct('newer', next_snapshot, 'older', snapshot, 'sign', -1)))"""
     return (
-        rows.join(resent_deliveries(rows), list(DELIVERY))
+        resent_rows(rows, position)
         .selectExpr("*", sides)
         .where("newer IS NOT NULL AND older IS NOT NULL")
         .drop("snapshot", "previous_snapshot", "next_snapshot")
         .withColumnsRenamed({"newer": "snapshot", "older": "previous_snapshot"})
     )
+
+
+def _in_stretches(rows: DataFrame, position: str) -> DataFrame:
+    """Cut each delivery into stretches of neighbouring rows, so that none is a hot join key."""
+    return rows.withColumn("stretch", F.expr(f"{position} DIV {max_rows_per_key(rows)}"))
+
+
+def _resent_stretches(rows: DataFrame) -> DataFrame:
+    """The stretches of every delivery that has another before or after it, with those two.
+
+    The window sees only this list, never the rows, and gathers one name for each delivery.
+    """
+    return (
+        rows.where("invoice_no IS NOT NULL")
+        .select(*STRETCH)
+        .distinct()
+        .withColumn("snapshots", F.collect_set("snapshot").over(Window.partitionBy(*INVOICE)))
+        .where("size(snapshots) > 1")
+        .selectExpr(
+            *STRETCH,
+            "array_max(filter(snapshots, other -> other < snapshot)) AS previous_snapshot",
+            "array_min(filter(snapshots, other -> other > snapshot)) AS next_snapshot",
+        )
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postloom.feeds import LEASE, PASS_ON
 from postloom.functions.amounts import or_zero, vat_rate
-from postloom.operators.joins import lookup
+from postloom.operators.joins import lookup, salted_lookup
 from postloom.operators.ordering import lower_median, running_sheet_total
 from postloom.operators.projections import all_filled
 from postloom.operators.snapshots import current_lines
@@ -75,13 +75,14 @@ def credit_line_matching(spark: SparkSession, input_dir: str) -> DataFrame:
     zipped, so no charge is used twice and no pairs are tried out.
     """
     line, same_charge = ["snapshot", "row_no", "invoice_no"], [*CHARGE, "amount"]
-    lines = current_lines(Tables(spark, input_dir).lines(LEASE)).selectExpr(
-        *line, *CHARGE, "billed_net", "abs(billed_net) AS amount", "billed_net < 0 AS is_credit"
-    )
-    credits = materialize(lines.where("is_credit"))
+    signs = ["billed_net", "abs(billed_net) AS amount", "billed_net < 0 AS is_credit"]
+    lines = Tables(spark, input_dir).lines(LEASE).selectExpr("feed", *line, *CHARGE, *signs)
+
+    credits = materialize(current_lines(lines.where("is_credit"), lines))
     pairable = credits.where(all_filled(CHARGE))
     credited = pairable.select(*same_charge).distinct()
-    charges = materialize(lookup(lines.where("billed_net > 0"), credited, same_charge, "left_semi"))
+    charges = salted_lookup(lines.where("billed_net > 0"), credited, same_charge, "left_semi")
+    charges = materialize(current_lines(charges, lines))
 
     queues = pairable.unionByName(charges).withColumn("one", F.lit(1))
     queues = running_sheet_total(queues, "one", "turn", [*same_charge, "is_credit"], ["snapshot"])

@@ -71,8 +71,9 @@ def top_vehicles_per_unit(spark: SparkSession, input_dir: str, top: int = 3) ->
     Spark applies the rank limit before the shuffle, so a large unit sends few rows to its window.
     """
     tables = Tables(spark, input_dir)
+    lines = tables.all_lines()
     vehicles = materialize(
-        attach_unit(current_lines(tables.all_lines()), tables.cost_centers())
+        current_lines(attach_unit(lines, tables.cost_centers()), lines)
         .where("unit_no IS NOT NULL AND vehicle IS NOT NULL")
         .groupBy("unit_no", "vehicle")
         .agg(*totals("billed_net"))

@@ -77,8 +77,8 @@ def prepaid_rollforward(
 def period_cutoff(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how much lease cost is posted in another month than the one that it was billed for."""
     tables = Tables(spark, input_dir)
-    lines = tables.lines(LEASE)
-    periods = lines.groupBy("snapshot", *INVOICE, "period").agg(
+    lines = current_lines(tables.lines(LEASE))
+    periods = lines.groupBy("snapshot", "invoice_no", "period").agg(
         F.count("*").alias("line_count"), *totals("billed_net")
     )
     late = F.col("months_late")
@@ -90,7 +90,7 @@ def period_cutoff(spark: SparkSession, input_dir: str) -> DataFrame:
         .otherwise("unknown")
     )
     return (
-        attach_run_date(current_lines(periods, deliveries=lines), tables.listing())
+        attach_run_date(periods, tables.listing())
         .withColumn("run_month", month_of("run_date"))
         .withColumn("billing_month", billing_month(F.col("period")))
         .withColumn("months_late", month_number("run_month") - month_number("billing_month"))

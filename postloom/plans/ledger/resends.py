@@ -16,7 +16,7 @@ from postloom.operators.snapshots import (
     DELIVERY,
     INVOICE,
     against_previous_delivery,
-    resent_deliveries,
+    resent_rows,
     snapshot_names,
 )
 from postloom.rules import DEFAULT_RULES, PostingRules
@@ -86,11 +86,10 @@ def correction_postings(
     Only the invoices that were delivered more than once are posted for this.
     """
     books = Tables(spark, input_dir).books()
-    resent = books.lines.join(resent_deliveries(books.lines), list(DELIVERY), "left_semi")
-    postings = post(replace(books, lines=materialize(resent)), rules)
-    versions = materialize(postings.select(*DELIVERY, *CODING, "net", "vat"))
+    postings = post(replace(books, lines=materialize(resent_rows(books.lines))), rules)
+    versions = materialize(postings.select(*DELIVERY, "line_no", *CODING, "net", "vat"))
     return (
-        against_previous_delivery(versions)
+        against_previous_delivery(versions, "line_no")
         .groupBy(*DELIVERY, *CODING, "previous_snapshot")
         .agg(
             total(F.expr("net * sign")).alias("net_change"),

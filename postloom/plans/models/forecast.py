@@ -30,9 +30,10 @@ def unit_cost_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     How many months count as recent is fitted, and for the test only on the months before the last.
     """
     tables = Tables(spark, input_dir)
-    lines = attach_run_date(current_lines(tables.lines(PASS_ON)), tables.listing())
+    lines = tables.lines(PASS_ON)
+    placed = attach_run_date(attach_unit(lines, tables.cost_centers()), tables.listing())
     costs = materialize(
-        attach_unit(lines, tables.cost_centers())
+        current_lines(placed, lines)
         .where("unit_no IS NOT NULL")
         .groupBy("unit_no", month_of("run_date").alias("month"))
         .agg(*totals("billed_net"))

@@ -4,12 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postloom.operators.joins import lookup
-from postloom.operators.snapshots import superseded_versions
 from postloom.sinks.editions import current_edition, is_done, new_edition, published_editions
 
 CHANGED_ROWS = "changed_rows"
@@ -67,5 +66,7 @@ class KeyedTable:
             return reader.parquet(*paths).where(where)
         loads = (reader.parquet(path).withColumn("load", F.lit(-i)) for i, path in enumerate(paths))
         rows = reduce(DataFrame.union, loads).where(where)
-        replaced = superseded_versions(rows, self.keys, "load")
-        return lookup(rows, replaced, [*self.keys, "load"], "left_anti").drop("load")
+        version = [*self.keys, "load"]
+        newest = F.max("load").over(Window.partitionBy(*self.keys))
+        versions = rows.select(*version).distinct().withColumn("newest", newest)
+        return lookup(rows, versions.where("load < newest"), version, "left_anti").drop("load")

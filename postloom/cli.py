@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -53,8 +52,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     try:
-        _run(SparkSession.getActiveSession() or build_session(), **options)
+        _run(SparkSession.getActiveSession() or build_session(settings), **options)
     except checks.RunRefused as refusal:
         log.error("%s", refusal)
         return 1
@@ -70,6 +70,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("input_dir", help="the folder with the input tables or workbooks")
         command.add_argument("output_dir", help="the folder to publish the result in")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
     return parser
@@ -84,8 +87,6 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=date.fromisoformat, help="post as of this day (YYYY-MM-DD)")
     elif parameter.name == "snapshots":
         command.add_argument(flag, nargs="+", metavar="NAME")
-    elif parameter.name == "header_aliases":
-        command.add_argument(flag, type=json.loads, help='as JSON: {"found": "expected", ...}')
     elif default is False:
         command.add_argument(flag, action="store_true")
     elif isinstance(default, Number):

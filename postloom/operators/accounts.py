@@ -83,4 +83,4 @@ def amend_mapping(mapping: DataFrame, changes: DataFrame) -> DataFrame:
         .where("recency = 1")
         .select(*mapping.columns)
     )
-    return mapping.join(changes.select(*keys), keys, "left_anti").unionByName(winners)
+    return winners.unionByName(mapping.join(changes.select(*keys), keys, "left_anti"))

@@ -10,6 +10,8 @@ from postloom.operators.partitioning import fits_broadcast, max_rows_per_key
 # The hottest keys are salted, up to this many. Any other key has a negligible share of the rows.
 MOST_SALTED_KEYS = 10_000
 MOST_SALTS = 100_000
+# A key that is only just hot is seen this often when the keys' sizes are estimated.
+PROBES_PER_HOT_KEY = 1_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -35,17 +37,28 @@ def salted_lookup(
     """
     if fits_broadcast(table):
         return lookup(lines, table, keys, how)
-
-    needed = F.least(F.ceil(F.count("*") / max_rows_per_key(lines)), F.lit(MOST_SALTS))
-    hot_keys = F.broadcast(
-        lines.groupBy(*keys)
-        .agg(needed.alias("salts"))
-        .where("salts > 1")
-        .orderBy(F.desc("salts"), *keys)
-        .limit(MOST_SALTED_KEYS)
-    )
+    hot_keys = F.broadcast(_hot_keys(lines, keys))
     own_salt = F.expr("pmod(xxhash64(row_no), coalesce(salts, 1))")
     every_salt = F.expr("explode(sequence(0, coalesce(salts, 1) - 1))")
     salted = lookup(lines, hot_keys, keys).withColumn("salt", own_salt).drop("salts")
     copies = lookup(table, hot_keys, keys).withColumn("salt", every_salt).drop("salts")
     return lookup(salted, copies, [*keys, "salt"], how).drop("salt")
+
+
+def _hot_keys(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At most `MOST_SALTED_KEYS` rows: the hottest keys, each with the `salts` that it needs.
+
+    Sizes are estimated from a fixed share of the rows. They only decide how a join is spread over
+    tasks; every row is joined, whether or not its key is listed here.
+    """
+    limit = max_rows_per_key(lines)
+    rows_per_probe = max(limit // PROBES_PER_HOT_KEY, 1)
+    needed = F.ceil(F.count("*") * rows_per_probe / limit)
+    return (
+        lines.where(F.hash("row_no") % rows_per_probe == 0)
+        .groupBy(*keys)
+        .agg(F.least(needed, F.lit(MOST_SALTS)).alias("salts"))
+        .where("salts > 1")
+        .orderBy(F.desc("salts"), *keys)
+        .limit(MOST_SALTED_KEYS)
+    )

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from postloom.feeds import FEEDS
 from postloom.functions.periods import utc_date
-from postloom.operators.accounts import TARGET_COLUMNS
 from postloom.operators.cost_centers import cost_center_map
-from postloom.operators.projections import as_mapping, as_stored, stack_feeds
+from postloom.operators.projections import as_stored
 from postloom.schemas import DELIVERED_SHEETS, LEASE_SHEET, PASS_ON_SHEET, VOUCHER_SHEET, Sheet
 from postloom.sinks.editions import Edition, new_edition
 from postloom.sinks.files import write_files
@@ -55,8 +54,8 @@ def mapping_workbook_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load both hand-kept account mappings of every site into the table `mappings`."""
-    scan = workbooks.scan_workbooks(site_files(spark, input_dir).where(workbooks.is_mapping_file()))
-    return _ingest(scan, "mappings", mapping_rows, output_dir)
+    scan = workbooks.scan_workbooks(workbooks.mapping_files(site_files(spark, input_dir)))
+    return _ingest(scan, "mappings", workbooks.mapping_rows, output_dir)
 
 
 def site_cost_center_maps(
@@ -94,9 +93,8 @@ def office_tables(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     files = office_files(spark, input_dir)
     delivered = workbooks.delivered_files(files)
-    scan = materialize(
-        workbooks.scan_workbooks(delivered.unionByName(files.where(workbooks.is_mapping_file())))
-    )
+    wanted = delivered.unionByName(workbooks.mapping_files(files))
+    scan = materialize(workbooks.scan_workbooks(wanted))
 
     def table(sheet: Sheet, *position: str) -> DataFrame:
         return as_stored(workbooks.sheet_rows(scan, sheet), sheet, *position)
@@ -114,12 +112,6 @@ def office_tables(spark: SparkSession, input_dir: str, output_dir: str | None =
     return Tables(spark, edition.folder.uri).listing()
 
 
-def mapping_rows(scan: DataFrame) -> DataFrame:
-    """The rows of both feeds' mapping workbooks in a scan, as one table."""
-    feeds = (as_mapping(workbooks.sheet_rows(scan, feed.mapping), feed) for feed in FEEDS)
-    return stack_feeds(feeds).select("site_id", "feed", "row_no", "charge_code", *TARGET_COLUMNS)
-
-
 def _ingest_sheet(
     spark: SparkSession, input_dir: str, output_dir: str | None, sheet: Sheet
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 Python only unpacks cell text. Numbers are read, checked and typed by Spark expressions.
 """
 
+import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from itertools import batched
@@ -14,8 +15,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from postloom.feeds import FEEDS
 from postloom.functions.numbers import parse_number
+from postloom.operators.accounts import TARGET_COLUMNS
 from postloom.operators.joins import lookup
 from postloom.operators.partitioning import spread
+from postloom.operators.projections import as_mapping, stack_feeds
 from postloom.operators.snapshots import latest_snapshot, without_lock_files
 from postloom.schemas import DATA_FOLDER, DELIVERED_SHEETS, MAPPING_FOLDER, TEXT, Sheet
 from postloom.sources import xlsx
@@ -23,6 +26,9 @@ from postloom.sources import xlsx
 FILE_KEY = ("site_id", "file_name")
 MAPPING_SHEETS = {feed.mapping_file: feed.mapping for feed in FEEDS}
 
+# Headers must match exactly. This session setting, a JSON object, maps other spellings to them.
+HEADER_ALIASES_SETTING = "spark.postloom.headerAliases"
+
 # What a scan can find a sheet to be.
 OK = "ok"
 UNREADABLE = "unreadable"
@@ -56,26 +62,21 @@ def last_delivered_files(files: DataFrame) -> DataFrame:
     return lookup(delivered, last, FILE_KEY, "left_semi")
 
 
-def is_mapping_file() -> Column:
-    """True for the two account mappings in a site's mapping folder."""
-    return (F.col("folder") == MAPPING_FOLDER) & F.col("file_name").isin(*MAPPING_SHEETS)
+def mapping_files(files: DataFrame) -> DataFrame:
+    """The two account mappings in each site's mapping folder."""
+    is_mapping = F.col("file_name").isin(*MAPPING_SHEETS)
+    return files.where((F.col("folder") == MAPPING_FOLDER) & is_mapping)
 
 
-def scan_workbooks(
-    files: DataFrame,
-    sheets: Sequence[Sheet] = DELIVERED_SHEETS,
-    header_aliases: Mapping[str, str] | None = None,
-) -> DataFrame:
+def scan_workbooks(files: DataFrame, sheets: Sequence[Sheet] = DELIVERED_SHEETS) -> DataFrame:
     """Decode `sheets` from every data file, and the first tab from every mapping file.
 
     Each pair of file and sheet gives one record with a `status` and no `row_no`. If the status is
     `ok`, each data row gives a record too, with its `cells` as text in the order of the sheet's
     fields, their `numbers`, and the `bad_cells` that should be numbers but are not. `table` tells
     the kinds of sheet apart. No damage to a file stops the scan.
-
-    Headers must match exactly. `header_aliases` maps other spellings to the headers they stand for.
     """
-    aliases = dict(header_aliases or {})
+    aliases = json.loads(files.sparkSession.conf.get(HEADER_ALIASES_SETTING, "{}"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,6 +98,12 @@ def sheet_rows(scan: DataFrame, sheet: Sheet) -> DataFrame:
     return sound.selectExpr(*FILE_KEY, "row_no", *values)
 
 
+def mapping_rows(scan: DataFrame) -> DataFrame:
+    """The typed rows of both feeds' mapping workbooks, as one table."""
+    mappings = stack_feeds(as_mapping(sheet_rows(scan, feed.mapping), feed) for feed in FEEDS)
+    return mappings.select("site_id", "feed", "row_no", "charge_code", *TARGET_COLUMNS)
+
+
 def has_bad_cell() -> Column:
     """True for the records of data rows that cannot be typed."""
     return F.array_size("bad_cells") > 0

@@ -23,8 +23,8 @@ def keep_postings(books: Books, output_dir: str, rules: PostingRules = DEFAULT_R
 
     A late line can change its invoice's sums, numbering, segment and rounding line. So a batch is
     added to the stored `charges` of the invoices that it touches, and those are posted anew. The
-    sums are kept in a table rather than as stream state because Spark does not split hot join keys
-    in a stateful stream.
+    sums are kept in a table rather than as stream state, because reposting needs all of an
+    invoice's sums, and so that a batch has to meet only the vouchers of its own snapshots.
     """
     spark, invoice = books.lines.sparkSession, invoice_key(books.lines)
     charges = KeyedTable(spark, f"{output_dir}/charges", by_account(books).schema, invoice)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.books import Books, invoice_key, scope_of
+from postloom.books import Books, scope_of
 from postloom.functions.amounts import totals
 from postloom.functions.periods import is_prepaid
 from postloom.operators.accounts import TARGET_COLUMNS, attach_accounts, code_key, is_complete
@@ -25,8 +25,8 @@ REQUIRED_VALUES = {
 
 def charge_key(rows: DataFrame) -> list[str]:
     """The columns that identify a charge, which becomes one line of its invoice's postings."""
-    within_invoice = ["unit_no", "prepaid", "vat_code", "customer_no", *TARGET_COLUMNS]
-    return [*invoice_key(rows), "run_date", *within_invoice]
+    numbers = ["invoice_no", "unit_no", "customer_no", "vat_code"]
+    return [*numbers, "prepaid", "run_date", *scope_of(rows), "feed", *TARGET_COLUMNS]
 
 
 def attach_run_date(lines: DataFrame, listing: DataFrame, how: str = "inner") -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.books import scope_of
-from postloom.operators.joins import salted_lookup
+from postloom.operators.joins import lookup
 
 
 def cost_center_map(voucher: DataFrame) -> DataFrame:
@@ -17,4 +17,4 @@ def cost_center_map(voucher: DataFrame) -> DataFrame:
 def attach_unit(lines: DataFrame, cost_centers: DataFrame) -> DataFrame:
     """Add `unit_no` from a cost-centre map; null if the key is unknown. Null matches null."""
     keys = ["cost_center_key", *scope_of(cost_centers)]
-    return salted_lookup(lines, cost_centers.select(*keys, "unit_no"), keys)
+    return lookup(lines, cost_centers.select(*keys, "unit_no"), keys, salt_by="row_no")

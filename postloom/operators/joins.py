@@ -1,4 +1,4 @@
-"""Joins that attach a lookup table, such as units or totals per key, to many rows."""
+"""The join that attaches a lookup table, such as units or totals per key, to many rows."""
 
 from collections.abc import Sequence
 
@@ -14,48 +14,53 @@ MOST_SALTS = 100_000
 PROBES_PER_HOT_KEY = 1_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    salt_by: str | None = None,
+) -> DataFrame:
     """Join on equal keys, null matching null, and keep one copy of the keys.
 
     Spark broadcasts `table` if its size is under the session's limit, and shuffles both sides
     otherwise. Null-safe keys give each side a shuffle of its own, even where `table` was just
     grouped by the same keys, which is what lets adaptive execution split a hot key's partition.
+
+    With `salt_by`, a column that varies within a key, such a shuffle spreads hot keys by itself:
+    their rows are dealt out over as many salts as their number calls for, and only their own table
+    rows are copied to each salt. Finding the hot keys takes one more pass over the key columns.
     """
-    matched = {key: f"_matched_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in matched.items()))
-    return rows.join(table.withColumnsRenamed(matched), condition, how).drop(*matched.values())
+    if salt_by is None or fits_broadcast(table):
+        return _null_safe_join(rows, table, keys, how)
+    hot_keys = F.broadcast(_hot_keys(rows, keys, salt_by))
 
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        with_salts = _null_safe_join(side, hot_keys, keys, "left")
+        return with_salts.withColumn("salt", F.expr(salt)).drop("salts")
 
-def salted_lookup(
-    lines: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """A `lookup` for sheet rows that spreads hot keys itself if `table` is too large to broadcast.
+    dealt_out = salted(rows, f"pmod(xxhash64({salt_by}), coalesce(salts, 1))")
+    copied = salted(table, "explode(sequence(0, coalesce(salts, 1) - 1))")
+    return _null_safe_join(dealt_out, copied, [*keys, "salt"], how).drop("salt")
 
-    The rows of a hot key are dealt out by `row_no` over as many salts as their number calls for,
-    and only that key's table rows are copied to each salt. Finding the hot keys takes one more pass
-    over the key columns, so `lines` should be cheap to read again.
-    """
-    if fits_broadcast(table):
-        return lookup(lines, table, keys, how)
-    hot_keys = F.broadcast(_hot_keys(lines, keys))
-    own_salt = F.expr("pmod(xxhash64(row_no), coalesce(salts, 1))")
-    every_salt = F.expr("explode(sequence(0, coalesce(salts, 1) - 1))")
-    salted = lookup(lines, hot_keys, keys).withColumn("salt", own_salt).drop("salts")
-    copies = lookup(table, hot_keys, keys).withColumn("salt", every_salt).drop("salts")
-    return lookup(salted, copies, [*keys, "salt"], how).drop("salt")
+
+def _null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    matched = {key: f"_matched_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in matched.items()))
+    return rows.join(table.withColumnsRenamed(matched), condition, how).drop(*matched.values())
 
 
-def _hot_keys(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
     """At most `MOST_SALTED_KEYS` rows: the hottest keys, each with the `salts` that it needs.
 
     Sizes are estimated from a fixed share of the rows. They only decide how a join is spread over
     tasks; every row is joined, whether or not its key is listed here.
     """
-    limit = max_rows_per_key(lines)
+    limit = max_rows_per_key(rows)
     rows_per_probe = max(limit // PROBES_PER_HOT_KEY, 1)
     needed = F.ceil(F.count("*") * rows_per_probe / limit)
     return (
-        lines.where(F.hash("row_no") % rows_per_probe == 0)
+        rows.where(F.hash(salt_by) % rows_per_probe == 0)
         .groupBy(*keys)
         .agg(F.least(needed, F.lit(MOST_SALTS)).alias("salts"))
         .where("salts > 1")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postloom.feeds import LEASE, PASS_ON, in_feed
 from postloom.functions.amounts import or_zero, totals
 from postloom.operators.cost_centers import attach_unit, cost_center_map
-from postloom.operators.joins import lookup, salted_lookup
+from postloom.operators.joins import lookup
 from postloom.sources.tables import Tables
 from postloom.storage import materialize
 
@@ -78,4 +78,4 @@ def missing_unit_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
         .where("source IS NULL")
         .select(*COST_CENTER, "latest.*")
     )
-    return salted_lookup(orphans, proposals, COST_CENTER)
+    return lookup(orphans, proposals, COST_CENTER, salt_by="row_no")

@@ -16,6 +16,7 @@ from postloom.operators.charges import (
     rejected,
     with_rejection_reason,
 )
+from postloom.operators.joins import lookup
 from postloom.operators.numbering import line_order
 from postloom.operators.postings import numbered_charges, residuals, with_net
 from postloom.rules import DEFAULT_RULES, PostingRules
@@ -81,11 +82,10 @@ def posting_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
     books = Tables(spark, input_dir).books()
     target = ["feed", "charge_code", *TARGET_COLUMNS]
     targets = books.mapping.groupBy(*target).agg(F.count("*").alias("times"))
-    lines = coded_lines(replace(books, mapping=targets)).fillna({"charge_desc": ""})
-    charges = numbered_charges(books).fillna({"charge_desc": ""})
-    # The most telling key comes first, which makes the join's sort cheaper.
-    key = sorted(charge_key(lines), key=lambda name: name != "invoice_no")
-    return lines.join(charges.select(*key, "line_no"), key).selectExpr(
+    lines = coded_lines(replace(books, mapping=targets))
+    key = charge_key(lines)
+    posting_lines = numbered_charges(books).select(*key, "line_no")
+    return lookup(lines, posting_lines, key, salt_by="row_no").selectExpr(
         *LINE,
         "line_no",
         "CAST(account AS string) AS account",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postloom.feeds import LEASE, PASS_ON
 from postloom.functions.amounts import or_zero, vat_rate
-from postloom.operators.joins import lookup, salted_lookup
+from postloom.operators.joins import lookup
 from postloom.operators.ordering import lower_median, running_sheet_total
 from postloom.operators.projections import all_filled
 from postloom.operators.snapshots import current_lines
@@ -81,7 +81,8 @@ def credit_line_matching(spark: SparkSession, input_dir: str) -> DataFrame:
     credits = materialize(current_lines(lines.where("is_credit"), lines))
     pairable = credits.where(all_filled(CHARGE))
     credited = pairable.select(*same_charge).distinct()
-    charges = salted_lookup(lines.where("billed_net > 0"), credited, same_charge, "left_semi")
+    charges = lines.where("billed_net > 0")
+    charges = lookup(charges, credited, same_charge, "left_semi", salt_by="row_no")
     charges = materialize(current_lines(charges, lines))
 
     queues = pairable.unionByName(charges).withColumn("one", F.lit(1))
@@ -115,7 +116,7 @@ def pass_on_outliers(spark: SparkSession, input_dir: str, deviations: int = 10)
     distance = F.expr("abs(billed_net - median_net)").cast(AMOUNT)
     distances = amounts.join(medians, code).withColumn("distance", distance)
     usual = lower_median(distances, "distance", "median_deviation", [*code, "median_net"])
-    return lookup(lines, materialize(usual), code, "inner").where(
+    return lookup(lines, materialize(usual), code, "inner", salt_by="row_no").where(
         F.col("billed_net") > F.col("median_net") + F.col("median_deviation") * deviations
     )
 

@@ -53,7 +53,7 @@ def postings_upsert(
 
 def ledger_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The ledger that `postings_upsert` keeps in a folder."""
-    return KeyedTable(spark, folder, POSTINGS_SCHEMA, INVOICE)
+    return KeyedTable(spark, folder, POSTINGS_SCHEMA, INVOICE, salt_by="line_no")
 
 
 def resent_invoice_diff(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -102,7 +102,10 @@ def correction_postings(
 def _apply_load(table: KeyedTable, books: Books, names: Sequence[str], rules: PostingRules) -> None:
     """Upsert the invoices of some workbooks, except those that are stored in a later version."""
     incoming = ledger(books.only(names), rules).drop(*REPORT_COLUMNS)
-    later = table.read().where((F.col("line_no") == 1) & (F.col("snapshot") > min(names)))
-    versions = later.selectExpr(*INVOICE, "snapshot AS stored")
-    fresh = lookup(incoming, versions, INVOICE).where("stored IS NULL OR stored <= snapshot")
-    table.upsert(fresh.drop("stored"))
+    # An invoice's stored versions only ever get later, so this filter cannot revive a replaced one.
+    later = table.read((F.col("line_no") == 1) & (F.col("snapshot") > min(names)))
+    if not later.isEmpty():
+        versions = later.selectExpr(*INVOICE, "snapshot AS stored")
+        compared = lookup(materialize(incoming), versions, INVOICE, salt_by="line_no")
+        incoming = compared.where("stored IS NULL OR stored <= snapshot").drop("stored")
+    table.upsert(incoming)

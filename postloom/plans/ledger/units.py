@@ -53,7 +53,7 @@ def unit_reorganisation_groups(spark: SparkSession, input_dir: str) -> DataFrame
     groups = units.groupBy("group_id").agg(
         F.count("*").alias("group_units"), F.sum("cost_centers").alias("group_cost_centers")
     )
-    return lookup(units.select("unit_no", "group_id"), groups, ["group_id"])
+    return lookup(units.select("unit_no", "group_id"), groups, ["group_id"], salt_by="unit_no")
 
 
 def _assignments(tables: Tables) -> DataFrame:

@@ -85,9 +85,8 @@ def vat_code_prediction(
     _publish_accuracy(folder, scored.where("vat_code IS NOT NULL"), "vat_code", F.col("count"))
 
     answers = scored.selectExpr(*evidence, "vat_code", "predicted AS predicted_code", "confidence")
-    return lookup(lines.where("to_predict"), answers, [*evidence, "vat_code"]).select(
-        "snapshot", "feed", "row_no", "vat_code", "predicted_code", "confidence"
-    )
+    answered = lookup(lines.where("to_predict"), answers, [*evidence, "vat_code"], salt_by="row_no")
+    return answered.select("snapshot", "feed", "row_no", "vat_code", "predicted_code", "confidence")
 
 
 def _letter_runs() -> Column:

@@ -20,8 +20,8 @@ def site_file_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
     files = materialize(delivered.select(*FILE_KEY, "modified_at", size))
 
     chosen = files.groupBy("site_id").agg(F.max_by("modified_at", "file_name").alias("chosen_at"))
-    by_name = ranked(files, "name_rank", ["site_id"], [F.desc("file_name")])
-    return lookup(by_name, chosen, ["site_id"]).selectExpr(
+    compared = lookup(files, chosen, ["site_id"], salt_by="file_name")
+    return ranked(compared, "name_rank", ["site_id"], [F.desc("file_name")]).selectExpr(
         *files.columns,
         "CAST(name_rank AS int) AS name_rank",
         "name_rank = 1 AS chosen",

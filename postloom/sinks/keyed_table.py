@@ -21,17 +21,23 @@ class KeyedTable:
 
     Reading takes each key's rows from the newest load that has the key, which also makes a repeated
     load harmless. A load that finds `merge_after` loads before it stores the whole table as well,
-    so that reading never has to look further back.
+    so that reading never has to look further back. If a key can have very many rows, `salt_by`
+    names a column that varies among them.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType | str
     keys: Sequence[str]
+    salt_by: str | None = None
     merge_after: int = 16
 
     def read(self, where: Column | str = "true") -> DataFrame:
-        """The table's rows. A filter on key columns that is given here reaches every file scan."""
+        """The table's rows.
+
+        `where` reaches the file scans of all loads. It must not hide a key's newest load while it
+        shows an older one, which a filter on key columns never does.
+        """
         return self._newest(self._loads(), where)
 
     def upsert(self, rows: DataFrame, stamp: str | None = None) -> DataFrame:
@@ -69,4 +75,5 @@ class KeyedTable:
         version = [*self.keys, "load"]
         newest = F.max("load").over(Window.partitionBy(*self.keys))
         versions = rows.select(*version).distinct().withColumn("newest", newest)
-        return lookup(rows, versions.where("load < newest"), version, "left_anti").drop("load")
+        replaced = versions.where("load < newest")
+        return lookup(rows, replaced, version, "left_anti", self.salt_by).drop("load")

@@ -27,8 +27,9 @@ def keep_postings(books: Books, output_dir: str, rules: PostingRules = DEFAULT_R
     invoice's sums, and so that a batch has to meet only the vouchers of its own snapshots.
     """
     spark, invoice = books.lines.sparkSession, invoice_key(books.lines)
-    charges = KeyedTable(spark, f"{output_dir}/charges", by_account(books).schema, invoice)
-    postings = KeyedTable(spark, f"{output_dir}/postings", POSTINGS_SCHEMA, invoice)
+    charge_schema = by_account(books).schema
+    charges = KeyedTable(spark, f"{output_dir}/charges", charge_schema, invoice, "unit_no")
+    postings = KeyedTable(spark, f"{output_dir}/postings", POSTINGS_SCHEMA, invoice, "line_no")
 
     def repost(batch: DataFrame, stamp: str) -> None:
         snapshots = snapshot_names(batch)

@@ -13,29 +13,12 @@ from postloom.plans.sites.ingest import office_tables
 from postloom.plans.sites.inspection import site_file_manifest
 from postloom.plans.sites.run import office_posting_run, site_posting_run, site_run_preflight
 from tests.support import june
+from tests.support.offices import CODE_ONLY, OFFICES, WORKBOOK
 from tests.support.results import bag, configured, current_folder, digests, stored
-from tests.support.spreadsheets import delivery, mapping, office, site_rows
+from tests.support.spreadsheets import delivery, office, site_rows
 from tests.support.tables import add_rows, write_tables
 
-WORKBOOK = f"data/{june.SNAPSHOT}"
-LEASE_MAPPING, PASS_ON_MAPPING = "mapping/mapping_nols.xlsx", "mapping/mapping_pass_on.xlsx"
 INVOICE_FILES = {f"{feed}/{invoice}.xlsx" for _, feed, invoice, *_ in june.postings()}
-CODE_ONLY = [(None, None, 9, None, None, None, None, None)]
-TWICE_MAPPED = mapping("lease_accounts", june.LEASE_ACCOUNTS * 2)
-OFFICES = [
-    ("ready", {}),
-    ("ready", {"data/2023-05.xlsm": b"", "data/~$z.xlsm": b"", "other/z.xlsm": b""}),
-    ("ready", {WORKBOOK: delivery(lease_sheet=[]), LEASE_MAPPING: TWICE_MAPPED}),
-    ("no_file", {WORKBOOK: None, "data/~$z.xlsm": delivery()}),
-    ("unreadable", {"data/_notes.txt": b"", LEASE_MAPPING: None}),
-    ("bad_layout", {WORKBOOK: delivery(pass_on_sheet=None, voucher_sheet=[("x", 1)])}),
-    ("bad_cell", {WORKBOOK: delivery(voucher_sheet=[("1.5", 1)]), LEASE_MAPPING: None}),
-    ("bad_mapping", {PASS_ON_MAPPING: None}),
-    ("bad_mapping", {PASS_ON_MAPPING: mapping("lease_accounts", june.LEASE_ACCOUNTS)}),
-    ("bad_mapping", {PASS_ON_MAPPING: mapping("pass_on_accounts", [("en",)])}),
-    ("unmapped_code", {WORKBOOK: delivery(pass_on_sheet=CODE_ONLY), LEASE_MAPPING: TWICE_MAPPED}),
-    ("ambiguous_code", {LEASE_MAPPING: TWICE_MAPPED}),
-]
 
 
 def write_folder(folder: Path, files: dict[str, bytes]) -> str:

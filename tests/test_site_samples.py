@@ -1,4 +1,4 @@
-"""The workbook jobs on the sample sites, against a plain reading of one file after another."""
+"""The workbook jobs on many sites, against a plain reading of one file after another."""
 
 from collections import Counter
 from dataclasses import dataclass, field
@@ -11,9 +11,10 @@ from postloom.plans.sites import ingest, inspection, run
 from postloom.plans.statements import over_common_views
 from postloom.sinks.editions import read_appended
 from postloom.streaming.inbox import stream_workbook_ingest
+from tests.support.offices import OFFICES
 from tests.support.results import bag, current_folder, digests, run_sql, stored
-from tests.support.spreadsheets import MAPPING_FILES, TABS, ReadSheet, read_cells
-from tests.support.tables import ACCOUNTS, add_rows
+from tests.support.spreadsheets import MAPPING_FILES, TABS, ReadSheet, office, read_cells, site_rows
+from tests.support.tables import ACCOUNTS, add_rows, write_tables
 
 FEEDS = {"lease": "kodeforklaring", "pass_on": "picd"}
 read_sheet = cache(ReadSheet)
@@ -61,7 +62,14 @@ def code(row: dict, feed: str) -> str | None:
 
 @pytest.fixture(scope="module")
 def files(sample_dir) -> list[dict]:
-    return pq.read_table(f"{sample_dir}/site_files.parquet").to_pylist()
+    """The sample sites, and the faulty offices as further sites."""
+    built = [site_rows(-number, office(changed)) for number, (_, changed) in enumerate(OFFICES)]
+    return sum(built, pq.read_table(f"{sample_dir}/site_files.parquet").to_pylist())
+
+
+@pytest.fixture(scope="module")
+def sites_dir(tmp_path_factory, files) -> str:
+    return write_tables(tmp_path_factory.mktemp("sites"), site_files=files)
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +79,7 @@ def sites(files) -> list[Site]:
         site, name = by_id[file["site_id"]], file["file_name"]
         if file["folder"] == "mapping":
             site.mapping_files[name] = file
-        elif not name.startswith("~$"):
+        elif file["folder"] == "data" and not name.startswith("~$"):
             site.delivered[name] = file
     return list(by_id.values())
 
@@ -91,7 +99,7 @@ def loadable_rows(sheets: list, table: str) -> Counter:
     return bag((site, name, *row.values()) for site, name, _, s in wanted for row in s.rows)
 
 
-def test_manifest(spark, sample_dir, sites):
+def test_manifest(spark, sites_dir, sites):
     expected = []
     for site in sites:
         for rank, name in enumerate(sorted(site.delivered, reverse=True), start=1):
@@ -99,27 +107,27 @@ def test_manifest(spark, sample_dir, sites):
             changed, size = file["modified_at"], len(file["content"])
             newer = changed > site.delivered[site.last]["modified_at"]
             expected.append((site.site_id, name, changed, size, rank, rank == 1, newer))
-    assert bag(inspection.site_file_manifest(spark, sample_dir)) == bag(expected)
+    assert bag(inspection.site_file_manifest(spark, sites_dir)) == bag(expected)
 
 
-def test_structure_check(spark, sample_dir, sheets):
+def test_structure_check(spark, sites_dir, sheets):
     def counts(sheet: ReadSheet) -> tuple:
         if sheet.status != "ok":
             return None, None
         return len(sheet.rows) + sheet.bad_rows, sheet.bad_rows
 
     expected = bag((*key, sheet.status, sheet.missing, *counts(sheet)) for *key, sheet in sheets)
-    assert bag(inspection.workbook_structure_check(spark, sample_dir)) == expected
+    assert bag(inspection.workbook_structure_check(spark, sites_dir)) == expected
 
 
-def test_bad_cells(spark, sample_dir, sheets):
+def test_bad_cells(spark, sites_dir, sheets):
     expected = bag((*key, *cell) for *key, sheet in sheets for cell in sheet.bad_cells)
-    assert expected and bag(inspection.bad_number_cells(spark, sample_dir)) == expected
+    assert expected and bag(inspection.bad_number_cells(spark, sites_dir)) == expected
 
 
 @pytest.mark.parametrize("table", TABS)
-def test_sheet_ingest(spark, sample_dir, out, sheets, table):
-    found = getattr(ingest, f"{table}_ingest")(spark, sample_dir, out)
+def test_sheet_ingest(spark, sites_dir, out, sheets, table):
+    found = getattr(ingest, f"{table}_ingest")(spark, sites_dir, out)
 
     assert bag(found) == loadable_rows(sheets, table)
     own = [sheet for _, _, tab, sheet in sheets if tab == TABS[table]]
@@ -127,18 +135,18 @@ def test_sheet_ingest(spark, sample_dir, out, sheets, table):
     assert stored(spark, out, "unusable_sheets").count() == sum(s.status != "ok" for s in own)
 
 
-def test_mapping_ingest(spark, sample_dir, sites):
+def test_mapping_ingest(spark, sites_dir, sites):
     expected = bag(
         (site.site_id, feed, row["row_no"], code(row, feed), *map(row.get, ["pids", *ACCOUNTS]))
         for site in sites
         for feed in FEEDS
         for row in site.sheet(f"{feed}_accounts").rows
     )
-    assert bag(ingest.mapping_workbook_ingest(spark, sample_dir)) == expected
+    assert bag(ingest.mapping_workbook_ingest(spark, sites_dir)) == expected
 
 
-def test_cost_centre_maps(spark, sample_dir, out, sites):
-    found = bag(ingest.site_cost_center_maps(spark, sample_dir, out))
+def test_cost_centre_maps(spark, sites_dir, out, sites):
+    found = bag(ingest.site_cost_center_maps(spark, sites_dir, out))
 
     expected, without_map = [], []
     for site in sites:
@@ -161,12 +169,12 @@ def test_cost_centre_maps(spark, sample_dir, out, sites):
     assert bag(stored(spark, out, "sites_without_map").select("site_id")) == bag(without_map)
 
 
-def test_preflight(spark, sample_dir, sites):
+def test_preflight(spark, sites_dir, sites):
     expected = bag((site.site_id, site.last, site.status()) for site in sites)
-    assert bag(run.site_run_preflight(spark, sample_dir)) == expected
+    assert bag(run.site_run_preflight(spark, sites_dir)) == expected
 
 
-def test_each_ready_site_is_posted_as_if_it_were_alone(spark, sample_dir, out, sites):
+def test_each_ready_site_is_posted_as_if_it_were_alone(spark, sites_dir, out, sites):
     expected = Counter()
     for site in (site for site in sites if site.status() == "ready"):
         tables = {
@@ -178,7 +186,7 @@ def test_each_ready_site_is_posted_as_if_it_were_alone(spark, sample_dir, out, s
         query = over_common_views(f"SELECT {site.site_id}, * FROM postings")
         expected += bag(run_sql(query, tables))
 
-    assert expected and bag(run.site_posting_run(spark, sample_dir, out)) == expected
+    assert expected and bag(run.site_posting_run(spark, sites_dir, out)) == expected
 
     folder, in_files = current_folder(spark, out) / "sheets", []
     for path in digests(folder):

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 def scope_of(rows: DataFrame) -> list[str]:
     """The columns that say which workbook a row belongs to.
 
-    Operators join and group within this scope, so the same code posts a single workbook (neither
-    column), an archive of workbooks (`snapshot`) or many independent sites (both).
+    Operators join and group within this scope, so the same code posts an archive of workbooks
+    (`snapshot`) or many independent sites (`site_id` too). A mapping has at most `site_id`.
     """
     return [name for name in ("site_id", "snapshot") if name in rows.columns]
 

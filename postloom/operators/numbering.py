@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from postloom.books import invoice_key
@@ -10,6 +10,8 @@ from postloom.feeds import FEEDS, Feed
 from postloom.operators.ordering import in_range_blocks
 from postloom.operators.partitioning import max_rows_per_key
 
+Step = Callable[[DataFrame], DataFrame]
+
 # Up to this many collective invoices are singled out. With more, all invoices are treated as such.
 MOST_SINGLED_OUT = 1_000
 
@@ -30,26 +32,37 @@ def collective_invoices(rows: DataFrame) -> DataFrame:
     return sizes.where(F.col("count") > max_rows_per_key(rows)).drop("count")
 
 
-def number_lines(
-    rows: DataFrame, to_charges: Callable[[DataFrame], DataFrame], latest_only: bool = False
-) -> DataFrame:
-    """Make charges of the rows, and add `line_no`, `first_customer`, `charge_rows` and `residual`.
+def by_invoice_size(rows: DataFrame, ordinary: Step, collective: Step) -> DataFrame:
+    """Send the rows of ordinary and of collective invoices through different steps.
 
-    `to_charges` turns all rows of some invoices into their charges, each with its `net`. Invoice
-    sizes are counted first, at once, from the key columns alone. Ordinary invoices then take one
-    window each, and collective ones are cut into blocks. Both ways give the same rows.
+    Both steps must give the same result. `ordinary` may give each invoice to one task, and
+    `collective` may not. Invoice sizes are counted at once, from the key columns alone.
+    """
+    large = collective_invoices(rows).take(MOST_SINGLED_OUT + 1)
+    if not large:
+        return ordinary(rows)
+    if len(large) > MOST_SINGLED_OUT:
+        return collective(rows)
+    is_large = F.col("invoice_no").isin([invoice.invoice_no for invoice in large])
+    return ordinary(rows.where(~is_large)).unionByName(collective(rows.where(is_large)))
 
-    With `latest_only`, an invoice that several snapshots hold is kept only from the last of them.
+
+def number_lines(rows: DataFrame, to_charges: Step, latest_only: bool = False) -> DataFrame:
+    """Make charges of the rows, and add `line_no`, `first_customer`, `charge_rows` and `residual`.
+
+    `to_charges` turns all rows of some invoices into their charges, each with its `net`. With
+    `latest_only`, an invoice that several snapshots hold is kept only from the last of them.
     """
-    collective = collective_invoices(rows).take(MOST_SINGLED_OUT + 1)
-    if not collective:
-        return _number_whole(to_charges(rows), latest_only)
-    if len(collective) > MOST_SINGLED_OUT:
-        return _number_in_blocks(to_charges(rows), latest_only)
-    is_collective = F.col("invoice_no").isin([invoice.invoice_no for invoice in collective])
-    ordinary = _number_whole(to_charges(rows.where(~is_collective)), latest_only)
-    large = _number_in_blocks(to_charges(rows.where(is_collective)), latest_only)
-    return ordinary.unionByName(large)
+    return by_invoice_size(
+        rows,
+        ordinary=lambda some: _number_whole(to_charges(some), latest_only),
+        collective=lambda some: _number_in_blocks(to_charges(some), latest_only),
+    )
+
+
+def per_invoice(rows: DataFrame) -> WindowSpec:
+    """A window over one delivery of one invoice, for rows that are known to fit one task."""
+    return Window.partitionBy(*_delivery_key(rows))
 
 
 def _number_whole(charges: DataFrame, latest_only: bool) -> DataFrame:
@@ -94,7 +107,7 @@ def _place(parts: DataFrame, order: str, latest_only: bool) -> DataFrame:
     if latest_only:
         last = F.max("snapshot").over(Window.partitionBy(*_number_key(parts)))
         parts = parts.withColumn("last", last).where("snapshot = last").drop("last")
-    in_order = Window.partitionBy(*_delivery_key(parts)).orderBy(order)
+    in_order = per_invoice(parts).orderBy(order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return parts.withColumns(

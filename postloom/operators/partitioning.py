@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from postloom.storage import materialize
+
 # A key with more rows than this session setting allows is hot, and is split over several tasks.
 ROWS_PER_KEY_SETTING = "spark.postloom.maxRowsPerKey"
 DEFAULT_ROWS_PER_KEY = 100_000
@@ -19,6 +21,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= settings.autoBroadcastJoinThreshold()
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Let Spark know the true size of a table that is far smaller than what it is derived from.
+
+    Unless it is known to fit a broadcast, it is stored. Otherwise Spark would shuffle the other
+    side of a join before finding out that it need not.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows by their keys over all cores.
 

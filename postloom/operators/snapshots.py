@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.operators.joins import lookup
-from postloom.operators.partitioning import max_rows_per_key
+from postloom.operators.partitioning import max_rows_per_key, measured
 
 # A spreadsheet program marks an open workbook with a file whose name starts like this.
 LOCK_FILE_PREFIX = "~$"
@@ -78,7 +78,7 @@ def _resent_stretches(rows: DataFrame) -> DataFrame:
 
     The window sees only this list, never the rows, and gathers one name for each delivery.
     """
-    return (
+    return measured(
         rows.where("invoice_no IS NOT NULL")
         .select(*STRETCH)
         .distinct()

@@ -17,7 +17,7 @@ from postloom.operators.charges import (
     with_rejection_reason,
 )
 from postloom.operators.joins import lookup
-from postloom.operators.numbering import line_order
+from postloom.operators.numbering import by_invoice_size, line_order, per_invoice
 from postloom.operators.postings import numbered_charges, residuals, with_net
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.sinks.editions import new_edition
@@ -82,10 +82,19 @@ def posting_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
     books = Tables(spark, input_dir).books()
     target = ["feed", "charge_code", *TARGET_COLUMNS]
     targets = books.mapping.groupBy(*target).agg(F.count("*").alias("times"))
-    lines = coded_lines(replace(books, mapping=targets))
-    key = charge_key(lines)
-    posting_lines = numbered_charges(books).select(*key, "line_no")
-    return lookup(lines, posting_lines, key, salt_by="row_no").selectExpr(
+
+    def by_ranking(lines: DataFrame) -> DataFrame:
+        coded = coded_lines(replace(books, lines=lines, mapping=targets))
+        in_order = per_invoice(coded).orderBy(line_order())
+        return coded.withColumn("line_no", F.dense_rank().over(in_order))
+
+    def by_joining(lines: DataFrame) -> DataFrame:
+        coded = coded_lines(replace(books, lines=lines, mapping=targets))
+        key = charge_key(coded)
+        charges = numbered_charges(replace(books, lines=lines)).select(*key, "line_no")
+        return lookup(coded, charges, key, salt_by="row_no")
+
+    return by_invoice_size(books.lines, ordinary=by_ranking, collective=by_joining).selectExpr(
         *LINE,
         "line_no",
         "CAST(account AS string) AS account",

@@ -1,6 +1,7 @@
 """Peer groups of vehicles that are used in the same way."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,10 +12,12 @@ from postloom.feeds import PASS_ON
 from postloom.functions.amounts import totals
 from postloom.operators.accounts import sole_accounts
 from postloom.operators.joins import lookup
+from postloom.operators.partitioning import measured
 from postloom.operators.snapshots import current_lines
 from postloom.sources.tables import Tables
 from postloom.storage import materialize
 
+VEHICLE = ("vehicle", "billed_net", "main_account")
 SEED = 7
 MAX_ITERATIONS = 200
 # Shares lie between 0 and 1, so means that move less than this take hardly any vehicle along.
@@ -35,10 +38,19 @@ def vehicle_cost_profiles(spark: SparkSession, input_dir: str, clusters: int = 5
     accounts = sorted(row.account for row in code_accounts.select("account").distinct().collect())
 
     lines = current_lines(tables.lines(PASS_ON)).where("vehicle IS NOT NULL AND billed_net > 0")
+    outlays = lookup(lines, code_accounts, ["feed", "charge_code"], "inner")
+    vehicles = materialize(_profiles(outlays, accounts))
+    count = vehicles.count()
+    if count == 0:
+        return vehicles.selectExpr(*VEHICLE, "0 AS cluster", "0D AS distance")
+    return _with_distance(_with_cluster(vehicles, count, clusters), len(accounts))
+
+
+def _profiles(outlays: DataFrame, accounts: Sequence[int]) -> DataFrame:
+    """One row per vehicle, whose `profile` has the share of each of the accounts."""
     share = "double(coalesce(try_element_at(spent, a), 0)) / double(billed_net)"
-    vehicles = materialize(
-        lookup(lines, code_accounts, ["feed", "charge_code"], "inner")
-        .groupBy("vehicle", "account")
+    return (
+        outlays.groupBy("vehicle", "account")
         .agg(*totals("billed_net"))
         .groupBy("vehicle")
         .agg(
@@ -46,30 +58,17 @@ def vehicle_cost_profiles(spark: SparkSession, input_dir: str, clusters: int = 5
             F.expr("min_by(account, struct(-billed_net, account)) AS main_account"),
             F.expr("map_from_entries(collect_list(struct(account, billed_net))) AS spent"),
         )
-        .withColumn("accounts", F.lit(accounts).cast("array<bigint>"))
-        .withColumn("profile", F.expr(f"transform(accounts, a -> {share})"))
-        .drop("spent", "accounts")
-    )
-    assigned = _assign_clusters(vehicles, clusters)
-
-    # Averaging decimals makes the means independent of the order in which rows are added up.
-    means = [F.expr(f"avg(CAST(profile[{i}] AS decimal(18,17)))") for i in range(len(accounts))]
-    centers = assigned.groupBy("cluster").agg(F.array(*means).cast("array<double>").alias("center"))
-    distance = "aggregate(zip_with(profile, center, (p, c) -> pow(p - c, 2)), 0D, (a, b) -> a + b)"
-    return lookup(assigned, centers, ["cluster"]).selectExpr(
-        "vehicle", "billed_net", "main_account", "cluster", f"{distance} AS distance"
+        .withColumn("accounts", F.lit(list(accounts)).cast("array<bigint>"))
+        .selectExpr(*VEHICLE, f"transform(accounts, a -> {share}) AS profile")
     )
 
 
-def _assign_clusters(vehicles: DataFrame, clusters: int) -> DataFrame:
-    """Add each vehicle's `cluster`.
+def _with_cluster(vehicles: DataFrame, count: int, clusters: int) -> DataFrame:
+    """Add each of `count` vehicles' `cluster`.
 
     The first centres are sampled per partition, so the rows are laid out by their content alone.
     The result is then the same on any number of executors.
     """
-    count = vehicles.count()
-    if count == 0:
-        return vehicles.withColumn("cluster", F.lit(0))
     points = vehicles.withColumn("features", array_to_vector("profile"))
     tasks = max(math.ceil(count / VEHICLES_PER_TASK), FEWEST_TASKS)
     laid_out = points.repartition(tasks, "vehicle").sortWithinPartitions("vehicle")
@@ -77,3 +76,14 @@ def _assign_clusters(vehicles: DataFrame, clusters: int) -> DataFrame:
         k=clusters, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster"
     )
     return kmeans.fit(laid_out).transform(points).drop("features")
+
+
+def _with_distance(vehicles: DataFrame, dimensions: int) -> DataFrame:
+    """Swap each profile for its squared `distance` from the mean profile of its cluster."""
+    # Averaging decimals makes the means independent of the order in which rows are added up.
+    means = [f"double(avg(CAST(profile[{i}] AS decimal(18,17))))" for i in range(dimensions)]
+    centers = measured(vehicles.groupBy("cluster").agg(F.array(*map(F.expr, means)).alias("center")))
+    distance = "aggregate(zip_with(profile, center, (p, c) -> pow(p - c, 2)), 0D, (a, b) -> a + b)"
+    return lookup(vehicles, centers, ["cluster"]).selectExpr(
+        *VEHICLE, "cluster", f"{distance} AS distance"
+    )

@@ -30,7 +30,7 @@ CSV_DIALECT = {
 }
 
 # Characters that XML cannot hold, and underscores that a reader would take for an escaped one.
-NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9a-fA-F]{4})")
+NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff_]((?<!_)|(?=x[0-9a-fA-F]{4}))")
 # The namespaces, media types and cell markup of ECMA-376.
 SPREADSHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"

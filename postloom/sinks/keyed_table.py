@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postloom.operators.joins import lookup
+from postloom.operators.partitioning import measured
 from postloom.sinks.editions import current_edition, is_done, new_edition, published_editions
 
 CHANGED_ROWS = "changed_rows"
@@ -75,5 +76,5 @@ class KeyedTable:
         version = [*self.keys, "load"]
         newest = F.max("load").over(Window.partitionBy(*self.keys))
         versions = rows.select(*version).distinct().withColumn("newest", newest)
-        replaced = versions.where("load < newest")
+        replaced = measured(versions.where("load < newest"))
         return lookup(rows, replaced, version, "left_anti", self.salt_by).drop("load")

@@ -54,10 +54,14 @@ def digests(folder: Path | str) -> dict[str, str]:
     }
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query, and return the plan that adaptive execution ended with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(rows).split("== Initial Plan ==")[0]
 
 
 @contextmanager

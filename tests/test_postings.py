@@ -1,11 +1,13 @@
 """The posting rules, against postings that were worked out by hand."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import NumberFormatException
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from postloom.feeds import LEASE
 from postloom.operators.charges import rejected
@@ -182,6 +184,17 @@ def test_the_accounting_constants_can_be_changed(spark, june_dir):
     )
 
 
+def test_identifiers_may_be_text_and_then_sort_as_text(spark, june_dir):
+    books = Tables(spark, june_dir).books([LEASE])
+    units = books.cost_centers.withColumn("unit_no", F.expr("IF(unit_no = 410100, '9', '010')"))
+    lines = books.lines.withColumn("invoice_no", F.expr("concat('F-', invoice_no)"))
+    postings = post(replace(books, lines=lines, cost_centers=units.where("cost_center_key < 30")))
+
+    invoice = postings.where("invoice_no = 'F-5001'").select("line_no", "unit_no", "segment")
+    expected = [(n, unit, "000020") for n, unit in enumerate(["010", "9", "9", "010"], start=1)]
+    assert bag(invoice) == bag(expected)
+
+
 def test_text_that_spells_no_number_is_an_error_in_a_stored_sheet(spark):
     rows = spark.sql("SELECT '1,5' AS kopcno, '7' AS kostsenter_beskrivelse_3")
     with pytest.raises(NumberFormatException):

@@ -1,6 +1,7 @@
 """Every job against its SQL statement, and every job on empty input."""
 
 import inspect
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -11,7 +12,7 @@ import pytest
 from postloom import plans
 from postloom.cli import jobs
 from postloom.plans.statements import statement
-from tests.support.results import bag, run_sql
+from tests.support.results import bag, plan_of, run_sql
 
 JOBS = jobs()
 STATEMENTS = {
@@ -26,7 +27,9 @@ def results(request, spark, tmp_path_factory) -> Iterator[dict[tuple[str, str],
 
     def run(name: str, input_dir: str, output_dir: Path) -> pa.Table:
         stores = "output_dir" in inspect.signature(JOBS[name]).parameters
-        return JOBS[name](spark, input_dir, *([str(output_dir)] if stores else [])).toArrow()
+        rows = JOBS[name](spark, input_dir, *([str(output_dir)] if stores else []))
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
+        return rows.toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]

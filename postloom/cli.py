@@ -54,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     try:
-        _run(SparkSession.getActiveSession() or build_session(settings), **options)
+        _run(build_session(settings), **options)
     except checks.RunRefused as refusal:
         log.error("%s", refusal)
         return 1

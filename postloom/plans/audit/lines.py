@@ -9,6 +9,7 @@ from postloom.feeds import LEASE, PASS_ON
 from postloom.functions.amounts import or_zero, vat_rate
 from postloom.operators.joins import lookup
 from postloom.operators.ordering import lower_median, running_sheet_total
+from postloom.operators.partitioning import measured
 from postloom.operators.projections import all_filled
 from postloom.operators.snapshots import current_lines
 from postloom.rules import DEFAULT_RULES, PostingRules
@@ -78,21 +79,19 @@ def credit_line_matching(spark: SparkSession, input_dir: str) -> DataFrame:
     signs = ["billed_net", "abs(billed_net) AS amount", "billed_net < 0 AS is_credit"]
     lines = Tables(spark, input_dir).lines(LEASE).selectExpr("feed", *line, *CHARGE, *signs)
 
-    credits = materialize(current_lines(lines.where("is_credit"), lines))
-    pairable = credits.where(all_filled(CHARGE))
-    credited = pairable.select(*same_charge).distinct()
-    charges = lines.where("billed_net > 0")
+    credits, charges = lines.where("is_credit"), lines.where("billed_net > 0")
+    credited = measured(credits.where(all_filled(CHARGE)).select(*same_charge).distinct())
     charges = lookup(charges, credited, same_charge, "left_semi", salt_by="row_no")
-    charges = materialize(current_lines(charges, lines))
+    involved = materialize(current_lines(credits.unionByName(charges), lines))
 
-    queues = pairable.unionByName(charges).withColumn("one", F.lit(1))
+    queues = involved.where(all_filled(CHARGE)).withColumn("one", F.lit(1))
     queues = running_sheet_total(queues, "one", "turn", [*same_charge, "is_credit"], ["snapshot"])
     charge = F.struct(*[F.col(name).alias(f"charge_{name}") for name in line])
     pairs = queues.groupBy(*same_charge, "turn").agg(
         F.max(F.when(F.col("is_credit"), F.struct(*line, "billed_net"))).alias("credit"),
         F.max(F.when(~F.col("is_credit"), charge)).alias("charge"),
     )
-    unpairable = credits.where(~all_filled(CHARGE)).select(*line, "billed_net")
+    unpairable = involved.where(~all_filled(CHARGE)).select(*line, "billed_net")
     return (
         pairs.where("credit IS NOT NULL")
         .select("credit.*", "charge.*")

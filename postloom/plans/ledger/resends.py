@@ -40,13 +40,16 @@ def postings_upsert(
 ) -> DataFrame:
     """Apply workbooks to the stored ledger, a resent invoice replacing its earlier postings.
 
-    Applies `snapshots`, or else all listed ones, in name order, split into this many `loads`, and
-    returns the whole ledger. Applying a workbook twice, or an old one late, does no harm.
+    Applies `snapshots`, or else the listed ones that the ledger has no rows of, in name order and
+    split into this many `loads`, and returns the whole ledger. Applying a workbook twice, or an old
+    one late, does no harm.
     """
     books = Tables(spark, input_dir).books()
     table = ledger_table(spark, output_folder(spark, output_dir, "ledger"))
-    names = snapshot_names(books.listing) if snapshots is None else sorted(snapshots)
-    for load in batched(names, max(math.ceil(len(names) / loads), 1)):
+    if snapshots is None:
+        applied = snapshot_names(table.read("line_no = 1"))
+        snapshots = [name for name in snapshot_names(books.listing) if name not in applied]
+    for load in batched(sorted(snapshots), max(math.ceil(len(snapshots) / loads), 1)):
         _apply_load(table, books, load, rules)
     return table.read()
 

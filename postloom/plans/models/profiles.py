@@ -82,7 +82,8 @@ def _with_distance(vehicles: DataFrame, dimensions: int) -> DataFrame:
     """Swap each profile for its squared `distance` from the mean profile of its cluster."""
     # Averaging decimals makes the means independent of the order in which rows are added up.
     means = [f"double(avg(CAST(profile[{i}] AS decimal(18,17))))" for i in range(dimensions)]
-    centers = measured(vehicles.groupBy("cluster").agg(F.array(*map(F.expr, means)).alias("center")))
+    center = F.array(*map(F.expr, means)).alias("center")
+    centers = measured(vehicles.groupBy("cluster").agg(center))
     distance = "aggregate(zip_with(profile, center, (p, c) -> pow(p - c, 2)), 0D, (a, b) -> a + b)"
     return lookup(vehicles, centers, ["cluster"]).selectExpr(
         *VEHICLE, "cluster", f"{distance} AS distance"

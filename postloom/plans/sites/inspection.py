@@ -16,8 +16,7 @@ def site_file_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
     A newer file that is not chosen usually has an unpadded month in its name, or is a stray copy.
     """
     delivered = delivered_files(site_files(spark, input_dir))
-    size = F.octet_length("content").cast("bigint").alias("size_bytes")
-    files = materialize(delivered.select(*FILE_KEY, "modified_at", size))
+    files = materialize(delivered.select(*FILE_KEY, "modified_at", "size_bytes"))
 
     chosen = files.groupBy("site_id").agg(F.max_by("modified_at", "file_name").alias("chosen_at"))
     compared = lookup(files, chosen, ["site_id"], salt_by="file_name")

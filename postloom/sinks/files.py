@@ -42,7 +42,7 @@ class FileFormat:
 
 
 def write_files(
-    edition: Edition, name: str, rows: DataFrame, path: Column, position: str, format: FileFormat
+    edition: Edition, name: str, rows: DataFrame, path: Column, position: str, form: FileFormat
 ) -> DataFrame:
     """Write each row into the file `<edition>/<name>/<path>`; return each `path` and its `records`.
 
@@ -52,7 +52,7 @@ def write_files(
     """
     drafts = OwnFolder(rows.sparkSession, edition.folder.uri, "_drafts")
     folders = (drafts.uri, edition.path(name))
-    part_rows, write, join = format.part_rows, format.write, format.join
+    part_rows, write, join = form.part_rows, form.write, form.join
 
     def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         desk, written = _Desk(*folders), []
@@ -80,7 +80,7 @@ def write_files(
     parts = materialize(
         spread(placed, "path", "part")
         .sortWithinPartitions("path", position)
-        .select("path", "part", format.record.alias("record"))
+        .select("path", "part", form.record.alias("record"))
         .mapInArrow(write_parts, from_arrow_type(WRITTEN))
     )
     pieces = parts.where("piece IS NOT NULL")

@@ -19,8 +19,8 @@ SHEETS = "sheets"
 
 def sheet_path(invoices: DataFrame, extension: str) -> Column:
     """An invoice's file, relative to the edition's `sheets` folder."""
-    parts = [name for name in ("site_id", "feed", "invoice_no") if name in invoices.columns]
-    return F.concat(F.concat_ws("/", *parts), F.lit(f".{extension}"))
+    folders = [name for name in ("site_id", "feed") if name in invoices.columns]
+    return F.concat(F.concat_ws("/", *folders, F.url_encode("invoice_no")), F.lit(f".{extension}"))
 
 
 def write_invoice_workbooks(edition: Edition, postings: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def read_invoice_csv(edition: Edition, posting_schema: StructType) -> DataFrame:
         )
     )
     starts = records.groupBy("feed", "invoice_no").agg(F.min("record_id").alias("first_id"))
-    numbered = lookup(records, starts, ["feed", "invoice_no"])
+    numbered = lookup(records, starts, ["feed", "invoice_no"], salt_by="record_id")
     return numbered.withColumn("line_no", F.expr("CAST(record_id - first_id + 1 AS int)")).select(
         *[name for name in types if name != "snapshot"]
     )

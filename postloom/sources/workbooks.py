@@ -17,11 +17,12 @@ from postloom.feeds import FEEDS
 from postloom.functions.numbers import parse_number
 from postloom.operators.accounts import TARGET_COLUMNS
 from postloom.operators.joins import lookup
-from postloom.operators.partitioning import spread
+from postloom.operators.partitioning import measured, spread
 from postloom.operators.projections import as_mapping, stack_feeds
 from postloom.operators.snapshots import latest_snapshot, without_lock_files
 from postloom.schemas import DATA_FOLDER, DELIVERED_SHEETS, MAPPING_FOLDER, TEXT, Sheet
 from postloom.sources import xlsx
+from postloom.storage import python_file_system
 
 FILE_KEY = ("site_id", "file_name")
 MAPPING_SHEETS = {feed.mapping_file: feed.mapping for feed in FEEDS}
@@ -58,7 +59,7 @@ def delivered_files(files: DataFrame) -> DataFrame:
 def last_delivered_files(files: DataFrame) -> DataFrame:
     """The file that each site's next run takes: the delivered one whose name sorts last."""
     delivered = delivered_files(files)
-    last = latest_snapshot(delivered, "file_name", per=["site_id"])
+    last = measured(latest_snapshot(delivered, "file_name", per=["site_id"]))
     return lookup(delivered, last, FILE_KEY, "left_semi")
 
 
@@ -83,8 +84,9 @@ def scan_workbooks(files: DataFrame, sheets: Sequence[Sheet] = DELIVERED_SHEETS)
             for file in batch.to_struct_array():
                 yield from _decode_file(file.as_py(), sheets, aliases)
 
-    contents = spread(files.select("site_id", "folder", "file_name", "content"), *FILE_KEY)
-    decoded = contents.mapInArrow(decode, from_arrow_type(RECORD))
+    source = "content" if "content" in files.columns else "uri"
+    dealt_out = spread(files.select(*FILE_KEY, "folder", source), *FILE_KEY)
+    decoded = dealt_out.mapInArrow(decode, from_arrow_type(RECORD))
     return _with_numbers(decoded, [*sheets, *MAPPING_SHEETS.values()])
 
 
@@ -162,7 +164,8 @@ def _decode_file(
     """
     if file["folder"] == MAPPING_FOLDER:
         sheets = [MAPPING_SHEETS[file["file_name"]]]
-    workbook = cache(lambda: xlsx.Workbook(file["content"]))
+    content = file["content"] if "content" in file else _fetch(file["uri"])
+    workbook = cache(lambda: xlsx.Workbook(content))
     for sheet in sheets:
         origin = (file["site_id"], file["file_name"], sheet.table, sheet.tab)
         try:
@@ -172,6 +175,13 @@ def _decode_file(
         yield from batches
 
 
+def _fetch(uri: str) -> bytes:
+    """A file's bytes. Failing to get them is an error of the task, not damage to the file."""
+    files, path = python_file_system(uri)
+    with files.open_input_file(path) as stream:
+        return stream.read()
+
+
 def _read_sheet(
     workbook: xlsx.Workbook, sheet: Sheet, aliases: Mapping[str, str]
 ) -> Iterator[tuple]:

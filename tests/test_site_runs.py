@@ -11,7 +11,9 @@ from postloom.plans.posting.checks import RunRefused
 from postloom.plans.posting.monthly import posting_run
 from postloom.plans.sites.ingest import office_tables
 from postloom.plans.sites.inspection import site_file_manifest
+from postloom.plans.sites.intake import Intake
 from postloom.plans.sites.run import office_posting_run, site_posting_run, site_run_preflight
+from postloom.sources.folders import office_files
 from tests.support import june
 from tests.support.offices import CODE_ONLY, OFFICES, WORKBOOK
 from tests.support.results import bag, configured, current_folder, digests, stored
@@ -38,6 +40,12 @@ def test_preflight_reports_the_first_fault_of_each_site_folder(spark, tmp_path):
     assert bag(found) == bag((site_id, status) for site_id, (status, _) in enumerate(OFFICES))
 
 
+def test_only_the_last_workbook_is_ever_opened(spark, tmp_path):
+    files = office_files(spark, write_folder(tmp_path, office({"data/2023-05.xlsm": delivery()})))
+    (tmp_path / "data" / "2023-05.xlsm").unlink()
+    assert Intake.of(files).status().first().status == "ready"
+
+
 def test_the_manifest_ranks_by_name_and_lists_empty_and_hidden_files(spark, tmp_path):
     names = ["å.txt", "a.xlsm", "_a.xlsm", "Z.xlsm", "2023-9.xlsm", "2023-10.xlsm", ".hidden"]
     folder = write_folder(tmp_path, {f"data/{name}": b"" for name in [*names, "~$a.xlsm"]})

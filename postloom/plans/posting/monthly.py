@@ -16,6 +16,7 @@ from postloom.plans.posting.checks import RunRefused, report_residuals, require_
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import POSTINGS_SCHEMA
 from postloom.sinks.editions import Edition, new_edition
+from postloom.sinks.invoice_sheets import write_invoice_workbooks
 from postloom.sources.tables import Tables
 from postloom.storage import output_folder
 
@@ -31,12 +32,14 @@ def posting_run(
     run_date: date | None = None,
     rules: PostingRules = DEFAULT_RULES,
     strict: bool = False,
+    sheets: bool = False,
 ) -> DataFrame:
     """Check and post the last workbook, replacing the stored postings of both feeds together.
 
-    Publishes `postings`, `cost_centers`, `rejected` and `warnings`. `run_date` overrides the date
-    in the listing. A run that finds no workbook or a faulty charge code publishes none of these:
-    it raises `RunRefused` if `strict`, and otherwise logs why and returns no rows.
+    Publishes `postings`, `cost_centers`, `rejected` and `warnings`, and with `sheets` also one
+    import workbook per invoice. `run_date` overrides the date in the listing. A run that finds no
+    workbook or a faulty charge code publishes none of these: it raises `RunRefused` if `strict`, as
+    on the command line, and otherwise logs why and returns no rows.
     """
     folder = output_folder(spark, output_dir, "posting_run")
     try:
@@ -45,7 +48,7 @@ def posting_run(
     except RunRefused as refusal:
         return no_rows(spark, POSTINGS_SCHEMA, refusal, strict)
     with new_edition(spark, folder) as edition:
-        return store_run(edition, books, rules)
+        return store_run(edition, books, rules, sheets)
 
 
 def cost_center_map_refresh(
@@ -95,13 +98,15 @@ def last_books(tables: Tables) -> Books:
     return tables.books().only([last_snapshot(tables)])
 
 
-def store_run(edition: Edition, books: Books, rules: PostingRules) -> DataFrame:
-    """Write the tables of one run into an edition, and return its stored postings."""
+def store_run(edition: Edition, books: Books, rules: PostingRules, sheets: bool) -> DataFrame:
+    """Write one run's tables, and if asked its workbooks, and return its stored postings."""
     books = replace(books, cost_centers=edition.write("cost_centers", books.cost_centers))
     stored = edition.write_all(postings=post(books, rules), rejected=rejected(books))
     if lines := stored["rejected"].count():
         log.warning("%d line(s) could not be posted; see %s", lines, edition.path("rejected"))
     report_residuals(edition, stored["postings"], rules)
+    if sheets:
+        write_invoice_workbooks(edition, stored["postings"])
     return stored["postings"]
 
 

@@ -36,12 +36,14 @@ class Edition:
         return self.folder.uri.rpartition("/")[2]
 
     def path(self, name: str) -> str:
+        """Where a table or a set of files lies."""
         return f"{self.folder.uri}/{name}"
 
     def has(self, name: str) -> bool:
         return (self.folder / name).exists()
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
+        """A stored table, with the schema in its files unless one is given."""
         reader = self.folder.spark.read
         return (reader if schema is None else reader.schema(schema)).parquet(self.path(table))
 

@@ -76,8 +76,9 @@ class Inbox(Tables):
     files_per_batch: int = 1000
 
     def read(self, table: str, schema: str) -> DataFrame:
+        # Given as a pattern that matches only itself, the table may also be a single file.
         return (
             self.spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", self.files_per_batch)
-            .parquet(f"{self.folder}/{table}.parquet")
+            .parquet(f"{self.folder}/{table}[.]parquet")
         )

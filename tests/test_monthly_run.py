@@ -107,7 +107,8 @@ def test_the_command_line_takes_a_run_date_and_fails_on_refusal(spark, june_dir,
     assert cli.main(["posting_run", empty_dir, out]) == 1
     assert current_edition(spark, out) is None
 
-    assert cli.main(["posting_run", june_dir, out, "--run-date", "2023-07-03"]) == 0
+    assert cli.main(["posting_run", june_dir, out, "--run-date", "2023-07-03", "--sheets"]) == 0
+    assert len(exported(spark, out)) == 5
     accrued = stored(spark, out, "postings").where("accrual_periods = 1")
     assert bag(accrued.select("invoice_no", "comment")) == bag([(5002, "2023_08_Leasing")])
 

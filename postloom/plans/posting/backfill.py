@@ -15,7 +15,7 @@ from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import POSTINGS_SCHEMA, TOTAL
 from postloom.sinks.editions import current_edition, new_edition, read_appended
 from postloom.sources.tables import Tables
-from postloom.storage import output_folder
+from postloom.storage import no_rows, output_folder
 
 STATUS_SCHEMA = (
     "snapshot string, status string, bad_codes bigint, invoice_count bigint, "
@@ -53,7 +53,7 @@ def posting_backfill_resume(
 def archive_status(spark: SparkSession, archive: str) -> DataFrame:
     """One row for each workbook that has been posted into the archive or refused."""
     edition = current_edition(spark, archive)
-    return spark.read.schema(STATUS_SCHEMA).parquet(*([edition.path("status")] if edition else []))
+    return edition.read("status", STATUS_SCHEMA) if edition else no_rows(spark, STATUS_SCHEMA)
 
 
 def archived_postings(spark: SparkSession, archive: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postloom.functions.amounts import totals
 from postloom.operators.postings import post
 from postloom.plans.posting.checks import RunRefused
-from postloom.plans.posting.monthly import last_books, no_rows
+from postloom.plans.posting.monthly import end_refused, last_books
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import POSTINGS_SCHEMA, TOTAL
 from postloom.sinks.editions import new_edition
@@ -44,7 +44,7 @@ def invoice_workbook_export(
     try:
         books = last_books(Tables(spark, input_dir)).dated(run_date)
     except RunRefused as refusal:
-        return no_rows(spark, FILE_LIST_SCHEMA, refusal, strict)
+        return end_refused(spark, FILE_LIST_SCHEMA, refusal, strict)
     with new_edition(spark, output_folder(spark, output_dir, "invoice_workbooks")) as edition:
         postings = edition.write("postings", post(books, rules))
         written = write_invoice_workbooks(edition, postings)
@@ -66,11 +66,10 @@ def invoice_csv_export(
     try:
         books = last_books(Tables(spark, input_dir)).dated(run_date)
     except RunRefused as refusal:
-        return no_rows(spark, POSTINGS_SCHEMA, refusal, strict).drop(*NOT_IN_CSV_RESULT)
-    postings = post(books, rules)
+        return end_refused(spark, POSTINGS_SCHEMA, refusal, strict).drop(*NOT_IN_CSV_RESULT)
     with new_edition(spark, output_folder(spark, output_dir, "invoice_csv")) as edition:
-        write_invoice_csv(edition, postings)
-        return read_invoice_csv(edition, postings.schema).drop(*NOT_IN_CSV_RESULT)
+        write_invoice_csv(edition, post(books, rules))
+        return read_invoice_csv(edition).drop(*NOT_IN_CSV_RESULT)
 
 
 def _file_list(written: DataFrame, postings: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from postloom.schemas import POSTINGS_SCHEMA
 from postloom.sinks.editions import Edition, new_edition
 from postloom.sinks.invoice_sheets import write_invoice_workbooks
 from postloom.sources.tables import Tables
-from postloom.storage import output_folder
+from postloom.storage import no_rows, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def posting_run(
         books = last_books(Tables(spark, input_dir)).dated(run_date)
         require_sound_codes(books, f"{folder}/{REFUSALS}")
     except RunRefused as refusal:
-        return no_rows(spark, POSTINGS_SCHEMA, refusal, strict)
+        return end_refused(spark, POSTINGS_SCHEMA, refusal, strict)
     with new_edition(spark, folder) as edition:
         return store_run(edition, books, rules, sheets)
 
@@ -62,7 +62,7 @@ def cost_center_map_refresh(
     try:
         snapshot = last_snapshot(tables)
     except RunRefused as refusal:
-        return no_rows(spark, "cost_center_key bigint, unit_no bigint", refusal, strict)
+        return end_refused(spark, "cost_center_key bigint, unit_no bigint", refusal, strict)
     current = tables.cost_centers().where(F.col("snapshot") == snapshot)
     with new_edition(spark, output_folder(spark, output_dir, "cost_center_map")) as edition:
         return edition.write("cost_centers", current.select("cost_center_key", "unit_no"))
@@ -110,9 +110,9 @@ def store_run(edition: Edition, books: Books, rules: PostingRules, sheets: bool)
     return stored["postings"]
 
 
-def no_rows(spark: SparkSession, schema: str, refusal: RunRefused, strict: bool) -> DataFrame:
+def end_refused(spark: SparkSession, schema: str, refusal: RunRefused, strict: bool) -> DataFrame:
     """End a refused run: with the error if `strict`, otherwise with a log entry and no rows."""
     if strict:
         raise refusal
     log.error("%s", refusal)
-    return spark.createDataFrame([], schema)
+    return no_rows(spark, schema)

@@ -17,7 +17,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from postloom.storage import Location, OwnFolder
+from postloom.storage import Location, OwnFolder, read_parts
 
 log = logging.getLogger(__name__)
 
@@ -105,7 +105,7 @@ def read_appended(
 ) -> DataFrame:
     """All rows of a table to which each published edition adds a part."""
     paths = [edition.path(table) for edition in published_editions(spark, output_dir)]
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    return read_parts(spark, schema, paths)
 
 
 def _edition_names(root: Location) -> list[re.Match]:

@@ -5,14 +5,14 @@ Each feed has a folder of its own because both feeds may use the same invoice nu
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from postloom.operators.joins import lookup
-from postloom.operators.layout import IMPORT_COLUMNS, IMPORT_SHEET
+from postloom.operators.layout import IMPORT_SHEET
+from postloom.schemas import POSTINGS_SCHEMA
 from postloom.sinks.editions import Edition
 from postloom.sinks.files import write_files
 from postloom.sinks.formats import CSV_DIALECT, csv_format, workbook_format
-from postloom.storage import materialize
+from postloom.storage import materialize, no_rows
 
 SHEETS = "sheets"
 
@@ -35,26 +35,32 @@ def write_invoice_csv(edition: Edition, postings: DataFrame) -> DataFrame:
     return write_files(edition, SHEETS, postings, path, "line_no", csv_format(IMPORT_SHEET))
 
 
-def read_invoice_csv(edition: Edition, posting_schema: StructType) -> DataFrame:
+def read_invoice_csv(edition: Edition) -> DataFrame:
     """Read exported CSV files back as postings, each record numbered by its place in its file."""
-    types = {field.name: field.dataType.simpleString() for field in posting_schema}
-    schema = ", ".join(f"{c.name} {types.get(c.source, 'string')}" for c in IMPORT_COLUMNS)
-    leftmost = {c.source: c.name for c in reversed(IMPORT_COLUMNS) if c.source}
+    spark = edition.folder.spark
+    postings = no_rows(spark, POSTINGS_SCHEMA).drop("snapshot")
+    if not edition.has(SHEETS):
+        return postings
+
+    types = dict(postings.dtypes)
+    schema = ", ".join(f"`{h}` {types.get(source, 'string')}" for h, source in IMPORT_SHEET.items())
+    leftmost = {source: header for header, source in reversed(IMPORT_SHEET.items()) if source}
     # A file with line breaks inside its fields is never split, so its records get running ids.
     records = materialize(
-        edition.folder.spark.read.schema(schema)
-        .options(**CSV_DIALECT, header=True, multiLine=True, lineSep="\n", mode="FAILFAST")
-        .option("recursiveFileLookup", True)
-        .csv([edition.path(SHEETS)] if edition.has(SHEETS) else [])
+        spark.read.schema(schema)
+        .options(**CSV_DIALECT, header=True, multiLine=True, lineSep="\n")
+        .options(enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True)
+        .csv(edition.path(SHEETS))
         .selectExpr(
-            *[f"{name} AS {source}" for source, name in leftmost.items()],
+            *[f"`{header}` AS {source}" for source, header in leftmost.items()],
             "split_part(_metadata.file_path, '/', -2) AS feed",
             "CAST(split_part(_metadata.file_name, '.', 1) AS bigint) AS invoice_no",
             "monotonically_increasing_id() AS record_id",
         )
     )
     starts = records.groupBy("feed", "invoice_no").agg(F.min("record_id").alias("first_id"))
-    numbered = lookup(records, starts, ["feed", "invoice_no"], salt_by="record_id")
-    return numbered.withColumn("line_no", F.expr("CAST(record_id - first_id + 1 AS int)")).select(
-        *[name for name in types if name != "snapshot"]
+    return (
+        lookup(records, starts, ["feed", "invoice_no"], salt_by="record_id")
+        .withColumn("line_no", F.expr("CAST(record_id - first_id + 1 AS int)"))
+        .select(*postings.columns)
     )

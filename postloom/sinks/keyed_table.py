@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from postloom.operators.joins import lookup
 from postloom.operators.partitioning import measured
 from postloom.sinks.editions import current_edition, is_done, new_edition, published_editions
+from postloom.storage import read_parts
 
 CHANGED_ROWS = "changed_rows"
 ALL_ROWS = "all_rows"
@@ -68,9 +69,9 @@ class KeyedTable:
 
     def _newest(self, paths: Sequence[str], where: Column | str = "true") -> DataFrame:
         """Each key's rows from the first of these loads that has the key."""
-        reader = self.spark.read.schema(self.schema)
         if len(paths) <= 1:
-            return reader.parquet(*paths).where(where)
+            return read_parts(self.spark, self.schema, paths).where(where)
+        reader = self.spark.read.schema(self.schema)
         loads = (reader.parquet(path).withColumn("load", F.lit(-i)) for i, path in enumerate(paths))
         rows = reduce(DataFrame.union, loads).where(where)
         version = [*self.keys, "load"]

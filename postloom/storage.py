@@ -3,12 +3,13 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 URI_PARTS = re.compile(r"(?P<scheme>\w+):(//(?P<authority>[^/]*))?(?P<path>/.*)")
@@ -89,6 +90,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.uri
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, which the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def read_parts(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
+    """The rows of all Parquet files under any number of folders, which may be none."""
+    if not paths:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, which outlives any executor, and read them back."""
     return _stored(rows, scratch_folder(rows.sparkSession))

@@ -25,6 +25,7 @@ RECORDS_PER_WRITE = 1_000
 # As in RFC 4180, inner quotes are doubled and spaces belong to the field.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -1,6 +1,7 @@
 """Editions, keyed tables and named files."""
 
 import csv
+import random
 import zipfile
 from dataclasses import replace
 from pathlib import Path
@@ -10,9 +11,15 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from postloom.schemas import POSTINGS_SCHEMA
 from postloom.sinks.editions import current_edition, new_edition
 from postloom.sinks.files import write_files
 from postloom.sinks.formats import csv_format, workbook_format
+from postloom.sinks.invoice_sheets import (
+    read_invoice_csv,
+    write_invoice_csv,
+    write_invoice_workbooks,
+)
 from postloom.sinks.keyed_table import KeyedTable
 from postloom.storage import (
     SHARED_FOLDER_SETTING,
@@ -21,6 +28,7 @@ from postloom.storage import (
     materialized,
     shared_folder,
 )
+from tests.support import june
 from tests.support.results import bag, current_folder, digests, stored
 from tests.support.spreadsheets import read_cells
 
@@ -95,6 +103,29 @@ def test_a_long_workbook_continues_on_further_sheets(spark, documents, out):
         ]
 
 
+def test_any_text_survives_both_file_formats(spark, out):
+    # These comments are deliberately garbled for the test.
+    draw = random.Random(6)
+    pieces = [*'"\\,;#\r\n\t <>&_x\0\x0b\x85ø', "_x000A_", "000A_", chr(0xFEFF), chr(0xFFFF), "]]>"]
+    comments = ["".join(draw.choices(pieces, k=draw.randint(1, 6))) for _ in range(3000)]
+    first = june.postings()[0]
+    rows = [(*first[:3], n, *first[4:8], c, *first[9:]) for n, c in enumerate(comments, start=1)]
+    postings = spark.createDataFrame(rows, POSTINGS_SCHEMA)
+
+    with new_edition(spark, out) as edition:
+        write_invoice_workbooks(edition, postings)
+    written = current_folder(spark, out) / "sheets/lease/5001.xlsx"
+    (cells,) = read_cells(written.read_bytes()).values()
+    assert [row["I"] for row in cells.values()][1:] == comments
+
+    with new_edition(spark, out) as edition:
+        write_invoice_csv(edition, postings)
+    written = current_folder(spark, out) / "sheets/lease/5001.csv"
+    with written.open(encoding="utf-8", newline="") as file:
+        assert [record[8] for record in csv.reader(file)][1:] == comments
+    assert bag(read_invoice_csv(edition)) == bag(postings.drop("snapshot"))
+
+
 def test_tasks_that_die_midway_leave_no_partial_or_stray_files(spark, documents, out):
     def dying_once(step):
         def attempt(stream, content):

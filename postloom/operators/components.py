@@ -2,14 +2,15 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of steps
 grows with the logarithm of a component's size rather than with its diameter, the number of links
-never grows, and a node's neighbours are only ever reduced to their minimum, never gathered.
+never grows, and a node's neighbours are only ever reduced to their minimum, never gathered. The
+links of a node with very many neighbours are salted over several tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.operators.joins import lookup
-from postloom.storage import materialize
+from postloom.storage import ScratchTable
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -18,23 +19,26 @@ def component_roots(links: DataFrame) -> DataFrame:
     `links` has two columns of non-null nodes. A root gets no row of its own.
     """
     edges = links.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = materialize(edges.where("high != low").distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.toDF("node", "root")
+    current = ScratchTable(edges.where("high != low").distinct())
+    while not _only_stars(current.rows):
+        for step in (_large_star, _small_star):
+            previous, current = current, ScratchTable(step(current.rows))
+            previous.release()
+    return current.rows.toDF("node", "root")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest among it and its neighbours."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    return lookup(edges, smallest, ["low"]).selectExpr("high", "coalesce(smallest, low) AS low")
+    linked = lookup(edges, smallest, ["low"], salt_by="high")
+    return linked.selectExpr("high", "coalesce(smallest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of those neighbours."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     return (
-        lookup(edges, smallest, ["high"])
+        lookup(edges, smallest, ["high"], salt_by="low")
         .selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low")
         .distinct()
     )

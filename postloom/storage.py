@@ -52,6 +52,7 @@ class OwnFolder(Location):
 
     def discard(self) -> None:
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
     def discard_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)
@@ -102,21 +103,37 @@ def read_parts(spark: SparkSession, schema: StructType | str, paths: Sequence[st
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
+class ScratchTable:
+    """Rows computed once into the shared folder, where they outlive any executor.
+
+    The table lasts until it is released or the application ends.
+    """
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
+        self._folder.discard_on_exit()
+        try:
+            rows.write.parquet(f"{self._folder.uri}/rows")
+        except BaseException:
+            self.release()
+            raise
+        self.rows = spark.read.schema(rows.schema).parquet(f"{self._folder.uri}/rows")
+
+    def release(self) -> None:
+        self._folder.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table, which outlives any executor, and read them back."""
-    return _stored(rows, scratch_folder(rows.sparkSession))
+    """The rows of a `ScratchTable` that lasts until the application ends."""
+    return ScratchTable(rows).rows
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for work that repeats: the table is removed when the block ends."""
-    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "scratch")
+    table = ScratchTable(rows)
     try:
-        yield _stored(rows, folder.uri)
+        yield table.rows
     finally:
-        folder.discard()
-
-
-def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+        table.release()

@@ -128,6 +128,15 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
+def translated(data: np.ndarray, table: bytes) -> np.ndarray:
+    """Each byte replaced by its entry in a table of 256."""
+    return np.frombuffer(bytearray(data.data).translate(table), np.uint8).reshape(data.shape)
+
+
+def is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    return translated(data, bytes(byte in wanted for byte in range(256))).view(bool)
+
+
 def cut_words(data: np.ndarray, bounds: np.ndarray, begins: np.ndarray) -> Words:
     """Cut texts into words at each text's start and at each byte that `begins` marks."""
     begins = np.append(begins, True)
@@ -140,14 +149,12 @@ def cut_words(data: np.ndarray, bounds: np.ndarray, begins: np.ndarray) -> Words
 def split_words(texts: pa.Array, separators: bytes) -> Words:
     """The runs of bytes between ASCII `separators`, with A-Z in lower case."""
     data, bounds = text_bytes(texts)
-    raw = data.tobytes()
-    is_letter = bytes(byte not in separators for byte in range(256))
-    inside = np.frombuffer(raw.translate(is_letter), bool)
+    inside = ~is_among(data, separators)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[bounds] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    letters = np.frombuffer(raw.lower().translate(None, separators), np.uint8)
+    letters = np.frombuffer(data.tobytes().lower().translate(None, separators), np.uint8)
     words = binary_array(letters, bounds_of(ends - starts)).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, bounds))

@@ -1,16 +1,19 @@
-"""Reading corpus tables, and the intermediate tables of an operator."""
+"""Reading corpus tables, telling documents apart, and the intermediate tables of an operator."""
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from itertools import count
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postloom.operators.joins import lookup
 from postloom.storage import materialized
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Ids may be null or repeat, so a decision finds its document by the id and a digest of the text.
+DOCUMENT_KEY = ["doc_id", "digest"]
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -19,19 +22,52 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def document_id() -> Column:
+    return F.col("doc_id").cast("long").alias("doc_id")
+
+
 def whole_text() -> Column:
     """The `text` column, with null as empty and U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def digest(value: Column) -> Column:
+    return F.unhex(F.sha2(value, 256)).alias("digest")
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and its `whole_text`."""
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return docs.select(document_id(), whole_text().alias("text"))
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """`texts` with the rest of their `DOCUMENT_KEY`."""
+    return texts(docs).select("*", digest(F.col("text")))
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `docs`, unchanged, whose `DOCUMENT_KEY` is not among `keys`."""
+    return _joined(docs, keys, "left_anti").select("row.*")
+
+
+def one_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of `docs`, unchanged, for each `DOCUMENT_KEY` among `keys`."""
+    return _joined(docs, keys, "left_semi").dropDuplicates(DOCUMENT_KEY).select("row.*")
+
+
+def _joined(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    # Inside a struct, the caller's columns cannot clash with any name that the join uses.
+    keyed = docs.select(document_id(), digest(whole_text()), F.struct("*").alias("row"))
+    return lookup(keyed, keys.select(DOCUMENT_KEY), DOCUMENT_KEY, how)
 
 
-def task_numbers() -> Iterator[int]:
-    """Numbers that no other task of the stage uses; store what they label before joining on it."""
-    return count(TaskContext.get().partitionId() << 32)
+def first_task_number() -> int:
+    """The first of 2^32 numbers that no other task uses; store what they label before a join."""
+    return TaskContext.get().partitionId() << 32
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -9,16 +10,18 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from postloom.llm.arrays import bounds_of, cut_words, text_bytes
+from postloom.llm.arrays import bounds_of, cut_words, is_among, text_bytes
 
 # A worker remembers words and their ids up to this many bytes; frequent words come early.
-MEMORY_BYTES = 48 << 20
-WORDS_PER_CALL = 500
+MEMORY_BYTES = 32 << 20
+# Larger batches than elsewhere, since each one is compared with all remembered words.
+ENCODING_BATCH_BYTES = 8 << 20
 # The first bytes of all white-space characters in UTF-8.
-SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-# A noncharacter that parts the words of one call, and gets an id of its own for that.
-DIVIDER = "﷐"
-PROBE = "It's a  test,\n\nof 12 345 words .\nÉté   x\t y \n z of the "
+SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+PUNCTUATION = b".,:;!?"
+# The Latin-1 letters. A run of them, with or without a space before it, is a single pre-token.
+LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+PROBE = f"It's a  test,\n\nof 12 345 words .\n{LETTERS} \u00a0 x\t y \n z of the end... "
 ID_LISTS = pa.list_(pa.int32())
 
 
@@ -30,35 +33,36 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes texts exactly as `Tokenizer.encode(text, add_special_tokens=False)` does.
 
-    Texts are cut before the last space or line break that precedes a word, where no token of a
-    word-splitting tokenizer can span. A tokenizer that encodes a probe differently when it is cut
-    there gets whole texts instead.
+    Texts are cut where no token of a word-splitting tokenizer can span: before the last space or
+    line break that precedes a word, after that line break, and between a letter and punctuation.
+    A tokenizer that encodes a probe differently when it is cut there gets whole texts instead.
     """
 
     def __init__(self, definition: str):
-        self._plain = Tokenizer.from_str(definition)
-        self._plain.no_padding()
-        self._plain.no_truncation()
-        self._dividing = Tokenizer.from_str(self._plain.to_str())
-        self._dividing.add_special_tokens([DIVIDER])
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._spelling = {ord(character): self._spell(character) for character in f" {LETTERS}"}
         self._known_words = pa.array([], pa.binary())
         self._known_ids = pa.array([], ID_LISTS)
-        by_words = self._by_words(pa.array([PROBE]))
-        self._splits_words = by_words.equals(self._one_by_one([PROBE]))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = pa.array([PROBE, *(token.content for token in added)])
+        self.splits_words = self._by_words(probe).equals(self._whole(probe))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text followed by `end_id`, as a ragged array."""
-        lists = self._by_words(texts) if self._splits_words else self._one_by_one(texts.to_pylist())
+        lists = self._by_words(texts) if self.splits_words else self._whole(texts.fill_null(""))
         bounds = lists.offsets.to_numpy()
         ids = np.insert(lists.values.to_numpy(), bounds[1:], end_id)
         return ids, bounds + np.arange(len(bounds))
 
     def _by_words(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = text_bytes(texts)
-        begins = (data == ord(" ")) | (data == ord("\n"))
+        begins = is_among(data, b" \n")
         begins[bounds[bounds > 0] - 1] = False
-        gaps = np.flatnonzero(begins)
-        begins[gaps] = ~np.isin(data[gaps + 1], SPACE_LEADS, kind="table")
+        begins[:-1] &= ~is_among(data, SPACE_LEADS)[1:]
+        begins[1:] |= (begins & (data == ord("\n")))[:-1]
+        begins[1:] |= is_among(data, ascii_letters.encode())[:-1] & is_among(data, PUNCTUATION)[1:]
         words = cut_words(data, bounds, begins)
         lists = self._recall(words.vocabulary).take(words.codes)
         return pa.ListArray.from_arrays(lists.offsets.take(words.bounds), lists.values)
@@ -68,30 +72,41 @@ class Encoder:
         hits = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[hits[hits >= 0]] = np.flatnonzero(hits >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new))
-        spelled = new.cast(pa.string()).to_pylist()
-        calls = (spelled[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._known_ids, *map(self._together, calls)])
+        unknown = np.flatnonzero(places < 0)
+        new = words.take(unknown).cast(pa.string())
+        is_plain = np.asarray(pc.match_substring_regex(new, f"^ ?[{LETTERS}]+$"))
+        learned = np.concatenate([unknown[is_plain], unknown[~is_plain]])
+        places[learned] = len(self._known_words) + np.arange(len(learned))
+        fresh = [self._plain(new.filter(is_plain)), self._whole(new.filter(~is_plain))]
+        ids = pa.concat_arrays([self._known_ids, *fresh])
         if self._known_words.nbytes + new.nbytes + ids.nbytes <= MEMORY_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+            self._known_words = pa.concat_arrays([self._known_words, words.take(learned)])
+            self._known_ids = ids
         return ids.take(places)
 
-    def _together(self, words: list[str]) -> pa.ListArray:
-        """Encode many words in one call, unless one of them holds the divider itself."""
-        line = DIVIDER.join(words) + DIVIDER
-        (encoding,) = self._dividing.encode_batch_fast([line], add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        dividers = np.flatnonzero(ids == self._dividing.token_to_id(DIVIDER))
-        if len(dividers) != len(words):
-            return self._one_by_one(words)
-        bounds = bounds_of(np.diff(dividers, prepend=-1) - 1)
-        return pa.ListArray.from_arrays(bounds, np.delete(ids, dividers))
-
-    def _one_by_one(self, texts: list[str]) -> pa.ListArray:
-        encodings = self._plain.encode_batch_fast(texts, add_special_tokens=False)
+    def _plain(self, words: pa.Array) -> pa.ListArray:
+        """Single pre-tokens go straight to the tokenizer's model, which is three times as fast."""
+        tokenize = self._tokenizer.model.tokenize
+        spelled = (word.translate(self._spelling) for word in np.asarray(words))
+        lengths, ids = [], []
+        for tokens in map(tokenize, spelled):
+            lengths.append(len(tokens))
+            ids += [token.id for token in tokens]
+        return pa.ListArray.from_arrays(bounds_of(lengths), np.array(ids, np.int32))
+
+    def _whole(self, texts: pa.Array) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
+    def _spell(self, text: str) -> str:
+        """What the tokenizer's model is given for a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is not None:
+            text = "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+        return text
+
 
 class SharedEncoder:
     """Carries a tokenizer file to the tasks, so that executors need no copy of it."""

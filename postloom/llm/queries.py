@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from postloom.llm.corpus import read_table, texts
 from postloom.llm.decontamination import contamination
+from postloom.llm.embeddings import embedding_classes
 from postloom.llm.encoding import tokenizer_file
 from postloom.llm.language import LanguageModel
+from postloom.llm.near_duplicates import near_duplicate_classes
+from postloom.llm.packing import best_fit, cut_pieces
+from postloom.llm.repeats import remove_repeats
 from postloom.llm.secrets import BASE_RULES, find_secrets
 from postloom.llm.token_counts import count_tokens
 from postloom.llm.token_files import read_token_files, with_checksums, write_token_files
@@ -58,6 +62,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(pages, outcomes, URL_RULES)
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the embeddings that cosines of 0.9 or more link, and keep each group's smallest id."""
+    classes = embedding_classes(read_table(spark, folder, "embeddings"), threshold=0.9)
+    return classes.drop("leads").withColumn("kept", F.expr("vec_id <=> component_id"))
+
+
 def token_file_export(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Write the token ids of all documents as ORC files, and describe what the files hold.
 
@@ -89,6 +99,34 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove all but the first occurrence of every 100 bytes, and describe what is left."""
+    return remove_repeats(read_table(spark, folder, "documents"), min_length=100).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose three-word shingles are 85 % alike, and keep each smallest id."""
+    classes = near_duplicate_classes(read_table(spark, folder, "documents"), width=3, percent=85)
+    return classes.drop("digest", "leads").withColumn("kept", F.expr("doc_id <=> component_id"))
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids, in pieces that fit the context."""
+    return cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=CONTEXT_TOKENS)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place every piece of every document in a training sequence, with a checksum of its ids."""
+    pieces = training_pieces(read_table(spark, folder, "documents"))
+    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """List each document's secrets, with counts and a digest of those that the base rules find."""
 

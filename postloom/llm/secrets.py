@@ -97,7 +97,8 @@ def _scanned(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | No
     queries = {f"rule_{number}": trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     selective = {name: query for name, query in queries.items() if query != ANY_TEXT}
     if selective:
-        bitmaps = materialize(candidates(trigram_index(docs) if index is None else index, selective))
+        index = trigram_index(docs) if index is None else index
+        bitmaps = materialize(candidates(index, selective))
         rows = rows.withColumn("spread", F.xxhash64("text"))
         rows = lookup(rows, bitmaps, ["block"], salt_by="spread")
     spans = []

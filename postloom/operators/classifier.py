@@ -1,51 +1,94 @@
-"""A naive Bayes classifier over text tokens, trained and applied by Spark ML."""
+"""A naive Bayes classifier over text tokens.
+
+Its counts stay a table that the cases are joined with, so the vocabulary has no limit. Only the
+labels, such as the accounts of a chart of accounts, are few enough to be listed.
+"""
+
+import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postloom.functions.amounts import or_zero
+from postloom.operators.joins import lookup
+from postloom.storage import materialize
+
 SMOOTHING = 0.05
-# Probabilities are compared at this precision, so that the order of a sum never decides a tie.
+# Evidence is summed as decimals, and probabilities are compared at a fixed precision, so that the
+# order of a sum never decides a tie.
+EXACT = "decimal(18,12)"
 PROBABILITY_DIGITS = 9
 
 
 def classify(examples: DataFrame, cases: DataFrame, overlap: int = 1) -> DataFrame:
     """Add the `predicted` label and its probability, `confidence`, to each case.
 
-    Both inputs have an array `tokens`; examples also have a `label` and a `weight`. Training reads
-    the examples several times, so they should come from a stored table. Tokens that no example has
-    are ignored. Without any example, both new columns are null.
+    Both inputs have an array `tokens`; examples also have a `label` and a `weight`. Both are read
+    twice, so they should come from stored tables. Tokens that no example has are ignored, and a tie
+    goes to the smallest label. Without any example, both new columns are null.
 
     If each piece of evidence shows up in several tokens, the model is too sure of itself. `overlap`
     says in how many, and the probabilities are tempered by as much.
     """
     label_type = examples.schema["label"].dataType
-    if examples.isEmpty():
+    examples = examples.withColumn("tokens", F.array_distinct("tokens"))
+    sizes = F.sum("weight"), F.expr("sum(weight * size(tokens))")
+    labels = sorted(examples.groupBy("label").agg(*sizes).collect())
+    if not labels:
         nothing = F.lit(None)
         return cases.withColumns(
             {"predicted": nothing.cast(label_type), "confidence": nothing.cast("double")}
         )
-    stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", binary=True),
-        StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc"),
-        NaiveBayes(labelCol="label_no", weightCol="weight", smoothing=SMOOTHING),
-    ]
-    vocabulary, indexer, model = Pipeline(stages=stages).fit(examples).stages
-
-    tempered = F.transform(vector_to_array("probability"), lambda p: F.pow(p, 1 / overlap))
+    vocabulary = materialize(_lifts(examples))
+    unseen = SMOOTHING * max(vocabulary.count(), 1)
+    names = F.lit([label for label, _, _ in labels]).cast(f"array<{label_type.simpleString()}>")
+    priors = F.lit([math.log(weight) for _, weight, _ in labels])
+    floors = F.lit([math.log(SMOOTHING / (tokens + unseen)) for _, _, tokens in labels])
+    known, lifts = or_zero("known"), F.col("lifts")
+    scores = F.transform(
+        names, lambda label, i: priors[i] + known * floors[i] + or_zero(lifts[label])
+    )
+    tempered = F.transform("scores", lambda score: F.exp((score - F.array_max("scores")) / overlap))
     odds = F.transform("tempered", lambda p: F.round(p / F.col("whole"), PROBABILITY_DIGITS))
     best = F.array_position("odds", F.array_max("odds")).cast("int")
+    keyed = cases.withColumn("case_key", F.sha2(F.to_json("tokens"), 256))
     return (
-        model.transform(vocabulary.transform(cases))
+        lookup(keyed, _evidence(keyed, vocabulary), ["case_key"])
+        .withColumn("scores", scores)
         .withColumn("tempered", tempered)
         .withColumn("whole", F.aggregate("tempered", F.lit(0.0), lambda a, b: a + b))
         .withColumn("odds", odds)
         .select(
             *cases.columns,
-            F.element_at(F.lit(list(indexer.labels)), best).cast(label_type).alias("predicted"),
+            F.element_at(names, best).alias("predicted"),
             F.array_max("odds").alias("confidence"),
         )
     )
+
+
+def _lifts(examples: DataFrame) -> DataFrame:
+    """For each `token`, by label: the logarithm of how much likelier it is than an unseen one."""
+    lift = f"CAST(log1p(weight / {SMOOTHING}) AS {EXACT})"
+    return (
+        examples.select(F.explode("tokens").alias("token"), "label", "weight")
+        .groupBy("token", "label")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("token")
+        .agg(F.expr(f"map_from_entries(collect_list((label, {lift}))) AS lifts"))
+    )
+
+
+def _evidence(cases: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """For each `case_key`, its number of `known` tokens and the sums of their `lifts`."""
+    tokens = cases.select("case_key", F.explode("tokens").alias("token")).distinct()
+    return (
+        lookup(tokens, vocabulary, ["token"], "inner", salt_by="case_key")
+        .selectExpr("case_key", "posexplode(lifts) AS (place, label, lift)")
+        .groupBy("case_key", "label")
+        .agg(F.sum("lift").alias("lift"), F.expr("count_if(place = 0) AS known"))
+        .groupBy("case_key")
+        .agg(
+            F.sum("known").alias("known"),
+            F.expr("map_from_entries(collect_list((label, double(lift)))) AS lifts"),
+        )
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postloom.feeds import PASS_ON
 from postloom.functions.amounts import total, totals
-from postloom.functions.periods import month_of
+from postloom.functions.periods import month_number, month_of
 from postloom.operators.charges import attach_run_date
 from postloom.operators.cost_centers import attach_unit
 from postloom.operators.snapshots import current_lines
@@ -15,19 +15,20 @@ from postloom.schemas import TOTAL
 from postloom.sources.tables import Tables
 from postloom.storage import materialize
 
-# The model chooses among these lengths of memory by how they would have done in the latest months.
-MEMORY_MONTHS = (3, 5, 7, 9)
+# A month weighs this much of the month after it. The model chooses among these rates by how they
+# would have done in the latest months.
+DECAYS = (0.5, 0.6, 0.7, 0.8, 0.9)
 TRIAL_MONTHS = 4
-# Months are counted backwards from the last known one. The coming month is therefore -1.
+# A month's age is counted backwards from the last known one. The coming month is therefore -1.
 LAST_MONTH, COMING_MONTH = 0, -1
 
 
 def unit_cost_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Forecast each unit's pass-on cost for the coming month, and test the method on the last one.
 
-    Fuel and tolls rise and fall for all units together, while a single unit's month is noisy. So a
-    unit is predicted as its median share of all outlays in recent months, times the latest total.
-    How many months count as recent is fitted, and for the test only on the months before the last.
+    A single month is noisy, so a unit is predicted as the mean of all calendar months before, with
+    weights that decay with their age. A month without lines counts as 0. The rate of decay is
+    fitted over all units, and for the test only on the months before the last.
     """
     tables = Tables(spark, input_dir)
     lines = tables.lines(PASS_ON)
@@ -38,26 +39,21 @@ def unit_cost_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("unit_no", month_of("run_date").alias("month"))
         .agg(*totals("billed_net"))
     )
-    # The months that the model can look back on, newest first.
-    months = (
-        costs.groupBy("month")
-        .agg(F.sum(F.abs("billed_net")).cast("double").alias("level"))
-        .orderBy(F.desc("month"))
-        .take(1 + TRIAL_MONTHS + max(MEMORY_MONTHS))
-    )
-    month = F.col("month")
-    last_month = F.lit(months[0].month if months else None).cast("date")
-    history = [total("billed_net", where=month == row.month) for row in months]
-    units = costs.groupBy("unit_no").agg(
-        F.min("month").alias("first_month"),
-        total("billed_net", where=month == F.add_months(last_month, -1)).alias("previous_net"),
-        total("billed_net", where=month == last_month).alias("actual_net"),
-        F.array(*history).cast("array<double>").alias("costs"),
-    )
+    # The calendar begins with the first month in which anything was billed.
+    first_month = F.min(F.when(F.col("billed_net") != 0, F.col("month")))
+    span = month_number(F.max("month")) - month_number(first_month)
+    last, oldest = costs.agg(F.max("month"), F.coalesce(span, F.lit(0))).first()
+    last_month = F.lit(last).cast("date")
     units = (
-        units.where(F.col("first_month") < last_month)
-        .withColumn("levels", F.lit([row.level for row in months]).cast("array<double>"))
-        .withColumn("shares", F.expr("zip_with(costs, levels, (c, l) -> IF(l = 0, 0, c / l))"))
+        costs.withColumn("age", month_number(last_month) - month_number("month"))
+        .groupBy("unit_no")
+        .agg(
+            total("billed_net", where=F.col("age") == 1).alias("previous_net"),
+            total("billed_net", where=F.col("age") == 0).alias("actual_net"),
+            F.expr("sort_array(collect_list(struct(age, double(billed_net) AS cost))) AS months"),
+        )
+        .where("array_max(months.age) > 0")
+        .withColumn("oldest", F.lit(oldest))
     )
 
     errors = _trial_errors(units)
@@ -66,32 +62,35 @@ def unit_cost_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
         last_month.alias("last_month"),
         "previous_net",
         "actual_net",
-        _prediction(LAST_MONTH, _best_memory(errors, LAST_MONTH)).alias("backtest_net"),
-        _prediction(COMING_MONTH, _best_memory(errors, COMING_MONTH)).alias("forecast_net"),
+        _prediction(LAST_MONTH, _best_decay(errors, LAST_MONTH)).alias("backtest_net"),
+        _prediction(COMING_MONTH, _best_decay(errors, COMING_MONTH)).alias("forecast_net"),
     )
 
 
-def _prediction(target: int | str, memory: int | str) -> Column:
-    """A unit's cost in the `target` month, predicted from the `memory` months before it."""
-    recent = f"sort_array(slice(shares, {target} + 2, {memory}))"
-    count = f"least({memory}, size(shares) - ({target}) - 1)"
-    median = f"(get({recent}, int(({count} - 1) DIV 2)) + get({recent}, int({count} DIV 2))) / 2"
-    return F.expr(f"{median} * get(levels, {target} + 1)")
+def _prediction(target: int | str, decay: float | str) -> Column:
+    """A unit's cost in the `target` month, from the whole calendar before it, or else 0."""
+    weighted = _sum_over_months(f"IF(m.age > {target}, pow({decay}, m.age - ({target}) - 1), 0)")
+    all_weights = f"(1 - pow({decay}, oldest - ({target}))) / (1 - {decay})"
+    return F.expr(f"IF(oldest > {target}, {weighted} / ({all_weights}), 0D)")
+
+
+def _sum_over_months(weight: str) -> str:
+    return f"aggregate(months, 0D, (sum, m) -> sum + m.cost * {weight})"
 
 
-def _trial_errors(units: DataFrame) -> dict[tuple[int, int], float]:
-    """The absolute error over all units, for each recent target month and length of memory."""
-    error = F.abs(_prediction("target", "memory") - F.get("costs", "target")).cast(TOTAL)
+def _trial_errors(units: DataFrame) -> dict[tuple[int, float], float]:
+    """The absolute error over all units, for each recent target month and rate of decay."""
+    actual = F.expr(_sum_over_months("int(m.age = target)"))
     trials = (
         units.withColumn("target", F.explode(F.lit(list(range(TRIAL_MONTHS + 1)))))
-        .withColumn("memory", F.explode(F.lit(list(MEMORY_MONTHS))))
-        .groupBy("target", "memory")
-        .agg(total(error).alias("error"))
+        .withColumn("decay", F.explode(F.lit(list(DECAYS))))
+        .groupBy("target", "decay")
+        .agg(total(F.abs(_prediction("target", "decay") - actual).cast(TOTAL)).alias("error"))
     )
-    return {(row.target, row.memory): float(row.error) for row in trials.collect()}
+    return {(row.target, row.decay): float(row.error) for row in trials.collect()}
 
 
-def _best_memory(errors: Mapping[tuple[int, int], float], target: int) -> int:
-    """The length of memory that did best in the months before `target`."""
+def _best_decay(errors: Mapping[tuple[int, float], float], target: int) -> float:
+    """The rate of decay that did best in the months before `target`."""
     earlier = range(target + 1, target + 1 + TRIAL_MONTHS)
-    return min(MEMORY_MONTHS, key=lambda memory: sum(errors.get((t, memory), 0) for t in earlier))
+    return min(DECAYS, key=lambda decay: sum(errors.get((month, decay), 0) for month in earlier))

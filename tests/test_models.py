@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from postloom.operators.classifier import classify
 from postloom.plans.fleet.estimates import approx_charge_quantiles, approx_fleet_size
 from postloom.plans.models.anomalies import invoice_anomaly_ranking
 from postloom.plans.models.coding import account_suggestions, vat_code_prediction
@@ -33,13 +34,13 @@ def exact(query: str, folder: str) -> list[tuple]:
     return [tuple(row.values()) for row in run_sql(over_common_views(query), folder).to_pylist()]
 
 
-def monthly_outlays(folder, lines: list[dict]) -> str:
+def monthly_outlays(folder, lines: list[dict], months: list[str] = MONTHS) -> str:
     """Pass-on lines in monthly workbooks, in which cost centre n is unit n."""
     plain = {"kostsenter": 1, "kundnr": 1, "picd": 1, "pivt": 0}
     voucher = [(key, key) for key in range(1, 5)]
     tables = june.tables(
-        snapshot_files=[listed(month, f"{month}-15") for month in MONTHS],
-        voucher_sheet=[row for month in MONTHS for row in sheet("voucher_sheet", month, voucher)],
+        snapshot_files=[listed(month, f"{month}-15") for month in months],
+        voucher_sheet=[row for month in months for row in sheet("voucher_sheet", month, voucher)],
         pass_on_sheet=[{**plain, "row_no": n, "piiv": n, **line} for n, line in enumerate(lines)],
     )
     return write_tables(folder, **tables)
@@ -167,6 +168,33 @@ def test_the_last_month_never_informs_the_backtest(spark, tmp_path):
     assert np.isfinite(small.forecast_net).all() and large.forecast_net[1] > small.forecast_net[1]
 
 
+def single_forecast(spark, folder, amounts: dict[str, int]) -> tuple[float, float]:
+    lines = [{"snapshot": month, "piam": amount} for month, amount in amounts.items()]
+    return unit_cost_forecast(spark, monthly_outlays(folder, lines, list(amounts))).first()[-2:]
+
+
+def test_a_month_without_lines_counts_as_a_month_of_zero(spark, tmp_path):
+    billed = {MONTHS[0]: 100, MONTHS[1]: 100, MONTHS[-1]: 100}
+    backtest, forecast = single_forecast(spark, tmp_path / "empty", billed)
+    zeros = dict.fromkeys(["2022-12", *MONTHS], 0)
+
+    assert single_forecast(spark, tmp_path / "zero", zeros | billed) == (backtest, forecast)
+    assert 0 < backtest < forecast < 100
+
+
+def test_a_month_long_ago_still_counts(spark, tmp_path):
+    later = dict.fromkeys(MONTHS, 100)
+    low, high = (single_forecast(spark, tmp_path / str(n), {"2021-12": n} | later) for n in (1, 9))
+    assert low[0] < high[0] and low[1] < high[1]
+
+
+def test_the_classifier_drops_no_token(spark):
+    columns = ["array(string(id)) AS tokens", "id % 2 AS label", "1 AS weight"]
+    examples = spark.range(300_000).selectExpr(*columns)
+    cases = classify(examples, examples.where("hash(tokens) % 100 = 0"))
+    assert bag(cases.selectExpr("predicted = label").distinct()) == bag([(True,)])
+
+
 def test_vehicles_lie_nearest_to_the_mean_of_their_own_cluster(spark, input_dir):
     query = """
         WITH accounts AS (

@@ -45,12 +45,26 @@ def sum_lines(lines: DataFrame, keys: Sequence[str], amounts: Sequence[str]) ->
     return lines.where(all_filled(keys)).groupBy(*keys).agg(*totals(*amounts))
 
 
-def coded_lines(books: Books) -> DataFrame:
-    """The lines that can be posted, each with its run date, unit, accounts and `prepaid` flag."""
-    dated = flag_prepaid(attach_run_date(books.lines, books.listing))
-    placed = attach_unit(dated, books.cost_centers)
-    kept = placed.where(all_filled(["unit_no", "invoice_no", "vat_code", "customer_no"]))
-    return attach_accounts(kept, books.mapping)
+def placed_lines(books: Books) -> DataFrame:
+    """Every line with its `run_date`, `prepaid` flag and `unit_no`; null where there is none.
+
+    This is the one join of the lines with a table that grows. A job that needs it more than once
+    stores these rows, or their `sum_by_code`.
+    """
+    dated = flag_prepaid(attach_run_date(books.lines, books.listing, "left"))
+    return attach_unit(dated, books.cost_centers)
+
+
+def sum_by_code(placed: DataFrame) -> DataFrame:
+    """Merge the placed lines that any mapping treats alike, and give their `line_count`."""
+    keys = [*REQUIRED_VALUES, "prepaid", "run_date", *scope_of(placed), "feed"]
+    return placed.groupBy(*keys).agg(F.count("*").alias("line_count"), *totals("billed_net", "vat"))
+
+
+def coded_lines(placed: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The placed lines that can be posted, each with its accounts."""
+    needed = ["run_date", "unit_no", "invoice_no", "vat_code", "customer_no"]
+    return attach_accounts(placed.where(all_filled(needed)), mapping)
 
 
 def sum_charges(coded: DataFrame) -> DataFrame:
@@ -60,24 +74,23 @@ def sum_charges(coded: DataFrame) -> DataFrame:
 
 def by_account(books: Books) -> DataFrame:
     """The charges in the books. Charge codes with the same account columns merge."""
-    return sum_charges(coded_lines(books))
+    return sum_charges(coded_lines(placed_lines(books), books.mapping))
 
 
-def with_rejection_reason(books: Books) -> DataFrame:
-    """Every line once, with the first `reason` why it is not posted; null if it is posted."""
-    keys = code_key(books.mapping)
-    usable = books.mapping.groupBy(*keys).agg(F.bool_or(is_complete()).alias("usable"))
-    dated = attach_run_date(books.lines, books.listing, "left")
-    lines = lookup(attach_unit(dated, books.cost_centers), usable, keys)
+def with_rejection_reason(placed: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Every placed line once, with the first `reason` why it is not posted; null if it is."""
+    keys = code_key(mapping)
+    usable = mapping.groupBy(*keys).agg(F.bool_or(is_complete()).alias("usable"))
+    lines = lookup(placed, usable, keys)
 
     reason = F.when(F.isnull("run_date"), "unlisted")
     for column, label in REQUIRED_VALUES.items():
         reason = reason.when(F.isnull(column), label)
     reason = reason.when(F.isnull("usable"), "unmapped_code")
     reason = reason.when(~F.col("usable"), "incomplete_mapping")
-    return lines.withColumn("reason", reason).drop("run_date", "usable")
+    return lines.withColumn("reason", reason).drop("usable")
 
 
-def rejected(books: Books) -> DataFrame:
-    """The lines that enter no posting, with all their columns and a `reason`."""
-    return with_rejection_reason(books).where("reason IS NOT NULL")
+def rejected(placed: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The placed lines that enter no posting, with all their columns and a `reason`."""
+    return with_rejection_reason(placed, mapping).where("reason IS NOT NULL")

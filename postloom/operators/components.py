@@ -24,7 +24,7 @@ def component_roots(links: DataFrame) -> DataFrame:
         for step in (_large_star, _small_star):
             previous, current = current, ScratchTable(step(current.rows))
             previous.release()
-    return current.rows.toDF("node", "root")
+    return current.leave_to_scope().toDF("node", "root")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

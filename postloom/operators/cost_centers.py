@@ -1,6 +1,6 @@
 """From the supplier's cost-centre keys to units in the ledger."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.books import scope_of
@@ -18,3 +18,24 @@ def attach_unit(lines: DataFrame, cost_centers: DataFrame) -> DataFrame:
     """Add `unit_no` from a cost-centre map; null if the key is unknown. Null matches null."""
     keys = ["cost_center_key", *scope_of(cost_centers)]
     return lookup(lines, cost_centers.select(*keys, "unit_no"), keys, salt_by="row_no")
+
+
+def propose_units(lines: DataFrame, voucher: DataFrame) -> DataFrame:
+    """Add `proposed_unit` and its `source_snapshot`: the latest so far with a unit for the key.
+
+    Both are null if there is none, or if the key is null. The search back in time runs over one row
+    per key and snapshot, not over the lines, which are read twice.
+    """
+    keys = ["snapshot", "cost_center_key"]
+    filled_rows = voucher.where("cost_center_key IS NOT NULL AND unit_no IS NOT NULL")
+    known = cost_center_map(filled_rows).selectExpr(
+        *keys, "struct(unit_no AS proposed_unit, snapshot AS source_snapshot) AS source"
+    )
+    so_far = Window.partitionBy("cost_center_key").orderBy("snapshot", F.isnull("source"))
+    proposals = (
+        known.unionByName(lines.select(*keys).distinct(), allowMissingColumns=True)
+        .withColumn("latest", F.last("source", ignorenulls=True).over(so_far))
+        .where("source IS NULL")
+        .select(*keys, "latest.*")
+    )
+    return lookup(lines, proposals, keys, salt_by="row_no")

@@ -1,20 +1,20 @@
 """Put each invoice's charges in order, without giving a large invoice to a single task."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from postloom.books import invoice_key
 from postloom.feeds import FEEDS, Feed
+from postloom.operators.joins import lookup
 from postloom.operators.ordering import in_range_blocks
 from postloom.operators.partitioning import max_rows_per_key
+from postloom.storage import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
-# Up to this many collective invoices are singled out. With more, all invoices are treated as such.
-MOST_SINGLED_OUT = 1_000
-
 
 def line_order() -> Column:
     """A sort key that puts an invoice's charges in posting order, prepaid before current ones."""
@@ -36,27 +36,26 @@ def by_invoice_size(rows: DataFrame, ordinary: Step, collective: Step) -> DataFr
     """Send the rows of ordinary and of collective invoices through different steps.
 
     Both steps must give the same result. `ordinary` may give each invoice to one task, and
-    `collective` may not. Invoice sizes are counted at once, from the key columns alone.
+    `collective` may not. The rows are computed once and stored, and any number of invoices may be
+    collective; only their own rows take that step.
     """
-    large = collective_invoices(rows).take(MOST_SINGLED_OUT + 1)
-    if not large:
+    rows = materialize(rows)
+    large = collective_invoices(rows)
+    if large.isEmpty():
         return ordinary(rows)
-    if len(large) > MOST_SINGLED_OUT:
-        return collective(rows)
-    is_large = F.col("invoice_no").isin([invoice.invoice_no for invoice in large])
-    return ordinary(rows.where(~is_large)).unionByName(collective(rows.where(is_large)))
+    split = partial(lookup, rows, materialize(large), _number_key(rows), salt_by="unit_no")
+    return ordinary(split("left_anti")).unionByName(collective(split("left_semi")))
 
 
-def number_lines(rows: DataFrame, to_charges: Step, latest_only: bool = False) -> DataFrame:
-    """Make charges of the rows, and add `line_no`, `first_customer`, `charge_rows` and `residual`.
+def number_lines(charges: DataFrame, latest_only: bool = False) -> DataFrame:
+    """Add `line_no`, `first_customer`, `charge_rows` and `residual` to charges with a `net`.
 
-    `to_charges` turns all rows of some invoices into their charges, each with its `net`. With
-    `latest_only`, an invoice that several snapshots hold is kept only from the last of them.
+    With `latest_only`, an invoice that several snapshots hold is kept only from the last of them.
     """
     return by_invoice_size(
-        rows,
-        ordinary=lambda some: _number_whole(to_charges(some), latest_only),
-        collective=lambda some: _number_in_blocks(to_charges(some), latest_only),
+        charges,
+        ordinary=lambda some: _number_whole(some, latest_only),
+        collective=lambda some: _number_in_blocks(some, latest_only),
     )
 
 
@@ -83,7 +82,7 @@ def _number_in_blocks(charges: DataFrame, latest_only: bool) -> DataFrame:
     """Number within even blocks cut along the line order, then add each block's offset.
 
     Only one summary row per block is compared across the invoice. The window leaves the rows sorted
-    by block, so a merge join brings the offsets to them without moving them again.
+    by block, so a merge join takes the offsets to them without moving them again.
     """
     invoice = _delivery_key(charges)
     block = [*invoice, "block"]

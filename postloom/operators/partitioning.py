@@ -1,5 +1,6 @@
 """How much may go to one task, and how to deal out work that is heavier than it looks."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 from postloom.storage import materialize
@@ -16,9 +17,14 @@ def max_rows_per_key(rows: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size, worked out from its files, is under the session's limit."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= _settings(table).autoBroadcastJoinThreshold()
+
+
+def fills_all_cores(scan: DataFrame) -> bool:
+    """Whether a scan's files are so many, or so large, that each core gets a split of its own."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_large = _estimated_bytes(scan) >= cores * _settings(scan).filesMaxPartitionBytes()
+    return is_large or len(scan.inputFiles()) >= cores
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -39,3 +45,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _settings(rows: DataFrame) -> JavaObject:
+    return rows.sparkSession._jsparkSession.sessionState().conf()

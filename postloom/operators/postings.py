@@ -1,7 +1,5 @@
 """Turn summed charges into numbered postings that add up to each invoice's billed net."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,7 +103,7 @@ def append_rounding_lines(lines: DataFrame, rules: PostingRules = DEFAULT_RULES)
 
 def balance(charges: DataFrame, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
     """The postings for summed charges, which must include all charges of each of their invoices."""
-    numbered = number_lines(charges, lambda some: with_net(some, rules))
+    numbered = number_lines(with_net(charges, rules))
     return append_rounding_lines(numbered, rules).drop(*REPORT_COLUMNS)
 
 
@@ -113,11 +111,7 @@ def numbered_charges(
     books: Books, rules: PostingRules = DEFAULT_RULES, latest_only: bool = False
 ) -> DataFrame:
     """The charges in the books, each with its `net` and its place in its invoice."""
-
-    def to_charges(lines: DataFrame) -> DataFrame:
-        return with_net(by_account(replace(books, lines=lines)), rules)
-
-    return number_lines(books.lines, to_charges, latest_only)
+    return number_lines(with_net(by_account(books), rules), latest_only)
 
 
 def entries(books: Books, rules: PostingRules = DEFAULT_RULES) -> DataFrame:

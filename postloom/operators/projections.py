@@ -1,4 +1,4 @@
-"""Bring input tables under the library's column names, and both feeds into one shape."""
+"""Put input tables under the library's column names, and both feeds into one shape."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce

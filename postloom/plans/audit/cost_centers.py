@@ -1,11 +1,11 @@
 """Find the cost centres through which money is lost or may go to the wrong unit."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.feeds import LEASE, PASS_ON, in_feed
 from postloom.functions.amounts import or_zero, totals
-from postloom.operators.cost_centers import attach_unit, cost_center_map
+from postloom.operators.cost_centers import attach_unit, propose_units
 from postloom.operators.joins import lookup
 from postloom.sources.tables import Tables
 from postloom.storage import materialize
@@ -22,17 +22,17 @@ def unmatched_cost_centers(spark: SparkSession, input_dir: str) -> DataFrame:
         F.count_if(in_feed(PASS_ON)).alias("pass_on_lines"),
         *totals("billed_net"),
     )
+    billed = per_invoice.groupBy(*COST_CENTER).agg(
+        F.sum("lease_lines").alias("lease_lines"),
+        F.sum("pass_on_lines").alias("pass_on_lines"),
+        F.count("invoice_no").alias("invoice_count"),
+        *totals("billed_net"),
+    )
     reason = F.when(F.isnull("row_no"), "not_in_voucher").otherwise("blank_unit")
     return (
-        lookup(per_invoice, tables.cost_centers(), COST_CENTER)
+        lookup(billed, tables.cost_centers(), COST_CENTER)
         .where("unit_no IS NULL")
-        .groupBy(*COST_CENTER, reason.alias("reason"))
-        .agg(
-            F.sum("lease_lines").alias("lease_lines"),
-            F.sum("pass_on_lines").alias("pass_on_lines"),
-            F.count("invoice_no").alias("invoice_count"),
-            *totals("billed_net"),
-        )
+        .select(*COST_CENTER, reason.alias("reason"), *billed.columns[len(COST_CENTER) :])
     )
 
 
@@ -56,10 +56,7 @@ def voucher_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def missing_unit_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Propose a unit for each line without one, from the latest voucher so far that knew its key.
-
-    The search back in time runs over one row per key and snapshot, not over the lines.
-    """
+    """Propose a unit for each line without one, from the latest voucher that knew its key."""
     tables = Tables(spark, input_dir)
     keyed_lines = tables.all_lines().where("cost_center_key IS NOT NULL")
     orphans = materialize(
@@ -67,15 +64,4 @@ def missing_unit_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
         .where("unit_no IS NULL")
         .select("snapshot", "feed", "row_no", "cost_center_key", "billed_net")
     )
-    filled_rows = tables.voucher().where("cost_center_key IS NOT NULL AND unit_no IS NOT NULL")
-    known = cost_center_map(filled_rows).selectExpr(
-        *COST_CENTER, "struct(unit_no AS proposed_unit, snapshot AS source_snapshot) AS source"
-    )
-    so_far = Window.partitionBy("cost_center_key").orderBy("snapshot", F.isnull("source"))
-    proposals = (
-        known.unionByName(orphans.select(*COST_CENTER).distinct(), allowMissingColumns=True)
-        .withColumn("latest", F.last("source", ignorenulls=True).over(so_far))
-        .where("source IS NULL")
-        .select(*COST_CENTER, "latest.*")
-    )
-    return lookup(orphans, proposals, COST_CENTER, salt_by="row_no")
+    return propose_units(orphans, tables.voucher())

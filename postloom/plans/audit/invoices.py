@@ -1,7 +1,5 @@
 """Follow each invoice from what was billed to what was posted."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +11,19 @@ from postloom.operators.charges import (
     by_account,
     charge_key,
     coded_lines,
+    placed_lines,
     rejected,
+    sum_by_code,
+    sum_charges,
     with_rejection_reason,
 )
 from postloom.operators.joins import lookup
-from postloom.operators.numbering import by_invoice_size, line_order, per_invoice
-from postloom.operators.postings import numbered_charges, residuals, with_net
+from postloom.operators.numbering import by_invoice_size, line_order, number_lines, per_invoice
+from postloom.operators.postings import residuals, with_net
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.sinks.editions import new_edition
 from postloom.sources.tables import Tables
-from postloom.storage import output_folder
+from postloom.storage import materialize, output_folder
 
 INVOICE = ("snapshot", "feed", "invoice_no")
 LINE = ("snapshot", "feed", "row_no", "invoice_no")
@@ -33,8 +34,9 @@ def rejected_lines(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Publishes them with all their source columns as `rejected`, ready to be corrected.
     """
+    books = Tables(spark, input_dir).books()
     with new_edition(spark, output_folder(spark, output_dir, "rejected_lines")) as edition:
-        lines = edition.write("rejected", rejected(Tables(spark, input_dir).books()))
+        lines = edition.write("rejected", rejected(placed_lines(books), books.mapping))
     return lines.select(*LINE, "cost_center_key", "billed_net", "vat", "reason")
 
 
@@ -54,14 +56,14 @@ def invoice_reconciliation(
     `excess_net` is money that was posted more than once, through a code with several mapping rows.
     """
     books = Tables(spark, input_dir).books()
-    lines = with_rejection_reason(books)
-    billed = lines.groupBy(*INVOICE).agg(
-        F.count("*").alias("line_count"),
+    sums = materialize(with_rejection_reason(sum_by_code(placed_lines(books)), books.mapping))
+    billed = sums.groupBy(*INVOICE).agg(
+        F.sum("line_count").alias("line_count"),
         total("billed_net").alias("billed_net"),
-        F.count("reason").alias("rejected_count"),
+        F.expr("sum(IF(reason IS NULL, 0, line_count)) AS rejected_count"),
         total("billed_net", where=F.isnotnull("reason")).alias("rejected_net"),
     )
-    posted = residuals(by_account(books), rules).selectExpr(
+    posted = residuals(sum_charges(coded_lines(sums, books.mapping)), rules).selectExpr(
         *INVOICE, "charge_rows + 1 AS posting_rows", "posted_net + residual AS posted_net"
     )
     status = (
@@ -82,19 +84,19 @@ def posting_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
     books = Tables(spark, input_dir).books()
     target = ["feed", "charge_code", *TARGET_COLUMNS]
     targets = books.mapping.groupBy(*target).agg(F.count("*").alias("times"))
+    coded = coded_lines(placed_lines(books), targets)
+    key = charge_key(coded)
 
     def by_ranking(lines: DataFrame) -> DataFrame:
-        coded = coded_lines(replace(books, lines=lines, mapping=targets))
-        in_order = per_invoice(coded).orderBy(line_order())
-        return coded.withColumn("line_no", F.dense_rank().over(in_order))
+        in_order = per_invoice(lines).orderBy(line_order())
+        return lines.withColumn("line_no", F.dense_rank().over(in_order))
 
     def by_joining(lines: DataFrame) -> DataFrame:
-        coded = coded_lines(replace(books, lines=lines, mapping=targets))
-        key = charge_key(coded)
-        charges = numbered_charges(replace(books, lines=lines)).select(*key, "line_no")
-        return lookup(coded, charges, key, salt_by="row_no")
+        charges = number_lines(with_net(sum_charges(lines))).select(*key, "line_no")
+        return lookup(lines, charges, key, salt_by="row_no")
 
-    return by_invoice_size(books.lines, ordinary=by_ranking, collective=by_joining).selectExpr(
+    needed = coded.select(*key, "row_no", "vehicle", "billed_net", "vat", "times")
+    return by_invoice_size(needed, ordinary=by_ranking, collective=by_joining).selectExpr(
         *LINE,
         "line_no",
         "CAST(account AS string) AS account",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postloom.feeds import LEASE, PASS_ON, in_feed
-from postloom.functions.amounts import total, totals
+from postloom.functions.amounts import or_zero, total, totals
 from postloom.functions.labels import WHITE_SPACE
 from postloom.functions.periods import billing_month, month_number, month_of
 from postloom.operators.charges import attach_run_date
@@ -14,6 +14,8 @@ from postloom.operators.snapshots import current_lines
 from postloom.sources.tables import Tables
 from postloom.storage import materialize
 
+CAUSES = ("added", "ended", "moved_in", "moved_out", "changed", "no_vehicle")
+
 
 def vehicle_monthly_cost(
     spark: SparkSession, input_dir: str, trailing_months: int = 3
@@ -85,3 +87,44 @@ def top_vehicles_per_unit(spark: SparkSession, input_dir: str, top: int = 3) ->
     rank = F.row_number().over(by_cost).alias("cost_rank")
     dearest = vehicles.select("unit_no", rank, "vehicle", "billed_net")
     return dearest.where(F.col("cost_rank") <= top).join(units, "unit_no")
+
+
+def lease_cost_bridge(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Explain each unit's monthly change in lease cost by vehicles added, ended, moved or repriced.
+
+    A vehicle is in every unit in which it has a line for the month. Its change of cost in a unit
+    goes to one cause, so `previous_net` and the six causes add up to `net`.
+    """
+    tables = Tables(spark, input_dir)
+    lines = tables.lines(LEASE)
+    # A month's cost counts as `now` in that month, and as `before` in the next.
+    sides = "stack(2, month, cost, NULL, add_months(month, 1), NULL, cost)"
+    stays = (
+        current_lines(attach_unit(lines, tables.cost_centers()), lines)
+        .groupBy("vehicle", "unit_no", billing_month(F.col("period")).alias("month"))
+        .agg(total("billed_net").alias("cost"))
+        .where("unit_no IS NOT NULL AND month IS NOT NULL")
+        .selectExpr("vehicle", "unit_no", f"{sides} AS (billing_month, now, before)")
+        .groupBy("vehicle", "billing_month", "unit_no")
+        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    )
+    # Lines without a plate are no vehicle, so their units need not meet in one task.
+    vehicle = Window.partitionBy("vehicle", "billing_month", F.expr("nvl2(vehicle, 0, unit_no)"))
+    cause = (
+        F.when(F.isnull("vehicle"), "no_vehicle")
+        .when(F.count("before").over(vehicle) == 0, "added")
+        .when(F.count("now").over(vehicle) == 0, "ended")
+        .when(F.isnull("before"), "moved_in")
+        .when(F.isnull("now"), "moved_out")
+        .otherwise("changed")
+    )
+    change = or_zero("now") - or_zero("before")
+    return (
+        stays.withColumn("cause", cause)
+        .groupBy("unit_no", "billing_month")
+        .agg(
+            total("before").alias("previous_net"),
+            *(total(change, where=F.col("cause") == name).alias(f"{name}_net") for name in CAUSES),
+            total("now").alias("net"),
+        )
+    )

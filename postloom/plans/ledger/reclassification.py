@@ -1,19 +1,18 @@
 """Restate lease postings when the accountants amend the mapping."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.feeds import LEASE
 from postloom.functions.amounts import totals
 from postloom.operators.accounts import amend_mapping
-from postloom.operators.postings import post
+from postloom.operators.charges import coded_lines, placed_lines, sum_by_code, sum_charges
+from postloom.operators.postings import residuals, with_net
 from postloom.operators.projections import as_stored
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.sinks.editions import new_edition
 from postloom.sources.tables import Tables
-from postloom.storage import output_folder
+from postloom.storage import materialize, output_folder
 
 CODING = ("snapshot", "unit_no", "account", "process")
 
@@ -26,9 +25,9 @@ def mapping_change_reclassification(
 ) -> DataFrame:
     """Merge the amendments into the lease mapping, and return the entries that move money to match.
 
-    Publishes the amended `lease_accounts.parquet`, ready to take the input table's place. Invoices
-    are posted in full under both mappings, because an amendment can also change which line comes
-    first, and with it the rounding line's unit.
+    Publishes the amended `lease_accounts.parquet`, ready to take the input table's place. The
+    lines are summed by code once. Whole invoices are then worked out under both mappings, because
+    an amendment can also change which line comes first, and with it the rounding line's unit.
     """
     tables = Tables(spark, input_dir)
     books = tables.books([LEASE])
@@ -37,8 +36,9 @@ def mapping_change_reclassification(
         edition.write(f"{LEASE.mapping.table}.parquet", as_stored(merged, LEASE.mapping))
     amended = Tables(spark, edition.folder.uri).mapping(LEASE)
 
-    old = post(books, rules).selectExpr(*CODING, "net AS old_net")
-    new = post(replace(books, mapping=amended), rules).selectExpr(*CODING, "net AS new_net")
+    sums = materialize(sum_by_code(placed_lines(books)))
+    old = _posted_nets(sums, books.mapping, rules).toDF(*CODING, "old_net")
+    new = _posted_nets(sums, amended, rules).toDF(*CODING, "new_net")
     return (
         old.unionByName(new, allowMissingColumns=True)
         .groupBy(*CODING)
@@ -46,3 +46,15 @@ def mapping_change_reclassification(
         .withColumn("net_change", F.expr("new_net - old_net"))
         .where("net_change != 0")
     )
+
+
+def _posted_nets(sums: DataFrame, mapping: DataFrame, rules: PostingRules) -> DataFrame:
+    """The `CODING` and net of every posting, rounding lines included, without numbering them."""
+    charges = sum_charges(coded_lines(sums, mapping))
+    own = ["snapshot", "unit_no", "string(account)", "string(process)", "net"]
+    rounding = F.lit(rules.rounding_account), F.lit(rules.rounding_process)
+    return (
+        with_net(charges, rules)
+        .selectExpr(*own)
+        .union(residuals(charges, rules).select("snapshot", "unit_no", *rounding, "residual"))
+    )

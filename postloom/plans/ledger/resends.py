@@ -23,7 +23,7 @@ from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import LEASE_SHEET, POSTINGS_SCHEMA
 from postloom.sinks.keyed_table import KeyedTable
 from postloom.sources.tables import Tables
-from postloom.storage import materialize, output_folder
+from postloom.storage import materialize, output_folder, scratch_scope
 
 # What a line says. A pass-on line has null in the columns that only lease lines have.
 LINE_CONTENT = [name for name in LEASE_SHEET.names if name != "invoice_no"]
@@ -40,17 +40,18 @@ def postings_upsert(
 ) -> DataFrame:
     """Apply workbooks to the stored ledger, a resent invoice replacing its earlier postings.
 
-    Applies `snapshots`, or else the listed ones that the ledger has no rows of, in name order and
+    Applies `snapshots`, or else the listed ones that no earlier load has applied, in name order and
     split into this many `loads`, and returns the whole ledger. Applying a workbook twice, or an old
     one late, does no harm.
     """
     books = Tables(spark, input_dir).books()
     table = ledger_table(spark, output_folder(spark, output_dir, "ledger"))
     if snapshots is None:
-        applied = snapshot_names(table.read("line_no = 1"))
+        applied = table.sources()
         snapshots = [name for name in snapshot_names(books.listing) if name not in applied]
     for load in batched(sorted(snapshots), max(math.ceil(len(snapshots) / loads), 1)):
-        _apply_load(table, books, load, rules)
+        with scratch_scope():
+            _apply_load(table, books, load, rules)
     return table.read()
 
 
@@ -111,4 +112,4 @@ def _apply_load(table: KeyedTable, books: Books, names: Sequence[str], rules: Po
         versions = later.selectExpr(*INVOICE, "snapshot AS stored")
         compared = lookup(materialize(incoming), versions, INVOICE, salt_by="line_no")
         incoming = compared.where("stored IS NULL OR stored <= snapshot").drop("stored")
-    table.upsert(incoming)
+    table.upsert(incoming, sources=names)

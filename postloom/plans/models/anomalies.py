@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postloom.functions.amounts import total, totals
 from postloom.operators.joins import lookup
 from postloom.operators.ordering import ranked
+from postloom.operators.partitioning import measured
 from postloom.operators.postings import ledger
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.sources.tables import Tables
@@ -107,7 +108,8 @@ def _with_sums(
     """Add `own_<measure>` and `all_<measure>`: its sums over the row's `PEERS` in `source`."""
     for level, peers in PEERS.items():
         sums = [F.expr(f"double(sum(CAST({m} AS {EXACT}))) AS {level}_{m}") for m in measures]
-        rows = lookup(rows, source.groupBy(*peers, *detail).agg(*sums), [*peers, *detail])
+        keys = [*peers, *detail]
+        rows = lookup(rows, measured(source.groupBy(*keys).agg(*sums)), keys, salt_by="invoice_no")
     return rows
 
 

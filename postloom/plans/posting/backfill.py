@@ -28,14 +28,14 @@ def posting_backfill_resume(
     input_dir: str,
     output_dir: str | None = None,
     rules: PostingRules = DEFAULT_RULES,
-    workbooks_per_step: int = 12,
+    workbooks_per_step: int = 1,
     retry_refused: bool = False,
 ) -> DataFrame:
     """Post every workbook that the archive does not hold yet, and return each workbook's status.
 
     A workbook with a faulty charge code is refused without stopping the others, and is tried again
     only with `retry_refused`. Each step publishes its postings together with the status of all
-    workbooks so far, so a stop loses at most the step in progress.
+    workbooks so far, so a stop loses at most the step in progress: by default, one workbook.
     """
     books = Tables(spark, input_dir).books()
     archive = output_folder(spark, output_dir, "posting_archive")

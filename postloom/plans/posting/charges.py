@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from postloom.feeds import LEASE, PASS_ON, Feed
 from postloom.functions.periods import billing_month
-from postloom.operators.charges import attach_run_date, by_account, flag_prepaid, sum_lines
+from postloom.operators.charges import (
+    attach_run_date,
+    by_account,
+    flag_prepaid,
+    placed_lines,
+    sum_lines,
+)
 from postloom.operators.cost_centers import attach_unit
 from postloom.operators.postings import numbered_charges, residuals
 from postloom.rules import DEFAULT_RULES, PostingRules
@@ -19,9 +25,7 @@ def lines_with_units(spark: SparkSession, input_dir: str) -> DataFrame:
 
     No line is left out, which makes this the table to start from for questions of one's own.
     """
-    tables = Tables(spark, input_dir)
-    lines = flag_prepaid(attach_run_date(tables.all_lines(), tables.listing(), "left"))
-    return attach_unit(lines, tables.cost_centers()).select(
+    return placed_lines(Tables(spark, input_dir).books()).select(
         "snapshot",
         "feed",
         "row_no",

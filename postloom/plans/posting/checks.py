@@ -1,11 +1,12 @@
 """The checks around a run: charge codes before it posts, and residuals after."""
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postloom.books import Books
+from postloom.books import Books, scope_of
 from postloom.feeds import LEASE, PASS_ON, Feed
 from postloom.functions.labels import quoted
 from postloom.operators.accounts import faulty_codes, unmapped_codes
@@ -17,12 +18,29 @@ from postloom.storage import output_folder
 
 log = logging.getLogger(__name__)
 
-# An error message spells out this many codes, and points to the stored list of all of them.
-CODES_IN_MESSAGE = 200
-
 
 class RunRefused(LookupError):
-    """The input cannot be posted as it is. Earlier output has not been touched."""
+    """The input cannot be posted as it is. Its earlier output has not been touched.
+
+    `details` is a table of further lines of the message, which may be too many to hold at once.
+    """
+
+    def __init__(self, heading: str, details: DataFrame | None = None):
+        super().__init__(heading)
+        self._details = details
+
+    def lines(self) -> Iterator[str]:
+        """The whole message, fetched a part at a time."""
+        yield self.args[0]
+        if self._details is not None:
+            yield from (line for (line,) in self._details.toLocalIterator())
+
+    def write_to(self, logger: logging.Logger) -> None:
+        for line in self.lines():
+            logger.error("%s", line)
+
+    def __str__(self) -> str:
+        return "\n".join(self.lines())
 
 
 def lease_mapping_check(
@@ -49,25 +67,33 @@ def require_sound_codes(books: Books, report_dir: str) -> None:
     """Raise `RunRefused` unless every line has exactly one mapping row.
 
     A line with none would be lost, and a line with several would be posted several times. On
-    refusal, all offending codes are published in `report_dir`.
+    refusal, every offending code is named in the error, and published in `report_dir` as the table
+    `faulty_codes` and as the text `message`.
     """
     faults = faulty_codes(books.lines, books.mapping)
     if faults.isEmpty():
         return
-    with new_edition(faults.sparkSession, report_dir) as edition:
-        faults = edition.write("faulty_codes", faults)
     sentence = F.format_string(
         "%s code %s has %d mapping rows", "feed", quoted(F.col("charge_code")), "mapping_rows"
     )
-    named = faults.orderBy("feed", "charge_code").limit(CODES_IN_MESSAGE).select(sentence).collect()
-    heading = f"{faults.count()} charge code(s) stop the run; see {edition.path('faulty_codes')}"
-    raise RunRefused("\n".join([heading, *(row[0] for row in named)]))
+    with new_edition(faults.sparkSession, report_dir) as edition:
+        faults = edition.write("faulty_codes", faults)
+        message = faults.orderBy("feed", "charge_code").select(sentence)
+        message.write.text(edition.path("message"))
+    heading = f"{faults.count()} charge code(s) stop the run; see {edition.path('message')}"
+    raise RunRefused(heading, message)
 
 
 def report_residuals(edition: Edition, postings: DataFrame, rules: PostingRules) -> None:
-    """Store the invoices with a large residual as `warnings`, and say so in the log."""
-    if invoices := edition.write("warnings", residual_warnings(postings, rules)).count():
-        log.warning("%d large residual(s); see %s", invoices, edition.path("warnings"))
+    """Store the invoices with a large residual as `warnings`, and name each in the log."""
+    warnings = edition.write("warnings", residual_warnings(postings, rules))
+    place = F.concat_ws("/", *scope_of(warnings))
+    sentence = F.format_string(
+        "%s: %s invoice %s has a residual of %s", place, "feed", "invoice_no", "residual"
+    )
+    # A partition is fetched at a time; the writer's many small files are read as few.
+    for (line,) in warnings.select(sentence).hint("rebalance").toLocalIterator():
+        log.warning("%s", line)
 
 
 def _report_unmapped(tables: Tables, feed: Feed, output_dir: str | None) -> DataFrame:

@@ -5,26 +5,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postloom.feeds import FEEDS
 from postloom.functions.amounts import totals
 from postloom.operators.postings import post
 from postloom.plans.posting.checks import RunRefused
 from postloom.plans.posting.monthly import end_refused, last_books
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import POSTINGS_SCHEMA, TOTAL
-from postloom.sinks.editions import new_edition
+from postloom.sinks.fixed_paths import handover
 from postloom.sinks.invoice_sheets import (
+    as_in_workbooks,
     read_invoice_csv,
     sheet_path,
     write_invoice_csv,
     write_invoice_workbooks,
 )
 from postloom.sources.tables import Tables
-from postloom.storage import output_folder
+from postloom.storage import materialize, output_folder
 
 FILE_LIST_SCHEMA = (
     "feed string, invoice_no bigint, path string, data_rows bigint, segment string, "
     f"first_account string, net {TOTAL}, vat {TOTAL}, gross {TOTAL}, rounding_net {TOTAL}"
 )
+FEED_FOLDERS = [feed.name for feed in FEEDS]
 NOT_IN_CSV_RESULT = ("snapshot", "tax_code", "accrual_start", "accrual_periods")
 
 
@@ -38,17 +41,18 @@ def invoice_workbook_export(
 ) -> DataFrame:
     """Write one import workbook per invoice of the last workbook, and list each file's totals.
 
-    Publishes the files under `sheets`, their rows as `postings` and the returned list as `files`.
-    Charge codes are not checked.
+    The files lie at `<output_dir>/<feed>/<invoice number>.xlsx`, and those of an earlier run are
+    moved out of the output folder. Charge codes are not checked.
     """
     try:
         books = last_books(Tables(spark, input_dir)).dated(run_date)
     except RunRefused as refusal:
         return end_refused(spark, FILE_LIST_SCHEMA, refusal, strict)
-    with new_edition(spark, output_folder(spark, output_dir, "invoice_workbooks")) as edition:
-        postings = edition.write("postings", post(books, rules))
-        written = write_invoice_workbooks(edition, postings)
-        return edition.write("files", _file_list(written, postings))
+    postings = materialize(post(books, rules))
+    with handover(spark, output_folder(spark, output_dir, "invoice_workbooks")) as files:
+        parts = write_invoice_workbooks(files.staged, postings)
+        files.publish_folders(FEED_FOLDERS)
+    return _file_list(parts, as_in_workbooks(postings))
 
 
 def invoice_csv_export(
@@ -61,19 +65,22 @@ def invoice_csv_export(
 ) -> DataFrame:
     """Write one CSV import file per invoice of the last workbook, and read the records back.
 
-    Publishes the files under `sheets`. Charge codes are not checked.
+    The files lie at `<output_dir>/<feed>/<invoice number>.csv`, and those of an earlier run are
+    moved out of the output folder. Charge codes are not checked.
     """
     try:
         books = last_books(Tables(spark, input_dir)).dated(run_date)
     except RunRefused as refusal:
         return end_refused(spark, POSTINGS_SCHEMA, refusal, strict).drop(*NOT_IN_CSV_RESULT)
-    with new_edition(spark, output_folder(spark, output_dir, "invoice_csv")) as edition:
-        write_invoice_csv(edition, post(books, rules))
-        return read_invoice_csv(edition).drop(*NOT_IN_CSV_RESULT)
+    with handover(spark, output_folder(spark, output_dir, "invoice_csv")) as files:
+        parts = write_invoice_csv(files.staged, post(books, rules))
+        files.publish_folders(FEED_FOLDERS)
+    return read_invoice_csv(files.output, parts).drop(*NOT_IN_CSV_RESULT)
 
 
-def _file_list(written: DataFrame, postings: DataFrame) -> DataFrame:
+def _file_list(parts: DataFrame, postings: DataFrame) -> DataFrame:
     """Each written workbook with its number of rows and its invoice's control totals."""
+    written = parts.groupBy("path").agg(F.sum("records").alias("records"))
     invoices = postings.groupBy("feed", "invoice_no").agg(
         F.min_by("segment", "line_no").alias("segment"),
         F.min_by("account", "line_no").alias("first_account"),

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from postloom.books import Books
 from postloom.feeds import LEASE, PASS_ON, in_feed
-from postloom.operators.charges import rejected
-from postloom.operators.postings import post
+from postloom.operators.charges import coded_lines, placed_lines, rejected, sum_charges
+from postloom.operators.postings import balance
 from postloom.operators.snapshots import latest_snapshot, without_lock_files
 from postloom.plans.posting.checks import RunRefused, report_residuals, require_sound_codes
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import POSTINGS_SCHEMA
 from postloom.sinks.editions import Edition, new_edition
-from postloom.sinks.invoice_sheets import write_invoice_workbooks
+from postloom.sinks.fixed_paths import handover
+from postloom.sinks.invoice_sheets import SHEETS, write_invoice_workbooks
 from postloom.sources.tables import Tables
-from postloom.storage import no_rows, output_folder
+from postloom.storage import materialize, no_rows, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,9 +38,10 @@ def posting_run(
     """Check and post the last workbook, replacing the stored postings of both feeds together.
 
     Publishes `postings`, `cost_centers`, `rejected` and `warnings`, and with `sheets` also one
-    import workbook per invoice. `run_date` overrides the date in the listing. A run that finds no
-    workbook or a faulty charge code publishes none of these: it raises `RunRefused` if `strict`, as
-    on the command line, and otherwise logs why and returns no rows.
+    import workbook per invoice in the fixed folder `konteringsark`. `run_date` overrides the date
+    in the listing. A run that finds no workbook or a faulty charge code publishes none of these: it
+    raises `RunRefused` if `strict`, as on the command line, and otherwise logs why and returns no
+    rows.
     """
     folder = output_folder(spark, output_dir, "posting_run")
     try:
@@ -48,7 +50,12 @@ def posting_run(
     except RunRefused as refusal:
         return end_refused(spark, POSTINGS_SCHEMA, refusal, strict)
     with new_edition(spark, folder) as edition:
-        return store_run(edition, books, rules, sheets)
+        postings = store_run(edition, books, rules)
+        if sheets:
+            with handover(spark, folder) as files:
+                write_invoice_workbooks(files.staged / SHEETS, postings)
+                files.publish_folders([SHEETS])
+    return postings
 
 
 def cost_center_map_refresh(
@@ -98,15 +105,17 @@ def last_books(tables: Tables) -> Books:
     return tables.books().only([last_snapshot(tables)])
 
 
-def store_run(edition: Edition, books: Books, rules: PostingRules, sheets: bool) -> DataFrame:
-    """Write one run's tables, and if asked its workbooks, and return its stored postings."""
+def store_run(edition: Edition, books: Books, rules: PostingRules) -> DataFrame:
+    """Write one run's tables, and return its stored postings."""
     books = replace(books, cost_centers=edition.write("cost_centers", books.cost_centers))
-    stored = edition.write_all(postings=post(books, rules), rejected=rejected(books))
+    placed = materialize(placed_lines(books))
+    stored = edition.write_all(
+        postings=balance(sum_charges(coded_lines(placed, books.mapping)), rules),
+        rejected=rejected(placed, books.mapping),
+    )
     if lines := stored["rejected"].count():
         log.warning("%d line(s) could not be posted; see %s", lines, edition.path("rejected"))
     report_residuals(edition, stored["postings"], rules)
-    if sheets:
-        write_invoice_workbooks(edition, stored["postings"])
     return stored["postings"]
 
 
@@ -114,5 +123,5 @@ def end_refused(spark: SparkSession, schema: str, refusal: RunRefused, strict: b
     """End a refused run: with the error if `strict`, otherwise with a log entry and no rows."""
     if strict:
         raise refusal
-    log.error("%s", refusal)
+    refusal.write_to(log)
     return no_rows(spark, schema)

@@ -17,7 +17,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from postloom.storage import Location, OwnFolder, read_parts
+from postloom.storage import Location, OwnFolder, read_parts, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ class Edition:
 
     @property
     def name(self) -> str:
-        return self.folder.uri.rpartition("/")[2]
+        return self.folder.name
 
     def path(self, name: str) -> str:
         """Where a table or a set of files lies."""
@@ -67,15 +67,17 @@ def new_edition(
 ) -> Iterator[Edition]:
     """Open the next edition, and publish it if the block ends without an error.
 
-    A `stamp` names the piece of work, so that `is_done` can tell when it is offered again.
+    A `stamp` names the piece of work, so that `is_done` can tell when it is offered again. Scratch
+    tables that are made within the block are released at its end.
     """
     numbers = [int(name[1]) for name in _edition_names(Location(spark, output_dir))]
     folder = OwnFolder(spark, output_dir, f"edition-{max(numbers, default=0) + 1:08d}")
     try:
-        yield Edition(folder)
+        with scratch_scope():
+            yield Edition(folder)
         if stamp is not None:
             (folder / f"_{stamp}").touch()
-    except Exception:
+    except BaseException:
         folder.discard()
         raise
     (folder / PUBLISHED_MARKER).touch()

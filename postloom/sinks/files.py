@@ -18,12 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from postloom.operators.partitioning import spread
-from postloom.sinks.editions import Edition
-from postloom.storage import OwnFolder, materialize, python_file_system
+from postloom.storage import Location, OwnFolder, materialize, python_file_system
 
 WRITE_BUFFER_BYTES = 1 << 16
 WRITTEN = pa.struct(
-    {"path": pa.string(), "part": pa.int64(), "records": pa.int64(), "piece": pa.string()}
+    {
+        "path": pa.string(),
+        "part": pa.int64(),
+        "records": pa.int64(),
+        "bytes": pa.int64(),
+        "piece": pa.string(),
+    }
 )
 
 
@@ -42,16 +47,16 @@ class FileFormat:
 
 
 def write_files(
-    edition: Edition, name: str, rows: DataFrame, path: Column, position: str, form: FileFormat
+    folder: Location, rows: DataFrame, path: Column, position: str, form: FileFormat
 ) -> DataFrame:
-    """Write each row into the file `<edition>/<name>/<path>`; return each `path` and its `records`.
+    """Write each row into `<folder>/<path>`; return each `path` and `part`, its `records`, `bytes`.
 
     `position` must number each file's rows from 1 without gaps. A long file is rendered and
     compressed in parts by many tasks, and only the finished bytes are put together by one. A file
     gets its name when it is complete, so a lost or repeated task leaves no partial file.
     """
-    drafts = OwnFolder(rows.sparkSession, edition.folder.uri, "_drafts")
-    folders = (drafts.uri, edition.path(name))
+    drafts = OwnFolder(rows.sparkSession, folder.parent.uri, "_drafts")
+    folders = (drafts.uri, folder.uri)
     part_rows, write, join = form.part_rows, form.write, form.join
 
     def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,12 +65,13 @@ def write_files(
             tally = count()
             with desk.draft() as stream:
                 write(stream, (record for (_, _, record), _ in zip(group, tally)))
+                size = stream.tell()
             records = next(tally)
             if part == 0 and records < part_rows:
                 desk.publish(file)
-                written.append((file, part, records, None))
+                written.append((file, part, records, size, None))
             else:
-                written.append((file, part, records, desk.set_aside()))
+                written.append((file, part, records, size, desk.set_aside()))
         yield pa.RecordBatch.from_struct_array(pa.array(written, WRITTEN))
 
     def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +94,7 @@ def write_files(
         in_order = spread(pieces, "path").sortWithinPartitions("path", "part")
         in_order.mapInArrow(join_parts, "path string").count()
     drafts.discard()
-    return parts.groupBy("path").agg(F.sum("records").alias("records"))
+    return parts.drop("piece")
 
 
 class _Desk:

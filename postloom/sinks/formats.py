@@ -1,4 +1,4 @@
-"""CSV files and workbooks for `write_files`."""
+"""Text files, CSV files and workbooks for `write_files`."""
 
 import csv
 import io
@@ -11,7 +11,7 @@ from string import ascii_uppercase
 from typing import BinaryIO
 from xml.sax.saxutils import escape
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.sinks.files import FileFormat
@@ -19,7 +19,7 @@ from postloom.sinks.files import FileFormat
 # Each header with the column that goes under it, or with None if it stays blank.
 Headers = Mapping[str, str | None]
 
-# A worksheet has 1,048,576 rows, and the headers take one. CSV files are cut into parts alike.
+# A worksheet has 1,048,576 rows, and the headers take one.
 PART_ROWS = 1_048_575
 RECORDS_PER_WRITE = 1_000
 # As in RFC 4180, inner quotes are doubled and spaces belong to the field.
@@ -42,11 +42,21 @@ TEXT_CELL = (' t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
 NUMBER_CELL = ("><v>", "</v></c>")
 
 
-def csv_format(sheet: Headers, part_rows: int = PART_ROWS) -> FileFormat:
-    """UTF-8 CSV with a header record. Null is an empty field."""
+def csv_header(sheet: Headers) -> bytes:
     first_line = io.StringIO()
     csv.writer(first_line, lineterminator="\n").writerow(sheet)
-    header = first_line.getvalue().encode()
+    return first_line.getvalue().encode()
+
+
+def csv_format(sheet: Headers, part_rows: int) -> FileFormat:
+    """UTF-8 CSV with a header record. Null is an empty field."""
+    values = ", ".join(source or "CAST(NULL AS string)" for source in sheet.values())
+    record = F.to_csv(F.expr(f"struct({values})"), CSV_DIALECT)
+    return text_format(record, part_rows, csv_header(sheet))
+
+
+def text_format(line: Column, part_rows: int, header: bytes = b"") -> FileFormat:
+    """UTF-8 text with a line for each row."""
 
     def write(stream: BinaryIO, records: Iterator[str]) -> None:
         stream.write(header)
@@ -59,8 +69,7 @@ def csv_format(sheet: Headers, part_rows: int = PART_ROWS) -> FileFormat:
             piece.seek(len(header))
             shutil.copyfileobj(piece, stream)
 
-    values = ", ".join(source or "CAST(NULL AS string)" for source in sheet.values())
-    return FileFormat(F.to_csv(F.expr(f"struct({values})"), CSV_DIALECT), part_rows, write, join)
+    return FileFormat(line, part_rows, write, join)
 
 
 def workbook_format(
@@ -96,6 +105,15 @@ def workbook_format(
     return FileFormat(F.expr(record), part_rows, write, _join_workbooks)
 
 
+def rendered_cell(record: Column, sheet: Headers, source: str) -> Column:
+    """The text that a workbook `record` holds in the leftmost cell for a column; null if none."""
+    letters = _column_letters(list(sheet.values()).index(source))
+    text = F.nullif(F.regexp_extract(record, f'<c r="{letters}[0-9]+".*?>([^<]*)</', 1), F.lit(""))
+    for character in "<>&":
+        text = F.replace(text, F.lit(escape(character)), F.lit(character))
+    return text
+
+
 def _join_workbooks(stream: BinaryIO, pieces: Iterator[BinaryIO]) -> None:
     """Gather the only worksheet of each piece in one workbook, without decompressing any."""
     entries = []

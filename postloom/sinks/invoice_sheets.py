@@ -1,66 +1,109 @@
-"""One import file per invoice, at `[<site>/]<feed>/<invoice number>.<extension>`.
+"""One import file per invoice, at `[<site>/konteringsark/]<feed>/<invoice number>.<extension>`.
 
 Each feed has a folder of its own because both feeds may use the same invoice number.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import csv
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postloom.operators.joins import lookup
 from postloom.operators.layout import IMPORT_SHEET
+from postloom.operators.partitioning import max_rows_per_key, spread
 from postloom.schemas import POSTINGS_SCHEMA
-from postloom.sinks.editions import Edition
 from postloom.sinks.files import write_files
-from postloom.sinks.formats import CSV_DIALECT, csv_format, workbook_format
-from postloom.storage import materialize, no_rows
+from postloom.sinks.formats import csv_format, csv_header, rendered_cell, workbook_format
+from postloom.storage import Location, no_rows, python_file_system
+
+# The folder that the accounting system imports from.
+SHEETS = "konteringsark"
+LEFTMOST_HEADERS = {source: header for header, source in reversed(IMPORT_SHEET.items()) if source}
+
 
-SHEETS = "sheets"
+def site_sheets() -> Column:
+    """The folder that holds a site's files."""
+    return F.concat_ws("/", "site_id", F.lit(SHEETS))
 
 
 def sheet_path(invoices: DataFrame, extension: str) -> Column:
-    """An invoice's file, relative to the edition's `sheets` folder."""
-    folders = [name for name in ("site_id", "feed") if name in invoices.columns]
+    """An invoice's file, relative to the folder that is written to."""
+    folders = [site_sheets(), "feed"] if "site_id" in invoices.columns else ["feed"]
     return F.concat(F.concat_ws("/", *folders, F.url_encode("invoice_no")), F.lit(f".{extension}"))
 
 
-def write_invoice_workbooks(edition: Edition, postings: DataFrame) -> DataFrame:
-    """Write the postings of one snapshot, or of one per site, as workbooks, and list the files."""
+def write_invoice_workbooks(folder: Location, postings: DataFrame) -> DataFrame:
+    """Write the postings of one snapshot, or of one per site, as workbooks; list their parts."""
     workbook = workbook_format(IMPORT_SHEET, postings, "line_no")
-    return write_files(edition, SHEETS, postings, sheet_path(postings, "xlsx"), "line_no", workbook)
+    return write_files(folder, postings, sheet_path(postings, "xlsx"), "line_no", workbook)
 
 
-def write_invoice_csv(edition: Edition, postings: DataFrame) -> DataFrame:
-    """Write the postings of one snapshot, or of one per site, as CSV, and list the files."""
-    path = sheet_path(postings, "csv")
-    return write_files(edition, SHEETS, postings, path, "line_no", csv_format(IMPORT_SHEET))
+def as_in_workbooks(postings: DataFrame) -> DataFrame:
+    """The postings with the segment, account and amounts that their rendered rows hold."""
+    types = dict(postings.dtypes)
+    cells = {
+        source: rendered_cell(F.col("record"), IMPORT_SHEET, source).cast(types[source])
+        for source in ("segment", "account", "net", "vat", "gross")
+    }
+    record = workbook_format(IMPORT_SHEET, postings, "line_no").record
+    return postings.withColumn("record", record).withColumns(cells).drop("record")
 
 
-def read_invoice_csv(edition: Edition) -> DataFrame:
-    """Read exported CSV files back as postings, each record numbered by its place in its file."""
-    spark = edition.folder.spark
-    postings = no_rows(spark, POSTINGS_SCHEMA).drop("snapshot")
-    if not edition.has(SHEETS):
-        return postings
+def write_invoice_csv(folder: Location, postings: DataFrame) -> DataFrame:
+    """Write the postings of one snapshot, or of one per site, as CSV files; list their parts."""
+    form = csv_format(IMPORT_SHEET, part_rows=max_rows_per_key(postings))
+    return write_files(folder, postings, sheet_path(postings, "csv"), "line_no", form)
 
-    types = dict(postings.dtypes)
-    schema = ", ".join(f"`{h}` {types.get(source, 'string')}" for h, source in IMPORT_SHEET.items())
-    leftmost = {source: header for header, source in reversed(IMPORT_SHEET.items()) if source}
-    # A file with line breaks inside its fields is never split, so its records get running ids.
-    records = materialize(
-        spark.read.schema(schema)
-        .options(**CSV_DIALECT, header=True, multiLine=True, lineSep="\n")
-        .options(enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True)
-        .csv(edition.path(SHEETS))
-        .selectExpr(
-            *[f"`{header}` AS {source}" for source, header in leftmost.items()],
-            "split_part(_metadata.file_path, '/', -2) AS feed",
-            "CAST(split_part(_metadata.file_name, '.', 1) AS bigint) AS invoice_no",
-            "monotonically_increasing_id() AS record_id",
-        )
+
+def read_invoice_csv(folder: Location, parts: DataFrame) -> DataFrame:
+    """Read written CSV files back as postings, each record numbered by its place in its file.
+
+    Fields may hold line breaks, so a file can be split only where its `parts` are known to begin.
+    """
+    so_far = Window.partitionBy("path").orderBy("part")
+    stretches = (
+        parts.withColumn("length", F.col("bytes") - len(csv_header(IMPORT_SHEET)))
+        .withColumn("skipped_bytes", F.sum("length").over(so_far) - F.col("length"))
+        .withColumn("skipped_records", F.sum("records").over(so_far) - F.col("records"))
+    )
+    fields = ", ".join(f"{name} string" for name in (*LEFTMOST_HEADERS, "path"))
+    records = spread(stretches, "path", "part").mapInArrow(
+        partial(_read_stretches, folder.uri), f"{fields}, line_no bigint"
     )
-    starts = records.groupBy("feed", "invoice_no").agg(F.min("record_id").alias("first_id"))
+    postings = no_rows(parts.sparkSession, POSTINGS_SCHEMA).drop("snapshot")
     return (
-        lookup(records, starts, ["feed", "invoice_no"], salt_by="record_id")
-        .withColumn("line_no", F.expr("CAST(record_id - first_id + 1 AS int)"))
-        .select(*postings.columns)
+        records.withColumn("feed", F.expr("split_part(path, '/', -2)"))
+        .withColumn("invoice_no", F.expr("split_part(split_part(path, '/', -1), '.', 1)"))
+        .selectExpr(*(f"CAST({name} AS {kind})" for name, kind in postings.dtypes))
     )
+
+
+def _read_stretches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each stretch is parsed under its file's own header record, which must have every header."""
+    files, folder = python_file_system(uri)
+    headers, header_bytes = list(LEFTMOST_HEADERS.values()), len(csv_header(IMPORT_SHEET))
+    options = {
+        "read_options": csv.ReadOptions(use_threads=False),
+        "parse_options": csv.ParseOptions(newlines_in_values=True),
+        "convert_options": csv.ConvertOptions(
+            include_columns=headers,
+            column_types=dict.fromkeys(headers, pa.string()),
+            null_values=[""],
+            strings_can_be_null=True,
+            quoted_strings_can_be_null=False,
+        ),
+    }
+    for stretch in (row for batch in batches for row in batch.to_pylist()):
+        with files.open_input_file(f"{folder}/{stretch['path']}") as stream:
+            content = stream.read(header_bytes)
+            content += stream.read_at(stretch["length"], header_bytes + stretch["skipped_bytes"])
+        records = csv.read_csv(pa.BufferReader(content), **options)
+        first = stretch["skipped_records"] + 1
+        yield from (
+            records.rename_columns(list(LEFTMOST_HEADERS))
+            .append_column("path", pa.repeat(stretch["path"], len(records)))
+            .append_column("line_no", pa.array(range(first, first + len(records))))
+            .to_batches()
+        )

@@ -1,6 +1,8 @@
-"""A stored table in which a load replaces all rows of the keys that it brings."""
+"""A stored table in which a load replaces all rows of the keys that it has."""
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,21 +12,26 @@ from pyspark.sql.types import StructType
 
 from postloom.operators.joins import lookup
 from postloom.operators.partitioning import measured
-from postloom.sinks.editions import current_edition, is_done, new_edition, published_editions
-from postloom.storage import read_parts
+from postloom.operators.snapshots import snapshot_names
+from postloom.sinks.editions import current_edition, is_done, new_edition
+from postloom.storage import no_rows
 
 CHANGED_ROWS = "changed_rows"
-ALL_ROWS = "all_rows"
+MERGED_ROWS = "merged_rows"
+CONTENTS = "_contents.json"
+# The only section of a table whose keys span snapshots.
+WHOLE_TABLE = ""
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each load is an edition that holds only its own rows, so it costs what it brings.
+    """Each load is an edition that holds only its own rows, so it costs no more than those.
 
     Reading takes each key's rows from the newest load that has the key, which also makes a repeated
-    load harmless. A load that finds `merge_after` loads before it stores the whole table as well,
-    so that reading never has to look further back. If a key can have very many rows, `salt_by`
-    names a column that varies among them.
+    load harmless. If `snapshot` is among the keys, each snapshot is a section of its own, and the
+    newest edition lists the loads of each. A section with more than `merge_after` loads is merged
+    into one, and no other is read or rewritten for that. If a key can have very many rows,
+    `salt_by` names a column that varies among them.
     """
 
     spark: SparkSession
@@ -32,7 +39,7 @@ class KeyedTable:
     schema: StructType | str
     keys: Sequence[str]
     salt_by: str | None = None
-    merge_after: int = 16
+    merge_after: int = 8
 
     def read(self, where: Column | str = "true") -> DataFrame:
         """The table's rows.
@@ -40,40 +47,71 @@ class KeyedTable:
         `where` reaches the file scans of all loads. It must not hide a key's newest load while it
         shows an older one, which a filter on key columns never does.
         """
-        return self._newest(self._loads(), where)
+        loads = self._contents()["loads"]
+        return self._newest(loads, loads, where)
 
-    def upsert(self, rows: DataFrame, stamp: str | None = None) -> DataFrame:
-        """Store a load, and return its rows as stored.
+    def read_snapshots(self, snapshots: Iterable[str]) -> DataFrame:
+        """The rows of some sections. Loads that did not touch them are not opened."""
+        return self._newest(self._contents()["loads"], snapshots)
+
+    def sources(self) -> set[str]:
+        """The `sources` of all loads so far, whether or not any of their rows are left."""
+        return set(self._contents()["sources"])
+
+    def upsert(
+        self, rows: DataFrame, stamp: str | None = None, sources: Iterable[str] = ()
+    ) -> DataFrame:
+        """Store a load, noting the names of its `sources`, and return its rows as stored.
 
         Rows that were worked out from the table itself must not be applied twice. Give such a load
         a `stamp`: if the last load had the same one, that load stands and its rows are returned.
         """
         if stamp is not None and is_done(self.spark, self.folder, stamp):
             return current_edition(self.spark, self.folder).read(CHANGED_ROWS, self.schema)
-        earlier = self._loads()
+        contents = self._contents()
+        loads, contents["sources"] = contents["loads"], sorted({*contents["sources"], *sources})
         with new_edition(self.spark, self.folder, stamp) as edition:
             stored = edition.write(CHANGED_ROWS, rows)
-            if len(earlier) >= self.merge_after:
-                merged = self._newest([edition.path(CHANGED_ROWS), *earlier])
-                edition.write(ALL_ROWS, merged.sortWithinPartitions(*self.keys))
+            touched = snapshot_names(stored) if self._has_sections else [WHOLE_TABLE]
+            for section in touched:
+                loads.setdefault(section, []).append(f"{edition.name}/{CHANGED_ROWS}")
+            if full := [section for section in touched if len(loads[section]) > self.merge_after]:
+                merged = self._newest(loads, full).sortWithinPartitions(*self.keys)
+                edition.write(MERGED_ROWS, merged)
+                loads.update({section: [f"{edition.name}/{MERGED_ROWS}"] for section in full})
+            (edition.folder / CONTENTS).write_text(json.dumps(contents))
         return stored
 
-    def _loads(self) -> list[str]:
-        """The paths that make up the table, newest first."""
-        paths = []
-        for edition in published_editions(self.spark, self.folder):
-            if edition.has(ALL_ROWS):
-                return [*paths, edition.path(ALL_ROWS)]
-            paths.append(edition.path(CHANGED_ROWS))
-        return paths
-
-    def _newest(self, paths: Sequence[str], where: Column | str = "true") -> DataFrame:
-        """Each key's rows from the first of these loads that has the key."""
-        if len(paths) <= 1:
-            return read_parts(self.spark, self.schema, paths).where(where)
-        reader = self.spark.read.schema(self.schema)
-        loads = (reader.parquet(path).withColumn("load", F.lit(-i)) for i, path in enumerate(paths))
-        rows = reduce(DataFrame.union, loads).where(where)
+    @property
+    def _has_sections(self) -> bool:
+        return "snapshot" in self.keys
+
+    def _contents(self) -> dict:
+        edition = current_edition(self.spark, self.folder)
+        if edition is None:
+            return {"loads": {}, "sources": []}
+        return json.loads((edition.folder / CONTENTS).read_text())
+
+    def _newest(
+        self, loads: Mapping[str, list[str]], sections: Iterable[str], where: Column | str = "true"
+    ) -> DataFrame:
+        """The rows of these sections, each key's from the last load that has the key."""
+        wanted = defaultdict(list)
+        for section in sections:
+            for path in loads.get(section, []):
+                wanted[path].append(section)
+
+        def load(number: int, path: str) -> DataFrame:
+            rows = self.spark.read.schema(self.schema).parquet(f"{self.folder}/{path}")
+            if self._has_sections:
+                rows = rows.where(F.col("snapshot").isin(wanted[path]))
+            return rows.where(where).withColumn("load", F.lit(number))
+
+        if not wanted:
+            return no_rows(self.spark, self.schema)
+        rows = reduce(DataFrame.union, (load(*numbered) for numbered in enumerate(sorted(wanted))))
+        if len(wanted) == 1:
+            return rows.drop("load")
         version = [*self.keys, "load"]
         newest = F.max("load").over(Window.partitionBy(*self.keys))
         versions = rows.select(*version).distinct().withColumn("newest", newest)

@@ -4,7 +4,7 @@ Python only unpacks cell text. Numbers are read, checked and typed by Spark expr
 """
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from itertools import batched
 
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from postloom.feeds import FEEDS
-from postloom.functions.numbers import parse_number
+from postloom.functions.numbers import parse_number, plain_number_sql
 from postloom.operators.accounts import TARGET_COLUMNS
 from postloom.operators.joins import lookup
-from postloom.operators.partitioning import measured, spread
+from postloom.operators.partitioning import fills_all_cores, measured, spread
 from postloom.operators.projections import as_mapping, stack_feeds
 from postloom.operators.snapshots import latest_snapshot, without_lock_files
-from postloom.schemas import DATA_FOLDER, DELIVERED_SHEETS, MAPPING_FOLDER, TEXT, Sheet
+from postloom.schemas import DATA_FOLDER, DELIVERED_SHEETS, MAPPING_FOLDER, TEXT, Field, Sheet
 from postloom.sources import xlsx
 from postloom.storage import python_file_system
 
@@ -47,6 +47,7 @@ RECORD = pa.struct(
         "missing_headers": pa.string(),
         "row_no": pa.int64(),
         "cells": pa.list_(pa.string()),
+        "error": pa.string(),
     }
 )
 
@@ -75,7 +76,10 @@ def scan_workbooks(files: DataFrame, sheets: Sequence[Sheet] = DELIVERED_SHEETS)
     Each pair of file and sheet gives one record with a `status` and no `row_no`. If the status is
     `ok`, each data row gives a record too, with its `cells` as text in the order of the sheet's
     fields, their `numbers`, and the `bad_cells` that should be numbers but are not. `table` tells
-    the kinds of sheet apart. No damage to a file stops the scan.
+    the kinds of sheet apart. No damage to a file stops the scan; `error` says what the reader met.
+
+    Files are decoded in the tasks that read them. Only addresses are dealt out first, or the bytes
+    of an input too small to keep all cores busy.
     """
     aliases = json.loads(files.sparkSession.conf.get(HEADER_ALIASES_SETTING, "{}"))
 
@@ -85,8 +89,10 @@ def scan_workbooks(files: DataFrame, sheets: Sequence[Sheet] = DELIVERED_SHEETS)
                 yield from _decode_file(file.as_py(), sheets, aliases)
 
     source = "content" if "content" in files.columns else "uri"
-    dealt_out = spread(files.select(*FILE_KEY, "folder", source), *FILE_KEY)
-    decoded = dealt_out.mapInArrow(decode, from_arrow_type(RECORD))
+    files = files.select(*FILE_KEY, "folder", source)
+    if source == "uri" or not fills_all_cores(files):
+        files = spread(files, *FILE_KEY)
+    decoded = files.mapInArrow(decode, from_arrow_type(RECORD))
     return _with_numbers(decoded, [*sheets, *MAPPING_SHEETS.values()])
 
 
@@ -121,7 +127,7 @@ def problems(scan: DataFrame) -> dict[str, DataFrame]:
     bad_rows, bad_sheets = scan.where(has_bad_cell()), scan.where(F.col("status") != OK)
     return {
         "quarantined_rows": bad_rows.select(*sheet, "row_no", "cells", "bad_cells"),
-        "unusable_sheets": bad_sheets.select(*sheet, "status", "missing_headers"),
+        "unusable_sheets": bad_sheets.select(*sheet, "status", "missing_headers", "error"),
     }
 
 
@@ -132,25 +138,38 @@ def sheet_summary(scan: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def _with_numbers(decoded: DataFrame, sheets: Iterable[Sheet]) -> DataFrame:
-    """Add `numbers` and `bad_cells`, reading each cell by the type of its field."""
+def _with_numbers(decoded: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
+    """Add `numbers` and `bad_cells`, reading each numeric cell by the type of its field.
+
+    Plain spellings are read by compiled code. Only a row with any other needs the full rules.
+    """
 
-    def fields_of(sheet: Sheet) -> str:
-        fields = [f"struct('{f.header}' AS header, '{f.type}' AS type)" for f in sheet.fields]
-        return f"WHEN '{sheet.table}' THEN array({', '.join(fields)})"
+    def per_field(sql: Callable[[str, Field], str]) -> str:
+        def array_of(sheet: Sheet) -> str:
+            values = (sql(f"cells[{i}]", field) for i, field in enumerate(sheet.fields))
+            return f"WHEN '{sheet.table}' THEN array({', '.join(values)})"
+
+        return f"CASE table {' '.join(map(array_of, sheets))} END"
 
     def number(cell: Column, field: Column) -> Column:
-        return parse_number(cell, field["type"])
+        return F.when(field["type"] != TEXT, parse_number(cell, field["type"]))
 
+    plain = per_field(lambda cell, f: "NULL" if f.type == TEXT else plain_number_sql(cell, f.type))
+    unread = per_field(
+        lambda cell, f: f"{f.type != TEXT} AND {cell} IS NOT NULL AND plain_{cell} IS NULL"
+    )
+    fields = per_field(lambda _, f: f"struct('{f.header}' AS header, '{f.type}' AS type)")
     bad_cells = f"""transform(
         filter(arrays_zip(fields, cells, numbers),
                c -> c.fields.type != '{TEXT}' AND c.cells IS NOT NULL AND c.numbers IS NULL),
         c -> struct(c.fields.header AS header, c.cells AS cell_text))"""
+    numbers = F.when(F.col("is_plain"), F.col("plain_cells"))
     return (
-        decoded.withColumn("fields", F.expr(f"CASE table {' '.join(map(fields_of, sheets))} END"))
-        .withColumn("numbers", F.zip_with("cells", "fields", number))
-        .withColumn("bad_cells", F.expr(bad_cells))
-        .drop("fields")
+        decoded.selectExpr("*", f"{plain} AS plain_cells")
+        .selectExpr("*", f"cells IS NOT NULL AND NOT array_contains({unread}, true) AS is_plain")
+        .selectExpr("*", f"IF(is_plain, NULL, {fields}) AS fields")
+        .withColumn("numbers", numbers.otherwise(F.zip_with("cells", "fields", number)))
+        .selectExpr(*decoded.columns, "numbers", f"IF(is_plain, array(), {bad_cells}) AS bad_cells")
     )
 
 
@@ -170,8 +189,8 @@ def _decode_file(
         origin = (file["site_id"], file["file_name"], sheet.table, sheet.tab)
         try:
             batches = _as_batches(origin, _read_sheet(workbook(), sheet, aliases))
-        except xlsx.DAMAGE:
-            batches = _as_batches(origin, [(UNREADABLE, None, None, None)])
+        except xlsx.DAMAGE as damage:
+            batches = _as_batches(origin, [(UNREADABLE, None, None, None)], ascii(damage))
         yield from batches
 
 
@@ -205,6 +224,8 @@ def _read_sheet(
             yield OK, None, number - 1, cells
 
 
-def _as_batches(origin: tuple, records: Iterable[tuple]) -> list[pa.RecordBatch]:
-    chunks = batched((origin + record for record in records), ROWS_PER_BATCH)
+def _as_batches(
+    origin: tuple, records: Iterable[tuple], error: str | None = None
+) -> list[pa.RecordBatch]:
+    chunks = batched(((*origin, *record, error) for record in records), ROWS_PER_BATCH)
     return [pa.RecordBatch.from_struct_array(pa.array(chunk, RECORD)) for chunk in chunks]

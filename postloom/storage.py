@@ -4,7 +4,8 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -12,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 URI_PARTS = re.compile(r"(?P<scheme>\w+):(//(?P<authority>[^/]*))?(?P<path>/.*)")
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Location:
     """A path, resolved with the same file system and credentials as Spark's readers use."""
@@ -28,6 +32,14 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, self._path.getParent().toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -41,6 +53,15 @@ class Location:
         """Create an empty file here, failing if there is one already."""
         self._files.create(self._path, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Create a small file here, failing if there is one already."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
 
 class OwnFolder(Location):
     """A new, uniquely named folder that this run makes. No other path can be discarded."""
@@ -114,19 +135,33 @@ class ScratchTable:
         self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
         self._folder.discard_on_exit()
         try:
-            rows.write.parquet(f"{self._folder.uri}/rows")
+            rows.write.options(**NO_SUCCESS_FILE).parquet(self._folder.uri, mode="append")
         except BaseException:
             self.release()
             raise
-        self.rows = spark.read.schema(rows.schema).parquet(f"{self._folder.uri}/rows")
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.uri)
 
     def release(self) -> None:
         self._folder.discard()
 
+    def leave_to_scope(self) -> DataFrame:
+        """The rows, to be released by the enclosing `scratch_scope` if there is one."""
+        if (scope := _scope.get()) is not None:
+            scope.callback(self.release)
+        return self.rows
+
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """The rows of a `ScratchTable` that lasts until the application ends."""
-    return ScratchTable(rows).rows
+    """The rows of a `ScratchTable` that lasts for the enclosing scope, or else the application."""
+    return ScratchTable(rows).leave_to_scope()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release at the end of the block all that this thread has materialized within it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 @contextmanager

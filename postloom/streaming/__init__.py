@@ -3,6 +3,6 @@
 Each takes streaming DataFrames and an output folder, works off what has arrived since its last
 run there, and returns the stored result. Nothing is ever too late, so there are no watermarks.
 
-A batch that is replayed after a stop does no harm. Either it brings the new values of the keys that
+A batch that is replayed after a stop does no harm. Either it holds the new values of the keys that
 it touched, which may be stored twice, or it is stamped, and skipped if it has been stored already.
 """

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from postloom.sinks.keyed_table import KeyedTable
+from postloom.storage import scratch_scope
 
 PROGRESS = "progress"
 
@@ -12,11 +13,19 @@ PROGRESS = "progress"
 def catch_up(
     updates: DataFrame, output_dir: str, store_batch: Callable[[DataFrame, str], object]
 ) -> None:
-    """Pass each new batch of updates to `store_batch`, with a stamp that a replay repeats."""
+    """Pass each new batch of updates to `store_batch`, with a stamp that a replay repeats.
+
+    The scratch tables of a batch are released when it ends.
+    """
+
+    def process(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            store_batch(batch, f"BATCH_{number}")
+
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output_dir}/{PROGRESS}")
-        .foreachBatch(lambda batch, number: store_batch(batch, f"BATCH_{number}"))
+        .foreachBatch(process)
         .trigger(availableNow=True)
         .start()
     )

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from postloom.books import Books, invoice_key
 from postloom.functions.amounts import is_large_residual, total, totals, vat_rate
 from postloom.operators.accounts import without_mapping
-from postloom.operators.charges import by_account, coded_lines, sum_charges
+from postloom.operators.charges import by_account, coded_lines, placed_lines, sum_charges
 from postloom.operators.joins import lookup
 from postloom.operators.postings import balance
 from postloom.operators.snapshots import snapshot_names
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import POSTINGS_SCHEMA, TOTAL
 from postloom.sinks.keyed_table import KeyedTable
+from postloom.storage import materialize
 from postloom.streaming.batches import catch_up, keep_table
 
 
@@ -32,10 +33,11 @@ def keep_postings(books: Books, output_dir: str, rules: PostingRules = DEFAULT_R
     postings = KeyedTable(spark, f"{output_dir}/postings", POSTINGS_SCHEMA, invoice, "line_no")
 
     def repost(batch: DataFrame, stamp: str) -> None:
-        snapshots = snapshot_names(batch)
-        added = coded_lines(replace(books, lines=batch).only(snapshots))
-        stored = charges.read(F.col("snapshot").isin(snapshots))
-        touched = lookup(stored, batch.select(*invoice).distinct(), invoice, "left_semi")
+        arrived = materialize(batch.select(*invoice).distinct())
+        snapshots = snapshot_names(arrived)
+        placed = placed_lines(replace(books, lines=batch).only(snapshots))
+        added, stored = coded_lines(placed, books.mapping), charges.read_snapshots(snapshots)
+        touched = lookup(stored, arrived, invoice, "left_semi", salt_by="unit_no")
         summed = sum_charges(touched.unionByName(added.select(*touched.columns)))
         postings.upsert(balance(charges.upsert(summed, stamp), rules))
 

@@ -42,7 +42,7 @@ def keep_unit_spend(lines: DataFrame, voucher: DataFrame, output_dir: str) -> Da
 
     def retotal(batch: DataFrame, _: str) -> None:
         touched = snapshot_names(cost_centers.upsert(batch))
-        units.upsert(_per_unit(cost_centers.read(F.col("snapshot").isin(touched))))
+        units.upsert(_per_unit(cost_centers.read_snapshots(touched)))
 
     catch_up(sums, output_dir, retotal)
     return units.read()

@@ -14,6 +14,7 @@ from postloom.plans.posting.exports import invoice_csv_export, invoice_workbook_
 from postloom.plans.posting.monthly import cost_center_map_refresh, posting_run
 from postloom.plans.statements import statement
 from postloom.sinks.editions import current_edition
+from postloom.sinks.fixed_paths import SUPERSEDED, Handover
 from tests.support import awkward, june
 from tests.support.results import bag, current_folder, digests, run_sql, stored
 from tests.support.spreadsheets import read_cells
@@ -34,7 +35,7 @@ def add_lines(folder: str, table: str, column: str, codes: list) -> None:
     add_rows(folder, table, lines)
 
 
-def test_a_run_publishes_both_feeds_with_its_map_rejects_and_warnings(spark, june_dir, out):
+def test_a_run_publishes_both_feeds_with_its_map_rejects_and_warnings(spark, june_dir, out, caplog):
     assert bag(posting_run(spark, june_dir, out)) == bag(june.postings())
 
     cost_centers = stored(spark, out, "cost_centers").select("cost_center_key", "unit_no")
@@ -43,6 +44,7 @@ def test_a_run_publishes_both_feeds_with_its_map_rejects_and_warnings(spark, jun
     assert bag(rejects) == bag([("V4", 625, "no_unit"), ("V7", 100, "no_unit")])
     warnings = stored(spark, out, "warnings").select("invoice_no", "residual")
     assert bag(warnings) == bag([(5002, 400)])
+    assert "2023-06.xlsm: lease invoice 5002 has a residual of 400.000000" in caplog.messages
 
 
 def test_faulty_codes_are_each_named_once_and_earlier_output_stays(spark, june_dir, out, caplog):
@@ -67,6 +69,16 @@ def test_faulty_codes_are_each_named_once_and_earlier_output_stays(spark, june_d
     assert current_folder(spark, out) == edition and digests(edition) == before
 
 
+def test_a_refusal_names_every_code_however_many(spark, june_dir, out, caplog):
+    add_lines(june_dir, "pass_on_sheet", "picd", list(range(100, 350)))
+    expected = [f'pass_on code "{code}" has 0 mapping rows' for code in range(100, 350)]
+
+    posting_run(spark, june_dir, out)
+    parts = sorted(current_folder(spark, f"{out}/refusals").glob("message/part-*"))
+    assert caplog.messages[-250:] == expected
+    assert "".join(part.read_text() for part in parts).splitlines() == expected
+
+
 def test_a_run_that_stops_halfway_publishes_nothing(spark, june_dir, out, monkeypatch):
     def fail(*_):
         raise OSError("disk full")
@@ -108,7 +120,7 @@ def test_the_command_line_takes_a_run_date_and_fails_on_refusal(spark, june_dir,
     assert current_edition(spark, out) is None
 
     assert cli.main(["posting_run", june_dir, out, "--run-date", "2023-07-03", "--sheets"]) == 0
-    assert len(exported(spark, out)) == 5
+    assert len(exported(f"{out}/konteringsark")) == 5
     accrued = stored(spark, out, "postings").where("accrual_periods = 1")
     assert bag(accrued.select("invoice_no", "comment")) == bag([(5002, "2023_08_Leasing")])
 
@@ -130,16 +142,32 @@ def import_rows(awkward_dir) -> dict[str, list[list]]:
     return invoices
 
 
-def exported(spark, out: str) -> dict[str, Path]:
-    folder = current_folder(spark, out) / "sheets"
-    return {name: folder / name for name in digests(folder)}
+def exported(folder: str) -> dict[str, Path]:
+    """Every file at any depth."""
+    return {name: Path(folder, name) for name in digests(folder)}
+
+
+def test_an_interrupted_export_changes_nothing(spark, june_dir, tmp_path, out, monkeypatch):
+    def interrupted(*_):
+        raise KeyboardInterrupt
+
+    paths = {row.path for row in invoice_workbook_export(spark, june_dir, out).collect()}
+    first, everything = digests(out), digests(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Handover, "publish", interrupted)
+        invoice_workbook_export(spark, june_dir, out)
+    assert set(first) == paths and digests(tmp_path) == everything
+
+    invoice_workbook_export(spark, june_dir, out)
+    (archive,) = Path(out + SUPERSEDED).iterdir()
+    assert digests(out) == digests(archive) == first
 
 
 def test_each_workbook_holds_exactly_its_invoice(spark, june_dir, awkward_dir, out, import_rows):
     invoice_workbook_export(spark, june_dir, out)
     invoice_workbook_export(spark, awkward_dir, out)
 
-    files = exported(spark, out)
+    files = exported(out)
     assert set(files) == {f"{invoice}.xlsx" for invoice in import_rows}
     for invoice, rows in import_rows.items():
         (cells,) = read_cells(files[f"{invoice}.xlsx"].read_bytes()).values()
@@ -156,7 +184,7 @@ def test_each_csv_file_holds_exactly_its_invoice(spark, june_dir, awkward_dir, o
     invoice_csv_export(spark, june_dir, out)
     invoice_csv_export(spark, awkward_dir, out)
 
-    files = exported(spark, out)
+    files = exported(out)
     assert set(files) == {f"{invoice}.csv" for invoice in import_rows}
     for invoice, rows in import_rows.items():
         with files[f"{invoice}.csv"].open(encoding="utf-8", newline="") as file:

@@ -10,7 +10,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from postloom.feeds import LEASE
-from postloom.operators.charges import rejected
+from postloom.operators.charges import placed_lines, rejected
 from postloom.operators.layout import IMPORT_COLUMNS
 from postloom.operators.postings import post, residual_warnings
 from postloom.operators.projections import project_sheet
@@ -145,7 +145,8 @@ def test_only_a_residual_beyond_the_limit_is_warned_about(case_books):
 
 
 def test_every_line_is_either_posted_or_rejected_with_its_first_reason(case_books, first_line):
-    reasons = dict(rejected(case_books).select("snapshot", "reason").collect())
+    rejects = rejected(placed_lines(case_books), case_books.mapping)
+    reasons = dict(rejects.select("snapshot", "reason").collect())
 
     assert reasons == {
         "lower-case code": "unmapped_code",

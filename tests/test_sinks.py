@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from postloom.schemas import POSTINGS_SCHEMA
 from postloom.sinks.editions import current_edition, new_edition
 from postloom.sinks.files import write_files
+from postloom.sinks.fixed_paths import SUPERSEDED, handover
 from postloom.sinks.formats import csv_format, workbook_format
 from postloom.sinks.invoice_sheets import (
     read_invoice_csv,
     write_invoice_csv,
     write_invoice_workbooks,
 )
-from postloom.sinks.keyed_table import KeyedTable
+from postloom.sinks.keyed_table import MERGED_ROWS, KeyedTable
 from postloom.storage import (
     SHARED_FOLDER_SETTING,
     Location,
@@ -43,6 +44,10 @@ def documents(spark):
     return spark.createDataFrame(rows, "name string, position int, text string")
 
 
+def write_documents(edition, documents, form):
+    return write_files(edition.folder / "files", documents, F.col("name"), "position", form)
+
+
 def test_only_published_editions_count_and_nothing_else_is_removed(spark, out):
     Path(out).mkdir()
     (Path(out) / "notes.txt").write_text("someone else's")
@@ -59,7 +64,7 @@ def test_only_published_editions_count_and_nothing_else_is_removed(spark, out):
     with pytest.raises(KeyboardInterrupt), new_edition(spark, out) as edition:
         edition.write("rows", spark.range(4))
         raise KeyboardInterrupt
-    assert stored(spark, out, "rows").count() == 2
+    assert digests(out) == before and stored(spark, out, "rows").count() == 2
 
 
 def test_a_failure_in_one_of_several_tables_is_not_published(spark, out):
@@ -87,12 +92,38 @@ def test_a_load_replaces_all_rows_of_its_keys_before_and_after_merging(spark, ou
     assert bag(table.read("key = 3 OR key IS NULL")) == bag([(3, "i"), (None, "g"), (None, "h")])
 
 
+def test_merging_rewrites_only_the_snapshots_with_many_loads(spark, out):
+    schema = "snapshot string, key int, value int"
+    table = KeyedTable(spark, out, schema, ["snapshot", "key"], merge_after=2)
+    for rows in ([("may", 1, 1), ("june", 1, 1)], [("june", 2, 2)], [("june", 1, 3)]):
+        table.upsert(spark.createDataFrame(rows, schema))
+
+    assert bag(stored(spark, out, MERGED_ROWS)) == bag([("june", 1, 3), ("june", 2, 2)])
+    assert bag(table.read()) == bag([("may", 1, 1), ("june", 1, 3), ("june", 2, 2)])
+    assert all(MERGED_ROWS in file for file in table.read_snapshots(["june"]).inputFiles())
+
+
+def test_a_handover_keeps_what_it_replaces_and_may_be_repeated(spark, out):
+    for name in ("lease/old", "pass_on/old", "notes"):
+        Path(out, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(out, name).write_text(name)
+    with handover(spark, out) as files:
+        (files.staged / "lease/new").write_text("new")
+        files.publish_folders(["lease", "pass_on"])
+        files.publish(spark.createDataFrame([("lease",), ("pass_on",)], "path string"))
+
+    (archive,) = Path(out + SUPERSEDED).iterdir()
+    assert {name for name in digests(out) if not name.endswith(".crc")} == {"lease/new", "notes"}
+    assert set(digests(archive)) == {"lease/old", "pass_on/old"}
+
+
 def test_a_long_workbook_continues_on_further_sheets(spark, documents, out):
     with new_edition(spark, out) as edition:
         workbook = workbook_format(SHEET, documents, "position", part_rows=3)
-        written = write_files(edition, "files", documents, F.col("name"), "position", workbook)
+        written = write_documents(edition, documents, workbook)
+        records = bag(written.groupBy("path").sum("records"))
 
-    assert bag(written) == bag((f"d/{size}", size) for size in FILE_LENGTHS)
+    assert records == bag((f"d/{size}", size) for size in FILE_LENGTHS)
     for size in FILE_LENGTHS:
         file = current_folder(spark, out) / "files" / "d" / str(size)
         assert zipfile.ZipFile(file).testzip() is None
@@ -113,17 +144,18 @@ def test_any_text_survives_both_file_formats(spark, out):
     postings = spark.createDataFrame(rows, POSTINGS_SCHEMA)
 
     with new_edition(spark, out) as edition:
-        write_invoice_workbooks(edition, postings)
+        write_invoice_workbooks(edition.folder / "sheets", postings)
     written = current_folder(spark, out) / "sheets/lease/5001.xlsx"
     (cells,) = read_cells(written.read_bytes()).values()
     assert [row["I"] for row in cells.values()][1:] == comments
 
     with new_edition(spark, out) as edition:
-        write_invoice_csv(edition, postings)
+        parts = write_invoice_csv(edition.folder / "sheets", postings)
+        read_back = bag(read_invoice_csv(edition.folder / "sheets", parts))
     written = current_folder(spark, out) / "sheets/lease/5001.csv"
     with written.open(encoding="utf-8", newline="") as file:
         assert [record[8] for record in csv.reader(file)][1:] == comments
-    assert bag(read_invoice_csv(edition)) == bag(postings.drop("snapshot"))
+    assert read_back == bag(postings.drop("snapshot"))
 
 
 def test_tasks_that_die_midway_leave_no_partial_or_stray_files(spark, documents, out):
@@ -139,7 +171,7 @@ def test_tasks_that_die_midway_leave_no_partial_or_stray_files(spark, documents,
     sound = csv_format(SHEET, part_rows=3)
     flaky = replace(sound, write=dying_once(sound.write), join=dying_once(sound.join))
     with new_edition(spark, out) as edition:
-        write_files(edition, "files", documents, F.col("name"), "position", flaky)
+        write_documents(edition, documents, flaky)
 
     folder = current_folder(spark, out)
     files = {name for name in digests(folder) if "_PUBLISHED" not in name}
@@ -153,7 +185,7 @@ def test_tasks_that_die_midway_leave_no_partial_or_stray_files(spark, documents,
 def test_a_file_that_cannot_be_written_fails_the_run(spark, documents, out):
     with pytest.raises(Exception, match="directory"), new_edition(spark, out) as edition:
         (edition.folder / "files").touch()
-        write_files(edition, "files", documents, F.col("name"), "position", csv_format(SHEET))
+        write_documents(edition, documents, csv_format(SHEET, part_rows=3))
     assert current_edition(spark, out) is None
 
 

@@ -12,15 +12,16 @@ from postloom.plans.posting.monthly import posting_run
 from postloom.plans.sites.ingest import office_tables
 from postloom.plans.sites.inspection import site_file_manifest
 from postloom.plans.sites.intake import Intake
+from postloom.plans.sites.report import HEADINGS
 from postloom.plans.sites.run import office_posting_run, site_posting_run, site_run_preflight
 from postloom.sources.folders import office_files
 from tests.support import june
-from tests.support.offices import CODE_ONLY, OFFICES, WORKBOOK
+from tests.support.offices import CODE_ONLY, OFFICES, PASS_ON_MAPPING, TWICE_MAPPED, WORKBOOK
 from tests.support.results import bag, configured, current_folder, digests, stored
 from tests.support.spreadsheets import delivery, office, site_rows
 from tests.support.tables import add_rows, write_tables
 
-INVOICE_FILES = {f"{feed}/{invoice}.xlsx" for _, feed, invoice, *_ in june.postings()}
+INVOICE_FILES = {f"konteringsark/{feed}/{invoice}.xlsx" for _, feed, invoice, *_ in june.postings()}
 
 
 def write_folder(folder: Path, files: dict[str, bytes]) -> str:
@@ -62,7 +63,7 @@ def test_a_refused_site_keeps_its_earlier_output_and_stops_no_other(spark, tmp_p
     folder = write_tables(tmp_path / "in", site_files=files)
     postings = site_posting_run(spark, folder, out)
     assert bag(postings) == bag((site, *row) for site in (1, 2) for row in june.postings())
-    first, before = current_folder(spark, out), digests(current_folder(spark, out) / "sheets")
+    first, before = current_folder(spark, out), digests(f"{out}/2")
 
     add_rows(folder, "site_files", site_rows(2, {"data/2023-07.xlsm": b""}))
     site_posting_run(spark, folder, out)
@@ -70,8 +71,7 @@ def test_a_refused_site_keeps_its_earlier_output_and_stops_no_other(spark, tmp_p
 
     sites = stored(spark, out, "sites").select("site_id", "status", "edition")
     assert bag(sites) == bag([(1, "ready", second.name), (2, "unreadable", first.name)])
-    assert digests(first / "sheets") == before
-    assert digests(second / "sheets") == {f"1/{n}": before[f"1/{n}"] for n in INVOICE_FILES}
+    assert digests(f"{out}/1") == digests(f"{out}/2") == before and set(before) == INVOICE_FILES
     assert bag(stored(spark, out, "rejected").select("site_id", "vehicle")) == bag(
         [(1, "V4"), (1, "V7")]
     )
@@ -88,23 +88,45 @@ def test_an_office_folder_becomes_one_workbook_per_invoice(spark, tmp_path, out)
     folder = write_folder(tmp_path / "in", office())
 
     assert cli.main(["office_posting_run", folder, out, "--run-date", june.RUN_DATE]) == 0
-    assert bag(stored(spark, out, "postings")) == bag(june.postings())
-    assert set(digests(current_folder(spark, out) / "sheets")) == INVOICE_FILES
+    assert bag(stored(spark, out, "postings").drop("site_id")) == bag(june.postings())
+    assert set(digests(f"{out}/0")) == INVOICE_FILES
+    assert (current_folder(spark, out) / "reports/0.txt").read_text().splitlines() == [
+        "Site 0, 2023-06.xlsm",
+        "",
+        f"Sheet Grunnlag_nols of 2023-06.xlsm: {HEADINGS['large_residual']}",
+        '  "5002", residual 400.000000',
+    ]
+
+
+def test_a_posted_office_keeps_no_sheet_of_an_earlier_run(spark, tmp_path, out):
+    shorter = delivery(lease_sheet=june.LEASE_LINES[:1], pass_on_sheet=[])
+    blank = delivery(lease_sheet=[], pass_on_sheet=[])
+    for site, workbook in {1: shorter, -2: blank, 3: b""}.items():
+        write_folder(tmp_path / "in" / str(site), office({WORKBOOK: workbook}))
+        write_folder(Path(out, str(site)), {"konteringsark/lease/old/1.xlsx": b"earlier"})
+
+    postings = office_posting_run(spark, str(tmp_path / "in"), out, date(2023, 6, 14))
+    assert {row.path for row in postings.collect()} == {"1/konteringsark/lease/5001.xlsx"}
+    assert {path for path in digests(out) if path.endswith(".xlsx")} == {
+        "1/konteringsark/lease/5001.xlsx",
+        "3/konteringsark/lease/old/1.xlsx",
+    }
 
 
 @pytest.mark.parametrize(
     ("changed", "complaint"),
     [
-        ({"data/2023-07.xlsm": b""}, "2023-07.xlsm refused as unreadable"),
-        ({WORKBOOK: None}, "there is no input file"),
-        ({WORKBOOK: delivery(pass_on_sheet=CODE_ONLY)}, 'pass_on code "9" has 0 mapping rows'),
+        ({"data/2023-07.xlsm": b""}, "2023-07.xlsm: the file cannot be read"),
+        ({WORKBOOK: None}, "the input workbook: there is no file"),
+        ({WORKBOOK: delivery(pass_on_sheet=CODE_ONLY)}, 'no row in the mapping.\n  "9"'),
+        ({PASS_ON_MAPPING: TWICE_MAPPED}, 'headerAliases.*\n  "picd"\n  "pids"'),
     ],
 )
 def test_a_faulty_office_folder_is_refused(spark, tmp_path, out, changed, complaint):
     folder = write_folder(tmp_path / "in", office(changed))
     with pytest.raises(RunRefused, match=complaint):
-        office_posting_run(spark, folder, out, date(2023, 6, 14))
-    assert all(path.startswith("refusals/") for path in digests(out))
+        office_posting_run(spark, folder, out, date(2023, 6, 14), strict=True)
+    assert not Path(out, "0").exists()
 
 
 def test_converted_workbooks_serve_as_input_for_the_table_jobs(spark, tmp_path, out):

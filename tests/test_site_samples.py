@@ -1,18 +1,23 @@
 """The workbook jobs on many sites, against a plain reading of one file after another."""
 
-from collections import Counter
-from dataclasses import dataclass, field
+import json
+from collections import Counter, defaultdict
+from dataclasses import dataclass, field, replace
+from datetime import date
 from functools import cache
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from postloom.plans.sites import ingest, inspection, run
+from postloom.plans.ledger.consolidation import consolidated_ledger
+from postloom.plans.sites import ingest, inspection, report, run
 from postloom.plans.statements import over_common_views
 from postloom.sinks.editions import read_appended
 from postloom.streaming.inbox import stream_workbook_ingest
+from tests.support import june
 from tests.support.offices import OFFICES
-from tests.support.results import bag, current_folder, digests, run_sql, stored
+from tests.support.results import bag, digests, run_sql, stored
 from tests.support.spreadsheets import MAPPING_FILES, TABS, ReadSheet, office, read_cells, site_rows
 from tests.support.tables import ACCOUNTS, add_rows, write_tables
 
@@ -55,6 +60,28 @@ class Site:
         }
         return next((name for name, applies in faults.items() if applies), "ready")
 
+    def postings(self) -> list[tuple]:
+        if self.status() != "ready":
+            return []
+        tables = {
+            table: [{**row, "snapshot": self.last} for row in self.sheet(table).rows]
+            for table in (*TABS, *MAPPING_FILES)
+        }
+        run_date = self.delivered[self.last]["modified_at"].date()
+        tables["snapshot_files"] = [{"snapshot": self.last, "run_date": run_date}]
+        query = over_common_views(f"SELECT {self.site_id}, * FROM postings")
+        return list(bag(run_sql(query, tables)).elements())
+
+    def flaws(self, table: str) -> list[tuple]:
+        has_file = self.last if table in TABS else MAPPING_FILES[table] in self.mapping_files
+        if not has_file:
+            return [("no_file", None, None)]
+        sheet = self.sheet(table)
+        if sheet.status == "ok":
+            return [("bad_cell", *each) for each in Counter(c[1] for c in sheet.bad_cells).items()]
+        headers = sheet.missing.split("|") if sheet.missing else [None]
+        return [(sheet.status, header, None) for header in headers]
+
 
 def code(row: dict, feed: str) -> str | None:
     return None if row[FEEDS[feed]] is None else str(row[FEEDS[feed]]).strip()
@@ -69,7 +96,7 @@ def files(sample_dir) -> list[dict]:
 
 @pytest.fixture(scope="module")
 def sites_dir(tmp_path_factory, files) -> str:
-    return write_tables(tmp_path_factory.mktemp("sites"), site_files=files)
+    return write_tables(tmp_path_factory.mktemp("sites"), **june.tables(site_files=files))
 
 
 @pytest.fixture(scope="module")
@@ -159,7 +186,7 @@ def test_cost_centre_maps(spark, sites_dir, out, sites):
             topmost.setdefault(key, (key, unit, row_no))
         expected += [(site.site_id, *entry, site.last) for entry in topmost.values()]
 
-        written = current_folder(spark, out) / "maps" / f"{site.site_id}.xlsx"
+        written = Path(out, "maps", f"{site.site_id}.xlsx")
         (cells,) = read_cells(written.read_bytes()).values()
         assert [(row.get("A"), row.get("B")) for row in cells.values()] == [
             ("Kostsenternummer", "Kostsenter, beskrivelse"),
@@ -175,25 +202,70 @@ def test_preflight(spark, sites_dir, sites):
 
 
 def test_each_ready_site_is_posted_as_if_it_were_alone(spark, sites_dir, out, sites):
-    expected = Counter()
-    for site in (site for site in sites if site.status() == "ready"):
-        tables = {
-            table: [{**row, "snapshot": site.last} for row in site.sheet(table).rows]
-            for table in (*TABS, *MAPPING_FILES)
-        }
-        run_date = site.delivered[site.last]["modified_at"].date()
-        tables["snapshot_files"] = [{"snapshot": site.last, "run_date": run_date}]
-        query = over_common_views(f"SELECT {site.site_id}, * FROM postings")
-        expected += bag(run_sql(query, tables))
-
+    expected = bag(row for site in sites for row in site.postings())
     assert expected and bag(run.site_posting_run(spark, sites_dir, out)) == expected
 
-    folder, in_files = current_folder(spark, out) / "sheets", []
-    for path in digests(folder):
-        (cells,) = read_cells((folder / path).read_bytes()).values()
+    in_files = []
+    for path in (path for path in digests(out) if not path.startswith("edition-")):
+        (cells,) = read_cells(Path(out, path).read_bytes()).values()
         del cells[1]
         in_files += [(path, n - 1, *map(row.get, "BCDFILMNOQR")) for n, row in cells.items()]
-    assert bag(in_files) == bag((f"{r[0]}/{r[2]}/{r[3]}.xlsx", *r[4:]) for r in expected)
+    paths = (f"{row[0]}/konteringsark/{row[2]}/{row[3]}.xlsx" for row in expected)
+    assert bag(in_files) == bag((path, *row[4:]) for path, row in zip(paths, expected))
+
+
+def test_the_report_names_everything_in_its_table_and_its_texts(spark, sites_dir, out, sites):
+    expected = []
+    for site in sites:
+        for table, source in (TABS | MAPPING_FILES).items():
+            expected += [(site.site_id, source, *flaw, None) for flaw in site.flaws(table)]
+        for feed in FEEDS:
+            tables, source = [f"{feed}_sheet", f"{feed}_accounts"], TABS[f"{feed}_sheet"]
+            if any(map(site.flaws, tables)):
+                continue
+            used, known = (Counter(code(row, feed) for row in site.sheet(t).rows) for t in tables)
+            for each in (each for each in used if known[each] != 1):
+                finding = "ambiguous_code" if known[each] else "unmapped_code"
+                expected.append((site.site_id, source, finding, each, used[each], None))
+        last_nets = {row[2:4]: row[10] for row in sorted(site.postings(), key=lambda row: row[4])}
+        expected += [
+            (site.site_id, TABS[f"{feed}_sheet"], "large_residual", str(invoice), None, net)
+            for (feed, invoice), net in last_nets.items()
+            if abs(net) > 100
+        ]
+
+    assert {row[2] for row in expected} == set(report.HEADINGS)
+    assert bag(report.site_run_report(spark, sites_dir, out)) == bag(expected)
+    texts = {int(file.stem): file.read_text() for file in Path(out).glob("*/reports/*.txt")}
+    assert texts.keys() == {site.site_id for site in sites}
+    for site_id, source, _, subject, _, _ in expected:
+        assert source in texts[site_id]
+        assert subject is None or f"\n  {json.dumps(subject, ensure_ascii=False)}" in texts[site_id]
+
+
+def test_the_consolidated_ledger_has_each_invoice_once(spark, sites_dir, out, sites):
+    invoices, skipped = defaultdict(list), []
+    for row in june.postings():
+        invoices[None, *row[1:3]].append((date(2023, 6, 1), *row))
+    for site in sites:
+        for name, file in sorted(site.delivered.items()):
+            alone, version = replace(site, delivered={name: file}), defaultdict(list)
+            for site_id, *row in alone.postings():
+                month = file["modified_at"].date().replace(day=1)
+                version[site_id, *row[1:3]].append((month, *row))
+            invoices |= version
+            skipped += [(site.site_id, name, alone.status())] * (alone.status() != "ready")
+    groups = defaultdict(list)
+    for invoice, rows in invoices.items():
+        for month, *row in rows:
+            groups[invoice[0], month, *row[4:7]].append((invoice, *row[9:12]))
+    expected = []
+    for key, rows in groups.items():
+        members, *amounts = zip(*rows)
+        expected.append((*key, *map(sum, amounts), len(members), len(set(members))))
+
+    assert bag(consolidated_ledger(spark, sites_dir, out)) == bag(expected)
+    assert bag(stored(spark, out, "skipped_files").drop("run_date")) == bag(skipped)
 
 
 def test_files_arriving_over_several_runs_are_loaded_once(spark, tmp_path, out, files, sheets):

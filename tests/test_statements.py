@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow as pa
@@ -34,12 +35,13 @@ def results(request, spark, tmp_path_factory) -> Iterator[dict[tuple[str, str],
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["data"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["data"]), tmp_path_factory.mktemp("out")
-        )
-        for case in cases
-    }
+    running = {}
+    for name, data in ((case["name"], case["data"]) for case in cases):
+        # A case whose input is missing is skipped by its own test, not for all others too.
+        with suppress(pytest.skip.Exception):
+            folders = request.getfixturevalue(data), tmp_path_factory.mktemp("out")
+            running[name, data] = pool.submit(run, name, *folders)
+    yield running
     pool.shutdown(cancel_futures=True)
 
 
@@ -55,7 +57,7 @@ def test_job_returns_what_its_statement_does(request, results, data, name):
     assert bag(found) == bag(expected)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "office_posting_run"])
+@pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("data", ["empty_dir"])
 def test_empty_input_gives_no_rows(results, data, name):
     assert results[name, data].result().num_rows == 0

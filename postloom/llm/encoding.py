@@ -45,8 +45,10 @@ class Encoder:
         self._spelling = {ord(character): self._spell(character) for character in f" {LETTERS}"}
         self._known_words = pa.array([], pa.binary())
         self._known_ids = pa.array([], ID_LISTS)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        probe = pa.array([PROBE, *(token.content for token in added)])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # White space before a special token ends a text, so none of it may be cut off.
+        self._no_word_leads = SPACE_LEADS + bytes(token.encode()[0] for token in added)
+        probe = pa.array([PROBE, *(f"a\n\n{token} b" for token in added)])
         self.splits_words = self._by_words(probe).equals(self._whole(probe))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +62,7 @@ class Encoder:
         data, bounds = text_bytes(texts)
         begins = is_among(data, b" \n")
         begins[bounds[bounds > 0] - 1] = False
-        begins[:-1] &= ~is_among(data, SPACE_LEADS)[1:]
+        begins[:-1] &= ~is_among(data, self._no_word_leads)[1:]
         begins[1:] |= (begins & (data == ord("\n")))[:-1]
         begins[1:] |= is_among(data, ascii_letters.encode())[:-1] & is_among(data, PUNCTUATION)[1:]
         words = cut_words(data, bounds, begins)

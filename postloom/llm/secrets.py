@@ -26,9 +26,10 @@ REDACTED = "[REDACTED]"
 
 
 class SecretRule(NamedTuple):
-    """A match of `pattern` is a secret if its `group` has at least `min_length` characters.
+    """The `group` of a match of `pattern` is a secret if it has at least `min_length` characters.
 
-    The pattern is a Java regular expression that cannot match the empty string.
+    The pattern is a Java regular expression that cannot match the empty string, and the group is
+    the whole match or its end.
     """
 
     kind: str
@@ -58,7 +59,7 @@ FORMAT_RULES = (
     SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
     SecretRule("google", r"\bAIza[\w-]{35}"),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    SecretRule("url_login", r"://[^\s/:@]+:[^\s/@]+@"),
+    SecretRule("url_login", r"://[^\s/:@]+:([^\s/@\[\]]+)(?=@)", group=1),
 )
 DEFAULT_RULES = (*BASE_RULES, *FORMAT_RULES)
 
@@ -68,9 +69,10 @@ def find_secrets(
 ) -> DataFrame:
     """`doc_id` and `spans` for each row, repeated or not, optionally from a stored `trigram_index`.
 
-    A span is a whole match: `start` and `end` (exclusive) in code points, the number of its `rule`
-    and its `kind`. Each rule takes its leftmost matches that do not overlap, in a text of any
-    length. Spans are sorted by start and then by rule, and a null or empty text has none.
+    A span is the secret itself, without any name before it: `start` and `end` (exclusive) in code
+    points, the number of its `rule` and its `kind`. Each rule takes its leftmost matches that do
+    not overlap, in a text of any length. Spans are sorted by start and then by rule, and a null or
+    empty text has none.
     """
     return _scanned(docs, rules, index).select("row.doc_id", "spans")
 
@@ -120,9 +122,9 @@ def _spans(number: int, rule: SecretRule) -> Column:
     values = lengths(F.regexp_extract_all("text", F.lit(rule.pattern), rule.group))
     ends = _running(F.zip_with(lengths(F.split("text", rule.pattern)), matches, add), add)
     # The piece after the last match leaves an entry of nulls, which the filter drops.
-    found = F.arrays_zip(ends.alias("end"), matches.alias("length"), values.alias("value"))
+    found = F.arrays_zip(ends.alias("end"), values.alias("length"))
     return F.transform(
-        F.filter(found, lambda match: match["value"] >= rule.min_length),
+        F.filter(found, lambda match: match["length"] >= rule.min_length),
         lambda match: F.struct(
             (match["end"] - match["length"]).alias("start"),
             F.lit(number).alias("rule"),

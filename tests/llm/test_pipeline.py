@@ -37,7 +37,7 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
         assert sorted(str(row.doc_id) for row in table.collect()) == sorted(map(str, ids))
         assert table.dtypes == types
     redacted = table.where("doc_id = 50").first()
-    assert redacted.text == f"{prose(50, 50)} [REDACTED] end"
+    assert redacted.text == f"{prose(50, 50)} password=[REDACTED] end"
     assert redacted.n_chars == len(redacted.text)
     pieces = corpus_pipeline.pack(spark, table, folder).collect()
     assert {row.doc_id for row in pieces} == set(ids)

@@ -15,7 +15,7 @@ from postloom.llm.near_duplicates import drop_near_duplicates
 from postloom.llm.packing import best_fit
 from postloom.llm.queries import CONTEXT_TOKENS, training_pieces
 from postloom.llm.secrets import redact_secrets
-from postloom.storage import ScratchTable
+from postloom.storage import ScratchTable, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +66,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, writing each result as Parquet for the next one to read."""
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        table = ScratchTable(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            table = ScratchTable(stage(spark, docs, sf_dir))
         if previous is not None:
             previous.release()
         docs, previous = table.rows, table

@@ -51,15 +51,17 @@ def trigram_index(docs: DataFrame) -> DataFrame:
     It may be stored and searched many times. If it is not, Spark pushes a query's trigrams below
     the aggregation, and only their postings are built.
     """
+
+    def chunks_of(text: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)), F.lit(CHUNK_BYTES))
+        return F.transform(starts, lambda start: F.substring(text, start, CHUNK_BYTES + 2))
+
     doc_id, folded = F.col("doc_id"), F.lower(whole_text()).cast("binary")
-    chunks = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length("bytes") - 2, F.lit(1)), F.lit(CHUNK_BYTES)),
-        lambda start: F.substring("bytes", start, CHUNK_BYTES + 2),
-    )
+    # Bound to a variable, the text is not copied out of its row again for each chunk.
+    chunks = F.transform(F.array(folded), chunks_of)[0]
     return (
-        docs.select(id_block(doc_id), id_bit(doc_id), folded)
-        .toDF("block", "bit", "bytes")
-        .select("block", "bit", F.explode(chunks).alias("chunk"))
+        docs.select(id_block(doc_id), id_bit(doc_id), F.explode(chunks))
+        .toDF("block", "bit", "chunk")
         .where("length(chunk) >= 3")
         .selectExpr("*", "explode(sequence(1, length(chunk) - 2)) AS start")
         .groupBy(F.expr("string(substring(chunk, start, 3)) AS trigram"), "block")

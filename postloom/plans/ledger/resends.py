@@ -28,6 +28,8 @@ from postloom.storage import materialize, output_folder, scratch_scope
 # What a line says. A pass-on line has null in the columns that only lease lines have.
 LINE_CONTENT = [name for name in LEASE_SHEET.names if name != "invoice_no"]
 CODING = ("segment", "account", "unit_no", "process", "tax_code")
+# An invoice can be resent in any snapshot, so merging the ledger rewrites all of it, and is rare.
+LOADS_PER_MERGE = 36
 
 
 def postings_upsert(
@@ -57,7 +59,7 @@ def postings_upsert(
 
 def ledger_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The ledger that `postings_upsert` keeps in a folder."""
-    return KeyedTable(spark, folder, POSTINGS_SCHEMA, INVOICE, salt_by="line_no")
+    return KeyedTable(spark, folder, POSTINGS_SCHEMA, INVOICE, "line_no", LOADS_PER_MERGE)
 
 
 def resent_invoice_diff(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-URI_PARTS = re.compile(r"(?P<scheme>\w+):(//(?P<authority>[^/]*))?(?P<path>/.*)")
+URI_PARTS = re.compile(r"(?P<scheme>\w+):(//(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 

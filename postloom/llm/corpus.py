@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postloom.operators.joins import lookup
+from postloom.llm.sieve import sifted_lookup
 from postloom.storage import materialized
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -62,7 +62,7 @@ def one_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
 def _joined(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     # Inside a struct, the caller's columns cannot clash with any name that the join uses.
     keyed = docs.select(document_id(), digest(whole_text()), F.struct("*").alias("row"))
-    return lookup(keyed, keys.select(DOCUMENT_KEY), DOCUMENT_KEY, how)
+    return sifted_lookup(keyed, keys.select(DOCUMENT_KEY), DOCUMENT_KEY, how)
 
 
 def first_task_number() -> int:

@@ -29,6 +29,7 @@ from postloom.llm.set_sketch import (
     shingle_sets,
     sketch,
 )
+from postloom.llm.sieve import sifted_lookup
 from postloom.llm.tiles import crowded_buckets, map_tiles, seats
 from postloom.operators.components import component_roots
 from postloom.operators.joins import lookup
@@ -122,7 +123,7 @@ def _bucket_members(nodes: DataFrame, length: int, store: Store) -> DataFrame:
         .agg(F.min("bucket").alias("bucket"), F.sum("size").alias("pull"))
         .select("bucket", "pull")
     )
-    members = lookup(banded, shared, ["bucket"], "inner", salt_by="node")
+    members = sifted_lookup(banded, shared, ["bucket"], "inner", salt_by="node")
     members = store(members.withColumn("pull", F.sum("pull").over(Window.partitionBy("node"))))
     pivots = members.groupBy("bucket").agg(F.max(F.struct("pull", "node"))["node"].alias("pivot"))
     return store(lookup(members, pivots, ["bucket"], salt_by="node").drop("pull"))
@@ -131,7 +132,7 @@ def _bucket_members(nodes: DataFrame, length: int, store: Store) -> DataFrame:
 def _profiles(keyed: DataFrame, candidates: DataFrame, store: Store) -> DataFrame:
     """The sketch and the text of each candidate node."""
     wanted = candidates.withColumn("doc_id", F.col("first.id")).drop("first", "copies")
-    fetched = lookup(keyed, store(wanted), DOCUMENT_KEY, "inner")
+    fetched = sifted_lookup(keyed, store(wanted), DOCUMENT_KEY, "inner")
     return fetched.drop(*DOCUMENT_KEY).dropDuplicates(["node"])
 
 

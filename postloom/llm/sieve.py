@@ -1,0 +1,35 @@
+"""A join for many or heavy rows of which few have a match, such as texts and a list of ids."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postloom.operators.joins import lookup
+from postloom.operators.partitioning import fits_broadcast
+
+# The filter has at most this many words of 64 bits, however large the table is.
+FILTER_WORDS = 1 << 20
+
+
+def sifted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salt_by: str | None = None
+) -> DataFrame:
+    """An inner, semi or anti `lookup` that shuffles only the rows that may have a match.
+
+    If the stored `table` is too large to broadcast, a Bloom filter of its first key is broadcast
+    instead, and only the rows that pass it are joined. The result is exact at any size. Beyond some
+    tens of millions of keys the filter fills up, and all rows are shuffled as they would be anyway.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, keys, how)
+    hashed = f"xxhash64({keys[0]})"
+    word = F.expr(f"pmod({hashed}, {FILTER_WORDS}) AS word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (40, 46, 52))
+    words = table.groupBy(word).agg(F.expr(f"bit_or({bits}) AS filled"))
+    probed = rows.select("*", word).join(F.broadcast(words), "word", "left")
+    passes = F.expr(f"(({bits}) & ~coalesce(filled, 0)) = 0")
+    joined = lookup(probed.where(passes).select(rows.columns), table, keys, how, salt_by)
+    if how == "left_anti":
+        return joined.union(probed.where(~passes).select(rows.columns))
+    return joined

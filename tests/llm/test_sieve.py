@@ -1,0 +1,16 @@
+import pytest
+
+from postloom.llm import sieve
+from postloom.llm.sieve import sifted_lookup
+from postloom.operators.joins import lookup
+from tests.llm.support import bag
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("words", [1 << 20, 4], ids=["sparse filter", "crowded filter"])
+def test_sifting_changes_no_row(spark, at_scale, monkeypatch, how, words):
+    monkeypatch.setattr(sieve, "FILTER_WORDS", words)
+    rows = spark.range(2_000).selectExpr("nullif(id % 700, 0) AS key", "id % 3 AS kind", "id")
+    table = rows.where("id % 25 = 0").withColumnRenamed("id", "other")
+    keys = ["key", "kind"]
+    assert bag(sifted_lookup(rows, table, keys, how)) == bag(lookup(rows, table, keys, how))

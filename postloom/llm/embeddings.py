@@ -3,6 +3,9 @@
 Vectors meet in buckets that are cut by random hyperplanes. Only their short binary codes travel
 there, and a confidence bound on each estimated cosine rules out nearly all pairs. Whole vectors
 follow only for the members of the remaining pairs, and only those pairs are recomputed exactly.
+
+A large cluster of near copies would make that quadratic. But vectors within half the threshold's
+angle of one pivot, a *core*, are certain to link with each other, so their links are just counted.
 """
 
 import math
@@ -11,16 +14,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from postloom.llm.arrays import pack_rows, unpack_rows
 from postloom.llm.binary_codes import LEFT, RIGHT, Codebook
 from postloom.llm.classes import distinct_nodes, with_classes
-from postloom.llm.corpus import digest, workspace
+from postloom.llm.corpus import Store, digest, workspace
 from postloom.llm.tiles import crowded_buckets, map_tiles, seats
-from postloom.storage import materialize
+from postloom.operators.joins import lookup
+from postloom.storage import materialize, no_rows
 
 # Bands have enough bits to leave at most about this many unrelated vectors in a bucket.
 BUCKET_VECTORS = 256
@@ -41,6 +45,7 @@ SUSPECTS = pa.schema(
         "tile": pa.int64(),
         "band": pa.int32(),
         "node": pa.int64(),
+        "core": pa.int64(),
         "left": pa.bool_(),
         "right": pa.bool_(),
     }
@@ -75,16 +80,18 @@ def embedding_classes(
         index = store(
             nodes.select("node", "embedding").mapInArrow(search.encode, from_arrow_schema(CODES))
         )
-        members = (
-            index.selectExpr("*", "posexplode(cells) AS (band, cell)")
-            .withColumn("bucket", F.xxhash64("dimensions", "band", "cell"))
-            .withColumns({"weight": F.lit(1), "settled": F.lit(False)})
-            .drop("cells", "cell")
-        )
-        seated = seats(members, store(crowded_buckets(members, block_vectors)))
+        members = _in_buckets(index)
+        crowded = store(crowded_buckets(members, block_vectors))
+        cores, main_cores = _cores(members, crowded, nodes, threshold, store)
+        members = _in_buckets(index.join(cores.select("node", "core"), "node", "left"))
+        members = lookup(members, main_cores, ["bucket"], salt_by="node")
+        members = members.withColumn("settled", F.expr("(core = main) IS TRUE")).drop("main")
+        if not cores.isEmpty():
+            crowded = store(crowded_buckets(members, block_vectors))
+
         whole = index.join(nodes.select("node", "copies", "embedding"), "node")
-        suspects = map_tiles(seated, search.screen, SUSPECTS).join(whole, "node")
-        linked = store(map_tiles(suspects, search.confirm, LINKED))
+        suspects = map_tiles(seats(members, crowded), search.screen, SUSPECTS).join(whole, "node")
+        linked = store(map_tiles(suspects, search.confirm, LINKED)).union(cores)
         counted = nodes.join(linked.groupBy("node").sum("n_links"), "node", "left").selectExpr(
             "digest", "node", "first", "coalesce(`sum(n_links)`, 0) + copies - 1 AS n_links"
         )
@@ -93,6 +100,56 @@ def embedding_classes(
         return materialize(classes.selectExpr(*columns))
 
 
+def _in_buckets(index: DataFrame) -> DataFrame:
+    return (
+        index.selectExpr("*", "posexplode(cells) AS (band, cell)")
+        .withColumns({"weight": F.lit(1), "settled": F.lit(False)})
+        .withColumn("bucket", F.xxhash64("dimensions", "band", "cell"))
+        .drop("cells", "cell")
+    )
+
+
+def _cores(
+    members: DataFrame, crowded: DataFrame, nodes: DataFrame, threshold: float, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """Each `node` in a `core` with its `n_links` there, and each crowded `bucket`'s `main` core.
+
+    A vector's pivot is the member with the least hash in any of its crowded buckets, which is
+    nearly always the same one for all vectors of a large cluster.
+    """
+    if crowded.isEmpty():
+        schemas = "node long, core long, n_links long", "bucket long, main long"
+        return tuple(no_rows(nodes.sparkSession, schema) for schema in schemas)
+
+    def dot(one: str, other: str) -> str:
+        return f"aggregate(zip_with({one}, {other}, (x, y) -> double(x) * y), 0D, (s, x) -> s + x)"
+
+    def least(column: str) -> Column:
+        return F.min_by(column, F.xxhash64(column)).alias("core")
+
+    inside = lookup(members, crowded, ["bucket"], "left_semi", salt_by="node")
+    inside = store(inside.select("bucket", "node"))
+    offers = inside.groupBy("bucket").agg(least("node"))
+    offered = lookup(inside, offers, ["bucket"], salt_by="node")
+    chosen = store(offered.groupBy("node").agg(least("core")))
+    # Vectors whose squares leave the range of doubles stay outside all cores.
+    normed = nodes.selectExpr("*", f"sqrt({dot('embedding', 'embedding')}) AS norm")
+    normed = normed.where("norm BETWEEN 1e-100 AND 1e100")
+    pivots = normed.selectExpr("node AS core", "embedding AS centre", "norm AS centre_norm")
+    half_angle = math.cos(math.acos(threshold) / 2) + 1e-9
+    cores = store(
+        lookup(chosen.join(normed, "node"), pivots, ["core"], "inner", salt_by="node")
+        .where(f"{dot('embedding', 'centre')} >= {half_angle}D * norm * centre_norm")
+        .select("node", "core", "copies")
+    )
+    sizes = cores.groupBy("core").agg(F.sum("copies").alias("size"))
+    counted = lookup(cores, sizes, ["core"], salt_by="node")
+    return (
+        store(counted.selectExpr("node", "core", "size - copies AS n_links")),
+        store(inside.join(cores, "node").groupBy("bucket").agg(F.mode("core").alias("main"))),
+    )
+
+
 class _Search:
     """The work inside tasks. A vector's `cell` in a band says on which side of its planes it is."""
 
@@ -139,7 +196,7 @@ class _Search:
         return pa.table([tile["node"], reaches, links], schema=LINKED).filter(links > 0)
 
     def _undecided(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a tile whose upper confidence bound reaches the threshold."""
+        """The pairs whose upper confidence bound reaches the threshold, except within a core."""
         left, right = (np.flatnonzero(tile[side]) for side in ("left", "right"))
         book = self._codebook(tile["dimensions"][0].as_py())
         codes = unpack_rows(tile["codes"], np.uint8)
@@ -150,7 +207,9 @@ class _Search:
         )
         rows, columns = np.nonzero(bounds >= self._threshold)
         once = rows < columns if np.array_equal(left, right) else slice(None)
-        return left[rows[once]], right[columns[once]]
+        one, other, cores = left[rows[once]], right[columns[once]], tile["core"]
+        unknown = np.asarray(pc.not_equal(cores.take(one), cores.take(other)).fill_null(True))
+        return one[unknown], other[unknown]
 
     def _cells(self, vectors: np.ndarray) -> pa.ListArray:
         random = np.random.default_rng([self._seed, vectors.shape[1], self._planes])

@@ -3,8 +3,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from postloom.llm import embeddings
 from postloom.llm.binary_codes import LEFT, RIGHT, Codebook
 from postloom.llm.embeddings import embedding_classes
+from postloom.llm.tiles import map_tiles
 from tests.llm.support import bag, smallest_ids, with_clashing_columns
 
 
@@ -44,16 +46,32 @@ def test_classes_equal_brute_force_with_a_crowded_cluster(spark, at_scale):
     dice = np.random.default_rng(3)
     centres = dice.normal(size=(120, 32))
     near = centres[[0] * 60 + [1, 1, 2, 3]] + dice.normal(size=(64, 32)) / 50
-    vectors = np.vstack([centres, near, centres[[4] * 20]])
+    fringe = centres[0] + dice.normal(size=(30, 32)) / 3
+    vectors = np.vstack([centres, near, near[:9], fringe, centres[[4] * 20]])
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.9) & ~np.eye(len(units), dtype=bool)
     ids = dice.permutation(len(units)).tolist()
     roots = smallest_ids(ids, zip(*np.nonzero(linked)))
     leads = [vec_id == root for vec_id, root in zip(ids, roots)]
-    found = embedding_classes(table(spark, list(zip(ids, vectors.tolist()))), block_vectors=16)
+    rows = table(spark, list(zip(ids, vectors.tolist())))
+    found = embedding_classes(rows, recall=0.999999, block_vectors=16)
     assert bag(found) == Counter(zip(ids, linked.sum(axis=1).tolist(), roots, leads))
 
 
+def test_a_tight_cluster_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    seated = []
+
+    def counting(rows, *work):
+        seated.append(rows.count())
+        return map_tiles(rows, *work)
+
+    monkeypatch.setattr(embeddings, "map_tiles", counting)
+    vectors = 1 + np.random.default_rng(6).normal(size=(3_000, 16)) / 1_000
+    found = embedding_classes(table(spark, list(enumerate(vectors.tolist()))), block_vectors=16)
+    assert bag(found.select("n_links", "component_id")) == {(2_999, 0): 3_000}
+    assert sum(seated) < 3_000
+
+
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     vectors = np.vstack([*pairs_at(0.9001, 1_000, 64, seed=4), *pairs_at(0.8999, 300, 64, seed=5)])
     found = embedding_classes(table(spark, list(enumerate(vectors.tolist())))).collect()

@@ -6,7 +6,7 @@ processed without a Python object for each value.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -103,9 +103,14 @@ def unpack_rows(column: pa.Array, dtype: type) -> np.ndarray:
 
 
 def text_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
-    """Slices of whole texts that hold about `limit` bytes each."""
+    """Slices of whole texts that hold about `limit` bytes each.
+
+    Afterwards freed memory goes back to the system, or an idle worker would sit on its peak.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return (slice(start, stop) for start, stop in portions(sizes, limit))
+    yield from starmap(slice, portions(sizes, limit))
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_batches(

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from postloom.llm.sieve import sifted_lookup
 from postloom.storage import materialized
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WORKSPACE_SETTINGS = {
+    # A stored table outlives any executor, so the shuffle files that led to it can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes of text at a time; larger batches only take up memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 # Ids may be null or repeat, so a decision finds its document by the id and a digest of the text.
 DOCUMENT_KEY = ["doc_id", "digest"]
 
@@ -74,10 +79,11 @@ def first_task_number() -> int:
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """Give a function that stores rows in the shared folder until the block ends.
 
-    A stored table outlives any executor, so the shuffle files that led to it are released as soon
-    as it is written. A result that has to outlive the block is stored with `materialize`.
+    The session has the `WORKSPACE_SETTINGS` meanwhile. A result that has to outlive the block is
+    stored with `materialize`.
     """
     with ExitStack() as tables:
-        tables.callback(spark.conf.set, SHUFFLE_CLEANUP, spark.conf.get(SHUFFLE_CLEANUP))
-        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        for setting, value in WORKSPACE_SETTINGS.items():
+            tables.callback(spark.conf.set, setting, spark.conf.get(setting))
+            spark.conf.set(setting, value)
         yield lambda rows: tables.enter_context(materialized(rows))

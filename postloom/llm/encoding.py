@@ -13,9 +13,7 @@ from tokenizers import Tokenizer
 from postloom.llm.arrays import bounds_of, cut_words, is_among, text_bytes
 
 # A worker remembers words and their ids up to this many bytes; frequent words come early.
-MEMORY_BYTES = 32 << 20
-# Larger batches than elsewhere, since each one is compared with all remembered words.
-ENCODING_BATCH_BYTES = 8 << 20
+MEMORY_BYTES = 16 << 20
 # The first bytes of all white-space characters in UTF-8.
 SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 PUNCTUATION = b".,:;!?"

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from postloom.llm.arrays import binary_array, bounds_of, owners, ranges, text_batches
 from postloom.llm.corpus import Store, texts, workspace
-from postloom.llm.encoding import ENCODING_BATCH_BYTES, SharedEncoder
+from postloom.llm.encoding import SharedEncoder
 from postloom.storage import materialize
 
 PIECES = pa.schema(
@@ -84,7 +84,7 @@ def assemble(packed: DataFrame) -> DataFrame:
 def _cut(
     encoder: SharedEncoder, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, ENCODING_BATCH_BYTES):
+    for batch in text_batches(batches):
         ids, bounds = encoder.encode(batch["text"], end_id)
         counts = -(-np.diff(bounds) // capacity)
         document, piece = owners(bounds_of(counts)), ranges(np.zeros_like(counts), counts)

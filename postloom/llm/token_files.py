@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from postloom.llm.arrays import text_batches
 from postloom.llm.corpus import texts, workspace
-from postloom.llm.encoding import ENCODING_BATCH_BYTES, ID_LISTS, SharedEncoder
+from postloom.llm.encoding import ID_LISTS, SharedEncoder
 
 ROWS_PER_INDEX_ENTRY = 1000
 TOKENS = pa.schema(
@@ -90,7 +90,7 @@ def _encode_shard(
     encoder: SharedEncoder, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     written = 0
-    for batch in text_batches(batches, ENCODING_BATCH_BYTES):
+    for batch in text_batches(batches):
         ids, bounds = encoder.encode(batch["text"], end_id)
         shard = np.full(len(batch), TaskContext.get().partitionId())
         lists = pa.ListArray.from_arrays(bounds, ids)

@@ -18,6 +18,8 @@ from postloom.storage import output_folder
 
 log = logging.getLogger(__name__)
 
+WARNING_TEXT = "warning_text"
+
 
 class RunRefused(LookupError):
     """The input cannot be posted as it is. Its earlier output has not been touched.
@@ -85,15 +87,19 @@ def require_sound_codes(books: Books, report_dir: str) -> None:
 
 
 def report_residuals(edition: Edition, postings: DataFrame, rules: PostingRules) -> None:
-    """Store the invoices with a large residual as `warnings`, and name each in the log."""
+    """Store the invoices with a large residual as `warnings`, and name each in `WARNING_TEXT`.
+
+    Their number grows with the input, so tasks write the text and the log only points to it.
+    """
     warnings = edition.write("warnings", residual_warnings(postings, rules))
     place = F.concat_ws("/", *scope_of(warnings))
     sentence = F.format_string(
         "%s: %s invoice %s has a residual of %s", place, "feed", "invoice_no", "residual"
     )
-    # A partition is fetched at a time; the writer's many small files are read as few.
-    for (line,) in warnings.select(sentence).hint("rebalance").toLocalIterator():
-        log.warning("%s", line)
+    text = edition.path(WARNING_TEXT)
+    warnings.select(sentence).hint("rebalance").write.text(text)
+    if invoices := warnings.count():
+        log.warning("%d invoice(s) have a large residual; they are named in %s", invoices, text)
 
 
 def _report_unmapped(tables: Tables, feed: Feed, output_dir: str | None) -> DataFrame:

@@ -12,7 +12,12 @@ from postloom.feeds import LEASE, PASS_ON, in_feed
 from postloom.operators.charges import coded_lines, placed_lines, rejected, sum_charges
 from postloom.operators.postings import balance
 from postloom.operators.snapshots import latest_snapshot, without_lock_files
-from postloom.plans.posting.checks import RunRefused, report_residuals, require_sound_codes
+from postloom.plans.posting.checks import (
+    WARNING_TEXT,
+    RunRefused,
+    report_residuals,
+    require_sound_codes,
+)
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import POSTINGS_SCHEMA
 from postloom.sinks.editions import Edition, new_edition
@@ -41,7 +46,7 @@ def posting_run(
     import workbook per invoice in the fixed folder `konteringsark`. `run_date` overrides the date
     in the listing. A run that finds no workbook or a faulty charge code publishes none of these: it
     raises `RunRefused` if `strict`, as on the command line, and otherwise logs why and returns no
-    rows.
+    rows. The log names the workbook's invoices that have a large residual.
     """
     folder = output_folder(spark, output_dir, "posting_run")
     try:
@@ -55,6 +60,8 @@ def posting_run(
             with handover(spark, folder) as files:
                 write_invoice_workbooks(files.staged / SHEETS, postings)
                 files.publish_folders([SHEETS])
+    for (warning,) in spark.read.text(edition.path(WARNING_TEXT)).toLocalIterator():
+        log.warning("%s", warning)
     return postings
 
 

@@ -11,6 +11,7 @@ from postloom.operators.layout import IMPORT_COLUMNS
 from postloom.plans.posting import monthly
 from postloom.plans.posting.checks import RunRefused, lease_mapping_check
 from postloom.plans.posting.exports import invoice_csv_export, invoice_workbook_export
+from postloom.plans.posting.feeds import lease_postings
 from postloom.plans.posting.monthly import cost_center_map_refresh, posting_run
 from postloom.plans.statements import statement
 from postloom.sinks.editions import current_edition
@@ -47,6 +48,16 @@ def test_a_run_publishes_both_feeds_with_its_map_rejects_and_warnings(spark, jun
     assert "2023-06.xlsm: lease invoice 5002 has a residual of 400.000000" in caplog.messages
 
 
+def test_an_archive_run_names_its_residuals_in_a_text_and_logs_where(spark, june_dir, out, caplog):
+    lease_postings(spark, june_dir, out)
+
+    (text,) = (current_folder(spark, out) / "warning_text").glob("*.txt")
+    assert text.read_text() == "2023-06.xlsm: lease invoice 5002 has a residual of 400.000000\n"
+    (logged,) = [message for message in caplog.messages if "large residual" in message]
+    assert logged.startswith("1 invoice(s)") and logged.endswith(str(text.parent))
+    assert "invoice 5002" not in caplog.text
+
+
 def test_faulty_codes_are_each_named_once_and_earlier_output_stays(spark, june_dir, out, caplog):
     posting_run(spark, june_dir, out)
     edition, before = current_folder(spark, out), digests(current_folder(spark, out))

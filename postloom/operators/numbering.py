@@ -65,8 +65,12 @@ def per_invoice(rows: DataFrame) -> WindowSpec:
 
 
 def _number_whole(charges: DataFrame, latest_only: bool) -> DataFrame:
-    """Number each invoice in one window, in which every charge is a part of its own."""
-    parts = charges.withColumns(
+    """Number each invoice in one window, in which every charge is a part of its own.
+
+    The sort key repeats all account texts, so it is built only once the rows have been shuffled.
+    """
+    together = _number_key(charges) if latest_only else _delivery_key(charges)
+    parts = charges.repartition(*together).withColumns(
         {
             "line_order": line_order(),
             "part_rows": F.lit(1),

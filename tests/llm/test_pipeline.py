@@ -1,11 +1,16 @@
 import zlib
+from collections import Counter
+
+import pytest
 
 import corpus_pipeline
 from postloom.llm.corpus import read_table
 from postloom.storage import materialize
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import ODD_DOCUMENTS, bag, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+WITHOUT_LETTERS = [row for row in ODD_DOCUMENTS if not any(map(str.isalpha, row[1] or ""))]
+IN_NO_LEARNED_LANGUAGE = [row for row in ODD_DOCUMENTS if row[0] == -908]
 
 
 def write_corpus(spark, folder, docs, items):
@@ -17,6 +22,13 @@ def write_corpus(spark, folder, docs, items):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory):
+    docs = [(doc_id, text, None if doc_id is None else "aa") for doc_id, text in ODD_DOCUMENTS]
+    items = [(None, None), (1, ""), (2, prose(907, 10)), (2, prose(907, 10))]
+    return write_corpus(spark, tmp_path_factory.mktemp("odd"), docs, items)
+
+
 def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     docs = [
         *((n, prose(n, 80, lang), lang) for n, lang in enumerate(["aa", "bb"] * 5)),
@@ -45,5 +57,29 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert len({row.sequence_id for row in pieces}) == -(-sum(row.length for row in pieces) // 4096)
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        ("language_id", [*WITHOUT_LETTERS, *IN_NO_LEARNED_LANGUAGE]),
+        ("near_dedup", [(905, prose(905, 40))]),
+        ("decontamination", [(906, prose(907, 40))]),
+        ("secret_scan", []),
+    ],
+)
+def test_a_stage_takes_odd_rows_that_no_stage_has_cleaned(spark, odd_dir, stage, dropped):
+    docs = read_table(spark, odd_dir, "documents")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, odd_dir)
+    given, kept = bag(docs), bag(result)
+    assert result.dtypes == docs.dtypes and kept <= given
+    assert Counter(row[:2] for row in (given - kept).elements()) == Counter(dropped)
+
+
+def test_packing_places_every_odd_row(spark, odd_dir):
+    pieces = corpus_pipeline.pack(spark, read_table(spark, odd_dir, "documents"), odd_dir).collect()
+    first_pieces = Counter(row.doc_id for row in pieces if row.piece == 0)
+    assert first_pieces == Counter(doc_id for doc_id, _ in ODD_DOCUMENTS)
+    assert len({(row.sequence_id, row.offset) for row in pieces}) == len(pieces)
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []

@@ -16,9 +16,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from postloom.feeds import FEEDS
 from postloom.functions.numbers import parse_number, plain_number_sql
 from postloom.operators.accounts import TARGET_COLUMNS
-from postloom.operators.joins import lookup
 from postloom.operators.partitioning import fills_all_cores, measured, spread
 from postloom.operators.projections import as_mapping, stack_feeds
+from postloom.operators.sieve import listed_rows
 from postloom.operators.snapshots import latest_snapshot, without_lock_files
 from postloom.schemas import DATA_FOLDER, DELIVERED_SHEETS, MAPPING_FOLDER, TEXT, Field, Sheet
 from postloom.sources import xlsx
@@ -61,7 +61,7 @@ def last_delivered_files(files: DataFrame) -> DataFrame:
     """The file that each site's next run takes: the delivered one whose name sorts last."""
     delivered = delivered_files(files)
     last = measured(latest_snapshot(delivered, "file_name", per=["site_id"]))
-    return lookup(delivered, last, FILE_KEY, "left_semi")
+    return listed_rows(delivered, last, FILE_KEY)
 
 
 def mapping_files(files: DataFrame) -> DataFrame:

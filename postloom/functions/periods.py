@@ -36,11 +36,10 @@ def billing_month(period: Column) -> Column:
     return F.when(period.rlike(BILLING_MONTH_PATTERN), F.make_date(year, month, F.lit(1)))
 
 
-def is_prepaid(period: Column, run_date: Column) -> Column:
-    """True if the period starts in the month after the run; false for any other, or none."""
+def prepaid_prefix(run_date: Column) -> Column:
+    """The six characters with which a period in the month after the run starts."""
     following = F.add_months(run_date, 1)
-    label = (F.year(following) * 100 + F.month(following)).cast("string")
-    return F.coalesce(period.startswith(F.lpad(label, 6, "0")), F.lit(False))
+    return F.lpad((F.year(following) * 100 + F.month(following)).cast("string"), 6, "0")
 
 
 def accrual_fields(prepaid: Column, run_date: Column) -> dict[str, Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postloom.books import Books, scope_of
 from postloom.functions.amounts import totals
-from postloom.functions.periods import is_prepaid
+from postloom.functions.periods import prepaid_prefix
 from postloom.operators.accounts import TARGET_COLUMNS, attach_accounts, code_key, is_complete
 from postloom.operators.cost_centers import attach_unit
 from postloom.operators.joins import lookup
@@ -35,9 +35,15 @@ def attach_run_date(lines: DataFrame, listing: DataFrame, how: str = "inner") ->
     return lines.join(listing.select(*scope, "run_date"), scope, how)
 
 
-def flag_prepaid(lines: DataFrame) -> DataFrame:
-    """Add `prepaid`: whether the line bills the month after its `run_date`."""
-    return lines.withColumn("prepaid", is_prepaid(F.col("period"), F.col("run_date")))
+def flag_prepaid(lines: DataFrame, listing: DataFrame, how: str = "inner") -> DataFrame:
+    """Like `attach_run_date`, and add `prepaid`: whether the line bills the month after that date.
+
+    It is false without a period or a date. That month is worked out per workbook, not per line.
+    """
+    scope = scope_of(listing)
+    runs = listing.select(*scope, "run_date", prepaid_prefix(F.col("run_date")).alias("prefix"))
+    prepaid = F.coalesce(F.startswith("period", "prefix"), F.lit(False))
+    return lines.join(runs, scope, how).withColumn("prepaid", prepaid).drop("prefix")
 
 
 def sum_lines(lines: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -51,7 +57,7 @@ def placed_lines(books: Books) -> DataFrame:
     This is the one join of the lines with a table that grows. A job that needs it more than once
     stores these rows, or their `sum_by_code`.
     """
-    dated = flag_prepaid(attach_run_date(books.lines, books.listing, "left"))
+    dated = flag_prepaid(books.lines, books.listing, "left")
     return attach_unit(dated, books.cost_centers)
 
 

@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from postloom.feeds import LEASE, PASS_ON, Feed
 from postloom.functions.periods import billing_month
-from postloom.operators.charges import (
-    attach_run_date,
-    by_account,
-    flag_prepaid,
-    placed_lines,
-    sum_lines,
-)
+from postloom.operators.charges import by_account, flag_prepaid, placed_lines, sum_lines
 from postloom.operators.cost_centers import attach_unit
 from postloom.operators.postings import numbered_charges, residuals
 from postloom.rules import DEFAULT_RULES, PostingRules
@@ -39,7 +33,7 @@ def lines_with_units(spark: SparkSession, input_dir: str) -> DataFrame:
 def lease_by_charge(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sum lease lines as billed per invoice, unit and charge code, with prepaid charges apart."""
     tables = Tables(spark, input_dir)
-    lines = flag_prepaid(attach_run_date(tables.lines(LEASE), tables.listing()))
+    lines = flag_prepaid(tables.lines(LEASE), tables.listing())
     return sum_lines(
         attach_unit(lines, tables.cost_centers()),
         keys=[*INVOICE_UNIT, "charge_code", "prepaid", "vat_code", "customer_no"],

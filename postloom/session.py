@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows are several times larger in memory than in Parquet, which matters for broadcasts.
     "spark.sql.sources.fileCompressionFactor": "3",
+    # A megabyte of Parquet holds some 60,000 lines, which is worth a task on an idle core.
+    "spark.sql.files.openCostInBytes": "1m",
     # Beyond 2,000 partitions, Spark would otherwise average away the sizes that reveal a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # No invoice line is ever too late, so stream state only grows and has to live on disk.

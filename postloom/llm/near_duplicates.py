@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from functools import cached_property, partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,14 +24,15 @@ from postloom.llm.set_sketch import (
     REGISTER_TYPE,
     REGISTERS,
     JointEstimate,
+    Shingles,
     band_length,
     shingle_sets,
     sketch,
 )
-from postloom.llm.sieve import sifted_lookup
 from postloom.llm.tiles import crowded_buckets, map_tiles, seats
 from postloom.operators.components import component_roots
 from postloom.operators.joins import lookup
+from postloom.operators.sieve import sifted_lookup
 from postloom.storage import materialize
 
 # The chance that a pair right at the threshold shares no band; it falls fast for closer pairs.
@@ -98,8 +98,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 def _sketch_texts(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
-        shingles, bounds = shingle_sets(batch["text"], width)
-        columns = [np.diff(bounds), pack_rows(sketch(shingles, bounds))]
+        codes, bounds, hashes = shingle_sets(batch["text"], width)
+        columns = [np.diff(bounds), pack_rows(sketch(hashes[codes], bounds))]
         yield pa.record_batch([batch["doc_id"], batch["digest"], *columns], SKETCHES)
 
 
@@ -179,18 +179,16 @@ class _Tile:
         others = others[estimate.may_reach(self._percent / 100)]
         if not len(others):
             return others
-        codes, bounds, distinct = self._full_sets
-        held = np.zeros(distinct, bool)
+        codes, bounds, hashes = self._full_sets
+        held = np.zeros(len(hashes), bool)
         held[codes[bounds[one] : bounds[one + 1]]] = True
         theirs = codes[ranges(bounds[others], sizes[others])]
         common = row_sums(held[theirs], bounds_of(sizes[others]))
         return others[100 * common >= self._percent * (sizes[one] + sizes[others] - common)]
 
     @cached_property
-    def _full_sets(self) -> tuple[np.ndarray, np.ndarray, int]:
-        shingles, bounds = shingle_sets(self._texts, self._width)
-        codes, distinct = pd.factorize(shingles)
-        return codes, bounds, len(distinct)
+    def _full_sets(self) -> Shingles:
+        return shingle_sets(self._texts, self._width)
 
 
 def _link_tile(width: int, percent: int, rows: pa.Table) -> pa.Table:

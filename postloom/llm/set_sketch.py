@@ -6,13 +6,14 @@ about as often as their Jaccard similarity says, and the sketch of a union is th
 sketches. See Ertl, "SetSketch: Filling the Gap between MinHash and HyperLogLog" (VLDB 2021).
 """
 
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from postloom.llm.arrays import bounds_of, owners, ranges, scramble, split_words
+from postloom.llm.arrays import bounds_of, owners, ranges, run_bounds, scramble, split_words
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 REGISTERS = 256
@@ -27,27 +28,58 @@ POINTS_AT_ONCE = 1 << 15
 LOG_LIKELIHOOD_MARGIN = 12.5
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of each text's distinct runs of `width` words, as a ragged array.
+class Shingles(NamedTuple):
+    """Sets of shingles as a ragged array of `codes`, with the 64-bit hash of each code.
+
+    Two codes are equal only if their words are, but mean nothing outside their batch of texts.
+    `hashes` are the same in every batch.
+    """
+
+    codes: np.ndarray
+    bounds: np.ndarray
+    hashes: np.ndarray
+
+
+def shingle_sets(texts: pa.Array, width: int) -> Shingles:
+    """Each text's distinct runs of `width` words.
 
     A text with fewer words has one shingle, and a text without words has none.
     """
     words = split_words(texts, WHITE_SPACE)
-    hashes = np.fromiter(map(xxh3_64_intdigest, np.asarray(words.vocabulary)), np.uint64)
-    padded = np.insert(hashes[words.codes], np.repeat(words.bounds[1:], width - 1), 0)
-    rolled = padded
-    for step in range(1, width):
-        rolled = rolled[:-1] * GOLDEN + padded[step:]
-    lengths = np.diff(words.bounds)
+    lengths, no_word = np.diff(words.bounds), len(words.vocabulary)
     counts = np.maximum(lengths - width + 1, lengths > 0)
-    shingles = rolled[ranges(words.bounds[:-1] + (width - 1) * np.arange(len(counts)), counts)]
-    bounds = bounds_of(counts)
-    for start, end in pairwise(bounds.tolist()):
-        shingles[start:end].sort()
-    fresh = np.append(shingles != np.roll(shingles, 1), True)
-    fresh[bounds] = True
-    places = np.flatnonzero(fresh)
-    return shingles[places[:-1]], places.searchsorted(bounds)
+    padded = np.insert(words.codes, np.repeat(words.bounds[1:], width - 1), no_word)
+    starts = ranges(words.bounds[:-1] + (width - 1) * np.arange(len(counts)), counts)
+    codes, distinct = _run_codes(padded, no_word + 1, starts, width)
+
+    examples = np.empty(distinct, np.int64)
+    examples[codes] = starts
+    word_hashes = np.array([*map(xxh3_64_intdigest, np.asarray(words.vocabulary)), 0], np.uint64)
+    hashes = np.zeros(distinct, np.uint64)
+    for step in range(width):
+        hashes = hashes * GOLDEN + word_hashes[padded[step:][examples]]
+
+    held = np.sort(owners(bounds_of(counts)) << 32 | codes)
+    held = held[run_bounds(held)[:-1]]
+    bounds = held.searchsorted(np.arange(len(counts) + 1) << 32)
+    return Shingles(held.astype(np.uint32), bounds, hashes)
+
+
+def _run_codes(
+    digits: np.ndarray, base: int, starts: np.ndarray, width: int
+) -> tuple[np.ndarray, int]:
+    """Number the distinct runs of `width` digits at `starts` from 0, and say how many there are.
+
+    A run is read as one integer. Before that could overflow, the prefixes so far are renumbered.
+    """
+    numbers, limit = np.zeros(len(starts), np.int64), 1
+    for step in range(width):
+        if limit * base >= 1 << 63:
+            numbers, prefixes = pd.factorize(numbers)
+            limit = len(prefixes)
+        numbers, limit = numbers * base + digits[step:][starts], limit * base
+    codes, runs = pd.factorize(numbers)
+    return codes, len(runs)
 
 
 def sketch(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -1,13 +1,15 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from postloom.llm import set_sketch
 from postloom.llm.arrays import bounds_of
 from postloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from postloom.llm.set_sketch import JointEstimate, merge, sketch
+from postloom.llm.set_sketch import JointEstimate, merge, shingle_sets, sketch
 from tests.llm.support import ODD_DOCUMENTS, bag, documents, prose, smallest_ids
 
 
@@ -44,6 +46,30 @@ def classes(spark, docs, *settings, **options):
     return bag(found.select("doc_id", "n_shingles", "component_id"))
 
 
+@pytest.mark.parametrize("width", [1, 3, 5, 30])
+def test_full_sets_are_exact_even_if_all_hashes_collide(monkeypatch, width):
+    monkeypatch.setattr(set_sketch, "xxh3_64_intdigest", lambda word: 0)
+    dice, text = random.Random(width), prose(1, 400)
+    texts = [None, "a", "A a", "", "a " * 50, *(edited(text, n, dice) for n in range(5)), " "]
+    codes, bounds, hashes = shingle_sets(pa.array(texts), width)
+    found = [set(codes[start:end]) for start, end in pairwise(bounds)]
+    expected = [shingles(text, width) for text in texts]
+
+    def overlaps(sets):
+        return [len(one & other) for one, other in product(sets, repeat=2)]
+
+    assert not hashes.any()
+    assert list(np.diff(bounds)) == list(map(len, expected))
+    assert overlaps(found) == overlaps(expected)
+
+
+def test_shingle_hashes_do_not_depend_on_their_batch():
+    texts = [prose(1, 50), "two words", prose(2, 9_000), ""]
+    codes, bounds, hashes = shingle_sets(pa.array(texts), 5)
+    for text, (start, end) in zip(texts, pairwise(bounds)):
+        assert set(hashes[codes[start:end]]) == set(shingle_sets(pa.array([text]), 5).hashes)
+
+
 def test_sketches_merge_and_do_not_depend_on_their_batch():
     one, other, union, empty = sketches(range(40_000), range(39_999, 40_002), range(40_002), [])
     assert (merge(one, other) == union).all()

@@ -9,7 +9,7 @@ finds these by partial aggregation. Bytes are compared everywhere, so the result
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,11 @@ MEMBERS = pa.schema({**PIECE, "shift": pa.int64(), **GROUP})
 OCCURRENCES = pa.schema(
     {**GROUP, "block": pa.int64(), "offset": pa.int64(), "doc_id": pa.int64(), "start": pa.int64()}
 )
+# One end of a group: its `side`, -1 or 1, and the bytes beyond it at one occurrence, read outwards.
+BEYOND = pa.schema({**GROUP, "side": pa.int32(), "bytes": pa.binary()})
+# Groups with the same values here lie at the same distance from each other wherever they occur.
+SAME_PLACES = ["first_block", "occurrences", "distances"]
+REACH_GROWTH = 16
 SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 CLEANED = pa.schema(
     {"doc_id": pa.int64(), "n_bytes": pa.int64(), "removed": pa.list_(SPAN), "kept": pa.binary()}
@@ -67,39 +72,111 @@ def remove_repeats(
 def repeat_groups(
     docs: DataFrame, min_length: int = 100, crowded_fragments: int = CROWDED_FRAGMENTS
 ) -> DataFrame:
-    """The repeated strings of `min_length` bytes or more, each with all of its occurrences.
+    """Maximal repeats of `min_length` bytes or more, each with all of its occurrences.
 
     Returns `group`, its `length` and number of `occurrences`, and each one's `doc_id` and `start`.
-    Groups are joined across fragments for as long as their occurrences stay the same, so a repeat
-    comes whole unless a stretch inside it occurs more often: then that stretch is a group of its
-    own, and the repeat may come as the parts on either side. Rows count as in `remove_repeats`.
+    No group can be lengthened at either end without losing an occurrence, and every string of
+    `min_length` bytes that repeats lies in a group with exactly its occurrences. A maximal repeat
+    may be absent only if each such string in it also occurs elsewhere, so that larger groups cover
+    it. Rows count as in `remove_repeats`.
     """
     blocks, members = _group_members(docs, min_length, crowded_fragments, in_all_copies=True)
     occurrences = materialize(_by_block(blocks, members, min_length, _occurrences, OCCURRENCES))
     parts = occurrences.groupBy(*GROUP).agg(
         F.count("*").alias("occurrences"),
         F.expr("bit_xor(xxhash64(block, offset - first_offset)) AS distances"),
+        F.expr("first_offset AS low"),
+        F.expr("first_offset + length AS high"),
     )
-    same_places = ["first_block", "occurrences", "distances"]
-    along = Window.partitionBy(same_places).orderBy("first_offset", "length")
-    end = F.col("first_offset") + F.col("length")
-    reached = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.coalesce(F.col("first_offset") >= reached, F.lit(True))
-    wholes = (
-        parts.withColumn("chain", F.sum(begins.cast("int")).over(along))
-        .groupBy(*same_places, "chain")
-        .agg(F.min(F.struct("first_offset", "length")).alias("head"), F.max(end).alias("end"))
-        .select("first_block", "head.*", "end", "occurrences")
-    )
+    with workspace(docs.sparkSession) as store:
+        chains = store(_chained(parts))
+        margins = _shared_margins(chains, occurrences, blocks, min_length, store)
+        wholes = materialize(_chained(reduce(DataFrame.unionByName, margins, chains)))
     return lookup(occurrences, wholes, list(GROUP), "inner", salt_by="block").selectExpr(
-        "concat_ws(':', first_block, first_offset, `end`) AS `group`",
-        "`end` - first_offset AS length",
+        "concat_ws(':', first_block, low, high) AS `group`",
+        "high - low AS length",
         "occurrences",
         "doc_id",
-        "start",
+        "start + low - first_offset AS start",
+    )
+
+
+def _chained(parts: DataFrame) -> DataFrame:
+    """Join the spans from `low` to `high` that overlap and have the `SAME_PLACES`.
+
+    A chain keeps the `GROUP` of its first part, whose occurrences stand for its own.
+    """
+    along = Window.partitionBy(SAME_PLACES).orderBy("low", "high")
+    reached = F.max("high").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("low") >= reached, F.lit(True))
+    head = F.min(F.struct("first_offset", "length")).alias("head")
+    return (
+        parts.withColumn("chain", F.sum(begins.cast("int")).over(along))
+        .groupBy(*SAME_PLACES, "chain")
+        .agg(head, F.min("low").alias("low"), F.max("high").alias("high"))
+        .select(*SAME_PLACES, "head.*", "low", "high")
     )
 
 
+def _shared_margins(
+    chains: DataFrame, occurrences: DataFrame, blocks: DataFrame, window: int, store: Store
+) -> Iterator[DataFrame]:
+    """Tables of the chains, each widened at one end by bytes that all its occurrences have there.
+
+    A chain ends early where a stretch follows that occurs more often. The first step looks at one
+    byte, which settles most ends, and each further step reaches farther. An end has `room` only
+    until it meets the next chain of the same places, so no text is compared over and over.
+    """
+    along = Window.partitionBy(SAME_PLACES).orderBy("low")
+    gaps = {
+        "before": F.col("low") - F.lag("high").over(along),
+        "after": F.lead("low").over(along) - F.col("high"),
+    }
+    ends = (
+        chains.withColumns(gaps)
+        .selectExpr("*", "stack(2, -1, before + 1, 1, after + 1) AS (side, room)")
+        .drop(*gaps)
+    )
+    # What the least and the greatest of some strings have in common, all of them have.
+    agreed = F.expr("""aggregate(
+        transform(sequence(30, 0), power -> shiftleft(1, power)), 0,
+        (n, step) -> IF(
+            n + step <= length(one) AND substr(one, n + 1, step) = substr(other, n + 1, step),
+            n + step, n))""")
+    moved = {
+        "low": F.expr("low - IF(side < 0, agreed, 0)"),
+        "high": F.expr("high + IF(side > 0, agreed, 0)"),
+        "room": F.expr("room - agreed"),
+    }
+    reach, end = 1, [*GROUP, "side"]
+    while not ends.isEmpty():
+        wanted = ends.withColumn("reach", F.least("room", F.lit(reach)))
+        asked = store(lookup(occurrences, wanted, list(GROUP), "inner", salt_by="block"))
+        holders = lookup(blocks, store(asked.select("block").distinct()), ["block"], "left_semi")
+        common = (
+            _by_block(holders, asked, window, _bytes_beyond, BEYOND)
+            .groupBy(end)
+            .agg(F.min("bytes").alias("one"), F.max("bytes").alias("other"))
+            .select(*end, agreed.alias("agreed"))
+        )
+        widened = store(ends.join(common, end).where("agreed > 0").withColumns(moved))
+        yield widened.select(chains.columns)
+        ends = widened.where(f"agreed = {reach} AND NOT room <=> 0").drop("agreed")
+        reach *= REACH_GROWTH
+
+
+def _bytes_beyond(block: Block, asked: pa.Table) -> pa.Table:
+    """Up to `reach` bytes beyond one end of each occurrence, and none outside its document."""
+    names = "offset", "first_offset", "low", "high", "side", "reach"
+    offset, first_offset, low, high, side, reach = (asked[name].to_numpy() for name in names)
+    edge = offset - first_offset + np.where(side < 0, low, high)
+    lengths = np.minimum(reach, abs(block.bounds[block.document_at(offset) + (side > 0)] - edge))
+    steps = ranges(np.zeros_like(lengths), lengths) * np.repeat(side, lengths)
+    beyond = block.data[np.repeat(edge - (side < 0), lengths) + steps]
+    columns = [*asked.select([*GROUP, "side"]).columns, binary_array(beyond, bounds_of(lengths))]
+    return pa.table(columns, schema=BEYOND)
+
+
 def _group_members(
     docs: DataFrame, window: int, crowded_fragments: int, in_all_copies: bool
 ) -> tuple[DataFrame, DataFrame]:

@@ -93,9 +93,49 @@ def test_a_long_repeat_is_one_group_with_all_its_occurrences(spark):
     assert sorted(row[1:] for row in groups) == [(len(passage), 5, n, n) for n in range(1, 6)]
 
 
+def widest(texts, places, length):
+    """Lengthen a string at both ends for as long as its occurrences, (id, start) each, agree."""
+
+    def agree(shift):
+        found = {texts[doc][at + shift :][:1] if at + shift >= 0 else b"" for doc, at in places}
+        return len(found) == 1 and found != {b""}
+
+    low, high = 0, length
+    while agree(low - 1):
+        low -= 1
+    while agree(high):
+        high += 1
+    return high - low, frozenset((doc, at + low) for doc, at in places)
+
+
+@pytest.mark.parametrize("crowded", [4096, 20], ids=["sorted anchors", "crowded anchors"])
+def test_groups_are_maximal_and_whole_around_more_frequent_stretches(spark, crowded):
+    notice = prose(7, 70, "cc")
+    article = f"{notice}{prose(8, 40)}{notice}{prose(9, 40)}{notice}"
+    docs = [*patchwork(2, 60), (801, article), (802, f"<{article}>"), (803, notice), (804, None)]
+    texts = {doc_id: (text or "").encode() for doc_id, text in docs}
+    windows, groups = defaultdict(set), defaultdict(list)
+    for doc_id, text in texts.items():
+        for start in range(len(text) - 99):
+            windows[text[start : start + 100]].add((doc_id, start))
+    for row in repeat_groups(documents(spark, docs), crowded_fragments=crowded).collect():
+        groups[row.group, row.length, row.occurrences].append((row.doc_id, row.start))
+
+    found = {(length, frozenset(places)) for (_, length, _), places in groups.items()}
+    assert len(found) == len(groups)
+    assert (len(texts[801]), frozenset({(801, 0), (802, 1)})) in found
+    assert found >= {widest(texts, places, 100) for places in windows.values() if len(places) > 1}
+    for (_, length, count), places in groups.items():
+        (string,) = {texts[doc][at : at + length] for doc, at in places}
+        begun = windows[string[:100]]
+        every = {(doc, at) for doc, at in begun if texts[doc].startswith(string, at)}
+        assert count == len(places) and widest(texts, places, length) == (length, every)
+
+
 @pytest.mark.parametrize("docs", [[], [(None, None)]], ids=["empty", "null"])
 def test_tables_without_text(spark, docs):
     assert bag(remove_repeats(documents(spark, docs))) == Counter(brute_force(docs, 100))
+    assert repeat_groups(documents(spark, docs)).isEmpty()
 
 
 def test_sample_documents_equal_brute_force(spark, sample_dir):

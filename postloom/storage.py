@@ -3,13 +3,15 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, closing, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -49,6 +51,13 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def paged_entries(self) -> Iterator[tuple[str, bool]]:
+        """Each name in this folder and whether it is a folder, fetched a page at a time."""
+        entries = self._files.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
+            yield entry.getPath().getName(), entry.isDirectory()
+
     def touch(self) -> None:
         """Create an empty file here, failing if there is one already."""
         self._files.create(self._path, False).close()
@@ -58,6 +67,13 @@ class Location:
         with closing(self._files.create(self._path, False)) as stream:
             stream.write(text.encode())
 
+    def write_whole(self, text: str) -> None:
+        """Like `write_text`, but no reader ever sees a part of the file."""
+        draft = self.parent / f"_draft-{uuid.uuid4().hex[:12]}"
+        draft.write_text(text)
+        if self.exists() or not self._files.rename(draft._path, self._path):
+            raise OSError(f"cannot create {self.uri}")
+
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -124,6 +140,26 @@ def read_parts(spark: SparkSession, schema: StructType | str, paths: Sequence[st
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
+def observed(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and an observation that has these aggregates once the rows have been written."""
+    observation = Observation()
+    named = (total.alias(name) for name, total in totals.items())
+    return rows.observe(observation, *named), observation
+
+
+def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run steps that do not depend on each other as concurrent Spark jobs, and give their results.
+
+    They share the caller's job group and `scratch_scope`. An error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [
+            pool.submit(inheritable_thread_target(spark)(copy_context().run), step)
+            for step in steps
+        ]
+    return [step.result() for step in running]
+
+
 class ScratchTable:
     """Rows computed once into the shared folder, where they outlive any executor.
 
@@ -134,12 +170,16 @@ class ScratchTable:
         spark = rows.sparkSession
         self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
         self._folder.discard_on_exit()
+        self.append(rows)
+
+    def append(self, rows: DataFrame) -> None:
+        """Store more rows of the same columns. If that fails, the whole table is released."""
         try:
             rows.write.options(**NO_SUCCESS_FILE).parquet(self._folder.uri, mode="append")
         except BaseException:
             self.release()
             raise
-        self.rows = spark.read.schema(rows.schema).parquet(self._folder.uri)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._folder.uri)
 
     def release(self) -> None:
         self._folder.discard()

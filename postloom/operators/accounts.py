@@ -1,16 +1,24 @@
-"""From the supplier's charge codes to accounts in the ledger."""
+"""From the supplier's charge codes to accounts in the ledger.
+
+Charges are summed and sorted by an integer `account_key` that stands for all account columns and
+sorts as they do. The columns themselves, with their long texts, are joined back after the shuffles.
+"""
+
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.books import scope_of
-from postloom.feeds import ACCOUNT_COLUMNS, by_feed
+from postloom.feeds import ACCOUNT_COLUMNS, FEEDS, Feed, by_feed
 from postloom.functions.amounts import or_zero
 from postloom.operators.joins import lookup
+from postloom.operators.partitioning import gathered
 from postloom.operators.projections import all_filled
 
 # What a mapping row sends a charge to. `charge_desc` is null for every lease code.
 TARGET_COLUMNS = ("charge_desc", *ACCOUNT_COLUMNS)
+RANK_BITS = 32
 
 
 def code_key(rows: DataFrame) -> list[str]:
@@ -23,16 +31,58 @@ def is_complete() -> Column:
     return by_feed(lambda feed: all_filled(feed.account_columns))
 
 
-def attach_accounts(lines: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Pair each line with every complete mapping row of its code.
+def keyed_line_order(feed: Feed) -> list[str]:
+    """The feed's line order as SQL terms, with the `account_key` in place of account columns.
+
+    Other columns may split those into two runs. The key's upper half then stands for the first run.
+    """
+    stand_ins = iter([f"shiftright(account_key, {RANK_BITS})", "account_key"])
+    runs = groupby(feed.line_order, lambda name: name in TARGET_COLUMNS)
+    return [term for keyed, run in runs for term in ([next(stand_ins)] if keyed else run)]
+
+
+def with_account_keys(mapping: DataFrame) -> DataFrame:
+    """Give each mapping row its `account_key`; null if the row is incomplete or has no code.
+
+    The upper half is the rank of the first run of account columns in the feed's line order, and the
+    lower half the rank of them all. Keys hold within one mapping of one feed, which is a single
+    worksheet and so fits a window. A mapping that has keys already is returned as it is.
+    """
+    if "account_key" in mapping.columns:
+        return mapping
+
+    def rank(runs: int) -> str:
+        order = ", ".join(
+            f"IF(feed = '{feed.name}', {name}, NULL)"
+            for feed in FEEDS
+            for run in _account_runs(feed)[:runs]
+            for name in run
+        )
+        partition = ", ".join([*scope_of(mapping), "feed"])
+        return f"bigint(dense_rank() OVER (PARTITION BY {partition} ORDER BY {order}))"
+
+    key = F.expr(f"shiftleft({rank(1)}, {RANK_BITS}) | {rank(2)}")
+    usable = is_complete() & F.isnotnull("charge_code")
+    return gathered(mapping).withColumn("account_key", F.when(usable, key))
+
+
+def attach_account_keys(lines: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Pair each line with every complete mapping row of its code, and so with an `account_key`.
 
     Lines without such a row, or without a code, drop out, and a repeated mapping row repeats the
     money. `faulty_codes` tells beforehand whether a mapping has exactly one row for each line.
     """
-    usable = mapping.where(is_complete() & F.isnotnull("charge_code"))
+    usable = with_account_keys(mapping).where("account_key IS NOT NULL")
     return lookup(lines, usable, code_key(mapping), "inner")
 
 
+def attach_accounts(charges: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Add the `TARGET_COLUMNS` that each charge's `account_key` stands for in this mapping."""
+    keys = ["account_key", *scope_of(mapping), "feed"]
+    accounts = with_account_keys(mapping).selectExpr(*keys, *TARGET_COLUMNS).distinct()
+    return lookup(charges, accounts, keys)
+
+
 def without_mapping(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """The rows whose code has no mapping row at all. A null code matches a null code."""
     keys = code_key(mapping)
@@ -54,7 +104,7 @@ def unmapped_codes(lines: DataFrame, mapping: DataFrame) -> DataFrame:
 def faulty_codes(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     """The `code_usage` of the codes that stop a run: those with no `mapping_rows`, or several."""
     keys = code_key(mapping)
-    known = mapping.groupBy(*keys).agg(F.count("*").alias("mapping_rows"))
+    known = gathered(mapping).groupBy(*keys).agg(F.count("*").alias("mapping_rows"))
     return (
         lookup(code_usage(lines), known, keys)
         .withColumn("mapping_rows", or_zero("mapping_rows"))
@@ -84,3 +134,9 @@ def amend_mapping(mapping: DataFrame, changes: DataFrame) -> DataFrame:
         .select(*mapping.columns)
     )
     return winners.unionByName(mapping.join(changes.select(*keys), keys, "left_anti"))
+
+
+def _account_runs(feed: Feed) -> list[list[str]]:
+    """The runs of neighbouring account columns in the feed's line order."""
+    runs = groupby(feed.line_order, lambda name: name in TARGET_COLUMNS)
+    return [list(run) for keyed, run in runs if keyed]

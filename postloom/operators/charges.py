@@ -2,15 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.books import Books, scope_of
 from postloom.functions.amounts import totals
 from postloom.functions.periods import prepaid_prefix
-from postloom.operators.accounts import TARGET_COLUMNS, attach_accounts, code_key, is_complete
-from postloom.operators.cost_centers import attach_unit
+from postloom.operators.accounts import attach_account_keys, code_key, is_complete
+from postloom.operators.cost_centers import attach_unit, attach_unit_to_few
+from postloom.operators.heavy_keys import KeySummary
+from postloom.operators.invoice_blocks import InvoiceBlocks
 from postloom.operators.joins import lookup
+from postloom.operators.partitioning import gathered
 from postloom.operators.projections import all_filled
 
 # What a line needs in order to be posted, each with the reason given when it is missing.
@@ -21,12 +24,22 @@ REQUIRED_VALUES = {
     "vat_code": "no_vat_code",
     "customer_no": "no_customer",
 }
+# What decides, beside its workbook, which charge a line joins and where that stands in its invoice.
+PLACING_COLUMNS = (
+    "feed",
+    "invoice_no",
+    "cost_center_key",
+    "charge_code",
+    "period",
+    "vat_code",
+    "customer_no",
+)
 
 
 def charge_key(rows: DataFrame) -> list[str]:
     """The columns that identify a charge, which becomes one line of its invoice's postings."""
     numbers = ["invoice_no", "unit_no", "customer_no", "vat_code"]
-    return [*numbers, "prepaid", "run_date", *scope_of(rows), "feed", *TARGET_COLUMNS]
+    return [*numbers, "prepaid", "run_date", *scope_of(rows), "feed", "account_key"]
 
 
 def attach_run_date(lines: DataFrame, listing: DataFrame, how: str = "inner") -> DataFrame:
@@ -51,26 +64,49 @@ def sum_lines(lines: DataFrame, keys: Sequence[str], amounts: Sequence[str]) ->
     return lines.where(all_filled(keys)).groupBy(*keys).agg(*totals(*amounts))
 
 
-def placed_lines(books: Books) -> DataFrame:
+def summarize_lines(lines: DataFrame) -> KeySummary:
+    """The one summary of an input that gives both its hot cost centres and its large invoices."""
+    return KeySummary(lines, "row_no", [*scope_of(lines), *PLACING_COLUMNS], probes_per_key=200)
+
+
+def cut_invoices(
+    books: Books, summary: KeySummary, across_deliveries: bool = False
+) -> InvoiceBlocks:
+    """The blocks of the large invoices in the books, from the `summary` of their lines."""
+
+    def code(probes: DataFrame) -> DataFrame:
+        placed = flag_prepaid(attach_unit_to_few(probes, books.cost_centers), books.listing)
+        return coded_lines(placed, books.mapping)
+
+    return InvoiceBlocks.of(summary, code, across_deliveries)
+
+
+def placed_lines(books: Books, summary: KeySummary | None = None) -> DataFrame:
     """Every line with its `run_date`, `prepaid` flag and `unit_no`; null where there is none.
 
     This is the one join of the lines with a table that grows. A job that needs it more than once
-    stores these rows, or their `sum_by_code`.
+    stores their `sum_by_code` or their `line_outcomes`.
     """
     dated = flag_prepaid(books.lines, books.listing, "left")
-    return attach_unit(dated, books.cost_centers)
+    return attach_unit(dated, books.cost_centers, summary)
 
 
 def sum_by_code(placed: DataFrame) -> DataFrame:
-    """Merge the placed lines that any mapping treats alike, and give their `line_count`."""
+    """Merge the placed lines, or earlier sums of them, that any mapping treats alike.
+
+    Each sum has the `line_count` and the first `row_no` of its lines.
+    """
     keys = [*REQUIRED_VALUES, "prepaid", "run_date", *scope_of(placed), "feed"]
-    return placed.groupBy(*keys).agg(F.count("*").alias("line_count"), *totals("billed_net", "vat"))
+    lines = F.sum("line_count") if "line_count" in placed.columns else F.count("*")
+    return placed.groupBy(*keys).agg(
+        lines.alias("line_count"), F.min("row_no").alias("row_no"), *totals("billed_net", "vat")
+    )
 
 
 def coded_lines(placed: DataFrame, mapping: DataFrame) -> DataFrame:
-    """The placed lines that can be posted, each with its accounts."""
+    """The placed lines that can be posted, each with its `account_key`."""
     needed = ["run_date", "unit_no", "invoice_no", "vat_code", "customer_no"]
-    return attach_accounts(placed.where(all_filled(needed)), mapping)
+    return attach_account_keys(placed.where(all_filled(needed)), mapping)
 
 
 def sum_charges(coded: DataFrame) -> DataFrame:
@@ -83,11 +119,14 @@ def by_account(books: Books) -> DataFrame:
     return sum_charges(coded_lines(placed_lines(books), books.mapping))
 
 
-def with_rejection_reason(placed: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Every placed line once, with the first `reason` why it is not posted; null if it is."""
+def with_rejection_reason(placed: DataFrame, mapping: DataFrame, *per_code: Column) -> DataFrame:
+    """Every placed line once, with the first `reason` why it is not posted; null if it is.
+
+    `per_code` are further aggregates over the mapping rows of the line's code, which it gets too.
+    """
     keys = code_key(mapping)
-    usable = mapping.groupBy(*keys).agg(F.bool_or(is_complete()).alias("usable"))
-    lines = lookup(placed, usable, keys)
+    usable = F.bool_or(is_complete()).alias("usable")
+    lines = lookup(placed, gathered(mapping).groupBy(*keys).agg(usable, *per_code), keys)
 
     reason = F.when(F.isnull("run_date"), "unlisted")
     for column, label in REQUIRED_VALUES.items():

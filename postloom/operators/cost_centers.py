@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.books import scope_of
+from postloom.operators.heavy_keys import KeySummary
 from postloom.operators.joins import lookup
 
 
@@ -14,13 +15,27 @@ def cost_center_map(voucher: DataFrame) -> DataFrame:
     )
 
 
-def attach_unit(lines: DataFrame, cost_centers: DataFrame) -> DataFrame:
-    """Add `unit_no` from a cost-centre map; null if the key is unknown. Null matches null."""
+def attach_unit(
+    lines: DataFrame, cost_centers: DataFrame, summary: KeySummary | None = None
+) -> DataFrame:
+    """Add `unit_no` from a cost-centre map; null if the key is unknown. Null matches null.
+
+    If the map is too large to broadcast, the hot cost centres in the lines' `summary` are salted.
+    """
+    keys = ["cost_center_key", *scope_of(cost_centers)]
+    return lookup(lines, cost_centers.select(*keys, "unit_no"), keys, salt_by=summary or "row_no")
+
+
+def attach_unit_to_few(lines: DataFrame, cost_centers: DataFrame) -> DataFrame:
+    """`attach_unit` for a bounded number of lines. Only their own part of the map is worked out."""
     keys = ["cost_center_key", *scope_of(cost_centers)]
-    return lookup(lines, cost_centers.select(*keys, "unit_no"), keys, salt_by="row_no")
+    wanted = lookup(cost_centers, F.broadcast(lines.select(*keys)), keys, "left_semi")
+    return lookup(lines, wanted.select(*keys, "unit_no"), keys)
 
 
-def propose_units(lines: DataFrame, voucher: DataFrame) -> DataFrame:
+def propose_units(
+    lines: DataFrame, voucher: DataFrame, summary: KeySummary | None = None
+) -> DataFrame:
     """Add `proposed_unit` and its `source_snapshot`: the latest so far with a unit for the key.
 
     Both are null if there is none, or if the key is null. The search back in time runs over one row
@@ -38,4 +53,4 @@ def propose_units(lines: DataFrame, voucher: DataFrame) -> DataFrame:
         .where("source IS NULL")
         .select(*keys, "latest.*")
     )
-    return lookup(lines, proposals, keys, salt_by="row_no")
+    return lookup(lines, proposals, keys, salt_by=summary or "row_no")

@@ -5,13 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.operators.partitioning import fits_broadcast, max_rows_per_key
+from postloom.operators.heavy_keys import KeySummary
+from postloom.operators.partitioning import fits_broadcast
 
-# The hottest keys are salted, up to this many. Any other key has a negligible share of the rows.
-MOST_SALTED_KEYS = 10_000
 MOST_SALTS = 100_000
-# A key that is only just hot is seen this often when the keys' sizes are estimated.
-PROBES_PER_HOT_KEY = 1_000
 
 
 def lookup(
@@ -19,7 +16,7 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    salt_by: str | None = None,
+    salt_by: KeySummary | str | None = None,
 ) -> DataFrame:
     """Join on equal keys, null matching null, and keep one copy of the keys.
 
@@ -27,19 +24,22 @@ def lookup(
     otherwise. Null-safe keys give each side a shuffle of its own, even where `table` was just
     grouped by the same keys, which is what lets adaptive execution split a hot key's partition.
 
-    With `salt_by`, a column that varies within a key, such a shuffle spreads hot keys by itself:
-    their rows are dealt out over as many salts as their number calls for, and only their own table
-    rows are copied to each salt. Finding the hot keys takes one more pass over the key columns.
+    With `salt_by`, such a shuffle spreads hot keys by itself: their rows are dealt out over as many
+    salts as their number calls for, and only their own table rows are copied to each salt. Pass the
+    `KeySummary` of the input that the rows come from, and finding those keys costs no pass over the
+    rows. The name of a column that varies within a key makes a summary for this join alone.
     """
     if salt_by is None or fits_broadcast(table):
         return _null_safe_join(rows, table, keys, how)
-    hot_keys = F.broadcast(_hot_keys(rows, keys, salt_by))
+    summary = KeySummary(rows, salt_by) if isinstance(salt_by, str) else salt_by
+    salts = f"least(ceil(key_rows / {summary.limit}), {MOST_SALTS}) AS salts"
+    hot_keys = F.broadcast(summary.heavy_keys(keys).selectExpr(*keys, salts))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         with_salts = _null_safe_join(side, hot_keys, keys, "left")
         return with_salts.withColumn("salt", F.expr(salt)).drop("salts")
 
-    dealt_out = salted(rows, f"pmod(xxhash64({salt_by}), coalesce(salts, 1))")
+    dealt_out = salted(rows, f"pmod(xxhash64({summary.salt_by}), coalesce(salts, 1))")
     copied = salted(table, "explode(sequence(0, coalesce(salts, 1) - 1))")
     return _null_safe_join(dealt_out, copied, [*keys, "salt"], how).drop("salt")
 
@@ -48,22 +48,3 @@ def _null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     matched = {key: f"_matched_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in matched.items()))
     return rows.join(table.withColumnsRenamed(matched), condition, how).drop(*matched.values())
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
-    """At most `MOST_SALTED_KEYS` rows: the hottest keys, each with the `salts` that it needs.
-
-    Sizes are estimated from a fixed share of the rows. They only decide how a join is spread over
-    tasks; every row is joined, whether or not its key is listed here.
-    """
-    limit = max_rows_per_key(rows)
-    rows_per_probe = max(limit // PROBES_PER_HOT_KEY, 1)
-    needed = F.ceil(F.count("*") * rows_per_probe / limit)
-    return (
-        rows.where(F.hash(salt_by) % rows_per_probe == 0)
-        .groupBy(*keys)
-        .agg(F.least(needed, F.lit(MOST_SALTS)).alias("salts"))
-        .where("salts > 1")
-        .orderBy(F.desc("salts"), *keys)
-        .limit(MOST_SALTED_KEYS)
-    )

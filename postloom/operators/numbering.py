@@ -1,116 +1,79 @@
 """Put each invoice's charges in order, without giving a large invoice to a single task."""
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postloom.books import invoice_key
-from postloom.feeds import FEEDS, Feed
+from postloom.operators.invoice_blocks import InvoiceBlocks, delivery_key, line_order
 from postloom.operators.joins import lookup
-from postloom.operators.ordering import in_range_blocks
-from postloom.operators.partitioning import max_rows_per_key
-from postloom.storage import materialize
 
-Step = Callable[[DataFrame], DataFrame]
+INVOICE_FIGURES = ("first_customer", "charge_rows", "residual")
 
 
-def line_order() -> Column:
-    """A sort key that puts an invoice's charges in posting order, prepaid before current ones."""
+def number_lines(charges: DataFrame, blocks: InvoiceBlocks) -> DataFrame:
+    """Add `line_no` and the `INVOICE_FIGURES` to charges with a `net`.
 
-    def order_of(feed: Feed) -> str:
-        terms = ["NOT prepaid" if name == "prepaid" else name for name in feed.line_order]
-        return f"IF(feed = '{feed.name}', struct({', '.join(terms)}), NULL)"
-
-    return F.expr(f"struct({', '.join(map(order_of, FEEDS))})")
-
-
-def collective_invoices(rows: DataFrame) -> DataFrame:
-    """The invoices that have, in all their deliveries together, too many rows for one task."""
-    sizes = rows.where("invoice_no IS NOT NULL").groupBy(*_number_key(rows)).count()
-    return sizes.where(F.col("count") > max_rows_per_key(rows)).drop("count")
-
-
-def by_invoice_size(rows: DataFrame, ordinary: Step, collective: Step) -> DataFrame:
-    """Send the rows of ordinary and of collective invoices through different steps.
-
-    Both steps must give the same result. `ordinary` may give each invoice to one task, and
-    `collective` may not. The rows are computed once and stored, and any number of invoices may be
-    collective; only their own rows take that step.
+    One window on invoice and block numbers all charges, an ordinary invoice being a single block.
+    If `blocks` takes all deliveries of an invoice together, only the last of them is kept.
     """
-    rows = materialize(rows)
-    large = collective_invoices(rows)
-    if large.isEmpty():
-        return ordinary(rows)
-    split = partial(lookup, rows, materialize(large), _number_key(rows), salt_by="unit_no")
-    return ordinary(split("left_anti")).unionByName(collective(split("left_semi")))
+    if blocks.cuts is None:
+        numbered = _number(charges, blocks.keys)
+    else:
+        numbered = _number(blocks.assign(charges), [*blocks.keys, "block"])
+        numbered = _across_blocks(numbered, blocks.assign(charges, "inner"), blocks.keys)
+    return numbered.withColumn("line_no", F.expr("int(rows_before + 1)")).drop("rows_before")
 
 
-def number_lines(charges: DataFrame, latest_only: bool = False) -> DataFrame:
-    """Add `line_no`, `first_customer`, `charge_rows` and `residual` to charges with a `net`.
+def _number(charges: DataFrame, together: Sequence[str]) -> DataFrame:
+    """Place each charge as a part of its own. The sort key is built after the shuffle.
 
-    With `latest_only`, an invoice that several snapshots hold is kept only from the last of them.
+    That shuffle ignores `feed`: a window leaves out a constant column, and would shuffle again.
     """
-    return by_invoice_size(
-        charges,
-        ordinary=lambda some: _number_whole(some, latest_only),
-        collective=lambda some: _number_in_blocks(some, latest_only),
-    )
-
-
-def per_invoice(rows: DataFrame) -> WindowSpec:
-    """A window over one delivery of one invoice, for rows that are known to fit one task."""
-    return Window.partitionBy(*_delivery_key(rows))
-
-
-def _number_whole(charges: DataFrame, latest_only: bool) -> DataFrame:
-    """Number each invoice in one window, in which every charge is a part of its own.
-
-    The sort key repeats all account texts, so it is built only once the rows have been shuffled.
-    """
-    together = _number_key(charges) if latest_only else _delivery_key(charges)
-    parts = charges.repartition(*together).withColumns(
+    parts = charges.repartition(*(name for name in together if name != "feed")).withColumns(
         {
             "line_order": line_order(),
             "part_rows": F.lit(1),
             "part_residual": F.expr("billed_net - net"),
         }
     )
-    placed = _place(parts, "line_order", latest_only)
-    line_no = F.expr("CAST(rows_before + 1 AS int)")
-    return placed.withColumn("line_no", line_no).drop("line_order", "rows_before")
+    return _place(parts, together, "line_order").drop("line_order")
 
 
-def _number_in_blocks(charges: DataFrame, latest_only: bool) -> DataFrame:
-    """Number within even blocks cut along the line order, then add each block's offset.
+def _across_blocks(numbered: DataFrame, cut: DataFrame, invoice: Sequence[str]) -> DataFrame:
+    """Turn the figures of each block of the `cut` invoices into those of its whole invoice.
 
-    Only one summary row per block is compared across the invoice. The window leaves the rows sorted
-    by block, so a merge join takes the offsets to them without moving them again.
+    The blocks are summed up from the shuffle that summed the charges, so nothing is stored or read
+    again. What is broadcast has one row per block, and the number of cuts is bounded.
     """
-    invoice = _delivery_key(charges)
-    block = [*invoice, "block"]
-    rows = in_range_blocks(charges, [*invoice, line_order()]).withColumn("line_order", line_order())
-    parts = rows.groupBy(*block).agg(
+    block = [*delivery_key(cut), "block"]
+    parts = cut.groupBy(*block).agg(
         F.count("*").alias("part_rows"),
         F.expr("sum(billed_net - net) AS part_residual"),
-        F.min_by("customer_no", "line_order").alias("customer_no"),
+        F.min_by("customer_no", line_order()).alias("customer_no"),
     )
-    in_block = Window.partitionBy(*block).orderBy("line_order")
+    whole = F.struct("rows_before", *INVOICE_FIGURES).alias("whole")
+    offsets = _place(parts, invoice, "block").select(*block, whole)
+    figures = {name: F.coalesce(f"whole.{name}", name) for name in INVOICE_FIGURES}
+    figures["rows_before"] = F.expr("rows_before + coalesce(whole.rows_before, 0)")
     return (
-        rows.withColumn("line_no", F.row_number().over(in_block))
-        .join(_place(parts, "block", latest_only).drop("customer_no").hint("merge"), block)
-        .withColumn("line_no", F.expr("CAST(rows_before + line_no AS int)"))
-        .drop("block", "line_order", "rows_before")
+        lookup(numbered, F.broadcast(offsets), block)
+        .where("block IS NULL OR whole IS NOT NULL")
+        .withColumns(figures)
+        .drop("block", "whole")
     )
 
 
-def _place(parts: DataFrame, order: str, latest_only: bool) -> DataFrame:
-    """Tell each part of an invoice how many rows come before it, and the invoice's own figures."""
-    if latest_only:
-        last = F.max("snapshot").over(Window.partitionBy(*_number_key(parts)))
-        parts = parts.withColumn("last", last).where("snapshot = last").drop("last")
-    in_order = per_invoice(parts).orderBy(order)
+def _place(parts: DataFrame, together: Sequence[str], order: str) -> DataFrame:
+    """Tell each part how many rows come before it in its group, and the group's own figures.
+
+    A group that spans snapshots keeps only the parts of its last one.
+    """
+    group = Window.partitionBy(*together)
+    if "snapshot" not in together:
+        parts = parts.withColumn("last", F.max("snapshot").over(group))
+        parts = parts.where("snapshot = last").drop("last")
+    in_order = group.orderBy(order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return parts.withColumns(
@@ -121,13 +84,3 @@ def _place(parts: DataFrame, order: str, latest_only: bool) -> DataFrame:
             "residual": F.sum("part_residual").over(whole),
         }
     ).drop("part_rows", "part_residual")
-
-
-def _delivery_key(rows: DataFrame) -> list[str]:
-    """The `invoice_key` with the invoice number first, as Spark sorts fastest on its first key."""
-    return invoice_key(rows)[::-1]
-
-
-def _number_key(rows: DataFrame) -> list[str]:
-    """The columns that identify an invoice through all its deliveries."""
-    return [name for name in _delivery_key(rows) if name != "snapshot"]

@@ -36,6 +36,11 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
+def gathered(table: DataFrame) -> DataFrame:
+    """The table in one partition if it fits a broadcast, so that grouping it needs no shuffle."""
+    return table.coalesce(1) if not table.isStreaming and fits_broadcast(table) else table
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows by their keys over all cores.
 

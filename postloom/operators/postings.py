@@ -1,6 +1,9 @@
 """Turn summed charges into numbered postings that add up to each invoice's billed net."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.books import Books, invoice_key
@@ -13,8 +16,18 @@ from postloom.functions.amounts import (
 )
 from postloom.functions.labels import balancing_segment, line_comment, rounding_comment
 from postloom.functions.periods import accrual_fields
-from postloom.operators.charges import by_account
-from postloom.operators.numbering import line_order, number_lines
+from postloom.operators.accounts import attach_accounts, with_account_keys
+from postloom.operators.charges import (
+    coded_lines,
+    cut_invoices,
+    placed_lines,
+    sum_charges,
+    summarize_lines,
+)
+from postloom.operators.heavy_keys import KeySummary
+from postloom.operators.invoice_blocks import InvoiceBlocks, line_order
+from postloom.operators.numbering import number_lines
+from postloom.operators.partitioning import gathered
 from postloom.rules import DEFAULT_RULES, PostingRules
 
 # The columns of a posting that follow those which identify its invoice.
@@ -101,17 +114,39 @@ def append_rounding_lines(lines: DataFrame, rules: PostingRules = DEFAULT_RULES)
     )
 
 
-def balance(charges: DataFrame, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
+def balance(
+    charges: DataFrame,
+    mapping: DataFrame,
+    blocks: InvoiceBlocks,
+    rules: PostingRules = DEFAULT_RULES,
+) -> DataFrame:
     """The postings for summed charges, which must include all charges of each of their invoices."""
-    numbered = number_lines(with_net(charges, rules))
+    numbered = _numbered(charges, mapping, blocks, rules)
     return append_rounding_lines(numbered, rules).drop(*REPORT_COLUMNS)
 
 
+def post_placed(
+    placed: DataFrame, mapping: DataFrame, rules: PostingRules = DEFAULT_RULES
+) -> DataFrame:
+    """The postings for a stored table of placed lines, or of their `sum_by_code`."""
+    mapping = with_account_keys(mapping)
+    code = partial(coded_lines, mapping=mapping)
+    blocks = InvoiceBlocks.of(KeySummary(gathered(placed), "row_no"), code)
+    return balance(sum_charges(code(placed)), mapping, blocks, rules)
+
+
 def numbered_charges(
     books: Books, rules: PostingRules = DEFAULT_RULES, latest_only: bool = False
 ) -> DataFrame:
-    """The charges in the books, each with its `net` and its place in its invoice."""
-    return number_lines(with_net(by_account(books), rules), latest_only)
+    """The charges in the books, each with its accounts, its `net` and its place in its invoice.
+
+    The lines are read twice, first their key columns for the summary, and no charge is stored. With
+    `latest_only`, an invoice that several snapshots hold is kept only from the last of them.
+    """
+    books = replace(books, mapping=with_account_keys(books.mapping))
+    summary = summarize_lines(books.lines)
+    charges = sum_charges(coded_lines(placed_lines(books, summary), books.mapping))
+    return _numbered(charges, books.mapping, cut_invoices(books, summary, latest_only), rules)
 
 
 def entries(books: Books, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
@@ -131,11 +166,32 @@ def post(books: Books, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
 
 def residual_warnings(postings: DataFrame, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
     """The invoices among finished postings whose rounding line is too large to be rounding."""
-    is_rounding = (
+    return postings.where(_is_large_rounding_line(rules)).selectExpr(
+        *invoice_key(postings), "segment", "unit_no", "net AS residual"
+    )
+
+
+def control_totals(rules: PostingRules = DEFAULT_RULES) -> dict[str, Column]:
+    """The figures by which finished postings are checked, as aggregates by name."""
+    return {
+        "posting_rows": F.count("*"),
+        "invoices": F.expr("count_if(line_no = 1)"),
+        "large_residuals": F.count_if(_is_large_rounding_line(rules)),
+        "net": total("net"),
+        "vat": total("vat"),
+    }
+
+
+def _numbered(
+    charges: DataFrame, mapping: DataFrame, blocks: InvoiceBlocks, rules: PostingRules
+) -> DataFrame:
+    return attach_accounts(number_lines(with_net(charges, rules), blocks), mapping)
+
+
+def _is_large_rounding_line(rules: PostingRules) -> Column:
+    return (
         (F.col("account") == rules.rounding_account)
         & (F.col("process") == rules.rounding_process)
         & F.col("comment").endswith(rules.rounding_text)
-    )
-    return postings.where(is_rounding & is_large_residual("net", rules)).selectExpr(
-        *invoice_key(postings), "segment", "unit_no", "net AS residual"
+        & is_large_residual("net", rules)
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postloom.feeds import LEASE, PASS_ON, in_feed
 from postloom.functions.amounts import or_zero, totals
+from postloom.operators.charges import summarize_lines
 from postloom.operators.cost_centers import attach_unit, propose_units
 from postloom.operators.joins import lookup
 from postloom.sources.tables import Tables
@@ -59,9 +60,10 @@ def missing_unit_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
     """Propose a unit for each line without one, from the latest voucher that knew its key."""
     tables = Tables(spark, input_dir)
     keyed_lines = tables.all_lines().where("cost_center_key IS NOT NULL")
+    summary = summarize_lines(keyed_lines)
     orphans = materialize(
-        attach_unit(keyed_lines, tables.cost_centers())
+        attach_unit(keyed_lines, tables.cost_centers(), summary)
         .where("unit_no IS NULL")
         .select("snapshot", "feed", "row_no", "cost_center_key", "billed_net")
     )
-    return propose_units(orphans, tables.voucher())
+    return propose_units(orphans, tables.voucher(), summary)

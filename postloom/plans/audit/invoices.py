@@ -1,24 +1,27 @@
 """Follow each invoice from what was billed to what was posted."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postloom.feeds import LEASE, PASS_ON, in_feed
 from postloom.functions.amounts import is_large_residual, or_zero, total, totals
 from postloom.functions.labels import balancing_segment
-from postloom.operators.accounts import TARGET_COLUMNS
+from postloom.operators.accounts import with_account_keys
 from postloom.operators.charges import (
     by_account,
     charge_key,
     coded_lines,
+    cut_invoices,
     placed_lines,
     rejected,
     sum_by_code,
     sum_charges,
+    summarize_lines,
     with_rejection_reason,
 )
+from postloom.operators.invoice_blocks import line_order
 from postloom.operators.joins import lookup
-from postloom.operators.numbering import by_invoice_size, line_order, number_lines, per_invoice
+from postloom.operators.numbering import number_lines
 from postloom.operators.postings import residuals, with_net
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.sinks.editions import new_edition
@@ -80,23 +83,33 @@ def invoice_reconciliation(
 
 
 def posting_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Link each invoice line to every posting line that includes it, and say how many `times`."""
+    """Link each invoice line to every posting line that includes it, and say how many `times`.
+
+    The lines of an ordinary invoice are ranked in one window. Those of a large one may all belong
+    to a single charge, so they are joined with their numbered charges instead.
+    """
     books = Tables(spark, input_dir).books()
-    target = ["feed", "charge_code", *TARGET_COLUMNS]
-    targets = books.mapping.groupBy(*target).agg(F.count("*").alias("times"))
-    coded = coded_lines(placed_lines(books), targets)
+    summary = summarize_lines(books.lines)
+    blocks = cut_invoices(books, summary)
+    target = ["feed", "charge_code", "account_key", "account"]
+    targets = with_account_keys(books.mapping).groupBy(*target).agg(F.count("*").alias("times"))
+    coded = coded_lines(placed_lines(books, summary), targets)
     key = charge_key(coded)
-
-    def by_ranking(lines: DataFrame) -> DataFrame:
-        in_order = per_invoice(lines).orderBy(line_order())
-        return lines.withColumn("line_no", F.dense_rank().over(in_order))
-
-    def by_joining(lines: DataFrame) -> DataFrame:
-        charges = number_lines(with_net(sum_charges(lines))).select(*key, "line_no")
-        return lookup(lines, charges, key, salt_by="row_no")
-
-    needed = coded.select(*key, "row_no", "vehicle", "billed_net", "vat", "times")
-    return by_invoice_size(needed, ordinary=by_ranking, collective=by_joining).selectExpr(
+    lines = coded.select(*key, "account", "row_no", "vehicle", "billed_net", "vat", "times")
+
+    rank = F.dense_rank().over(Window.partitionBy(*blocks.keys).orderBy(line_order()))
+    if blocks.cuts is None:
+        numbered = lines.withColumn("line_no", rank)
+    else:
+        lines = materialize(lines)
+        large = lookup(lines, blocks.cuts, blocks.keys, "left_semi")
+        charges = number_lines(with_net(sum_charges(large)), blocks).select(*key, "line_no")
+        numbered = (
+            lookup(lines, blocks.cuts, blocks.keys, "left_anti")
+            .withColumn("line_no", rank)
+            .unionByName(lookup(large, charges, key, salt_by="row_no"))
+        )
+    return numbered.selectExpr(
         *LINE,
         "line_no",
         "CAST(account AS string) AS account",

@@ -3,16 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postloom.operators.charges import (
-    coded_lines,
-    placed_lines,
-    rejected,
-    sum_charges,
-    with_rejection_reason,
-)
+from postloom.operators.charges import placed_lines, summarize_lines, with_rejection_reason
 from postloom.operators.cost_centers import propose_units
 from postloom.operators.joins import lookup
-from postloom.operators.postings import balance, residuals
+from postloom.operators.outcomes import line_outcomes, split_outcomes
+from postloom.operators.postings import post_placed, residuals
 from postloom.operators.snapshots import DELIVERY
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.sinks.editions import new_edition
@@ -37,8 +32,10 @@ def quarantine_replay(
     tables = Tables(spark, input_dir)
     books = tables.books()
     with new_edition(spark, output_folder(spark, output_dir, "quarantine_replay")) as edition:
-        placed = materialize(placed_lines(books))
-        proposed = propose_units(materialize(rejected(placed, books.mapping)), tables.voucher())
+        summary = summarize_lines(books.lines)
+        outcomes = line_outcomes(placed_lines(books, summary), books.mapping)
+        charges, rejected = split_outcomes(materialize(outcomes.sortWithinPartitions("outcome")))
+        proposed = propose_units(rejected, tables.voucher(), summary)
         recovered = {
             "unit_no": F.expr("IF(reason = 'no_unit', proposed_unit, unit_no)"),
             "source_snapshot": F.expr("IF(reason = 'no_unit', source_snapshot, NULL)"),
@@ -46,10 +43,9 @@ def quarantine_replay(
         retried = proposed.withColumns(recovered).drop("proposed_unit")
         retried = materialize(with_rejection_reason(retried, books.mapping))
         released = retried.where("reason IS NULL").drop("reason")
-        supplements = balance(sum_charges(coded_lines(released, books.mapping)), rules)
-        earlier = residuals(sum_charges(coded_lines(placed, books.mapping)), rules)
+        supplements = post_placed(released, books.mapping, rules)
         return edition.write_all(
-            supplements=_following(supplements, earlier),
+            supplements=_following(supplements, residuals(charges, rules)),
             released=released,
             quarantined=retried.where("reason IS NOT NULL"),
         )["supplements"]

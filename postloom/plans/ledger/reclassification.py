@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postloom.feeds import LEASE
 from postloom.functions.amounts import totals
-from postloom.operators.accounts import amend_mapping
+from postloom.operators.accounts import amend_mapping, attach_accounts, with_account_keys
 from postloom.operators.charges import coded_lines, placed_lines, sum_by_code, sum_charges
 from postloom.operators.postings import residuals, with_net
 from postloom.operators.projections import as_stored
@@ -50,11 +50,12 @@ def mapping_change_reclassification(
 
 def _posted_nets(sums: DataFrame, mapping: DataFrame, rules: PostingRules) -> DataFrame:
     """The `CODING` and net of every posting, rounding lines included, without numbering them."""
+    mapping = with_account_keys(mapping)
     charges = sum_charges(coded_lines(sums, mapping))
     own = ["snapshot", "unit_no", "string(account)", "string(process)", "net"]
     rounding = F.lit(rules.rounding_account), F.lit(rules.rounding_process)
     return (
-        with_net(charges, rules)
+        attach_accounts(with_net(charges, rules), mapping)
         .selectExpr(*own)
         .union(residuals(charges, rules).select("snapshot", "unit_no", *rounding, "residual"))
     )

@@ -10,9 +10,10 @@ from postloom.books import Books, scope_of
 from postloom.feeds import LEASE, PASS_ON, Feed
 from postloom.functions.labels import quoted
 from postloom.operators.accounts import faulty_codes, unmapped_codes
+from postloom.operators.partitioning import max_rows_per_key
 from postloom.operators.postings import residual_warnings
 from postloom.rules import PostingRules
-from postloom.sinks.editions import Edition, new_edition
+from postloom.sinks.editions import Draft, new_edition
 from postloom.sources.tables import Tables
 from postloom.storage import output_folder
 
@@ -86,19 +87,22 @@ def require_sound_codes(books: Books, report_dir: str) -> None:
     raise RunRefused(heading, message)
 
 
-def report_residuals(edition: Edition, postings: DataFrame, rules: PostingRules) -> None:
+def report_residuals(edition: Draft, postings: DataFrame, rules: PostingRules) -> None:
     """Store the invoices with a large residual as `warnings`, and name each in `WARNING_TEXT`.
 
-    Their number grows with the input, so tasks write the text and the log only points to it.
+    Their number grows with the input, so tasks write the text and the log only points to it. That
+    number is among the `control_totals` of the stored `postings`, which are not read if it is 0.
     """
-    warnings = edition.write("warnings", residual_warnings(postings, rules))
+    invoices = edition.totals("postings")["large_residuals"]
+    suspects = postings if invoices else postings.limit(0)
+    warnings = edition.write("warnings", residual_warnings(suspects, rules))
     place = F.concat_ws("/", *scope_of(warnings))
     sentence = F.format_string(
         "%s: %s invoice %s has a residual of %s", place, "feed", "invoice_no", "residual"
     )
     text = edition.path(WARNING_TEXT)
-    warnings.select(sentence).hint("rebalance").write.text(text)
-    if invoices := warnings.count():
+    warnings.select(sentence).coalesce(invoices // max_rows_per_key(warnings) + 1).write.text(text)
+    if invoices:
         log.warning("%d invoice(s) have a large residual; they are named in %s", invoices, text)
 
 

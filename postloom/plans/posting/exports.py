@@ -1,5 +1,6 @@
 """Hand the last workbook's postings to the accounting system, as one file per invoice."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from postloom.plans.posting.checks import RunRefused
 from postloom.plans.posting.monthly import end_refused, last_books
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import POSTINGS_SCHEMA, TOTAL
-from postloom.sinks.fixed_paths import handover
+from postloom.sinks.editions import new_edition
 from postloom.sinks.invoice_sheets import (
     as_in_workbooks,
     read_invoice_csv,
@@ -21,12 +22,14 @@ from postloom.sinks.invoice_sheets import (
     write_invoice_workbooks,
 )
 from postloom.sources.tables import Tables
-from postloom.storage import materialize, output_folder
+from postloom.storage import Location, materialize, output_folder
 
 FILE_LIST_SCHEMA = (
     "feed string, invoice_no bigint, path string, data_rows bigint, segment string, "
     f"first_account string, net {TOTAL}, vat {TOTAL}, gross {TOTAL}, rounding_net {TOTAL}"
 )
+# The output folder holds nothing but import files, so the runs' records lie beside it.
+RECORDS = ".runs"
 FEED_FOLDERS = [feed.name for feed in FEEDS]
 NOT_IN_CSV_RESULT = ("snapshot", "tax_code", "accrual_start", "accrual_periods")
 
@@ -49,9 +52,8 @@ def invoice_workbook_export(
     except RunRefused as refusal:
         return end_refused(spark, FILE_LIST_SCHEMA, refusal, strict)
     postings = materialize(post(books, rules))
-    with handover(spark, output_folder(spark, output_dir, "invoice_workbooks")) as files:
-        parts = write_invoice_workbooks(files.staged, postings)
-        files.publish_folders(FEED_FOLDERS)
+    folder = Location(spark, output_folder(spark, output_dir, "invoice_workbooks"))
+    parts = _export(folder, write_invoice_workbooks, postings)
     return _file_list(parts, as_in_workbooks(postings))
 
 
@@ -72,10 +74,17 @@ def invoice_csv_export(
         books = last_books(Tables(spark, input_dir)).dated(run_date)
     except RunRefused as refusal:
         return end_refused(spark, POSTINGS_SCHEMA, refusal, strict).drop(*NOT_IN_CSV_RESULT)
-    with handover(spark, output_folder(spark, output_dir, "invoice_csv")) as files:
-        parts = write_invoice_csv(files.staged, post(books, rules))
-        files.publish_folders(FEED_FOLDERS)
-    return read_invoice_csv(files.output, parts).drop(*NOT_IN_CSV_RESULT)
+    folder = Location(spark, output_folder(spark, output_dir, "invoice_csv"))
+    parts = _export(folder, write_invoice_csv, post(books, rules))
+    return read_invoice_csv(folder, parts).drop(*NOT_IN_CSV_RESULT)
+
+
+def _export(
+    folder: Location, write: Callable[[Location, DataFrame], DataFrame], postings: DataFrame
+) -> DataFrame:
+    """Replace the files of both feeds in one commit, and list the parts of the new ones."""
+    with new_edition(folder.spark, folder.uri + RECORDS, files_dir=folder.uri) as edition:
+        return edition.hand_over(write(edition.staging, postings), FEED_FOLDERS)
 
 
 def _file_list(parts: DataFrame, postings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postloom.feeds import LEASE, PASS_ON, Feed
 from postloom.operators.layout import posting_layout
-from postloom.operators.postings import post
+from postloom.operators.postings import control_totals, post
 from postloom.plans.posting.checks import report_residuals
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.sinks.editions import new_edition
@@ -20,7 +20,8 @@ def lease_postings(
 ) -> DataFrame:
     """Turn all lease lines into balanced postings, accruing the charges for the coming month.
 
-    Publishes the `postings` that it returns, and `warnings` for invoices with a large residual.
+    Publishes the `postings` that it returns, with their control totals, and `warnings` for invoices
+    with a large residual.
     """
     return _post_feed(Tables(spark, input_dir), LEASE, output_dir, rules)
 
@@ -33,7 +34,8 @@ def pass_on_postings(
 ) -> DataFrame:
     """Turn all passed-on outlays, such as fuel and tolls, into balanced postings.
 
-    Publishes the `postings` that it returns, and `warnings` for invoices with a large residual.
+    Publishes the `postings` that it returns, with their control totals, and `warnings` for invoices
+    with a large residual.
     """
     return _post_feed(Tables(spark, input_dir), PASS_ON, output_dir, rules)
 
@@ -50,6 +52,7 @@ def _post_feed(
 ) -> DataFrame:
     folder = output_folder(tables.spark, output_dir, f"{feed.name}_postings")
     with new_edition(tables.spark, folder) as edition:
-        postings = edition.write("postings", post(tables.books([feed]), rules))
+        postings = post(tables.books([feed]), rules)
+        postings = edition.write("postings", postings, totals=control_totals(rules))
         report_residuals(edition, postings, rules)
     return postings

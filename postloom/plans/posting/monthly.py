@@ -3,32 +3,31 @@
 import logging
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.books import Books
 from postloom.feeds import LEASE, PASS_ON, in_feed
-from postloom.operators.charges import coded_lines, placed_lines, rejected, sum_charges
-from postloom.operators.postings import balance
+from postloom.operators.accounts import with_account_keys
+from postloom.operators.charges import cut_invoices, placed_lines, summarize_lines
+from postloom.operators.outcomes import line_outcomes, outcome_columns, split_outcomes
+from postloom.operators.partitioning import gathered
+from postloom.operators.postings import balance, control_totals
 from postloom.operators.snapshots import latest_snapshot, without_lock_files
-from postloom.plans.posting.checks import (
-    WARNING_TEXT,
-    RunRefused,
-    report_residuals,
-    require_sound_codes,
-)
+from postloom.plans.posting.checks import RunRefused, report_residuals, require_sound_codes
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import POSTINGS_SCHEMA
-from postloom.sinks.editions import Edition, new_edition
-from postloom.sinks.fixed_paths import handover
+from postloom.sinks.editions import Draft, new_edition, roll_forward
 from postloom.sinks.invoice_sheets import SHEETS, write_invoice_workbooks
 from postloom.sources.tables import Tables
-from postloom.storage import materialize, no_rows, output_folder
+from postloom.storage import no_rows, output_folder, side_by_side
 
 log = logging.getLogger(__name__)
 
 REFUSALS = "refusals"
+OUTCOMES = "outcomes"
 
 
 def posting_run(
@@ -42,13 +41,13 @@ def posting_run(
 ) -> DataFrame:
     """Check and post the last workbook, replacing the stored postings of both feeds together.
 
-    Publishes `postings`, `cost_centers`, `rejected` and `warnings`, and with `sheets` also one
-    import workbook per invoice in the fixed folder `konteringsark`. `run_date` overrides the date
-    in the listing. A run that finds no workbook or a faulty charge code publishes none of these: it
-    raises `RunRefused` if `strict`, as on the command line, and otherwise logs why and returns no
-    rows. The log names the workbook's invoices that have a large residual.
+    Publishes the tables of `store_run`, and with `sheets` also one import workbook per invoice in
+    the fixed folder `konteringsark`, all in one commit. `run_date` overrides the date in the
+    listing. A run that finds no workbook or a faulty charge code publishes none of these: it raises
+    `RunRefused` if `strict`, as on the command line, and otherwise logs why and returns no rows.
     """
     folder = output_folder(spark, output_dir, "posting_run")
+    roll_forward(spark, folder)
     try:
         books = last_books(Tables(spark, input_dir)).dated(run_date)
         require_sound_codes(books, f"{folder}/{REFUSALS}")
@@ -57,11 +56,8 @@ def posting_run(
     with new_edition(spark, folder) as edition:
         postings = store_run(edition, books, rules)
         if sheets:
-            with handover(spark, folder) as files:
-                write_invoice_workbooks(files.staged / SHEETS, postings)
-                files.publish_folders([SHEETS])
-    for (warning,) in spark.read.text(edition.path(WARNING_TEXT)).toLocalIterator():
-        log.warning("%s", warning)
+            parts = write_invoice_workbooks(edition.staging / SHEETS, postings)
+            edition.hand_over(parts.withColumn("path", F.expr(f"'{SHEETS}/' || path")), [SHEETS])
     return postings
 
 
@@ -101,7 +97,7 @@ def snapshot_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def last_snapshot(tables: Tables) -> str:
     """The name of the workbook to post. Raises `RunRefused` if there is none."""
-    last = latest_snapshot(tables.listing()).first()
+    last = latest_snapshot(gathered(tables.listing())).first()
     if last is None:
         raise RunRefused(f"no input file is listed in {tables.folder}")
     return last.snapshot
@@ -112,18 +108,33 @@ def last_books(tables: Tables) -> Books:
     return tables.books().only([last_snapshot(tables)])
 
 
-def store_run(edition: Edition, books: Books, rules: PostingRules) -> DataFrame:
-    """Write one run's tables, and return its stored postings."""
-    books = replace(books, cost_centers=edition.write("cost_centers", books.cost_centers))
-    placed = materialize(placed_lines(books))
-    stored = edition.write_all(
-        postings=balance(sum_charges(coded_lines(placed, books.mapping)), rules),
-        rejected=rejected(placed, books.mapping),
+def store_run(edition: Draft, books: Books, rules: PostingRules) -> DataFrame:
+    """Write one run's tables, and return its stored postings.
+
+    `cost_centers` and `accounts` are the two maps that the run used. One pass over the lines then
+    gives both the `charges`, which name their accounts by `account_key`, and the `rejected` lines.
+    The `postings` and their `warnings` follow from the charges.
+    """
+    summary = summarize_lines(books.lines)
+    books = replace(books, mapping=with_account_keys(books.mapping))
+    cost_centers, accounts, blocks = side_by_side(
+        edition.folder.spark,
+        partial(edition.write, "cost_centers", books.cost_centers),
+        partial(edition.write, "accounts", books.mapping),
+        partial(cut_invoices, books, summary),
     )
-    if lines := stored["rejected"].count():
-        log.warning("%d line(s) could not be posted; see %s", lines, edition.path("rejected"))
-    report_residuals(edition, stored["postings"], rules)
-    return stored["postings"]
+    placed = placed_lines(replace(books, cost_centers=cost_centers), summary)
+    outcomes = line_outcomes(placed, accounts)
+    counted = {"rejected_lines": F.count("reason")}
+    tables = outcome_columns(outcomes)
+    charges, _ = split_outcomes(edition.write_routed(OUTCOMES, outcomes, "outcome", tables, counted))
+    if lines := edition.totals(OUTCOMES)["rejected_lines"]:
+        log.warning("%d line(s) could not be posted; see %s", lines, edition.path(OUTCOMES))
+
+    postings = balance(charges, accounts, blocks, rules)
+    postings = edition.write("postings", postings, totals=control_totals(rules))
+    report_residuals(edition, postings, rules)
+    return postings
 
 
 def end_refused(spark: SparkSession, schema: str, refusal: RunRefused, strict: bool) -> DataFrame:

@@ -15,9 +15,8 @@ from postloom.functions.periods import utc_date
 from postloom.operators.cost_centers import cost_center_map
 from postloom.operators.projections import as_stored
 from postloom.schemas import DELIVERED_SHEETS, LEASE_SHEET, PASS_ON_SHEET, VOUCHER_SHEET, Sheet
-from postloom.sinks.editions import new_edition
+from postloom.sinks.editions import Draft, new_edition
 from postloom.sinks.files import write_files
-from postloom.sinks.fixed_paths import handover
 from postloom.sinks.formats import workbook_format
 from postloom.sources import workbooks
 from postloom.sources.folders import office_files, site_files
@@ -76,14 +75,13 @@ def site_cost_center_maps(
     sound = workbooks.sheet_summary(scan).where(is_sound).select(*workbooks.FILE_KEY)
     maps = cost_center_map(workbooks.sheet_rows(scan, VOUCHER_SHEET))
 
-    folder = output_folder(spark, output_dir, "site_cost_centers")
-    with new_edition(spark, folder) as edition:
+    with new_edition(spark, output_folder(spark, output_dir, "site_cost_centers")) as edition:
         maps = edition.write_all(
             cost_centers=maps.join(sound, "site_id"),
             sites_without_map=files.select("site_id").distinct().join(sound, "site_id", "anti"),
             **workbooks.problems(scan),
         )["cost_centers"]
-        _write_map_workbooks(folder, sound.select("site_id").join(maps, "site_id", "left"))
+        _write_map_workbooks(edition, sound.select("site_id").join(maps, "site_id", "left"))
     return maps
 
 
@@ -132,12 +130,11 @@ def _ingest(
         return edition.write_all(**{table: typed(scan)}, **workbooks.problems(scan))[table]
 
 
-def _write_map_workbooks(output_dir: str, maps: DataFrame) -> None:
+def _write_map_workbooks(edition: Draft, maps: DataFrame) -> None:
     # A map comes from one worksheet, so it fits one window and one worksheet again.
     position = F.row_number().over(Window.partitionBy("site_id").orderBy("row_no"))
     rows = maps.withColumn("position", position)
     workbook = workbook_format(COST_CENTER_SHEET, rows, "position")
     path = F.expr("concat('maps/', site_id, '.xlsx')")
-    with handover(maps.sparkSession, output_dir) as files:
-        parts = write_files(files.staged, rows, path, "position", workbook)
-        files.publish(parts.where("part = 0").select("path"))
+    parts = write_files(edition.staging, rows, path, "position", workbook)
+    edition.hand_over(parts, replaced=parts.where("part = 0").select("path"))

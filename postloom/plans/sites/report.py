@@ -16,11 +16,11 @@ from postloom.operators.postings import residuals
 from postloom.plans.sites.intake import READY, Intake
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import VOUCHER_SHEET
-from postloom.sinks.editions import Edition, new_edition
+from postloom.sinks.editions import Draft, new_edition
 from postloom.sinks.files import write_files
 from postloom.sinks.formats import text_format
 from postloom.sources import workbooks
-from postloom.sources.folders import site_files
+from postloom.sources.folders import site_input
 from postloom.storage import materialize, output_folder
 
 # What a run reads: each kind of sheet, the name that it is reported under, and its feed.
@@ -52,13 +52,13 @@ def site_run_report(
 ) -> DataFrame:
     """Name for each site every missing header, faulty code and large residual of its next run.
 
-    Publishes the returned table as `findings`, and one text `reports/<site>.txt` for every site.
-    Nothing is posted.
+    Publishes the returned table as `findings`, one text `reports/<site>.txt` for every site, and as
+    `stray_entries` whatever lies among the sites' folders without being one. Nothing is posted.
     """
-    files = site_files(spark, input_dir)
+    files, strays = site_input(spark, input_dir)
     with new_edition(spark, output_folder(spark, output_dir, "site_run_report")) as edition:
         intake = Intake.of(files)
-        sites = edition.write("sites", intake.status())
+        sites = edition.write_all(sites=intake.status(), stray_entries=strays)["sites"]
         books = intake.books_of(sites.where(F.col("status") == READY))
         warnings = residuals(by_account(books), rules).where(is_large_residual("residual", rules))
         findings = edition.write("findings", site_findings(intake, warnings))
@@ -92,7 +92,7 @@ def site_findings(intake: Intake, warnings: DataFrame) -> DataFrame:
     return flaws.drop("feed").unionByName(codes).unionByName(invoices, allowMissingColumns=True)
 
 
-def write_reports(edition: Edition, sites: DataFrame, findings: DataFrame) -> DataFrame:
+def write_reports(edition: Draft, sites: DataFrame, findings: DataFrame) -> DataFrame:
     """Write `reports/<site>.txt`, and return each `line` with its `site_id` and `position`.
 
     Subjects are quoted as in JSON, so that each takes one line and blank ones can be seen.

@@ -1,29 +1,43 @@
-"""Replace a job's output in one step.
+"""Replace a job's tables and import files in one commit.
 
-Each run writes a new numbered subfolder of the output folder, an edition, and marks it as published
-once everything is in it. The highest published edition is the job's output. A run that fails or is
-stopped publishes nothing, so readers keep seeing the edition before. Published editions are never
-changed or removed; how long to keep them is for the owner of the folder to decide.
+Each run writes a new numbered subfolder of the output folder, an edition, and ends by storing its
+record there. The highest edition with a `_PUBLISHED` record is the job's output. A run that fails
+or is stopped before its record changes nothing. Published editions are never changed or removed;
+how long to keep them is for the owner of the folder to decide.
+
+A run that also hands over files at fixed paths first stores the same record as `_COMMITTED`. From
+then on it can only go forward, and the next run finishes it if it is stopped:
+
+1. the earlier files are retired, while readers still see the earlier tables;
+2. the record is published, and readers see the new tables;
+3. the new files are placed, and the edition is marked `_DELIVERED`.
+
+So at any moment, every file at a replaced path belongs to the run whose tables are current.
 """
 
+import json
 import logging
 import re
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import cached_property, partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postloom.storage import Location, OwnFolder, read_parts, scratch_scope
+from postloom.sinks.fixed_paths import MANIFEST_SCHEMA, SUPERSEDED, Handover, manifest_of
+from postloom.storage import Location, OwnFolder, observed, read_parts, scratch_scope, side_by_side
 
 log = logging.getLogger(__name__)
 
-PUBLISHED_MARKER = "_PUBLISHED"
+COMMITTED, PUBLISHED, DELIVERED = "_COMMITTED", "_PUBLISHED", "_DELIVERED"
+MANIFEST = "manifest"
 EDITION_NAME = re.compile(r"edition-([0-9]{8})-\w+")
 
+Totals = Mapping[str, Column]
+
 
 @dataclass(frozen=True)
 class Edition:
@@ -35,6 +49,13 @@ class Edition:
     def name(self) -> str:
         return self.folder.name
 
+    @cached_property
+    def record(self) -> dict:
+        """The `totals` of the run's tables, where its `routed` tables lie, and its `staging`."""
+        stored = next((name for name in (PUBLISHED, COMMITTED) if self.has(name)), None)
+        text = stored and (self.folder / stored).read_text()
+        return {"totals": {}, "routed": {}} | json.loads(text or "{}")
+
     def path(self, name: str) -> str:
         """Where a table or a set of files lies."""
         return f"{self.folder.uri}/{name}"
@@ -42,53 +63,129 @@ class Edition:
     def has(self, name: str) -> bool:
         return (self.folder / name).exists()
 
+    def totals(self, table: str) -> dict:
+        """The figures that were taken while a table was written. Amounts are given as text."""
+        return self.record["totals"].get(table, {})
+
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        """A stored table, with the schema in its files unless one is given."""
-        reader = self.folder.spark.read
-        return (reader if schema is None else reader.schema(schema)).parquet(self.path(table))
+        """A stored table, with the schema that it was written with unless one is given."""
+        spark = self.folder.spark
+        if route := self.record["routed"].get(table):
+            parts = [self.path(route["path"])] if self.has(route["path"]) else []
+            return read_parts(spark, schema or StructType.fromJson(route["schema"]), parts)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(self.path(table))
+
 
-    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store rows as a Parquet table, and return the stored rows."""
-        rows.write.parquet(self.path(table), partitionBy=list(partition_by) or None)
+@dataclass(frozen=True)
+class Draft(Edition):
+    """An edition that is being written. Its files will go to fixed paths under `files_dir`."""
+
+    files_dir: Location
+    undo: ExitStack
+
+    def write(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        totals: Totals | None = None,
+    ) -> DataFrame:
+        """Store rows as a Parquet table, and return the stored rows.
+
+        The aggregates in `totals` are taken by the writing tasks, so they cost no job of their own.
+        """
+        watched, observation = observed(rows, **totals) if totals else (rows, None)
+        watched.write.parquet(self.path(table), partitionBy=list(partition_by) or None)
+        if observation is not None:
+            self.record["totals"][table] = json.loads(json.dumps(observation.get, default=str))
         stored = self.read(table, rows.schema)
         return stored.selectExpr(*rows.columns) if partition_by else stored
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Store tables that do not depend on each other side by side, as concurrent Spark jobs."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            in_job = inheritable_thread_target(self.folder.spark)
-            writes = {t: pool.submit(in_job(self.write), t, rows) for t, rows in tables.items()}
-        return {table: write.result() for table, write in writes.items()}
+        writes = (partial(self.write, *table) for table in tables.items())
+        return dict(zip(tables, side_by_side(self.folder.spark, *writes)))
+
+    def write_routed(
+        self,
+        name: str,
+        rows: DataFrame,
+        by: str,
+        tables: Mapping[str, Sequence[str]],
+        totals: Totals | None = None,
+    ) -> DataFrame:
+        """Store several tables in one pass, and return all the stored rows.
+
+        The column `by` names each row's table, and `tables` lists the columns of each. A table lies
+        in `<name>/<by>=<table>`, and `read` finds it by its own name, also if it has no rows.
+        """
+        stored = self.write(name, rows, [by], totals)
+        for table, columns in tables.items():
+            schema = StructType([stored.schema[column] for column in columns]).jsonValue()
+            self.record["routed"][table] = {"path": f"{name}/{by}={table}", "schema": schema}
+        return stored
+
+    @cached_property
+    def staging(self) -> OwnFolder:
+        """Where to write the files for `hand_over`, under the paths that they are to have."""
+        beside = self.files_dir
+        folder = OwnFolder(beside.spark, beside.parent.uri, f"{beside.name}.staging")
+        self.undo.callback(folder.discard)
+        return folder
+
+    def hand_over(self, parts: DataFrame, replaced: DataFrame | Sequence[str]) -> DataFrame:
+        """Have the commit put staged files in the place of all that lies at the `replaced` paths.
+
+        `parts` lists the files as `write_files` does, and is returned as stored in the manifest.
+        Each file must lie at or under a replaced path; a folder that gets no file is left empty.
+        """
+        manifest = self.write(MANIFEST, manifest_of(parts, replaced), totals={"paths": F.count("*")})
+        self.record["staging"] = self.staging.name
+        return manifest.dropna(subset="part")
 
 
 @contextmanager
 def new_edition(
-    spark: SparkSession, output_dir: str, stamp: str | None = None
-) -> Iterator[Edition]:
-    """Open the next edition, and publish it if the block ends without an error.
+    spark: SparkSession, output_dir: str, stamp: str | None = None, files_dir: str | None = None
+) -> Iterator[Draft]:
+    """Open the next edition, and commit it if the block ends without an error.
 
-    A `stamp` names the piece of work, so that `is_done` can tell when it is offered again. Scratch
-    tables that are made within the block are released at its end.
+    A `stamp` names the piece of work, so that `is_done` can tell when it is offered again. Files are
+    handed over to `files_dir`, by default the output folder itself. Scratch tables that are made
+    within the block are released at its end. Runs on one output folder must not overlap.
     """
+    roll_forward(spark, output_dir, files_dir)
     numbers = [int(name[1]) for name in _edition_names(Location(spark, output_dir))]
-    folder = OwnFolder(spark, output_dir, f"edition-{max(numbers, default=0) + 1:08d}")
-    try:
+    with ExitStack() as undo:
+        folder = OwnFolder(spark, output_dir, f"edition-{max(numbers, default=0) + 1:08d}")
+        undo.callback(folder.discard)
+        draft = Draft(folder, Location(spark, files_dir or output_dir), undo)
+        record = draft.record
         with scratch_scope():
-            yield Edition(folder)
+            yield draft
         if stamp is not None:
             (folder / f"_{stamp}").touch()
-    except BaseException:
-        folder.discard()
-        raise
-    (folder / PUBLISHED_MARKER).touch()
+        has_files = "staging" in record
+        (folder / (COMMITTED if has_files else PUBLISHED)).write_whole(json.dumps(record))
+        undo.pop_all()
+    if has_files:
+        _deliver(draft, draft.files_dir)
+        draft.staging.discard()
     log.info("published %s", folder.uri)
 
 
+def roll_forward(spark: SparkSession, output_dir: str, files_dir: str | None = None) -> None:
+    """Finish the last run, if it was stopped between its commit and the delivery of its files."""
+    ended = (e for e in _editions(spark, output_dir) if e.has(PUBLISHED) or e.has(COMMITTED))
+    last = next(ended, None)
+    if last is not None and last.has(COMMITTED) and not last.has(DELIVERED):
+        log.warning("finishing the stopped run %s", last.folder.uri)
+        _deliver(last, Location(spark, files_dir or output_dir))
+
+
 def published_editions(spark: SparkSession, output_dir: str) -> Iterator[Edition]:
     """The published editions, newest first."""
-    root = Location(spark, output_dir)
-    editions = (Edition(root / name[0]) for name in reversed(_edition_names(root)))
-    return (edition for edition in editions if edition.has(PUBLISHED_MARKER))
+    return (edition for edition in _editions(spark, output_dir) if edition.has(PUBLISHED))
 
 
 def current_edition(spark: SparkSession, output_dir: str) -> Edition | None:
@@ -110,5 +207,32 @@ def read_appended(
     return read_parts(spark, schema, paths)
 
 
+def _deliver(edition: Edition, files_dir: Location) -> None:
+    """Take a committed edition through whichever steps it has not finished."""
+    handover = _handover(edition, files_dir)
+    if not edition.has(PUBLISHED):
+        earlier = current_edition(files_dir.spark, edition.folder.parent.uri)
+        known = _handover(earlier, files_dir) if earlier and earlier.has(COMMITTED) else None
+        handover.retire(fence=edition.path(PUBLISHED), earlier=known)
+        (edition.folder / PUBLISHED).write_whole(json.dumps(edition.record))
+    handover.place()
+    (edition.folder / DELIVERED).touch()
+
+
+def _handover(edition: Edition, files_dir: Location) -> Handover:
+    return Handover(
+        manifest=edition.read(MANIFEST, MANIFEST_SCHEMA),
+        size=edition.totals(MANIFEST)["paths"],
+        staging=f"{files_dir.parent.uri}/{edition.record['staging']}",
+        output=files_dir.uri,
+        archive=f"{files_dir.uri}{SUPERSEDED}/{edition.name}",
+    )
+
+
+def _editions(spark: SparkSession, output_dir: str) -> Iterator[Edition]:
+    root = Location(spark, output_dir)
+    return (Edition(root / name[0]) for name in reversed(_edition_names(root)))
+
+
 def _edition_names(root: Location) -> list[re.Match]:
     return [name for name in map(EDITION_NAME.fullmatch, root.entries()) if name]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from postloom.operators.partitioning import spread
-from postloom.storage import Location, OwnFolder, materialize, python_file_system
+from postloom.storage import Location, OwnFolder, materialize, observed, python_file_system
 
 WRITE_BUFFER_BYTES = 1 << 16
 WRITTEN = pa.struct(
@@ -55,7 +55,7 @@ def write_files(
     compressed in parts by many tasks, and only the finished bytes are put together by one. A file
     gets its name when it is complete, so a lost or repeated task leaves no partial file.
     """
-    drafts = OwnFolder(rows.sparkSession, folder.parent.uri, "_drafts")
+    drafts = OwnFolder(rows.sparkSession, folder.uri, "_drafts")
     folders = (drafts.uri, folder.uri)
     part_rows, write, join = form.part_rows, form.write, form.join
 
@@ -83,16 +83,17 @@ def write_files(
             yield pa.record_batch({"path": [file]})
 
     placed = rows.withColumns({"path": path, "part": F.expr(f"({position} - 1) DIV {part_rows}")})
-    parts = materialize(
+    parts, seen = observed(
         spread(placed, "path", "part")
         .sortWithinPartitions("path", position)
         .select("path", "part", form.record.alias("record"))
-        .mapInArrow(write_parts, from_arrow_type(WRITTEN))
+        .mapInArrow(write_parts, from_arrow_type(WRITTEN)),
+        pieces=F.count("piece"),
     )
-    pieces = parts.where("piece IS NOT NULL")
-    if not pieces.isEmpty():
-        in_order = spread(pieces, "path").sortWithinPartitions("path", "part")
-        in_order.mapInArrow(join_parts, "path string").count()
+    parts = materialize(parts)
+    if seen.get["pieces"]:
+        pieces = spread(parts.where("piece IS NOT NULL"), "path")
+        pieces.sortWithinPartitions("path", "part").mapInArrow(join_parts, "path string").count()
     drafts.discard()
     return parts.drop("piece")
 

@@ -1,89 +1,117 @@
 """Files that another system picks up from paths that never change.
 
-They are written in a staging folder beside the output folder, and are renamed into place once all
-are complete. Whatever an earlier run left at such a path is kept: it moves to
-`<output folder>.superseded/<time>-<run>/`, where no importer looks and nothing is ever deleted. The
-file system must be able to rename folders.
+A run writes them in a staging folder beside the output folder, and lists them in a manifest. Tasks
+then move them one by one, so no folder is ever renamed, which object stores cannot do. First all
+earlier files are retired, and only then are the new ones placed, so files of two runs never lie
+side by side. Each step can be repeated after a stop, and then moves only what is left.
+
+Retired files are kept in `<output folder>.superseded/<run>/`, where no importer looks and nothing
+is ever deleted.
 """
 
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from postloom.storage import Location, OwnFolder, python_file_system
+from postloom.listing import entries
+from postloom.operators.joins import lookup
+from postloom.storage import python_file_system
 
 SUPERSEDED = ".superseded"
+# The manifest lists the parts of the staged files as `write_files` does. A row without a part names
+# a file or folder whose earlier content is to be retired.
+MANIFEST_SCHEMA = "path string, part bigint, records bigint, bytes bigint"
+IS_STAGED, IS_REPLACED = "part = 0", "part IS NULL"
+PATHS_PER_TASK = 2_000
 
 
-@dataclass(frozen=True)
-class Handover:
-    """Files written under `staged` take the same relative path under `output`.
-
-    Paths are given as a list, or as a table of one column if their number grows with the data.
-    """
-
-    staged: Location
-    output: Location
-
-    def publish_folders(self, paths: DataFrame | Sequence[str]) -> None:
-        """Like `publish`; a folder for which no file was written is published empty."""
-        _for_each(paths, lambda files, folder: files.create_dir(folder), self.staged.uri)
-        self.publish(paths)
-
-    def publish(self, paths: DataFrame | Sequence[str]) -> None:
-        """Put each staged path, a file or a whole folder, in the place of the one before it."""
-        run = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:12]}"
-        archive = f"{self.output.uri}{SUPERSEDED}/{run}"
-        _for_each(paths, _swap, self.staged.uri, self.output.uri, archive)
-
-
-@contextmanager
-def handover(spark: SparkSession, output_dir: str) -> Iterator[Handover]:
-    """Open a staging folder for `output_dir`. It is discarded however the block ends."""
-    output = Location(spark, output_dir)
-    staging = OwnFolder(spark, output.parent.uri, f"{output.name}.staging")
-    try:
-        yield Handover(staging / "files", output)
-    finally:
-        staging.discard()
-
-
-def _for_each(paths: DataFrame | Sequence[str], action: Callable[..., None], *uris: str) -> None:
-    """Call `action` with the file system and each path under each folder; a table's in tasks."""
+def manifest_of(parts: DataFrame, replaced: DataFrame | Sequence[str]) -> DataFrame:
+    """The manifest for staged files, and a table or list of the paths that they replace."""
+    if not isinstance(replaced, DataFrame):
+        replaced = parts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(replaced)))
+    return parts.unionByName(replaced.toDF("path"), allowMissingColumns=True)
 
-    def act_on(names: Sequence[str]) -> None:
-        systems, roots = zip(*map(python_file_system, uris))
-        for name in names:
-            action(systems[0], *(f"{root}/{name}" for root in roots))
 
-    def act(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@dataclass(frozen=True)
+class Handover:
+    """The moves of one run. All paths in its `manifest` of `size` rows are relative ones."""
+
+    manifest: DataFrame
+    size: int
+    staging: str
+    output: str
+    archive: str
+
+    def retire(self, fence: str, earlier: "Handover | None" = None) -> None:
+        """Move every file at or under a replaced path to the archive.
+
+        The files of the `earlier` run are known from its manifest, so that many tasks share a large
+        folder and none has to list it. A sweep then finds whatever else is there. Once the file
+        `fence` exists, new files may have arrived, so a straggling task attempt moves nothing more.
+        """
+        replaced = self.manifest.where(IS_REPLACED).select("path")
+        if earlier is not None:
+            ancestors = """explode(transform(sequence(1, size(split(path, '/'))),
+                depth -> substring_index(path, '/', depth))) AS under"""
+            known = earlier.manifest.where(IS_STAGED).selectExpr("path", ancestors)
+            known = lookup(known, replaced.toDF("under"), ["under"], "left_semi", salt_by="path")
+            _move(known, earlier.size, self.output, self.archive, fence=fence)
+        _move(replaced, self.size, self.output, self.archive, _files_under, fence)
+
+    def place(self) -> None:
+        """Move every staged file to its path in the output folder."""
+        _move(self.manifest.where(IS_STAGED), self.size, self.staging, self.output)
+
+
+def _move(
+    paths: DataFrame,
+    at_most: int,
+    source_uri: str,
+    target_uri: str,
+    expand: Callable[[fs.FileSystem, str], Iterable[str]] = lambda _, path: [path],
+    fence: str | None = None,
+) -> None:
+    """Move the files that `expand` gives for each `path`. One that is gone has been moved before."""
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (files, source), (_, target) = map(python_file_system, (source_uri, target_uri))
+        stop = fence and python_file_system(fence)[1]
+        make_folder = cache(files.create_dir)
         for batch in batches:
-            act_on(batch[0].to_pylist())
+            for path in batch["path"].to_pylist():
+                for file in expand(files, f"{source}/{path}"):
+                    if stop and files.get_file_info(stop).is_file:
+                        return
+                    moved = target + file.removeprefix(source)
+                    make_folder(moved.rpartition("/")[0])
+                    _move_unless_gone(files, file, moved)
             yield batch
 
-    if isinstance(paths, DataFrame):
-        paths.mapInArrow(act, paths.schema).write.format("noop").mode("append").save()
-    else:
-        act_on(paths)
+    paths = paths.select("path")
+    if at_most > PATHS_PER_TASK:
+        paths = paths.repartition(-(-at_most // PATHS_PER_TASK), "path")
+    paths.mapInArrow(move, "path string").write.format("noop").mode("append").save()
 
 
-def _swap(files: fs.FileSystem, staged: str, final: str, archived: str) -> None:
-    """A repeated task finds nothing staged any more, and leaves the path alone."""
-
-    def exists(path: str) -> bool:
-        return files.get_file_info(path).type != fs.FileType.NotFound
-
-    def move(source: str, target: str) -> None:
-        files.create_dir(target.rpartition("/")[0])
+def _move_unless_gone(files: fs.FileSystem, source: str, target: str) -> None:
+    try:
         files.move(source, target)
-
-    if exists(staged):
-        if exists(final):
-            move(final, archived)
-        move(staged, final)
+    except OSError:
+        if files.get_file_info(source).type != fs.FileType.NotFound:
+            raise
+
+
+def _files_under(files: fs.FileSystem, path: str) -> Iterator[str]:
+    """The file at `path`, or all files under it. A link inside is moved itself, never followed."""
+    if files.get_file_info(path).is_file:
+        yield path
+    for name, is_folder, is_link in entries(files, path):
+        if is_folder and not is_link:
+            yield from _files_under(files, f"{path}/{name}")
+        else:
+            yield f"{path}/{name}"

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from postloom.operators.joins import lookup
 from postloom.operators.partitioning import measured
-from postloom.operators.snapshots import snapshot_names
 from postloom.sinks.editions import current_edition, is_done, new_edition
 from postloom.storage import no_rows
 
@@ -71,8 +70,9 @@ class KeyedTable:
         contents = self._contents()
         loads, contents["sources"] = contents["loads"], sorted({*contents["sources"], *sources})
         with new_edition(self.spark, self.folder, stamp) as edition:
-            stored = edition.write(CHANGED_ROWS, rows)
-            touched = snapshot_names(stored) if self._has_sections else [WHOLE_TABLE]
+            names = {"sections": F.collect_set("snapshot")} if self._has_sections else {}
+            stored = edition.write(CHANGED_ROWS, rows, totals=names)
+            touched = sorted(edition.totals(CHANGED_ROWS).get("sections", [WHOLE_TABLE]))
             for section in touched:
                 loads.setdefault(section, []).append(f"{edition.name}/{CHANGED_ROWS}")
             if full := [section for section in touched if len(loads[section]) > self.merge_after]:

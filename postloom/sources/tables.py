@@ -9,6 +9,7 @@ from postloom import schemas
 from postloom.books import Books
 from postloom.feeds import FEEDS, LEASE, Feed
 from postloom.operators.cost_centers import cost_center_map
+from postloom.operators.partitioning import gathered
 from postloom.operators.projections import as_lines, as_mapping, project_sheet, stack_feeds
 
 
@@ -37,7 +38,7 @@ class Tables:
 
     def cost_centers(self) -> DataFrame:
         """The cost-centre map of every workbook."""
-        return cost_center_map(self.voucher())
+        return cost_center_map(gathered(self.voucher()))
 
     def lines(self, feed: Feed) -> DataFrame:
         """One feed's invoice lines in every workbook."""

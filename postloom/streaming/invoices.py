@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from postloom.books import Books, invoice_key
 from postloom.functions.amounts import is_large_residual, total, totals, vat_rate
 from postloom.operators.accounts import without_mapping
-from postloom.operators.charges import by_account, coded_lines, placed_lines, sum_charges
+from postloom.operators.charges import REQUIRED_VALUES, placed_lines, sum_by_code
 from postloom.operators.joins import lookup
-from postloom.operators.postings import balance
-from postloom.operators.snapshots import snapshot_names
+from postloom.operators.postings import post_placed
+from postloom.operators.projections import all_filled
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import POSTINGS_SCHEMA, TOTAL
 from postloom.sinks.keyed_table import KeyedTable
-from postloom.storage import materialize
+from postloom.storage import materialize, observed
 from postloom.streaming.batches import catch_up, keep_table
 
 
@@ -23,23 +23,24 @@ def keep_postings(books: Books, output_dir: str, rules: PostingRules = DEFAULT_R
     """Keep the table `postings` balanced for books whose `lines` are a stream.
 
     A late line can change its invoice's sums, numbering, segment and rounding line. So a batch is
-    added to the stored `charges` of the invoices that it touches, and those are posted anew. The
-    sums are kept in a table rather than as stream state, because reposting needs all of an
-    invoice's sums, and so that a batch has to meet only the vouchers of its own snapshots.
+    added to the stored `sums` per charge code of the invoices that it touches, and those are posted
+    anew. The sums are kept in a table rather than as stream state, because reposting needs all of
+    an invoice's sums, and so that a batch has to meet only the vouchers of its own snapshots.
     """
     spark, invoice = books.lines.sparkSession, invoice_key(books.lines)
-    charge_schema = by_account(books).schema
-    charges = KeyedTable(spark, f"{output_dir}/charges", charge_schema, invoice, "unit_no")
+    schema = sum_by_code(placed_lines(books)).schema
+    sums = KeyedTable(spark, f"{output_dir}/sums", schema, invoice, "row_no")
     postings = KeyedTable(spark, f"{output_dir}/postings", POSTINGS_SCHEMA, invoice, "line_no")
 
     def repost(batch: DataFrame, stamp: str) -> None:
-        arrived = materialize(batch.select(*invoice).distinct())
-        snapshots = snapshot_names(arrived)
+        arrived, seen = observed(batch.select(*invoice).distinct(), names=F.collect_set("snapshot"))
+        arrived, snapshots = materialize(arrived), sorted(seen.get["names"])
         placed = placed_lines(replace(books, lines=batch).only(snapshots))
-        added, stored = coded_lines(placed, books.mapping), charges.read_snapshots(snapshots)
-        touched = lookup(stored, arrived, invoice, "left_semi", salt_by="unit_no")
-        summed = sum_charges(touched.unionByName(added.select(*touched.columns)))
-        postings.upsert(balance(charges.upsert(summed, stamp), rules))
+        added = placed.where(all_filled(["run_date", *REQUIRED_VALUES]))
+        added = added.withColumn("line_count", F.lit(1)).select(*schema.names)
+        touched = lookup(sums.read_snapshots(snapshots), arrived, invoice, "left_semi", "row_no")
+        stored = sums.upsert(sum_by_code(touched.unionByName(added)), stamp)
+        postings.upsert(post_placed(stored, books.mapping, rules))
 
     catch_up(books.lines, output_dir, repost)
     return postings.read()

@@ -1,6 +1,7 @@
 """What the tasks of a block of code read, taken from a Spark event log of that block alone."""
 
 import json
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +9,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+WRITE = re.compile(r"Arguments: file:[^,]*/(?P<folder>[^/,]+), .*\[(?P<columns>[^\[\]]*)\]$", re.M)
+
 
 class EventLog(list):
     """The events of a block, which are there once it has ended."""
@@ -25,6 +28,19 @@ class EventLog(list):
         updates = (update for task in self._tasks() for update in task["Task Info"]["Accumulables"])
         return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
 
+    def jobs(self) -> int:
+        return sum(event["Event"] == "SparkListenerJobStart" for event in self)
+
+    def tables_written(self) -> list[tuple[str, list[str]]]:
+        """The folder name and the columns of each table that was written, in order."""
+        plans = (event["physicalPlanDescription"] for event in self if "rootExecutionId" in event)
+        writes = filter(None, map(WRITE.search, plans))
+        return [(write["folder"], write["columns"].split(", ")) for write in writes]
+
+    def operators(self) -> set[str]:
+        """The names of all physical operators in any plan."""
+        return {node["nodeName"] for event in self for node in _nodes(event.get("sparkPlanInfo"))}
+
     def largest_share(self, of_at_least: int) -> float:
         """The largest share that one task took of a stage that read this many shuffled rows."""
         stages = defaultdict(Counter)

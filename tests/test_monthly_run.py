@@ -14,11 +14,12 @@ from postloom.plans.posting.exports import invoice_csv_export, invoice_workbook_
 from postloom.plans.posting.feeds import lease_postings
 from postloom.plans.posting.monthly import cost_center_map_refresh, posting_run
 from postloom.plans.statements import statement
-from postloom.sinks.editions import current_edition
+from postloom.sinks.editions import Draft, current_edition
 from postloom.sinks.fixed_paths import SUPERSEDED, Handover
 from tests.support import awkward, june
 from tests.support.results import bag, current_folder, digests, run_sql, stored
 from tests.support.spreadsheets import read_cells
+from tests.support.stores import use_object_store
 from tests.support.tables import add_rows, listed, records, sheet, write_tables
 
 HEADERS = [column.header for column in IMPORT_COLUMNS]
@@ -30,6 +31,12 @@ def june_dir(tmp_path) -> str:
     return write_tables(tmp_path / "in", **june.tables())
 
 
+@pytest.fixture(params=["mounted folder", "object store"])
+def any_store(request, monkeypatch) -> None:
+    if request.param == "object store":
+        use_object_store(monkeypatch)
+
+
 def add_lines(folder: str, table: str, column: str, codes: list) -> None:
     """Add lines that have nothing but a charge code, and that posting would therefore drop."""
     lines = [{"snapshot": june.SNAPSHOT, "row_no": 90 + n, column: c} for n, c in enumerate(codes)]
@@ -45,11 +52,29 @@ def test_a_run_publishes_both_feeds_with_its_map_rejects_and_warnings(spark, jun
     assert bag(rejects) == bag([("V4", 625, "no_unit"), ("V7", 100, "no_unit")])
     warnings = stored(spark, out, "warnings").select("invoice_no", "residual")
     assert bag(warnings) == bag([(5002, 400)])
-    assert "2023-06.xlsm: lease invoice 5002 has a residual of 400.000000" in caplog.messages
+    assert "2 line(s) could not be posted" in caplog.text
+
+
+def test_a_run_records_its_control_totals_and_accounts_for_every_line(spark, june_dir, out):
+    postings = posting_run(spark, june_dir, out).collect()
+    edition = current_edition(spark, out)
 
+    assert edition.totals("postings") == {
+        "posting_rows": len(postings),
+        "invoices": 5,
+        "large_residuals": 1,
+        "net": str(sum(row.net for row in postings)),
+        "vat": str(sum(row.vat for row in postings)),
+    }
+    charges, rejects = edition.read("charges").collect(), edition.read("rejected").collect()
+    lines = len(june.LEASE_LINES) + len(june.PASS_ON_LINES)
+    assert sum(row.line_count for row in charges + rejects) == lines
+    assert sum(row.charged_net for row in charges) == sum(row.net for row in postings)
 
-def test_an_archive_run_names_its_residuals_in_a_text_and_logs_where(spark, june_dir, out, caplog):
-    lease_postings(spark, june_dir, out)
+
+@pytest.mark.parametrize("job", [lease_postings, posting_run])
+def test_a_run_names_its_residuals_in_a_text_and_logs_where(spark, june_dir, out, caplog, job):
+    job(spark, june_dir, out)
 
     (text,) = (current_folder(spark, out) / "warning_text").glob("*.txt")
     assert text.read_text() == "2023-06.xlsm: lease invoice 5002 has a residual of 400.000000\n"
@@ -102,6 +127,19 @@ def test_a_run_that_stops_halfway_publishes_nothing(spark, june_dir, out, monkey
     assert bag(posting_run(spark, june_dir, out)) == bag(june.postings())
 
 
+def test_even_a_refused_rerun_finishes_a_committed_run(spark, june_dir, empty_dir, out, monkeypatch):
+    def fail(*_):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(Handover, "place", fail)
+        posting_run(spark, june_dir, out, sheets=True)
+
+    assert posting_run(spark, empty_dir, out, sheets=True).isEmpty()
+    assert bag(stored(spark, out, "postings")) == bag(june.postings())
+    assert len(exported(f"{out}/konteringsark")) == 5
+
+
 def test_the_map_comes_from_the_last_name_and_replaces_the_old_one(spark, june_dir, out):
     cost_center_map_refresh(spark, june_dir, out)
     arrivals = {"2023-9.xlsm": "2023-09-01", "2023-10.xlsm": "2023-10-01", "~$9.xlsm": "2023-11-01"}
@@ -158,6 +196,7 @@ def exported(folder: str) -> dict[str, Path]:
     return {name: Path(folder, name) for name in digests(folder)}
 
 
+@pytest.mark.usefixtures("any_store")
 def test_an_interrupted_export_changes_nothing(spark, june_dir, tmp_path, out, monkeypatch):
     def interrupted(*_):
         raise KeyboardInterrupt
@@ -165,7 +204,7 @@ def test_an_interrupted_export_changes_nothing(spark, june_dir, tmp_path, out, m
     paths = {row.path for row in invoice_workbook_export(spark, june_dir, out).collect()}
     first, everything = digests(out), digests(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Handover, "publish", interrupted)
+        patch.setattr(Draft, "hand_over", interrupted)
         invoice_workbook_export(spark, june_dir, out)
     assert set(first) == paths and digests(tmp_path) == everything
 
@@ -174,6 +213,7 @@ def test_an_interrupted_export_changes_nothing(spark, june_dir, tmp_path, out, m
     assert digests(out) == digests(archive) == first
 
 
+@pytest.mark.usefixtures("any_store")
 def test_each_workbook_holds_exactly_its_invoice(spark, june_dir, awkward_dir, out, import_rows):
     invoice_workbook_export(spark, june_dir, out)
     invoice_workbook_export(spark, awkward_dir, out)
@@ -188,6 +228,7 @@ def test_each_workbook_holds_exactly_its_invoice(spark, june_dir, awkward_dir, o
         }
 
 
+@pytest.mark.usefixtures("any_store")
 def test_each_csv_file_holds_exactly_its_invoice(spark, june_dir, awkward_dir, out, import_rows):
     def field(value: object) -> str:
         return "" if value is None else f"{value:.6f}" if isinstance(value, Decimal) else str(value)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from postloom.schemas import POSTINGS_SCHEMA
 from postloom.sinks.editions import current_edition, new_edition
 from postloom.sinks.files import write_files
-from postloom.sinks.fixed_paths import SUPERSEDED, handover
 from postloom.sinks.formats import csv_format, workbook_format
 from postloom.sinks.invoice_sheets import (
     read_invoice_csv,
@@ -103,20 +102,6 @@ def test_merging_rewrites_only_the_snapshots_with_many_loads(spark, out):
     assert all(MERGED_ROWS in file for file in table.read_snapshots(["june"]).inputFiles())
 
 
-def test_a_handover_keeps_what_it_replaces_and_may_be_repeated(spark, out):
-    for name in ("lease/old", "pass_on/old", "notes"):
-        Path(out, name).parent.mkdir(parents=True, exist_ok=True)
-        Path(out, name).write_text(name)
-    with handover(spark, out) as files:
-        (files.staged / "lease/new").write_text("new")
-        files.publish_folders(["lease", "pass_on"])
-        files.publish(spark.createDataFrame([("lease",), ("pass_on",)], "path string"))
-
-    (archive,) = Path(out + SUPERSEDED).iterdir()
-    assert {name for name in digests(out) if not name.endswith(".crc")} == {"lease/new", "notes"}
-    assert set(digests(archive)) == {"lease/old", "pass_on/old"}
-
-
 def test_a_long_workbook_continues_on_further_sheets(spark, documents, out):
     with new_edition(spark, out) as edition:
         workbook = workbook_format(SHEET, documents, "position", part_rows=3)

@@ -9,11 +9,13 @@ import pytest
 from postloom import cli
 from postloom.plans.posting.checks import RunRefused
 from postloom.plans.posting.monthly import posting_run
+from postloom.plans.sites import run
 from postloom.plans.sites.ingest import office_tables
 from postloom.plans.sites.inspection import site_file_manifest
 from postloom.plans.sites.intake import Intake
 from postloom.plans.sites.report import HEADINGS
 from postloom.plans.sites.run import office_posting_run, site_posting_run, site_run_preflight
+from postloom.sinks.fixed_paths import Handover
 from postloom.sources.folders import office_files
 from tests.support import june
 from tests.support.offices import CODE_ONLY, OFFICES, PASS_ON_MAPPING, TWICE_MAPPED, WORKBOOK
@@ -113,6 +115,33 @@ def test_a_posted_office_keeps_no_sheet_of_an_earlier_run(spark, tmp_path, out):
     }
 
 
+@pytest.mark.parametrize(
+    ("owner", "step", "invoices"),
+    [(run, "write_reports", 5), (Handover, "place", 1)],
+    ids=["after the reports", "after the file swap"],
+)
+def test_sheets_and_tables_agree_after_a_failure(
+    spark, tmp_path, out, monkeypatch, owner, step, invoices
+):
+    def failing(*arguments, step=getattr(owner, step)):
+        step(*arguments)
+        raise OSError("disk full")
+
+    folder = write_folder(tmp_path / "in", {"notes.txt": b""})
+    write_folder(tmp_path / "in/4", office())
+    office_posting_run(spark, folder, out)
+    shorter = delivery(lease_sheet=june.LEASE_LINES[:1], pass_on_sheet=[])
+    write_folder(tmp_path / "in/4", {"data/2023-07.xlsm": shorter})
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(owner, step, failing)
+        office_posting_run(spark, folder, out)
+
+    postings = stored(spark, out, "postings").collect()
+    sheets = {f"konteringsark/{row.feed}/{row.invoice_no}.xlsx" for row in postings}
+    assert set(digests(f"{out}/4")) == sheets and len(sheets) == invoices
+    assert bag(stored(spark, out, "stray_entries")) == bag([("notes.txt", "not_a_folder")])
+
+
 @pytest.mark.parametrize(
     ("changed", "complaint"),
     [

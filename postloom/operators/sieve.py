@@ -21,12 +21,14 @@ FILTER_WORDS = 1 << 20
 def sifted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salt_by: str | None = None
 ) -> DataFrame:
-    """An inner, semi or anti `lookup` that shuffles only the rows whose first key may match."""
+    """A `lookup` that shuffles only the rows whose first key may match."""
     if fits_broadcast(table):
         return lookup(rows, table, keys, how)
     passed, failed = _sift(rows, table, keys[:1])
     joined = lookup(passed, table, keys, how, salt_by)
-    return joined.union(failed) if how == "left_anti" else joined
+    if how in ("left", "left_anti"):
+        return joined.unionByName(failed, allowMissingColumns=True)
+    return joined
 
 
 def listed_rows(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

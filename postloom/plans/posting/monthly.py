@@ -126,8 +126,8 @@ def store_run(edition: Draft, books: Books, rules: PostingRules) -> DataFrame:
     placed = placed_lines(replace(books, cost_centers=cost_centers), summary)
     outcomes = line_outcomes(placed, accounts)
     counted = {"rejected_lines": F.count("reason")}
-    tables = outcome_columns(outcomes)
-    charges, _ = split_outcomes(edition.write_routed(OUTCOMES, outcomes, "outcome", tables, counted))
+    stored = edition.write_routed(OUTCOMES, outcomes, "outcome", outcome_columns(outcomes), counted)
+    charges, _ = split_outcomes(stored)
     if lines := edition.totals(OUTCOMES)["rejected_lines"]:
         log.warning("%d line(s) could not be posted; see %s", lines, edition.path(OUTCOMES))
 

@@ -139,9 +139,9 @@ class Draft(Edition):
         `parts` lists the files as `write_files` does, and is returned as stored in the manifest.
         Each file must lie at or under a replaced path; a folder that gets no file is left empty.
         """
-        manifest = self.write(MANIFEST, manifest_of(parts, replaced), totals={"paths": F.count("*")})
+        stored = self.write(MANIFEST, manifest_of(parts, replaced), totals={"paths": F.count("*")})
         self.record["staging"] = self.staging.name
-        return manifest.dropna(subset="part")
+        return stored.dropna(subset="part")
 
 
 @contextmanager
@@ -150,9 +150,9 @@ def new_edition(
 ) -> Iterator[Draft]:
     """Open the next edition, and commit it if the block ends without an error.
 
-    A `stamp` names the piece of work, so that `is_done` can tell when it is offered again. Files are
-    handed over to `files_dir`, by default the output folder itself. Scratch tables that are made
-    within the block are released at its end. Runs on one output folder must not overlap.
+    A `stamp` names the piece of work, so that `is_done` can tell when it is offered again. Files
+    are handed over to `files_dir`, by default the output folder itself. Scratch tables that are
+    made within the block are released at its end. Runs on one output folder must not overlap.
     """
     roll_forward(spark, output_dir, files_dir)
     numbers = [int(name[1]) for name in _edition_names(Location(spark, output_dir))]
@@ -215,7 +215,7 @@ def _deliver(edition: Edition, files_dir: Location) -> None:
         known = _handover(earlier, files_dir) if earlier and earlier.has(COMMITTED) else None
         handover.retire(fence=edition.path(PUBLISHED), earlier=known)
         (edition.folder / PUBLISHED).write_whole(json.dumps(edition.record))
-    handover.place()
+    handover.place(resumed=not isinstance(edition, Draft))
     (edition.folder / DELIVERED).touch()
 
 

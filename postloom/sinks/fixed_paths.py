@@ -63,9 +63,14 @@ class Handover:
             _move(known, earlier.size, self.output, self.archive, fence=fence)
         _move(replaced, self.size, self.output, self.archive, _files_under, fence)
 
-    def place(self) -> None:
-        """Move every staged file to its path in the output folder."""
-        _move(self.manifest.where(IS_STAGED), self.size, self.staging, self.output)
+    def place(self, resumed: bool = True) -> None:
+        """Move every staged file to its path in the output folder.
+
+        A file that is at neither place is an error, unless the run is `resumed`: the importer may
+        have taken it since the stop.
+        """
+        staged = self.manifest.where(IS_STAGED)
+        _move(staged, self.size, self.staging, self.output, must_arrive=not resumed)
 
 
 def _move(
@@ -75,8 +80,9 @@ def _move(
     target_uri: str,
     expand: Callable[[fs.FileSystem, str], Iterable[str]] = lambda _, path: [path],
     fence: str | None = None,
+    must_arrive: bool = False,
 ) -> None:
-    """Move the files that `expand` gives for each `path`. One that is gone has been moved before."""
+    """Move the files that `expand` gives for each `path`. One that is gone was moved before."""
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (files, source), (_, target) = map(python_file_system, (source_uri, target_uri))
@@ -85,11 +91,15 @@ def _move(
         for batch in batches:
             for path in batch["path"].to_pylist():
                 for file in expand(files, f"{source}/{path}"):
-                    if stop and files.get_file_info(stop).is_file:
+                    if stop and _exists(files, stop):
                         return
                     moved = target + file.removeprefix(source)
                     make_folder(moved.rpartition("/")[0])
-                    _move_unless_gone(files, file, moved)
+                    try:
+                        files.move(file, moved)
+                    except OSError:
+                        if _exists(files, file) or (must_arrive and not _exists(files, moved)):
+                            raise
             yield batch
 
     paths = paths.select("path")
@@ -98,12 +108,8 @@ def _move(
     paths.mapInArrow(move, "path string").write.format("noop").mode("append").save()
 
 
-def _move_unless_gone(files: fs.FileSystem, source: str, target: str) -> None:
-    try:
-        files.move(source, target)
-    except OSError:
-        if files.get_file_info(source).type != fs.FileType.NotFound:
-            raise
+def _exists(files: fs.FileSystem, path: str) -> bool:
+    return files.get_file_info(path).type != fs.FileType.NotFound
 
 
 def _files_under(files: fs.FileSystem, path: str) -> Iterator[str]:

@@ -125,6 +125,12 @@ def test_a_handover_keeps_what_it_replaces_and_may_be_repeated(spark, tmp_path,
     assert not list(tmp_path.glob("*.staging-*"))
 
 
+def test_a_listed_file_that_was_never_staged_fails_the_run(spark, out):
+    parts = spark.createDataFrame([("lease/1", 0, 1, 1)], fixed_paths.MANIFEST_SCHEMA)
+    with pytest.raises(PythonException, match="lease/1"), new_edition(spark, out) as edition:
+        edition.hand_over(parts, ["lease"])
+
+
 def test_many_tasks_share_the_files_of_one_folder(spark, tmp_path, out, monkeypatch):
     monkeypatch.setattr(fixed_paths, "PATHS_PER_TASK", 50)
     use_object_store(monkeypatch)

@@ -127,8 +127,8 @@ def test_a_run_that_stops_halfway_publishes_nothing(spark, june_dir, out, monkey
     assert bag(posting_run(spark, june_dir, out)) == bag(june.postings())
 
 
-def test_even_a_refused_rerun_finishes_a_committed_run(spark, june_dir, empty_dir, out, monkeypatch):
-    def fail(*_):
+def test_a_refused_rerun_finishes_a_committed_run(spark, june_dir, empty_dir, out, monkeypatch):
+    def fail(*_, **__):
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):

@@ -123,8 +123,8 @@ def test_a_posted_office_keeps_no_sheet_of_an_earlier_run(spark, tmp_path, out):
 def test_sheets_and_tables_agree_after_a_failure(
     spark, tmp_path, out, monkeypatch, owner, step, invoices
 ):
-    def failing(*arguments, step=getattr(owner, step)):
-        step(*arguments)
+    def failing(*arguments, step=getattr(owner, step), **options):
+        step(*arguments, **options)
         raise OSError("disk full")
 
     folder = write_folder(tmp_path / "in", {"notes.txt": b""})

@@ -11,10 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postloom.plans.audit import cost_centers, invoices, lines, mappings
 from postloom.plans.fleet import costs, estimates, leases
-from postloom.plans.ledger import close, consolidation, quarantine, reclassification, resends, units
+from postloom.plans.ledger import (
+    accruals,
+    close,
+    consolidation,
+    quarantine,
+    reclassification,
+    resends,
+    units,
+)
 from postloom.plans.models import anomalies, coding, forecast, profiles
 from postloom.plans.posting import backfill, charges, checks, exports, feeds, monthly
-from postloom.plans.sites import ingest, inspection, report, run
+from postloom.plans.sites import completion, ingest, inspection, report, run
 from postloom.session import build_session
 from postloom.sinks.editions import new_edition
 from postloom.streaming import inbox
@@ -24,10 +32,10 @@ log = logging.getLogger("postloom")
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
-    *(run, report, ingest, inspection),
+    *(run, report, ingest, inspection, completion),
     *(monthly, feeds, checks, exports, backfill, charges),
     *(invoices, cost_centers, mappings, lines),
-    *(resends, consolidation, quarantine, reclassification, units, close),
+    *(resends, consolidation, quarantine, reclassification, units, close, accruals),
     *(leases, costs, estimates),
     *(coding, forecast, profiles, anomalies),
     inbox,

@@ -1,16 +1,21 @@
 """The corpus operators with production settings, each applied to a folder of tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.llm.corpus import read_table, texts
 from postloom.llm.decontamination import contamination
+from postloom.llm.detectors import PERSONAL_DATA
+from postloom.llm.divergence import source_divergence
 from postloom.llm.embeddings import embedding_classes
 from postloom.llm.encoding import tokenizer_file
 from postloom.llm.language import LanguageModel
 from postloom.llm.near_duplicates import near_duplicate_classes
 from postloom.llm.packing import best_fit, cut_pieces
 from postloom.llm.repeats import remove_repeats
+from postloom.llm.sanitization import sanitize
 from postloom.llm.secrets import BASE_RULES, find_secrets
 from postloom.llm.token_counts import count_tokens
 from postloom.llm.token_files import read_token_files, with_checksums, write_token_files
@@ -129,6 +134,33 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """List each document's secrets, with counts and a digest of those that the base rules find."""
+    found = find_secrets(read_table(spark, folder, "documents"))
+    return _span_report(found, [rule.kind for rule in BASE_RULES])
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """List each document's personal data, and the terms in it that would give such data away.
+
+    The counts and the digest are of the e-mail and IP addresses, card and phone numbers alone.
+    """
+    found = sanitize(read_table(spark, folder, "documents")).drop("text")
+    return _span_report(found, [detector.kind for detector in PERSONAL_DATA])
+
+
+def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank, for each source of a language, the other sources by distance and its 50 marking terms.
+
+    `part` says whether `item` is another source (`pair`) or a `term`. Values are in billionths.
+    """
+    docs = read_table(spark, folder, "documents")
+    audit = source_divergence(docs, min_documents=30, top_terms=50)
+    pairs = audit.pairs.selectExpr("lang", "source", "'pair'", "other", "distance", "rank")
+    terms = audit.terms.selectExpr("lang", "source", "'term'", "term", "excess", "rank")
+    return pairs.union(terms).toDF("lang", "source", "part", "item", "value", "rank")
+
+
+def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    """From ids and their spans: a count for each base kind, a digest of those, and all as text."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
@@ -137,11 +169,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(parts, ",")
 
-    kinds = [rule.kind for rule in BASE_RULES]
-    found = find_secrets(read_table(spark, folder, "documents")).toDF("doc_id", "found")
-    return found.select(
+    return found.toDF("doc_id", "found").select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
-        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )

@@ -9,7 +9,6 @@ once. A large vocabulary is cut into shards, so no array outgrows a task.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np

@@ -22,7 +22,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from postloom.llm.arrays import (
     Words,
-    bounds_of,
     owners,
     portions,
     ranges,

@@ -22,7 +22,7 @@ from postloom.sinks.invoice_sheets import (
     write_invoice_workbooks,
 )
 from postloom.sources.tables import Tables
-from postloom.storage import Location, materialize, output_folder
+from postloom.storage import Location, materialize, output_folder, side_by_side
 
 FILE_LIST_SCHEMA = (
     "feed string, invoice_no bigint, path string, data_rows bigint, segment string, "
@@ -53,8 +53,15 @@ def invoice_workbook_export(
         return end_refused(spark, FILE_LIST_SCHEMA, refusal, strict)
     postings = materialize(post(books, rules))
     folder = Location(spark, output_folder(spark, output_dir, "invoice_workbooks"))
-    parts = _export(folder, write_invoice_workbooks, postings)
-    return _file_list(parts, as_in_workbooks(postings))
+    parts, invoices = side_by_side(
+        spark,
+        lambda: _export(folder, write_invoice_workbooks, postings),
+        lambda: materialize(_invoice_totals(as_in_workbooks(postings))),
+    )
+    written = parts.groupBy("path").agg(F.sum("records").alias("records"))
+    return invoices.join(written, sheet_path(invoices, "xlsx") == F.col("path")).selectExpr(
+        "feed", "invoice_no", "path", "records AS data_rows", *invoices.columns[2:]
+    )
 
 
 def invoice_csv_export(
@@ -87,15 +94,10 @@ def _export(
         return edition.hand_over(write(edition.staging, postings), FEED_FOLDERS)
 
 
-def _file_list(parts: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each written workbook with its number of rows and its invoice's control totals."""
-    written = parts.groupBy("path").agg(F.sum("records").alias("records"))
-    invoices = postings.groupBy("feed", "invoice_no").agg(
+def _invoice_totals(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("feed", "invoice_no").agg(
         F.min_by("segment", "line_no").alias("segment"),
         F.min_by("account", "line_no").alias("first_account"),
         *totals("net", "vat", "gross"),
         F.max_by("net", "line_no").alias("rounding_net"),
     )
-    return invoices.join(written, sheet_path(invoices, "xlsx") == F.col("path")).selectExpr(
-        "feed", "invoice_no", "path", "records AS data_rows", *invoices.columns[2:]
-    )

@@ -1,6 +1,7 @@
 """The monthly run, which takes only the workbook whose name sorts last."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -54,11 +55,7 @@ def posting_run(
     except RunRefused as refusal:
         return end_refused(spark, POSTINGS_SCHEMA, refusal, strict)
     with new_edition(spark, folder) as edition:
-        postings = store_run(edition, books, rules)
-        if sheets:
-            parts = write_invoice_workbooks(edition.staging / SHEETS, postings)
-            edition.hand_over(parts.withColumn("path", F.expr(f"'{SHEETS}/' || path")), [SHEETS])
-    return postings
+        return store_run(edition, books, rules, *([_stage_sheets] if sheets else []))
 
 
 def cost_center_map_refresh(
@@ -108,12 +105,14 @@ def last_books(tables: Tables) -> Books:
     return tables.books().only([last_snapshot(tables)])
 
 
-def store_run(edition: Draft, books: Books, rules: PostingRules) -> DataFrame:
+def store_run(
+    edition: Draft, books: Books, rules: PostingRules, *exports: Callable[[Draft, DataFrame], None]
+) -> DataFrame:
     """Write one run's tables, and return its stored postings.
 
     `cost_centers` and `accounts` are the two maps that the run used. One pass over the lines then
     gives both the `charges`, which name their accounts by `account_key`, and the `rejected` lines.
-    The `postings` and their `warnings` follow from the charges.
+    The `postings` follow from the charges, and any `exports` of them run beside the `warnings`.
     """
     summary = summarize_lines(books.lines)
     books = replace(books, mapping=with_account_keys(books.mapping))
@@ -133,7 +132,11 @@ def store_run(edition: Draft, books: Books, rules: PostingRules) -> DataFrame:
 
     postings = balance(charges, accounts, blocks, rules)
     postings = edition.write("postings", postings, totals=control_totals(rules))
-    report_residuals(edition, postings, rules)
+    side_by_side(
+        edition.folder.spark,
+        partial(report_residuals, edition, postings, rules),
+        *(partial(export, edition, postings) for export in exports),
+    )
     return postings
 
 
@@ -143,3 +146,8 @@ def end_refused(spark: SparkSession, schema: str, refusal: RunRefused, strict: b
         raise refusal
     refusal.write_to(log)
     return no_rows(spark, schema)
+
+
+def _stage_sheets(edition: Draft, postings: DataFrame) -> None:
+    parts = write_invoice_workbooks(edition.staging / SHEETS, postings)
+    edition.hand_over(parts.withColumn("path", F.expr(f"'{SHEETS}/' || path")), [SHEETS])

@@ -46,6 +46,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return places
 
 
+def stretches(bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut rows every `length` values: the starts, the lengths, and their bounds by row."""
+    counts = -(-np.diff(bounds) // length)
+    starts = np.repeat(bounds[:-1], counts) + length * ranges(np.zeros_like(counts), counts)
+    return starts, np.minimum(np.repeat(bounds[1:], counts) - starts, length), bounds_of(counts)
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """The bounds of the runs of equal neighbours."""
     changes = np.ones(len(values) + 1, bool)

@@ -14,32 +14,27 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_digest
 
 from postloom.llm.arrays import (
-    bounds_of,
     is_among,
     owners,
-    ranges,
-    row_sums,
+    stretches,
     text_batches,
     text_bytes,
     text_slices,
     translated,
 )
 from postloom.llm.corpus import whole_text
-from postloom.llm.suffix_automaton import CrossParser, automaton_edges
+from postloom.llm.suffix_automaton import CrossParser, Lanes, automaton_edges
 from postloom.operators.partitioning import spread
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 SAMPLE_PASSAGE_BYTES = 256
-# A text is parsed in stretches of this length side by side, each starting a new phrase.
-STRETCH_BYTES = 1024
 PARSING_BATCH_BYTES = 8 << 20
 UNKNOWN_BYTE_BITS = 24
 # Saving this many bits, about one phrase, makes a language e times as likely.
@@ -116,7 +111,7 @@ def _draw_passages(passages: int, batches: Iterator[pa.RecordBatch]) -> Iterator
     for batch in text_batches(batches):
         batch = batch.filter(pc.match_substring_regex(batch["text"], LETTER))
         data, bounds = _folded(batch["text"])
-        starts, lengths, by_text = _stretches(bounds, SAMPLE_PASSAGE_BYTES)
+        starts, lengths, by_text = stretches(bounds, SAMPLE_PASSAGE_BYTES)
         raw, languages = data.tobytes(), np.asarray(batch["lang"])[owners(by_text)]
         for language, start, end in zip(languages, starts.tolist(), (starts + lengths).tolist()):
             drawn[language].add(raw[start:end])
@@ -135,17 +130,13 @@ def _learn(passages: pa.Table) -> pa.Table:
 
 def _identify(automata: list[tuple[str, int, bytes]], texts: pa.Array) -> pa.StructArray:
     data, bounds = _folded(texts)
-    starts, lengths, by_text = _stretches(bounds, STRETCH_BYTES)
-    longest_first = np.argsort(-lengths)
-    padded = np.pad(data, (0, STRETCH_BYTES))
-    lanes = sliding_window_view(padded, STRETCH_BYTES)[starts[longest_first]].T.copy()
+    lanes = Lanes(data, bounds)
     # The last row is for no language: it wins only if there is no other, or no letter.
     bits = np.full((len(automata) + 1, len(texts)), np.inf)
     phrases = bits.copy()
     for row, (_, sample_bytes, edges) in enumerate(automata):
         parser = CrossParser(np.frombuffer(edges, np.int32).reshape(-1, 3))
-        counts = parser.phrases(lanes, lengths[longest_first])[np.argsort(longest_first)]
-        phrases[row] = row_sums(counts, by_text)
+        phrases[row] = parser.phrases(lanes)
         unknown = np.diff(np.flatnonzero(~is_among(data, parser.alphabet)).searchsorted(bounds))
         bits[row] = (phrases[row] - unknown) * np.log2(sample_bytes) + unknown * UNKNOWN_BYTE_BITS
     has_letter = np.asarray(pc.match_substring_regex(texts, LETTER).fill_null(False))
@@ -166,10 +157,3 @@ def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     follows_blank[bounds] = True
     surplus = blank & follows_blank[:-1]
     return data[~surplus], bounds - np.flatnonzero(surplus).searchsorted(bounds)
-
-
-def _stretches(bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut texts every `length` bytes: the starts, the lengths, and their bounds by text."""
-    counts = -(-np.diff(bounds) // length)
-    starts = np.repeat(bounds[:-1], counts) + length * ranges(np.zeros_like(counts), counts)
-    return starts, np.minimum(np.repeat(bounds[1:], counts) - starts, length), bounds_of(counts)

@@ -4,8 +4,13 @@ See Blumer et al., "The Smallest Automaton Recognizing the Subwords of a Text" (
 """
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from postloom.llm.arrays import translated
+from postloom.llm.arrays import row_sums, stretches, translated
+
+LANE_BYTES = 1024
+# Two parses of a text that start at different places have nearly always met within this many bytes.
+RUN_UP_BYTES = 128
 
 
 def automaton_edges(sample: bytes) -> np.ndarray:
@@ -37,6 +42,24 @@ def automaton_edges(sample: bytes) -> np.ndarray:
     return np.array(edges, np.int32).reshape(-1, 3)
 
 
+class Lanes:
+    """Texts cut into stretches that are read side by side, as the columns of `matrix`.
+
+    The longest come first, and `column` gives the column of each stretch in the texts' own order.
+    """
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray):
+        starts, self.lengths, self.by_text = stretches(bounds, LANE_BYTES)
+        order = np.argsort(-self.lengths)
+        padded = np.pad(data, (0, LANE_BYTES))
+        self.matrix = sliding_window_view(padded, LANE_BYTES)[starts[order]].T.copy()
+        self.column = np.argsort(order)
+        # How many stretches are still running at each row.
+        self.running = np.searchsorted(-self.lengths[order], -np.arange(LANE_BYTES))
+        self.continues = np.ones(len(starts) + 1, bool)
+        self.continues[self.by_text] = False
+
+
 class CrossParser:
     """Cuts texts into phrases: at each place, the longest match with any part of the sample.
 
@@ -56,12 +79,36 @@ class CrossParser:
         table[1:width] = table[table[width, 1:] // width]
         self._table, self._just_begun = table.ravel(), width * width
 
-    def phrases(self, lanes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Count the phrases in each column of `lanes`, which holds a text; longest text first."""
-        states = np.zeros(len(lengths), np.int32)
-        counts = np.zeros(len(lengths), np.int32)
-        running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
-        for columns, live in zip(translated(lanes, self._columns), running):
-            states = self._table.take(states[:live] + columns[:live])
-            counts[:live] += states < self._just_begun
-        return counts
+    def phrases(self, lanes: Lanes) -> np.ndarray:
+        """The number of phrases in the greedy parse of each whole text.
+
+        A stretch has to start in the state in which the one before it ends. That state is foreseen
+        from a run-up over the last bytes, so that all stretches can be read at once. Where it turns
+        out wrong, the stretch is read again from the true state, and so on until the parses meet.
+        """
+        matrix, later = translated(lanes.matrix, self._columns), np.flatnonzero(lanes.continues)
+        starts = np.zeros(len(lanes.lengths), np.int32)
+        foreseen, _ = self._read(matrix[-RUN_UP_BYTES:], lanes.running[-RUN_UP_BYTES:], starts)
+        starts[lanes.column[later]] = foreseen[lanes.column[later - 1]]
+        ends, counts = self._read(matrix, lanes.running, starts)
+        starts, ends, counts = (values[lanes.column] for values in (starts, ends, counts))
+
+        table = memoryview(self._table)
+        for lane in later[starts[later] != ends[later - 1]]:
+            while lanes.continues[lane] and starts[lane] != ends[lane - 1]:
+                state = starts[lane] = int(ends[lane - 1])
+                text = matrix[: lanes.lengths[lane], lanes.column[lane]].tobytes()
+                begun = [(state := table[state + byte]) < self._just_begun for byte in text]
+                ends[lane], counts[lane] = state, sum(begun)
+                lane += 1
+        return row_sums(counts, lanes.by_text)
+
+    def _read(
+        self, matrix: np.ndarray, running: np.ndarray, starts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each column's last state, and how many phrases begin in it."""
+        states, counts = starts.copy(), np.zeros_like(starts)
+        for columns, live in zip(matrix, running):
+            states[:live] = self._table.take(states[:live] + columns[:live])
+            counts[:live] += states[:live] < self._just_begun
+        return states, counts

@@ -1,12 +1,17 @@
+import math
 import random
+import re
+import zlib
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
-from postloom.llm.language import LanguageModel, drop_unidentified
+from postloom.llm.arrays import text_bytes
+from postloom.llm.language import PARSING_BATCH_BYTES, LanguageModel, drop_unidentified
 from postloom.llm.queries import document_languages
-from postloom.llm.suffix_automaton import CrossParser, automaton_edges
+from postloom.llm.suffix_automaton import CrossParser, Lanes, automaton_edges
 from tests.llm.support import ODD_DOCUMENTS, SYLLABLES, bag, documents, prose, with_clashing_columns
 
 
@@ -44,11 +49,32 @@ def model(training):
 def test_the_automaton_finds_the_longest_matches(seed):
     dice = random.Random(seed)
     sample = bytes(dice.choices(b"abc", k=dice.randint(1, 200)))
-    lengths = np.array(sorted((dice.randint(0, 60) for _ in range(30)), reverse=True))
-    lanes = np.array([dice.choices(b"aaabbcz", k=60) for _ in lengths], np.uint8)
-    found = CrossParser(automaton_edges(sample)).phrases(lanes.T.copy(), lengths)
-    texts = [lane[:length].tobytes() for lane, length in zip(lanes, lengths)]
-    assert found.tolist() == [greedy_phrases(text, sample) for text in texts]
+    lengths = [*dice.choices(range(61), k=30), 1023, 1024, 1025, 2048, 5000]
+    texts = [bytes(dice.choices(b"aaabbcz", k=length)) for length in dice.sample(lengths, 35)]
+    # Parses of these that start at different places never meet.
+    texts += [sample[: seed + 1] * 900, b"a" * 4000]
+    for known in (sample, sample + b"a" * 37 + sample[: seed + 1] * 150):
+        found = CrossParser(automaton_edges(known)).phrases(Lanes(*text_bytes(pa.array(texts))))
+        assert found.tolist() == [greedy_phrases(text, known) for text in texts]
+
+
+def test_the_query_equals_plain_greedy_parses_of_whole_texts(spark, tmp_path):
+    rows = [(n, prose(n, 30 * n + 1, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 6)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    held_out = {n: zlib.crc32(b"%d" % n) % 5 == 0 for n, _, _ in rows}
+
+    def sample(lang: str) -> bytes:
+        texts = [text.encode() for n, text, label in rows if label == lang and not held_out[n]]
+        passages = {passage for text in texts for passage in re.findall(b".{1,256}", text)}
+        return b" " + b" ".join(sorted(passages, key=xxh3_64_digest))
+
+    samples = {lang: sample(lang) for lang in SYLLABLES}
+    for row in document_languages(spark, str(tmp_path)).collect():
+        _, text, lang = rows[row.doc_id]
+        mean_match = len(text.encode()) / greedy_phrases(text.encode(), samples[lang])
+        assert (row.held_out, row.lang_pred) == (held_out[row.doc_id], lang)
+        assert math.isclose(row.mean_match, mean_match)
 
 
 def test_unseen_texts_get_their_language(spark, model):
@@ -61,7 +87,8 @@ def test_unseen_texts_get_their_language(spark, model):
 
 
 def test_the_whole_text_decides(spark, model):
-    text = f"{prose(1, 2_000, 'aa')} {prose(2, 20_000, 'cc')}"
+    text = f"{prose(1, 2_000, 'aa') * 100} {prose(2, 20_000, 'cc') * 60}"
+    assert len(text) > PARSING_BATCH_BYTES
     assert predictions(model, documents(spark, [(1, text)]))[0].lang_pred == "cc"
 
 

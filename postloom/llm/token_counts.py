@@ -1,12 +1,17 @@
 """Token counts of a SentencePiece BPE model, by merging all words of a batch in step.
 
-The distinct words of a batch lie in one ragged array of symbols. In each step every word merges its
-own lowest-ranked pair, the leftmost of equals, and words without a pair leave the array. What
-survives of a word is its number of tokens.
+The distinct words of a batch lie in one ragged array of symbols. In each step every sequence merges
+its own lowest-ranked pair, and sequences without a pair leave the array. What survives of a word is
+its number of tokens. Three rules, none of which changes the outcome, keep the steps few for words
+of any length:
+
+- A word falls apart into sequences wherever no piece can span two neighbouring symbols.
+- Equally ranked pairs merge in the same step, as far as none makes a pair that would go first.
+- A pair does not wait its turn if nothing could ever take one of its symbols before it.
 """
 
-import heapq
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -16,15 +21,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from postloom.llm.arrays import bounds_of, cut_words, row_sums, text_batches, text_bytes
+from postloom.llm.arrays import (
+    bounds_of,
+    cut_words,
+    owners,
+    portions,
+    ranges,
+    row_sums,
+    run_bounds,
+    text_batches,
+    text_bytes,
+)
 from postloom.llm.corpus import texts
 
 # How the model's pieces write a space.
 SPACE_MARK = "▁"
-# A step passes over a whole word for one merge, so longer words make the same merges from a heap.
-LONGEST_IN_STEP = 128
+NEVER = np.iinfo(np.int32).max
+# The link between two symbols that no piece can span.
+BROKEN = -1
+SYMBOLS_AT_ONCE = 1 << 18
 COUNTING_BATCH_BYTES = 8 << 20
-PROBE = "  A ﬁne   test,\n\tof 12 345 untokenisable words 🦩 "
+PROBE = "  A ﬁne   test,\n\tof 12 345 untokenisable words 🦩" + " " * 999
 
 
 class PieceModel:
@@ -42,18 +59,15 @@ class PieceModel:
             if not any(is_special(number) for is_special in special)
         }
         symbols = {piece: symbol for symbol, piece in enumerate(scores)}
-        # This symbol pairs with nothing. It ends each word and stands for unknown characters.
+        # This symbol pairs with nothing, and stands for unknown characters.
         self._inert = len(symbols)
         self._characters = {ord(piece): symbols[piece] for piece in symbols if len(piece) == 1}
-        merges = {
-            self._pair_key(symbols[piece[:cut]], symbols[piece[cut:]]): symbol
-            for piece, symbol in symbols.items()
-            for cut in range(1, len(piece))
-            if piece[:cut] in symbols and piece[cut:] in symbols
-        }
-        self._pairs = pd.Index(np.fromiter(merges, np.int64))
-        self._products = np.array([*merges.values(), self._inert], np.int32)
-        self._ranks = np.unique(-np.array([*scores.values(), -np.inf]), return_inverse=True)[1]
+        _, ranks = np.unique(-np.array([*scores.values()]), return_inverse=True)
+        self._tabulate_links(symbols, ranks)
+        # Far from its ends a run of spaces repeats one piece, and each more of those is one token.
+        self._run_ends = 4 * max(map(len, symbols))
+        run = model.encode(" " * 4 * self._run_ends, out_type=str) or [SPACE_MARK]
+        self._run_piece = len(run[len(run) // 2])
         spans_words = any(" " in piece.lstrip(" ") for piece in symbols)
         if spans_words or self.count(pa.array([PROBE]))[0] != len(model.encode(PROBE)):
             raise ValueError(f"{path} is not a word-splitting BPE model that keeps text as it is")
@@ -65,79 +79,92 @@ class PieceModel:
         data = np.insert(data, bounds[:-1][filled], ord(" "))
         spaces = data == ord(" ")
         words = cut_words(data, bounds + bounds_of(filled), spaces & ~np.roll(spaces, 1))
-        return row_sums(self._word_tokens(words.vocabulary)[words.codes], words.bounds)
+        parts = portions(pc.binary_length(words.vocabulary).to_numpy(), SYMBOLS_AT_ONCE)
+        tokens = [self._word_tokens(words.vocabulary[low:high]) for low, high in parts]
+        return row_sums(np.concatenate([*tokens, [0]])[words.codes], words.bounds)
+
+    def _tabulate_links(self, symbols: dict[str, int], ranks: np.ndarray) -> None:
+        """List the links: the pairs of neighbouring symbols that some piece can come to span.
+
+        A link has the rank and product of merging just those two, if they make a piece, and the
+        lowest rank of any merge across it, however the two may grow. The last entry is `BROKEN`.
+        """
+        merges, soonest = {}, {}
+        for (piece, symbol), rank in zip(symbols.items(), ranks.tolist()):
+            for left, right in ((piece[:cut], piece[cut:]) for cut in range(1, len(piece))):
+                if left in symbols and right in symbols:
+                    merges[symbols[left], symbols[right]] = rank, symbol
+                    tails = {symbols.get(left[at:]) for at in range(len(left))} - {None}
+                    heads = {symbols.get(right[: at + 1]) for at in range(len(right))} - {None}
+                    for pair in product(tails, heads):
+                        soonest[pair] = min(rank, soonest.get(pair, NEVER))
+        self._pairs = pd.Index([left << 32 | right for left, right in soonest], dtype=np.int64)
+        unmerged = NEVER, self._inert
+        links = [(*merges.get(pair, unmerged), rank) for pair, rank in soonest.items()]
+        columns = np.array([*links, (*unmerged, NEVER)], np.int32).T.copy()
+        self._ranks, self._products, self._soonest = columns
+
+    def _links(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._pairs.get_indexer(left.astype(np.int64) << 32 | right)
 
     def _word_tokens(self, words: pa.Array) -> np.ndarray:
-        lengths = pc.utf8_length(words.cast(pa.string())).to_numpy()
-        bounds = bounds_of(lengths)
+        spelled = words.cast(pa.string())
+        lengths = pc.utf8_length(spelled).to_numpy()
+        spaces = lengths - pc.utf8_length(pc.ascii_ltrim(spelled, " ")).to_numpy()
+        repeats = np.maximum(spaces - self._run_ends, 0) // self._run_piece
+        kept = lengths - repeats * self._run_piece
         points = np.frombuffer(text_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-        codes, distinct = pd.factorize(points)
+        codes, distinct = pd.factorize(points[ranges(bounds_of(lengths)[1:] - kept, kept)])
         known = [self._characters.get(point, self._inert) for point in distinct.tolist()]
-        symbols = np.array(known, np.int64)[codes]
+        symbols, bounds = np.array(known, np.int32)[codes], bounds_of(kept)
         further_bytes = np.searchsorted([0x80, 0x800, 0x10000], distinct, side="right")[codes]
-        tokens = row_sums(further_bytes * (symbols == self._inert), bounds)
-        short = lengths <= LONGEST_IN_STEP
-        tokens[short] += self._merge_in_step(symbols[np.repeat(short, lengths)], lengths[short])
-        for word in np.flatnonzero(~short):
-            tokens[word] += self._merge_from_heap(symbols[bounds[word] : bounds[word + 1]])
-        return tokens
-
-    def _merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How many symbols survive in each word."""
-        symbols = np.insert(symbols, bounds_of(lengths)[1:], self._inert)
-        products = self._product(symbols, np.roll(symbols, -1))
-        survivors, words = lengths.copy(), np.arange(len(lengths))
-        while len(words):
-            widths = survivors[words] + 1
-            starts = bounds_of(widths)[:-1]
-            ranked = self._ranks[products] << 32 | np.arange(len(products))
-            best = np.minimum.reduceat(ranked, starts) & 0xFFFFFFFF
-            merging = products[best] != self._inert
-            words, best = words[merging], best[merging]
-            survivors[words] -= 1
-            symbols[best] = products[best]
-            stays = np.repeat(merging, widths)
-            stays[best + 1] = False
-            symbols, products = symbols[stays], products[stays]
-            merged = best - starts[merging] + bounds_of(survivors[words] + 1)[:-1]
-            for left in (merged - 1, merged):
-                products[left] = self._product(symbols[left], symbols[left + 1])
-        return survivors
-
-    def _merge_from_heap(self, word: np.ndarray) -> int:
-        """How many symbols survive in one long word, held as a linked list."""
-        symbols = [*word.tolist(), self._inert]
-        before, after = list(range(-1, len(word))), list(range(1, len(word) + 1)) + [0]
-        heap: list[tuple[int, int, int]] = []
-
-        def product_at(left: int) -> int:
-            key = self._pair_key(symbols[left], symbols[after[left]])
-            return int(self._products[self._pairs.get_loc(key) if key in self._pairs else -1])
-
-        def offer(left: int) -> None:
-            if (product := product_at(left)) != self._inert:
-                heapq.heappush(heap, (int(self._ranks[product]), left, product))
-
-        for left in np.flatnonzero(self._product(word[:-1], word[1:]) != self._inert).tolist():
-            offer(left)
-        survivors = len(word)
-        while heap:
-            _, left, product = heapq.heappop(heap)
-            if product_at(left) == product:
-                right = after[left]
-                symbols[left], symbols[right] = product, self._inert
-                after[left], before[after[right]] = after[right], left
-                survivors -= 1
-                offer(before[left])
-                offer(left)
-        return survivors
-
-    def _pair_key(self, left: int | np.ndarray, right: int | np.ndarray) -> int | np.ndarray:
-        return left * (self._inert + 1) + right
-
-    def _product(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The symbol that each pair merges into, or the inert one."""
-        return self._products[self._pairs.get_indexer(self._pair_key(left, right))]
+        in_bytes = row_sums(further_bytes * (symbols == self._inert), bounds)
+        return repeats + kept + in_bytes - self._merge_in_step(symbols, bounds)
+
+    def _merge_in_step(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """How many merges each word makes. `links[i]` lies between symbols `i` and `i + 1`."""
+        links, words = self._links(symbols, np.roll(symbols, -1)), owners(bounds)
+        links[bounds[1:] - 1] = BROKEN
+        merges = np.zeros(len(bounds) - 1, np.int64)
+        while len(symbols):
+            ranks, soonest = self._ranks[links], self._soonest[links]
+            sequences = np.append(0, np.flatnonzero(links == BROKEN) + 1)
+            lowest = np.repeat(np.minimum.reduceat(ranks, sequences[:-1]), np.diff(sequences))
+            stays = lowest < NEVER
+            merging = (ranks < np.roll(soonest, 1)) & (ranks <= np.roll(soonest, -1))
+            due = np.flatnonzero(stays & (ranks == lowest))
+            merging[self._undisturbed(due, sequences, symbols, links)] = True
+
+            chosen = np.flatnonzero(merging)
+            merges += np.bincount(words[chosen], minlength=len(merges))
+            symbols[chosen], links[chosen] = self._products[links[chosen]], links[chosen + 1]
+            stays[chosen + 1] = False
+            left = np.flatnonzero(stays)
+            symbols, links, words, merging = symbols[left], links[left], words[left], merging[left]
+            changed = np.flatnonzero((merging | np.roll(merging, -1)) & (links != BROKEN))
+            links[changed] = self._links(symbols[changed], symbols[changed + 1])
+        return merges
+
+    def _undisturbed(
+        self, due: np.ndarray, sequences: np.ndarray, symbols: np.ndarray, links: np.ndarray
+    ) -> np.ndarray:
+        """Of each sequence's lowest-ranked pairs, those that would merge one right after the other.
+
+        They go from the left, so of overlapping ones every second does. Once a merge makes a pair
+        that ranks as low, that pair would come next, and the rest wait for a later step.
+        """
+        place = np.arange(len(due))
+        overlapping = run_bounds(due - place)
+        due = due[(place - np.repeat(overlapping[:-1], np.diff(overlapping))) % 2 == 0]
+        sequence, products = sequences.searchsorted(due, "right"), self._products[links[due]]
+        followed = np.flatnonzero(sequence[:-1] == sequence[1:])
+        at, made = due[followed], products[followed]
+        before = np.where(due[followed - 1] == at - 2, products[followed - 1], symbols[at - 1])
+        new_links = self._links(before, made), self._links(made, symbols[at + 2])
+        disturbs = self._ranks[np.array(new_links)].min(axis=0) <= self._ranks[links[at]]
+        disturbed = np.zeros_like(sequence)
+        disturbed[followed[disturbs] + 1] = sequence[followed[disturbs]]
+        return due[np.maximum.accumulate(disturbed) < sequence]
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:

@@ -4,24 +4,32 @@ Each step range-sorts the waiting pieces together with the gaps of the open sequ
 first. Sweeping down that order, a piece takes the nearest free gap before it, the smallest that
 fits. Where several pieces want one gap, the first in rank gets it and the others fall back to
 larger ones. That is the matching of brackets, so a running sum finds all matches at once. A large
-gap is offered in slots as long as the longest waiting piece, so the steps are few. See Ding et al.,
-"Fewer Truncations Improve Language Modeling" (ICML 2024), for why documents are kept whole.
+gap is offered in slots as long as the longest waiting piece, so the steps are few. New sequences
+are a last resort. They are opened for the longest pieces that no gap takes, as many pieces to each
+as their length allows. See Ding et al., "Fewer Truncations Improve Language Modeling" (ICML 2024),
+for why documents are kept whole.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from postloom.llm.arrays import binary_array, bounds_of, owners, ranges, text_batches
 from postloom.llm.corpus import Store, texts, workspace
 from postloom.llm.encoding import SharedEncoder
+from postloom.operators.partitioning import gathered
 from postloom.storage import materialize
 
+# Pieces wait for the gaps that a step leaves, unless those could take less than this share of all
+# tokens. At 0 the steps follow best-fit decreasing closely, but are many.
+NEGLIGIBLE_SHARE = 0.003
+
 PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -58,14 +66,16 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
         # A row of the state is a waiting or a placed item, the gap of a sequence, or the last two.
         unknown = dict.fromkeys(["sequence_id", "offset", "gap"], F.lit(None).cast("long"))
         states = [items.drop("row").where(f"length BETWEEN 1 AND {capacity}").withColumns(unknown)]
-        opened = 0
+        opened, negligible = 0, None
         while (sizes := _size_counts(states[-1], capacity))[0].any():
-            needed = _sequences_needed(*sizes)
-            fresh = spark.range(opened, opened + needed).selectExpr("id", f"{capacity}L AS gap")
+            negligible = negligible or NEGLIGIBLE_SHARE * (sizes[0] @ np.arange(capacity + 1))
+            openings = _openings(*sizes, negligible)
             shortest, longest = np.flatnonzero(sizes[0])[[0, -1]]
-            events = _slots_and_claims(states[-1], fresh, shortest, longest)
+            events = _slots_and_claims(states[-1], shortest, longest).unionByName(
+                _fresh_slots(spark, openings, opened, capacity)
+            )
             states.append(store(_settled(_matched(events, store), capacity)))
-            opened += needed
+            opened += openings.total()
         placed = reduce(DataFrame.unionByName, states).where("offset IS NOT NULL")
         places = materialize(placed.select("item", "sequence_id", "offset"))
     return items.join(places, "item", "left").select("row.*", "sequence_id", "offset")
@@ -95,7 +105,7 @@ def _cut(
 
 def _size_counts(state: DataFrame, capacity: int) -> np.ndarray:
     """How many waiting items, and how many gaps, there are of each size up to `capacity`."""
-    sizes = state.selectExpr(
+    sizes = gathered(state).selectExpr(
         "int(sequence_id IS NOT NULL) AS is_gap", "IF(sequence_id IS NULL, length, gap) AS size"
     )
     counts = np.zeros((2, capacity + 1), np.int64)
@@ -124,12 +134,68 @@ def _sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
     return int(max(0, -(-volume.max() // capacity), *by_number))
 
 
-def _slots_and_claims(state: DataFrame, fresh: DataFrame, shortest: int, longest: int) -> DataFrame:
+def _openings(waiting: np.ndarray, gaps: np.ndarray, negligible: float) -> Counter[int]:
+    """How many sequences to open in this step, by the number of pieces that each is to take.
+
+    The counts tell exactly how many pieces of each size the sweep will leave without a gap. From
+    the longest down, those get new sequences, until no more are sure to be needed, or a size would
+    do better in the gaps that this step leaves.
+    """
+    capacity, sizes = len(waiting) - 1, np.flatnonzero(waiting).tolist()
+    offers = []
+    for gap in np.flatnonzero(gaps).tolist():
+        slots = max(gap // sizes[-1], 1)
+        offers.append([gap - (slots - 1) * sizes[-1], gap, slots, gaps[gap]])
+        offers.append([sizes[-1], gap, slots, gaps[gap] * (slots - 1)])
+    offers.sort()
+
+    openings, free, spare, left = Counter(), [], 0, np.zeros(capacity + 1)
+    needed = _sequences_needed(waiting, gaps)
+    for size in reversed(sizes):
+        while offers and offers[-1][0] >= size:
+            free.append(offers.pop())
+        pieces = waiting[size]
+        while pieces and free:
+            _, gap, slots, count = offer = free.pop()
+            taken = min(pieces, count)
+            pieces, offer[-1] = pieces - taken, count - taken
+            left[gap - slots * size] += taken / slots
+            if taken < count:
+                free.append(offer)
+        if pieces > spare:
+            if not needed or left @ (np.arange(capacity + 1) // size * size) > negligible:
+                break
+            slots = capacity // size
+            count = min(int(-((spare - pieces) // slots)), needed)
+            openings[slots] += count
+            spare, needed = spare + count * slots, needed - count
+            left[capacity % size] += count
+        spare -= pieces
+    return openings
+
+
+def _fresh_slots(spark: SparkSession, openings: Counter, first: int, capacity: int) -> DataFrame:
+    """The slots of new sequences numbered from `first`.
+
+    They count as larger than any gap, so they are taken last, and from the highest number down.
+    """
+    slots = sorted(openings, reverse=True)
+    ends = first + np.cumsum([0, *map(openings.get, slots)])
+    classes = "".join(f" WHEN id < {end} THEN {count}" for end, count in zip(ends, [0, *slots]))
+    return spark.range(first, int(ends[-1])).selectExpr(
+        "id",
+        f"{capacity}L AS gap",
+        f"explode(sequence(1L, CASE{classes} END)) AS slot",
+        "1 AS step",
+        f"{capacity}L AS size",
+    )
+
+
+def _slots_and_claims(state: DataFrame, shortest: int, longest: int) -> DataFrame:
     """The brackets: a slot of a gap opens one (`step` 1), and a waiting item closes one (-1)."""
     slots = (
         state.where(f"gap >= {shortest}")
         .selectExpr("sequence_id AS id", "gap")
-        .union(fresh)
         .withColumn("slots", F.expr(f"greatest(gap DIV {longest}, 1)"))
         .selectExpr("*", "explode(sequence(1, slots)) AS slot", "1 AS step")
         .withColumn("size", F.expr(f"IF(slot = 1, gap - (slots - 1) * {longest}, {longest})"))
@@ -153,7 +219,8 @@ def _matched(events: DataFrame, store: Store) -> DataFrame:
     )
     run = ["range", "size", "step"]
     carried = (
-        ranked.groupBy(run)
+        gathered(ranked)
+        .groupBy(run)
         .agg(F.min("rank").alias("first"), F.sum("step").alias("rise"))
         .withColumn("depth", F.sum("rise").over(Window.orderBy("first")) - F.col("rise"))
     )

@@ -1,4 +1,5 @@
 import random
+import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from itertools import accumulate
@@ -9,7 +10,8 @@ from tokenizers import Tokenizer
 
 from postloom.llm.encoding import tokenizer_file
 from postloom.llm.packing import assemble, best_fit, cut_pieces
-from tests.llm.support import ODD_DOCUMENTS, bag, documents, with_clashing_columns
+from postloom.llm.queries import packed_sequences
+from tests.llm.support import ODD_DOCUMENTS, bag, documents, prose, with_clashing_columns
 
 
 def best_fit_decreasing(lengths, capacity):
@@ -50,6 +52,38 @@ def test_packing_is_as_tight_as_sequential_best_fit(spark, lengths):
     assert len(sequences_of(rows, 512)) <= 1.005 * best_fit_decreasing(lengths, 512)
 
 
+@pytest.mark.parametrize(
+    "sizes",
+    [range(700, 2200), range(400, 601), [2100, 1300, 900, 650, 330]],
+    ids=["two or three a sequence", "six to ten a sequence", "five sizes"],
+)
+def test_middling_pieces_share_sequences_as_in_sequential_best_fit(spark, sizes):
+    lengths = random.Random(1).choices(sizes, k=5_000)
+    rows = best_fit(pieces(spark, lengths), 4096).collect()
+    assert sorted(row.length for row in rows) == sorted(lengths)
+    assert len(sequences_of(rows, 4096)) <= 1.005 * best_fit_decreasing(lengths, 4096)
+
+
+def test_of_equal_pieces_the_first_gets_the_tightest_gap(spark):
+    given = spark.createDataFrame(enumerate([3, 3, 3, 6, 7]), "place int, length long")
+    sequences = sequences_of(best_fit(given, 10).collect(), 10).values()
+    assert sorted([row.place for row in each] for each in sequences) == [[2], [3, 1], [4, 0]]
+
+
+def test_the_query_packs_the_librarys_tokens_as_tightly_as_best_fit(spark, tmp_path):
+    docs = [*ODD_DOCUMENTS, *((n, prose(n, 100 + 13 * n)) for n in range(80))]
+    documents(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), []
+    for doc_id, text in docs:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        parts = enumerate(np.split(ids, range(4096, len(ids), 4096)))
+        expected += [(doc_id, n, 4096 * n, len(part), zlib.crc32(part)) for n, part in parts]
+
+    rows = packed_sequences(spark, str(tmp_path)).collect()
+    assert Counter(row[:5] for row in rows) == Counter(expected)
+    assert len(sequences_of(rows, 4096)) <= best_fit_decreasing([row[3] for row in expected], 4096)
+
+
 def test_each_piece_takes_the_tightest_gap_across_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from postloom.llm.arrays import ranges, run_bounds, scramble, text_batches, text_bytes
+from postloom.llm.arrays import run_bounds, scramble, text_batches, text_bytes
 from postloom.llm.corpus import first_task_number
 from postloom.llm.suffix_array import doubling_steps, window_hashes
 
@@ -47,15 +47,16 @@ class Pieces(NamedTuple):
 
 def pack_blocks(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of `BLOCKS`. Within one, documents are in the order of their ids, null ids last."""
+    short = anchor_lengths(window)[0]
     for number, batch in enumerate(text_batches(batches, BLOCK_BYTES), first_task_number()):
         batch = batch.sort_by("doc_id")
         data, bounds = text_bytes(batch["text"])
-        starts, lengths, places = _cut(data, bounds, window)
+        starts, lengths, places = cut(data, bounds, window, short)
         layout = np.array([np.diff(starts, prepend=0), lengths, places - starts], "<i4")
         planes = layout.view(np.uint8).reshape(-1, 4).T
         probed = np.random.default_rng(number).random(len(places)) < 1 / FRAGMENTS_PER_PROBE
         packed = [zstandard.compress(part.tobytes(), level=1) for part in (data, planes)]
-        probes = _anchor_keys(data, places[probed], window)
+        probes = anchor_keys(data, places[probed], short)
         row = [number, batch["doc_id"].to_pylist(), bounds, *packed, probes]
         yield pa.record_batch([[value] for value in row], BLOCKS)
 
@@ -71,26 +72,17 @@ class Block:
         self.data = np.frombuffer(self.text, np.uint8)
         planes = np.frombuffer(zstandard.decompress(row["fragments"][0].as_buffer()), np.uint8)
         steps, self._lengths, insets = planes.reshape(4, -1).T.ravel().view("<i4").reshape(3, -1)
-        self._starts, self._window = np.cumsum(steps), window
-        self.anchors = _anchor_keys(self.data, self._starts + insets, window)
+        self._starts = np.cumsum(steps)
+        self.anchors = anchor_keys(self.data, self._starts + insets, anchor_lengths(window)[0])
 
     def document_at(self, places: np.ndarray) -> np.ndarray:
         return self.bounds.searchsorted(places, side="right") - 1
 
-    def pieces(self, anchors: np.ndarray, crowded: np.ndarray) -> Pieces:
-        """The fragments of the given anchors; those of `crowded` ones cut into single windows."""
+    def pieces(self, anchors: np.ndarray) -> Pieces:
+        """The fragments of the given anchors."""
         chosen = np.isin(self.anchors, anchors)
-        starts, lengths, anchors = self._starts[chosen], self._lengths[chosen], self.anchors[chosen]
-        is_cut = np.isin(anchors, crowded)
-        counts = np.where(is_cut, lengths - self._window + 1, 1)
-        leaders = ranges(self._first_equal(starts, lengths), counts)
-        starts, lengths = ranges(starts, counts), np.repeat(lengths - counts + 1, counts)
-        # Windows of different fragments may be equal too.
-        is_cut = np.repeat(is_cut, counts)
-        leading = is_cut & (starts == leaders)
-        firsts = self._first_equal(starts[leading], lengths[leading])
-        leaders[is_cut] = firsts[starts[leading].searchsorted(leaders[is_cut])]
-        return Pieces(starts, lengths, np.repeat(anchors, counts), leaders)
+        starts, lengths = self._starts[chosen], self._lengths[chosen]
+        return Pieces(starts, lengths, self.anchors[chosen], self._first_equal(starts, lengths))
 
     def stretches(self, starts: np.ndarray, lengths: np.ndarray) -> Iterator[bytes]:
         return map(self.text.__getitem__, map(slice, starts.tolist(), (starts + lengths).tolist()))
@@ -101,23 +93,26 @@ class Block:
         return np.fromiter(firsts, np.int64, len(starts))
 
 
-def _anchor_length(window: int) -> int:
-    return min(max(window // 3, 1), LONGEST_ANCHOR)
+def anchor_lengths(window: int) -> list[int]:
+    """The usual length of an anchor, then longer ones that split its fragments further."""
+    short = min(max(window // 3, 1), LONGEST_ANCHOR)
+    return sorted({short, window - (window - short) // 4, window})
 
 
-def _anchor_keys(data: np.ndarray, places: np.ndarray, window: int) -> np.ndarray:
-    """64-bit hashes of the anchors. Two that collide merely share a suffix array."""
-    grams = sliding_window_view(np.pad(data, (0, LONGEST_ANCHOR)), LONGEST_ANCHOR)[places]
-    grams[:, _anchor_length(window) :] = 0
+def anchor_keys(data: np.ndarray, places: np.ndarray, short: int) -> np.ndarray:
+    """64-bit hashes of anchors of `short` bytes. Two that collide merely share a suffix array."""
+    width = -(-short // 8) * 8
+    grams = sliding_window_view(np.pad(data, (0, width)), width)[places]
+    grams[:, short:] = 0
     keys = np.zeros(len(places), np.uint64)
     for word in grams.view("<u8").T:
         keys = scramble(keys ^ word)
     return keys.view(np.int64)
 
 
-def _cut(data: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:
+def cut(data: np.ndarray, bounds: np.ndarray, window: int, short: int) -> np.ndarray:
     """The start, the length and the anchor's place of each fragment; none crosses documents."""
-    windows, short = len(data) - window + 1, _anchor_length(window)
+    windows = len(data) - window + 1
     runs = [np.empty((2, 0), np.int64)]
     for low in range(0, windows, WINDOWS_AT_ONCE):
         hashes = window_hashes(data[low : low + WINDOWS_AT_ONCE + window - 1], short)

@@ -3,12 +3,13 @@
 The suffix array of the corpus is partitioned by anchor (see `fragments`), so that suffixes with a
 long common prefix share a task and text that repeats nowhere is never sorted. Each task scans its
 part's interval tree for maximal repeats with all their occurrences (see `suffix_array`). Equal
-fragments of a block travel as one. An anchor that is too frequent for one task is *crowded*: its
-fragments are cut into single windows, where each interval is a class of equal strings, and Spark
-finds these by partial aggregation. Bytes are compared everywhere, so the result is exact.
+fragments of a block travel as one. An anchor that is too frequent for one task is *crowded*. Its
+equal fragments are merged over the whole corpus, which leaves few inside a frequent passage. Where
+many remain, as at the passage's ends, they are cut again by a longer anchor, and so reach the same
+scan in many tasks. Bytes are compared everywhere, so the result is exact.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -26,7 +27,15 @@ from postloom.llm.arrays import (
     whole_groups,
 )
 from postloom.llm.corpus import Store, texts, workspace
-from postloom.llm.fragments import BLOCKS, FRAGMENTS_PER_PROBE, Block, pack_blocks
+from postloom.llm.fragments import (
+    BLOCKS,
+    FRAGMENTS_PER_PROBE,
+    Block,
+    anchor_keys,
+    anchor_lengths,
+    cut,
+    pack_blocks,
+)
 from postloom.llm.suffix_array import maximal_repeats
 from postloom.operators.joins import lookup
 from postloom.operators.partitioning import spread
@@ -35,10 +44,18 @@ from postloom.storage import materialize
 CROWDED_FRAGMENTS = 4096
 ANCHORS = pa.schema({"anchor": pa.int64(), "block": pa.int64()})
 # Names a piece of a block, and with it all equal pieces of that block.
-PIECE = {"block": pa.int64(), "offset": pa.int64(), "anchor": pa.int64(), "crowded": pa.bool_()}
+PIECE = {"block": pa.int64(), "offset": pa.int64(), "anchor": pa.int64()}
 # Names a group by its first occurrence.
 GROUP = {"first_block": pa.int64(), "first_offset": pa.int64(), "length": pa.int64()}
-PIECES = pa.schema({**PIECE, "doc_id": pa.int64(), "copies": pa.int64(), "bytes": pa.binary()})
+# The `bytes` begin at `shift` in the named piece, which is 0 unless they were cut from it.
+PIECES = pa.schema(
+    {
+        **PIECE,
+        **dict.fromkeys(["shift", "doc_id", "copies"], pa.int64()),
+        "crowded": pa.bool_(),
+        "bytes": pa.binary(),
+    }
+)
 MEMBERS = pa.schema({**PIECE, "shift": pa.int64(), **GROUP})
 OCCURRENCES = pa.schema(
     {**GROUP, "block": pa.int64(), "offset": pa.int64(), "doc_id": pa.int64(), "start": pa.int64()}
@@ -186,18 +203,50 @@ def _group_members(
         blocks = materialize(packed)
         shared = _shared_anchors(blocks, window, crowded_fragments, store)
         pieces = store(_by_block(blocks, shared, window, _distinct_pieces, PIECES))
-        scanned = (
-            spread(pieces.where("NOT crowded"), "anchor")
-            .sortWithinPartitions("anchor")
-            .mapInArrow(partial(_scan_anchors, window, in_all_copies), from_arrow_schema(MEMBERS))
-        )
-        return blocks, materialize(scanned.union(_equal_windows(pieces.where("crowded"), store)))
+        scan = partial(_scan, window=window, in_all_copies=in_all_copies)
+        members = scan(pieces.where("NOT crowded"))
+        if not (crowded := pieces.where("crowded")).isEmpty():
+            cuts = [partial(_recut, window, short) for short in anchor_lengths(window)[1:]]
+            thinned = _scan_crowded(store(crowded), scan, cuts, crowded_fragments, store)
+            members = members.union(store(thinned))
+        return blocks, materialize(members)
+
+
+def _scan(fragments: DataFrame, window: int, in_all_copies: bool) -> DataFrame:
+    return (
+        spread(fragments, "anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(partial(_scan_anchors, window, in_all_copies), from_arrow_schema(MEMBERS))
+    )
+
+
+def _scan_crowded(
+    fragments: DataFrame,
+    scan: Callable[[DataFrame], DataFrame],
+    cuts: Sequence[Callable],
+    crowded: int,
+    store: Store,
+) -> DataFrame:
+    """`scan` one of all equal fragments, and give its groups to each of them.
+
+    An anchor that is still crowded takes the next of the `cuts` first. The last one anchors each
+    window by all of its bytes, so none is left crowded.
+    """
+    merged = store(_merged(fragments))
+    still = merged.groupBy("anchor").count().where(F.col("count") > crowded).drop("count")
+    if cuts and not (still := store(still)).isEmpty():
+        few, many = (lookup(merged, still, ["anchor"], how, "offset") for how in ("anti", "semi"))
+        finer = store(many.mapInArrow(cuts[0], from_arrow_schema(PIECES)))
+        members = scan(few).union(_scan_crowded(finer, scan, cuts[1:], crowded, store))
+    else:
+        members = scan(merged)
+    return _for_all_copies(members, merged, fragments, store)
 
 
 def _shared_anchors(blocks: DataFrame, window: int, crowded: int, store: Store) -> DataFrame:
     """For each block, its anchors that are `crowded` or that another block has too.
 
-    Probes only decide by which route an anchor goes; both find the same repeats.
+    Probes only decide whether equal fragments are merged before the scan, or within it.
     """
 
     def distinct_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,12 +268,44 @@ def _shared_anchors(blocks: DataFrame, window: int, crowded: int, store: Store)
     )
 
 
-def _equal_windows(windows: DataFrame, store: Store) -> DataFrame:
-    """`MEMBERS` for pieces that are single windows."""
-    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "block", "offset"))
-    classes = windows.groupBy("bytes").agg(first.alias("first"), F.sum("copies").alias("total"))
-    members = lookup(windows, store(classes.where("total > 1")), ["bytes"], "inner", "block")
-    return members.selectExpr(*PIECE, "0L", "first.block", "first.offset", "bigint(length(bytes))")
+def _merged(fragments: DataFrame) -> DataFrame:
+    """The first of each class of equal fragments, with the `copies` of them all, as a piece."""
+    first = "min(struct(doc_id IS NULL, doc_id, block, offset + shift AS offset)) AS first"
+    return (
+        fragments.groupBy("anchor", "bytes")
+        .agg(F.expr(first), F.sum("copies").alias("copies"))
+        .selectExpr("anchor", "bytes", "copies", "first.doc_id", "first.block", "first.offset")
+        .withColumn("shift", F.lit(0).cast("long"))
+    )
+
+
+def _recut(window: int, short: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut fragments into the finer ones that anchors of `short` bytes give."""
+    for batch in batches:
+        data, bounds = text_bytes(batch["bytes"])
+        starts, lengths, places = cut(data, bounds, window, short)
+        whole = bounds.searchsorted(starts, side="right") - 1
+        columns = {
+            **{name: batch[name].take(whole) for name in ("block", "offset", "doc_id", "copies")},
+            "anchor": anchor_keys(data, places, short),
+            "shift": starts - bounds[whole],
+            "crowded": np.ones(len(starts), bool),
+            "bytes": binary_array(data[ranges(starts, lengths)], bounds_of(lengths)),
+        }
+        yield pa.record_batch(columns, schema=PIECES)
+
+
+def _for_all_copies(
+    members: DataFrame, merged: DataFrame, fragments: DataFrame, store: Store
+) -> DataFrame:
+    """Turn the `MEMBERS` of merged fragments into those of all fragments."""
+    held = F.collect_list(F.struct(F.col("shift").alias("inside"), *GROUP)).alias("held")
+    groups = members.groupBy("block", "offset").agg(held).join(merged, ["block", "offset"])
+    return (
+        lookup(fragments, store(groups.select("bytes", "held")), ["bytes"], "inner", "offset")
+        .selectExpr(*PIECE, "shift", "inline(held)")
+        .selectExpr(*PIECE, "shift + inside AS shift", *GROUP)
+    )
 
 
 def _by_block(
@@ -242,21 +323,16 @@ def _by_block(
     return left.cogroup(right).applyInArrow(unpacked, from_arrow_schema(schema))
 
 
-def _wanted_anchors(notes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """All anchors that the rows name, and the crowded ones among them."""
-    anchors = notes["anchor"]
-    return anchors.unique().to_numpy(), anchors.filter(notes["crowded"]).unique().to_numpy()
-
-
 def _distinct_pieces(block: Block, shared: pa.Table) -> pa.Table:
-    anchors, crowded = _wanted_anchors(shared)
+    crowded = shared["anchor"].filter(shared["crowded"]).to_numpy()
     own, times = np.unique(block.anchors, return_counts=True)
-    pieces = block.pieces(np.append(anchors, own[times > 1]), crowded)
+    pieces = block.pieces(np.append(shared["anchor"].to_numpy(), own[times > 1]))
     starts, leading, copies = np.unique(pieces.leaders, return_index=True, return_counts=True)
     columns = {
         "block": np.full(len(starts), block.number),
         "offset": starts,
         "anchor": pieces.anchors[leading],
+        "shift": np.zeros_like(starts),
         "crowded": np.isin(pieces.anchors[leading], crowded),
         "doc_id": block.doc_ids.take(block.document_at(starts)),
         "copies": copies,
@@ -294,7 +370,7 @@ def _scan_anchors(
 
 def _expanded(block: Block, members: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """The `GROUP` and the offset in the block of every occurrence that `members` stand for."""
-    pieces = block.pieces(*_wanted_anchors(members))
+    pieces = block.pieces(members["anchor"].unique().to_numpy())
     order, offsets = np.argsort(pieces.leaders), members["offset"].to_numpy()
     low, high = (pieces.leaders[order].searchsorted(offsets, side) for side in ("left", "right"))
     member = np.repeat(np.arange(len(members)), high - low)

@@ -8,10 +8,13 @@ import pyarrow as pa
 import pytest
 
 from postloom.llm.arrays import text_bytes, whole_groups
+from postloom.llm.fragments import BLOCK_BYTES
 from postloom.llm.queries import repeated_passages
 from postloom.llm.repeats import remove_repeats, repeat_groups
 from postloom.llm.suffix_array import maximal_repeats
 from tests.llm.support import ODD_DOCUMENTS, bag, documents, prose
+from tests.support.events import recorded
+from tests.support.results import configured
 
 
 def brute_force(docs, length):
@@ -78,6 +81,23 @@ def test_crowded_anchors_give_the_same_result(spark, at_scale):
     assert bag(cleaned) == Counter(brute_force(docs, 100))
 
 
+def test_the_ends_of_a_frequent_passage_are_cut_again_and_scanned_by_many_tasks(spark, tmp_path):
+    passage = prose(0, 60, "bb")
+    docs = [(n, f"{prose(n, 15)}{passage}{prose(-n, 15, 'cc')}") for n in range(1, 1500)]
+    many_tasks = {"spark.sql.shuffle.partitions": 12, "spark.sql.adaptive.enabled": False}
+    with configured(spark, many_tasks), recorded(spark, tmp_path) as log:
+        cleaned = remove_repeats(documents(spark, docs), crowded_fragments=200)
+
+    assert bag(cleaned) == Counter(brute_force(docs, 100))
+    assert log.largest_share(of_at_least=1_499) < 1 / 4
+    assert sum("crowded" in columns for _, columns in log.tables_written()) == 4
+
+
+def test_a_text_longer_than_a_block_is_searched_whole(spark):
+    docs = [(1, prose(1, 40)), (2, f"{prose(2, BLOCK_BYTES // 6)} {prose(1, 40)} {prose(2, 40)}")]
+    assert bag(remove_repeats(documents(spark, docs))) == Counter(brute_force(docs, 100))
+
+
 def test_a_match_needs_the_full_length_inside_one_document(spark):
     text = prose(1, 60)
     docs = [(1, text), (2, text[:99]), (3, text[99:190]), (4, f"#{text[50:150]}#")]

@@ -7,19 +7,18 @@ and one with many stands on its own. Everything here is a Spark expression.
 """
 
 from collections.abc import Sequence
-from statistics import NormalDist
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postloom.llm.beta import beta_cdf
 from postloom.llm.corpus import ascii_lower, workspace
+from postloom.llm.public_suffixes import with_ancestors
 from postloom.operators.joins import lookup
 from postloom.storage import materialize
 
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-# Common public suffixes of more than one label. Any last label is a suffix too.
-LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.uk", "com.au", "com.br", "com.cn", "org.uk")
 # A prior weighs as much as this many labelled pages: at least, where nothing is known, at most.
 LEAST_STRENGTH, DEFAULT_STRENGTH, MOST_STRENGTH = 2.0, 20.0, 1000.0
 
@@ -52,51 +51,52 @@ def judge_urls(
     rules: Sequence[UrlRule] = (),
     tolerated_share: float = 0.5,
     confidence: float = 0.95,
-    long_suffixes: Sequence[str] = LONG_SUFFIXES,
+    suffix_rules: DataFrame | None = None,
 ) -> DataFrame:
     """Allow or block each row of `pages` (`page_id`, `url`), given `outcomes` (`url`, `bad`).
 
     The longest rule that fits decides; of equally long ones, a blocking one. Without a rule a page
-    is blocked if, with the given confidence, more than `tolerated_share` of its host's pages are
-    bad. Returns `page_id`, `host`, `path`, `rule`, `verdict`, and the host's `bad_share` with its
-    `lower_bound`. A null or malformed URL has the empty host, which is judged like any other.
-    Repeated rows are each judged and each counted, a null outcome counts as no label, and without
-    any label only rules block.
+    is blocked if the lower posterior bound of its host's share of bad pages, at the given
+    confidence, lies above `tolerated_share`. Returns `page_id`, `host`, `path`, `rule`, `verdict`,
+    and the host's `bad_share` and `risk` as `host_reputation` gives them. A null or malformed URL
+    has the empty host, which is judged like any other. Repeated rows are each judged and each
+    counted, a null outcome counts as no label, and without any label only rules block.
     """
     url = F.col("url")
     parsed = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
     labelled = outcomes.select(url_host(url).alias("host"), F.col("bad").cast("boolean"))
     visits = labelled.unionByName(parsed.select("host"), allowMissingColumns=True)
-    reputation = host_reputation(visits, confidence, long_suffixes)
+    reputation = host_reputation(visits, tolerated_share, suffix_rules)
     judged = lookup(
         parsed.withColumn("spread", F.xxhash64("page_id", "path")),
-        reputation.select("host", "bad_share", "lower_bound"),
+        reputation.select("host", "bad_share", "risk"),
         ["host"],
         salt_by="spread",
     ).withColumn("fitting", _longest_rule(rules))
-    by_reputation = F.when(F.col("lower_bound") > tolerated_share, "block").otherwise("allow")
+    by_reputation = F.when(F.col("risk") > confidence, "block").otherwise("allow")
     return judged.select(
         *parsed.columns,
         F.col("fitting")[0].alias("rule"),
         F.coalesce(F.col("fitting")[1], by_reputation).alias("verdict"),
         "bad_share",
-        "lower_bound",
+        "risk",
     )
 
 
 def host_reputation(
-    visits: DataFrame, confidence: float = 0.95, long_suffixes: Sequence[str] = LONG_SUFFIXES
+    visits: DataFrame, tolerated_share: float = 0.5, suffix_rules: DataFrame | None = None
 ) -> DataFrame:
     """One row for each `host` of `visits`, where `bad` is true, false or null for no label.
 
-    Gives its `domain` and `suffix`, its `labelled` and `bad` pages, the posterior mean `bad_share`
-    with its `variance`, and the one-sided `lower_bound` of a normal curve with those moments.
+    Gives its `domain` and `suffix` by `suffix_rules` (see `public_suffixes`), its `labelled` and
+    `bad` pages, its posterior Beta(`alpha`, `beta`) with the mean `bad_share` and the `variance`,
+    and as `risk` the posterior chance that the share exceeds `tolerated_share`.
     """
     counts = visits.groupBy("host").agg(
         F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
     )
     with workspace(visits.sparkSession) as store:
-        hosts = store(_with_ancestors(counts, long_suffixes))
+        hosts = store(with_ancestors(counts, suffix_rules))
         domains = store(_pooled(hosts, "suffix", "domain"))
         suffixes = store(_pooled(domains, "suffix"))
         crawl = store(_pooled(suffixes))
@@ -106,8 +106,13 @@ def host_reputation(
         by_suffix = _shrunk(suffixes.withColumns(prior), crawl)
         by_domain = store(_shrunk(_with_prior(domains, "domain", by_suffix, "suffix"), suffixes))
         by_host = _shrunk(_with_prior(hosts, "host", by_domain, "suffix", "domain"), domains)
-        bound = F.col("bad_share") - NormalDist().inv_cdf(confidence) * F.sqrt("variance")
-        return materialize(by_host.withColumn("lower_bound", F.greatest(bound, F.lit(0.0))))
+        weight = "(bad_share * (1 - bad_share) / variance - 1)"
+        return materialize(
+            by_host.selectExpr("*", f"bad_share * {weight} AS alpha", f"{weight} - alpha AS beta")
+            .withColumn("tolerated", F.lit(float(tolerated_share)))
+            .withColumn("risk", 1 - beta_cdf("tolerated", "alpha", "beta"))
+            .drop("tolerated")
+        )
 
 
 def _url_part(url: Column, group: int) -> Column:
@@ -127,23 +132,6 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("array<string>"))
 
 
-def _with_ancestors(hosts: DataFrame, long_suffixes: Sequence[str]) -> DataFrame:
-    """Add `suffix` and registered `domain`. An IP address is its own domain and has no suffix."""
-    name = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:\d*)?\z", "")
-    is_address = name.rlike(r"\A([\d.]*|\[.*)\z")
-    labels = F.lit(1)
-    for count in sorted({suffix.count(".") + 1 for suffix in long_suffixes}):
-        is_listed = F.substring_index(name, ".", -count).isin(*long_suffixes)
-        labels = F.when(is_listed, count).otherwise(labels)
-
-    def last(count: Column) -> Column:
-        return F.call_function("substring_index", name, F.lit("."), -count)
-
-    suffix = F.when(is_address, "").otherwise(last(labels))
-    domain = F.when(is_address, name).otherwise(last(labels + 1))
-    return hosts.withColumns({"suffix": suffix, "domain": domain})
-
-
 def _pooled(children: DataFrame, *parent: str) -> DataFrame:
     """Each parent's counts, and the sums from which the spread among its children follows."""
     return children.groupBy(*parent).agg(
@@ -183,5 +171,6 @@ def _shrunk(children: DataFrame, parents: DataFrame) -> DataFrame:
     weight = strength + F.col("labelled")
     share = (strength * F.col("prior") + F.col("bad")) / weight
     inherited = F.pow(strength / weight, 2) * F.col("prior_variance")
-    posterior = {"bad_share": share, "variance": share * (1 - share) / (weight + 1) + inherited}
+    variance = (share * (1 - share) - inherited) / (weight + 1) + inherited
+    posterior = {"bad_share": share, "variance": variance}
     return children.withColumns(posterior).drop("prior", "prior_variance")

@@ -1,12 +1,15 @@
 """Small corpora for the tests. Every text here is made up."""
 
 import random
+import re
 from collections import Counter
 from collections.abc import Hashable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support.events import EventLog
+
 Document = tuple[int | None, str | None]
 
 SYLLABLES = {
@@ -60,6 +63,12 @@ def bag(rows: DataFrame) -> Counter:
     )
 
 
+def runs_python(log: EventLog) -> bool:
+    """Whether any of the recorded plans, of which there must be one, has a Python operator."""
+    assert log.operators()
+    return any(re.search("Python|Arrow|Pandas|RDD", name) for name in log.operators())
+
+
 def smallest_ids(ids: Sequence[Hashable], links: Iterable[tuple[int, int]]) -> list:
     """For each row, the smallest id that links between row numbers reach; null if all are null."""
     groups = [{row} for row in range(len(ids))]

@@ -1,10 +1,16 @@
+import math
 import random
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from postloom.llm.beta import beta_cdf
+from postloom.llm.public_suffixes import read_suffix_rules
 from postloom.llm.queries import URL_RULES, url_verdicts
 from postloom.llm.urls import host_reputation, judge_urls
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import runs_python, with_clashing_columns
+from tests.support.events import recorded
 
 # All addresses are made up for the tests.
 RULED = [
@@ -35,6 +41,74 @@ def outcomes(spark, counts):
     return with_clashing_columns(spark.createDataFrame(rows, "url string, bad boolean"))
 
 
+def integrated_cdf(x: float, a: float, b: float) -> float:
+    """The Beta distribution function by the trapezoid rule, on the scale of log odds."""
+    spread = math.sqrt(1 / a + 1 / b + 1 / a**2 + 1 / b**2)
+    low, high = (math.log(a / b) + side * 25 * spread for side in (-1, 1))
+    odds = np.linspace(low, np.clip(math.log(x / (1 - x)), low, high), 100_001)
+    scale = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
+    return np.trapezoid(np.exp(scale + a * odds - (a + b) * np.logaddexp(0, odds)), odds)
+
+
+def plain_posteriors(counts: dict[str, tuple[int, int]]) -> dict[tuple, tuple[float, float]]:
+    """The mean and variance of the crawl, and of each suffix, domain and host, by labels."""
+    totals = defaultdict(lambda: np.zeros(2))
+    for host, count in counts.items():
+        for depth in range(4):
+            totals[tuple(host.split(".")[::-1][:depth])] += count
+    mean = (totals[()][0] + 1) / (totals[()][1] + 2)
+    posteriors = {(): (mean, mean * (1 - mean) / (totals[()][1] + 3))}
+    for depth in (1, 2, 3):
+        level, excess, scale = [node for node in totals if len(node) == depth], 0, 0
+        for parent in {node[:-1] for node in level}:
+            bad, n = np.array([totals[c] for c in level if c[:-1] == parent and totals[c][1]]).T
+            share = bad.sum() / n.sum()
+            excess += n @ (bad / n - share) ** 2 - share * (1 - share) * (len(n) - 1)
+            scale += share * (1 - share) * (n.sum() - n @ n / n.sum() - (len(n) - 1))
+        strength = min(max(scale / excess - 1, 2), 1000) if excess > 0 else 1000
+        for node in level:
+            (bad, n), (prior, doubt) = totals[node], posteriors[node[:-1]]
+            mean = (strength * prior + bad) / (strength + n)
+            inherited = doubt / (1 + n / strength) ** 2
+            own = (mean - mean**2 - inherited) / (strength + n + 1)
+            posteriors[node] = mean, own + inherited
+    return posteriors
+
+
+def test_the_beta_expression_equals_the_integral(spark):
+    shapes = [0.05, 0.5, 1.0, 1.6, 5.4, 80.0, 3e4, 1e7]
+    rows = [(x, a, b) for a in shapes for b in shapes for x in (0.01, 0.5, 0.9, a / (a + b))]
+    table = spark.createDataFrame([*rows, (0.0, 1.0, 1.0), (1.0, 2.0, 2.0)], list("xab"))
+    found = [chance for (chance,) in table.select(beta_cdf(*"xab")).collect()]
+    assert found == pytest.approx([*(integrated_cdf(*row) for row in rows), 0, 1], abs=1e-5)
+
+
+def test_the_query_blocks_by_the_plain_posterior_of_all_three_levels(spark, tmp_path):
+    dice, counts = random.Random(2), {"five.d0.org": (5, 5), "unseen.d1.biz": (0, 0)}
+    for suffix, usual in {"org": 0.1, "info": 0.3, "biz": 0.7}.items():
+        for domain in range(6):
+            share = dice.betavariate(8 * usual, 8 * (1 - usual))
+            for host, n in enumerate(dice.choices(range(1, 40), k=5)):
+                own = dice.betavariate(6 * share, 6 * (1 - share))
+                counts[f"h{host}.d{domain}.{suffix}"] = dice.binomialvariate(n, own), n
+    visits = [(host, page < bad) for host, (bad, n) in counts.items() for page in range(n)]
+    urls = [f"http://{host}/{n}" for n, (host, _) in enumerate(visits)] + ["http://unseen.d1.biz/"]
+    pages(spark, enumerate(urls)).write.parquet(f"{tmp_path}/pages.parquet")
+    labels = [(n, 1, int(bad)) for n, (_, bad) in enumerate(visits)]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    judged = url_verdicts(spark, str(tmp_path)).dropDuplicates(["host"]).collect()
+    posteriors = plain_posteriors(counts)
+    for row in judged:
+        mean, variance = posteriors[tuple(row.host.split(".")[::-1])]
+        weight = mean * (1 - mean) / variance - 1
+        risk = 1 - integrated_cdf(0.5, mean * weight, (1 - mean) * weight)
+        assert (row.bad_share, row.risk) == pytest.approx((mean, risk), abs=1e-5)
+        assert row.verdict == ("block" if risk > 0.95 else "allow")
+    assert len(judged) == len(counts) and 10 < sum(row.verdict == "block" for row in judged) < 40
+
+
 def test_the_longest_rule_decides_for_each_row(spark):
     ids = [None, 1, 1, *range(2, len(RULED) - 1)]
     rows = [(page_id, case[0]) for page_id, case in zip(ids, RULED, strict=True)] * 2
@@ -72,7 +146,8 @@ def test_shrinking_beats_the_raw_shares(spark):
     shrunk = sum((row.bad_share - truth[row.host]) ** 2 for row in hosts)
     raw = sum((row.bad / row.labelled - truth[row.host]) ** 2 for row in hosts)
     assert shrunk < raw / 2
-    assert sum(row.lower_bound <= truth[row.host] for row in hosts) > 0.9 * len(hosts)
+    above_bound = (integrated_cdf(truth[row.host], row.alpha, row.beta) >= 0.05 for row in hosts)
+    assert sum(above_bound) > 0.9 * len(hosts)
 
 
 def test_registered_domains(spark):
@@ -88,13 +163,30 @@ def test_registered_domains(spark):
     assert {row.host: (row.domain, row.suffix) for row in found} == ancestors
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_a_list_of_suffix_rules_with_wildcards_and_exceptions(spark, tmp_path):
+    (tmp_path / "list").write_text("// made up\n\njp\n*.kobe.jp note\n!city.kobe.jp\nPages.Dev\n")
+    domains = {
+        "a.b.c.kobe.jp": "b.c.kobe.jp",
+        "c.kobe.jp": "c.kobe.jp",
+        "www.city.kobe.jp": "city.kobe.jp",
+        "city.kobe.jp": "city.kobe.jp",
+        "www.shop.jp": "shop.jp",
+        "x.me.pages.dev": "me.pages.dev",
+        "a.shop.co.uk": "co.uk",
+    }
+    visits = spark.createDataFrame([(host, None) for host in domains], "host string, bad boolean")
+    found = host_reputation(visits, suffix_rules=read_suffix_rules(spark, str(tmp_path / "list")))
+    assert dict(found.select("host", "domain").collect()) == domains
+
+
 def test_empty_tables(spark):
     assert judge_urls(pages(spark, []), outcomes(spark, [])).collect() == []
 
 
-def test_sample_pages_are_all_judged_without_python(spark, sample_dir):
-    verdicts = url_verdicts(spark, sample_dir)
-    rows = verdicts.collect()
+def test_sample_pages_are_all_judged_without_python(spark, sample_dir, tmp_path):
+    with recorded(spark, tmp_path) as log:
+        rows = url_verdicts(spark, sample_dir).collect()
     assert len(rows) == spark.read.parquet(f"{sample_dir}/pages.parquet").count()
     assert sum(row.bad_share for row in rows) / len(rows) == pytest.approx(0.2, abs=0.1)
-    assert "Python" not in verdicts._jdf.queryExecution().toString()
+    assert not runs_python(log)

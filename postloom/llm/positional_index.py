@@ -2,11 +2,11 @@
 
 The index is a table. Documents are indexed in segments of a few megabytes, and a term has one list
 of positions for each segment that holds it. No list is longer than a segment, however frequent the
-term, and a phrase is matched within a segment, so only the lists of the wanted terms ever move.
+term, and a phrase is matched within a segment, so only the lists of the wanted terms ever move. A
+phrase goes only to the segments that hold its rarest term.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +27,16 @@ from postloom.llm.arrays import (
     text_batches,
     text_bytes,
 )
-from postloom.llm.corpus import ascii_lower, first_task_number, keyed_texts
+from postloom.llm.corpus import ascii_lower, first_task_number, keyed_texts, workspace
+from postloom.operators.joins import lookup
 from postloom.operators.partitioning import spread
+from postloom.operators.sieve import sifted_lookup
+from postloom.storage import materialize
 
 # Words are parted by the ASCII characters that are neither letters nor digits.
 SEPARATORS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SEGMENT_BYTES = 8 << 20
-# Phrases are sent to the segments in blocks of about this size, one pass over the index for each.
-PHRASE_BLOCK_BYTES = 16 << 20
 CANDIDATES_AT_ONCE = 1 << 20
 POSITION_BITS = 32
 
@@ -77,32 +78,38 @@ def indexed_documents(index: DataFrame) -> DataFrame:
     return index.where("document IS NOT NULL").select("document", "doc_id", "digest", "n_words")
 
 
-def find_passages(
-    index: DataFrame, phrases: DataFrame, slop: int = 0, block_bytes: int = PHRASE_BLOCK_BYTES
-) -> DataFrame:
+def find_passages(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Where documents hold `phrases`, a table of a `query` name and a non-empty array of `terms`.
 
     A match has the terms in their order, with at most `slop` other words between them in all.
     Matches of one query that touch may be joined into one passage. Returns `document`, `doc_id`,
-    `query`, and the word numbers `start` and `end` (exclusive).
+    `query`, and the word numbers `start` and `end` (exclusive). There may be any number of phrases;
+    they stay a table, and cost no further pass over the index.
     """
-    size = F.octet_length(F.concat_ws(" ", "query", "terms"))
-    blocks = (phrases.agg(F.sum(size)).first()[0] or 0) // block_bytes + 1
-    block = F.pmod(F.xxhash64("query", "terms"), F.lit(blocks))
-    found = (_search(index, phrases.where(block == number), slop) for number in range(blocks))
-    return reduce(DataFrame.union, found)
-
-
-def _search(index: DataFrame, block: DataFrame, slop: int) -> DataFrame:
-    shared = index.sparkSession.sparkContext.broadcast(block.select("query", "terms").toArrow())
-    terms = block.select(F.explode("terms").alias("term"), F.lit(True).alias("wanted")).distinct()
-    needed = index.join(F.broadcast(terms), "term", "left").where("wanted OR term IS NULL")
-
-    def search(segment: pa.Table) -> pa.Table:
-        return _search_segment(segment, shared.value, slop)
-
-    segments = spread(needed.drop("wanted", "digest"), "segment").groupBy("segment")
-    return segments.applyInArrow(search, from_arrow_schema(PASSAGES))
+    with workspace(index.sparkSession) as store:
+        phrases = store(phrases.selectExpr("query", "terms", "monotonically_increasing_id() AS id"))
+        uses = phrases.select("id", F.explode(F.array_distinct("terms")).alias("term"))
+        # The rows without a term describe the documents, and are always wanted.
+        wanted = store(uses.selectExpr("explode(array(term, NULL)) AS term").distinct())
+        lists = store(sifted_lookup(index.drop("digest"), wanted, ["term"], "left_semi", "segment"))
+
+        held = lists.dropna(subset="term")
+        sizes = store(held.groupBy("term").agg(F.sum(F.length("gaps")).alias("size")))
+        rarest = (
+            lookup(uses, sizes, ["term"], salt_by="id")
+            .groupBy("id")
+            .agg(F.min(F.struct("size", "term"))["term"].alias("term"))
+        )
+        keyed = store(phrases.join(rarest, "id"))
+        routed = lookup(held.select("segment", "term"), keyed, ["term"], "inner", "segment")
+        sides = lists, routed.select("segment", "query", "terms").toDF("segment", "query", "terms")
+        left, right = (spread(side, "segment").groupBy("segment") for side in sides)
+        return materialize(
+            left.cogroup(right).applyInArrow(
+                lambda segment, asked: _search_segment(segment, asked, slop),
+                from_arrow_schema(PASSAGES),
+            )
+        )
 
 
 def _index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +158,7 @@ class _Postings:
 def _search_segment(segment: pa.Table, phrases: pa.Table, slop: int) -> pa.Table:
     documents = segment.filter(pc.is_null(segment["term"])).sort_by("document")
     held = segment.filter(pc.is_valid(segment["term"]))
-    if not len(held):
+    if not len(phrases):
         return PASSAGES.empty_table()
     lists = pc.index_in(pc.list_flatten(phrases["terms"]), held["term"]).fill_null(-1)
     by_phrase = bounds_of(pc.list_value_length(phrases["terms"]).to_numpy())

@@ -1,13 +1,17 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
 from postloom.llm.decontamination import contamination, drop_contaminated
-from postloom.llm.positional_index import build_index, find_passages
+from postloom.llm.positional_index import SEGMENT_BYTES, build_index, find_passages
+from postloom.llm.queries import benchmark_contamination
 from postloom.storage import materialize
 from tests.llm.support import ODD_DOCUMENTS, bag, documents, prose, with_clashing_columns
+from tests.support.events import recorded
+from tests.support.results import configured
 
 
 def words_of(text):
@@ -66,7 +70,8 @@ def test_texts_of_very_frequent_words(spark):
 
 
 @pytest.mark.parametrize("slop", [0, 2])
-def test_proximity_search_in_several_blocks(spark, slop):
+@pytest.mark.usefixtures("at_scale")
+def test_proximity_search_without_broadcasts(spark, slop):
     dice = random.Random(slop)
     docs = [(n, dice.choices("abcdef", [9, 5, 3, 2, 1, 1], k=40)) for n in range(30)]
     phrases = [(str(n), dice.choices("abcdefg", k=dice.randint(1, 4))) for n in range(25)]
@@ -79,10 +84,37 @@ def test_proximity_search_in_several_blocks(spark, slop):
                     expected |= {(doc_id, query, start + word) for word in range(match.end())}
     index = materialize(build_index(documents(spark, [(n, " ".join(words)) for n, words in docs])))
     wanted = spark.createDataFrame(phrases, "query string, terms array<string>")
-    passages = find_passages(index, wanted, slop, block_bytes=100).collect()
+    passages = find_passages(index, wanted, slop).collect()
     assert {(p.doc_id, p.query, at) for p in passages for at in range(p.start, p.end)} == expected
 
 
+def test_a_large_benchmark_takes_one_pass_over_the_index(spark, tmp_path):
+    build_index(documents(spark, [(1, "w7 w8 w9 x")])).write.parquet(f"{tmp_path}/index.parquet")
+    index = spark.read.parquet(f"{tmp_path}/index.parquet")
+    phrases = spark.range(200_000).selectExpr(
+        "lpad(id, 200, '0') AS query", "array('w' || id, 'w' || (id + 1)) AS terms"
+    )
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        with recorded(spark, tmp_path) as log:
+            passages = find_passages(index, phrases).selectExpr("int(query)", "start", "end")
+
+    assert bag(passages) == Counter([(7, 0, 2), (8, 1, 3)])
+    assert log.rows_scanned("index") == index.count()
+
+
+def test_the_query_equals_brute_force_with_a_text_longer_than_a_segment(spark, tmp_path):
+    filler = f"{prose(1, 1000).replace(' ', '')} "
+    docs = [*ODD_DOCUMENTS, (1, filler * (SEGMENT_BYTES // len(filler) + 1) + prose(2, 12))]
+    items = [(10, prose(2, 30)), (9, prose(2, 3)), (3, prose(905, 15))]
+    documents(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, items).write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    assert bag(benchmark_contamination(spark, str(tmp_path))) == Counter(
+        (doc_id, words, hit, len(ids), sha256(",".join(ids).encode()).hexdigest(), hit > 0)
+        for doc_id, words, hit, ids in brute_force(docs, items, 10)
+    )
+
+
 def test_empty_tables(spark):
     assert found(spark, [], [(1, "a b")], 10) == Counter()
     assert found(spark, [(1, "a b")], [], 10) == Counter([(1, 2, 0, ())])

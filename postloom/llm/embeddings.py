@@ -4,8 +4,10 @@ Vectors meet in buckets that are cut by random hyperplanes. Only their short bin
 there, and a confidence bound on each estimated cosine rules out nearly all pairs. Whole vectors
 follow only for the members of the remaining pairs, and only those pairs are recomputed exactly.
 
-A large cluster of near copies would make that quadratic. But vectors within half the threshold's
-angle of one pivot, a *core*, are certain to link with each other, so their links are just counted.
+A large cluster fills a bucket in every band. So the vectors around one pivot get a bucket of their
+own, where each of their pairs meets once, and the bands pass over those pairs. Vectors within half
+the threshold's angle of the pivot, its *core*, are certain to link, so their links are just
+counted.
 """
 
 import math
@@ -28,7 +30,8 @@ from postloom.storage import materialize, no_rows
 
 # Bands have enough bits to leave at most about this many unrelated vectors in a bucket.
 BUCKET_VECTORS = 256
-COMPONENTS_AT_ONCE = 1 << 21
+# A cluster reaches this many times the threshold's angle; such pairs tend to share a band anyway.
+CLUSTER_RADIUS = 1.5
 IS_USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 
 CODES = pa.schema(
@@ -80,14 +83,14 @@ def embedding_classes(
         index = store(
             nodes.select("node", "embedding").mapInArrow(search.encode, from_arrow_schema(CODES))
         )
-        members = _in_buckets(index)
+        members = _in_buckets(index).withColumn("core", F.lit(None).cast("long"))
         crowded = store(crowded_buckets(members, block_vectors))
-        cores, main_cores = _cores(members, crowded, nodes, threshold, store)
-        members = _in_buckets(index.join(cores.select("node", "core"), "node", "left"))
-        members = lookup(members, main_cores, ["bucket"], salt_by="node")
-        members = members.withColumn("settled", F.expr("(core = main) IS TRUE")).drop("main")
-        if not cores.isEmpty():
+        cores = no_rows(vectors.sparkSession, from_arrow_schema(LINKED))
+        if not crowded.isEmpty():
+            clustered, mains = _clusters(members, crowded, nodes, threshold, store)
+            members = _in_buckets_and_clusters(index.join(clustered, "node", "left"), mains)
             crowded = store(crowded_buckets(members, block_vectors))
+            cores = clustered.select("node", "core", "n_links").dropna()
 
         whole = index.join(nodes.select("node", "copies", "embedding"), "node")
         suspects = map_tiles(seats(members, crowded), search.screen, SUSPECTS).join(whole, "node")
@@ -109,44 +112,64 @@ def _in_buckets(index: DataFrame) -> DataFrame:
     )
 
 
-def _cores(
+def _in_buckets_and_clusters(index: DataFrame, mains: DataFrame) -> DataFrame:
+    """Members with the same `core` are not compared. In a band, a whole cluster counts as one."""
+    index = index.drop("n_links")
+    in_bands = _in_buckets(index.withColumn("core", F.col("cluster")))
+    in_bands = lookup(in_bands, mains, ["bucket"], salt_by="node")
+    in_clusters = index.dropna(subset="cluster").withColumns(
+        {
+            "band": F.lit(0),
+            "weight": F.lit(1),
+            "settled": F.isnotnull("core"),
+            "bucket": F.xxhash64("cluster"),
+        }
+    )
+    return (
+        in_bands.withColumn("settled", F.expr("(cluster = main) IS TRUE"))
+        .drop("main")
+        .unionByName(in_clusters.drop("cells"))
+        .drop("cluster")
+    )
+
+
+def _clusters(
     members: DataFrame, crowded: DataFrame, nodes: DataFrame, threshold: float, store: Store
 ) -> tuple[DataFrame, DataFrame]:
-    """Each `node` in a `core` with its `n_links` there, and each crowded `bucket`'s `main` core.
+    """Each `node` in a `cluster`, and each crowded `bucket`'s `main` cluster.
 
-    A vector's pivot is the member with the least hash in any of its crowded buckets, which is
-    nearly always the same one for all vectors of a large cluster.
+    A node in its cluster's `core` has that too, and its `n_links` there. A vector's pivot is the
+    member with the least hash in any of its crowded buckets, which is nearly always the same one
+    for all vectors of a large cluster.
     """
-    if crowded.isEmpty():
-        schemas = "node long, core long, n_links long", "bucket long, main long"
-        return tuple(no_rows(nodes.sparkSession, schema) for schema in schemas)
 
     def dot(one: str, other: str) -> str:
         return f"aggregate(zip_with({one}, {other}, (x, y) -> double(x) * y), 0D, (s, x) -> s + x)"
 
     def least(column: str) -> Column:
-        return F.min_by(column, F.xxhash64(column)).alias("core")
+        return F.min_by(column, F.xxhash64(column)).alias("cluster")
 
     inside = lookup(members, crowded, ["bucket"], "left_semi", salt_by="node")
     inside = store(inside.select("bucket", "node"))
     offers = inside.groupBy("bucket").agg(least("node"))
     offered = lookup(inside, offers, ["bucket"], salt_by="node")
-    chosen = store(offered.groupBy("node").agg(least("core")))
-    # Vectors whose squares leave the range of doubles stay outside all cores.
+    chosen = store(offered.groupBy("node").agg(least("cluster")))
+    # Vectors whose squares leave the range of doubles stay outside all clusters.
     normed = nodes.selectExpr("*", f"sqrt({dot('embedding', 'embedding')}) AS norm")
     normed = normed.where("norm BETWEEN 1e-100 AND 1e100")
-    pivots = normed.selectExpr("node AS core", "embedding AS centre", "norm AS centre_norm")
-    half_angle = math.cos(math.acos(threshold) / 2) + 1e-9
-    cores = store(
-        lookup(chosen.join(normed, "node"), pivots, ["core"], "inner", salt_by="node")
-        .where(f"{dot('embedding', 'centre')} >= {half_angle}D * norm * centre_norm")
-        .select("node", "core", "copies")
+    pivots = normed.selectExpr("node AS cluster", "embedding AS centre", "norm AS centre_norm")
+    tight, loose = (math.cos(math.acos(threshold) * n) + 1e-9 for n in (0.5, CLUSTER_RADIUS))
+    near = store(
+        lookup(chosen.join(normed, "node"), pivots, ["cluster"], "inner", salt_by="node")
+        .withColumn("cosine", F.expr(f"{dot('embedding', 'centre')} / (norm * centre_norm)"))
+        .where(F.col("cosine") >= loose)
+        .selectExpr("node", "cluster", f"IF(cosine >= {tight}D, cluster, NULL) AS core", "copies")
     )
-    sizes = cores.groupBy("core").agg(F.sum("copies").alias("size"))
-    counted = lookup(cores, sizes, ["core"], salt_by="node")
+    sizes = near.dropna().groupBy("cluster").agg(F.sum("copies").alias("size"))
+    counted = lookup(near, sizes, ["cluster"], salt_by="node")
     return (
-        store(counted.selectExpr("node", "core", "size - copies AS n_links")),
-        store(inside.join(cores, "node").groupBy("bucket").agg(F.mode("core").alias("main"))),
+        store(counted.selectExpr("node", "cluster", "core", "size - copies AS n_links")),
+        store(inside.join(near, "node").groupBy("bucket").agg(F.mode("cluster").alias("main"))),
     )
 
 
@@ -174,29 +197,31 @@ class _Search:
 
     def screen(self, tile: pa.Table) -> pa.Table:
         """The members that the codes do not rule out for every partner in the tile."""
-        return tile.select(SUSPECTS.names).take(np.union1d(*self._undecided(tile)))
+        left, right, undecided = self._undecided(tile)
+        suspects = np.union1d(left[undecided.any(axis=1)], right[undecided.any(axis=0)])
+        return tile.select(SUSPECTS.names).take(suspects)
 
     def confirm(self, tile: pa.Table) -> pa.Table:
         """For each linked member, its number of links and the smallest node that it reaches."""
-        one, other = self._undecided(tile)
+        left, right, close = self._undecided(tile)
         # A pair may meet in several bands, and counts in the first of them.
         for cells in _matrix(tile["cells"]).T[: tile["band"][0].as_py()]:
-            apart = cells[one] != cells[other]
-            one, other = one[apart], other[apart]
+            close &= cells[left, None] != cells[right]
         vectors, norms = _scaled(tile["embedding"])
-        parts = len(one) * vectors.shape[1] // COMPONENTS_AT_ONCE + 1
-        sides = zip(np.array_split(one, parts), np.array_split(other, parts))
-        products = np.concatenate([np.vecdot(vectors[a], vectors[b]) for a, b in sides])
-        close = products / (norms[one] * norms[other]) >= self._threshold
-        one, other = one[close], other[close]
+        cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+        close &= cosines >= self._threshold
         links, copies = np.zeros(len(tile), np.int64), tile["copies"].to_numpy()
-        np.add.at(links, one, copies[other])
-        np.add.at(links, other, copies[one])
-        reaches = tile["node"].take(_smallest_reached(len(tile), one, other))
+        links[left] += np.einsum("ij,j", close, copies[right])
+        links[right] += np.einsum("ij,i", close, copies[left])
+        reaches = tile["node"].take(_smallest_reached(len(tile), left, right, close))
         return pa.table([tile["node"], reaches, links], schema=LINKED).filter(links > 0)
 
-    def _undecided(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs whose upper confidence bound reaches the threshold, except within a core."""
+    def _undecided(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The left and the right members, and a matrix that marks the pairs to recompute.
+
+        Those are the pairs whose upper confidence bound reaches the threshold, except within a
+        core.
+        """
         left, right = (np.flatnonzero(tile[side]) for side in ("left", "right"))
         book = self._codebook(tile["dimensions"][0].as_py())
         codes = unpack_rows(tile["codes"], np.uint8)
@@ -205,11 +230,9 @@ class _Search:
             book.decode(codes[left], factors[left], LEFT)
             @ book.decode(codes[right], factors[right], RIGHT).T
         )
-        rows, columns = np.nonzero(bounds >= self._threshold)
-        once = rows < columns if np.array_equal(left, right) else slice(None)
-        one, other, cores = left[rows[once]], right[columns[once]], tile["core"]
-        unknown = np.asarray(pc.not_equal(cores.take(one), cores.take(other)).fill_null(True))
-        return one[unknown], other[unknown]
+        undecided, cores = bounds >= self._threshold, tile["core"].fill_null(-1).to_numpy()
+        undecided &= (cores[left, None] != cores[right]) | (cores[right] < 0)
+        return left, right, np.triu(undecided, 1) if np.array_equal(left, right) else undecided
 
     def _cells(self, vectors: np.ndarray) -> pa.ListArray:
         random = np.random.default_rng([self._seed, vectors.shape[1], self._planes])
@@ -235,13 +258,19 @@ def _scaled(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return vectors, np.sqrt(np.vecdot(vectors, vectors))
 
 
-def _smallest_reached(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each number below `size`, the smallest one that the given pairs connect it with."""
+def _smallest_reached(
+    size: int, left: np.ndarray, right: np.ndarray, links: np.ndarray
+) -> np.ndarray:
+    """For each number below `size`, the smallest one that a matrix of links connects it with.
+
+    In each step every row and every column follows one link that still leads to another class.
+    """
     roots = np.arange(size)
-    while len(one):
+    while (links := links & (roots[left, None] != roots[right])).any():
+        rows, columns = np.flatnonzero(links.any(axis=1)), np.flatnonzero(links.any(axis=0))
+        one = roots[left[np.append(rows, links.argmax(axis=0)[columns])]]
+        other = roots[right[np.append(links.argmax(axis=1)[rows], columns)]]
         np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-        apart = roots[one] != roots[other]
-        one, other = roots[one[apart]], roots[other[apart]]
     return roots

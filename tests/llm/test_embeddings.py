@@ -2,10 +2,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from postloom.llm import embeddings
 from postloom.llm.binary_codes import LEFT, RIGHT, Codebook
 from postloom.llm.embeddings import embedding_classes
+from postloom.llm.queries import embedding_duplicates
 from postloom.llm.tiles import map_tiles
 from tests.llm.support import bag, smallest_ids, with_clashing_columns
 
@@ -72,6 +74,27 @@ def test_a_tight_cluster_is_counted_without_comparing_its_pairs(spark, monkeypat
     assert sum(seated) < 3_000
 
 
+def test_the_query_meets_each_pair_of_a_loose_cluster_about_once(spark, tmp_path, monkeypatch):
+    met = []
+
+    def counting(rows, *work):
+        tiles = rows.groupBy("tile").agg((F.count_if("left") * F.count_if("right")).alias("pairs"))
+        met.append(tiles.agg(F.sum("pairs")).first()[0])
+        return map_tiles(rows, *work)
+
+    monkeypatch.setattr(embeddings, "map_tiles", counting)
+    vectors = np.random.default_rng(7).normal(size=(6_500, 64)) * 0.036
+    vectors[:6_000, 0] += 1
+    table(spark, list(enumerate(vectors.tolist()))).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = embedding_duplicates(spark, str(tmp_path)).orderBy("vec_id").toPandas()
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.9).sum(axis=1) - 1
+    assert (found.n_links <= links).all() and found.n_links.sum() >= 0.9999 * links.sum()
+    assert found.component_id.tolist() == [0] * 6_000 + list(range(6_000, 6_500))
+    assert found.kept.sum() == 501 and met[0] < 2 * 6_000**2 / 2
+
+
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     vectors = np.vstack([*pairs_at(0.9001, 1_000, 64, seed=4), *pairs_at(0.8999, 300, 64, seed=5)])
     found = embedding_classes(table(spark, list(enumerate(vectors.tolist())))).collect()

@@ -25,7 +25,9 @@ ID_LISTS = pa.list_(pa.int32())
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, by default in the folder that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise FileNotFoundError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
 
 
 class Encoder:

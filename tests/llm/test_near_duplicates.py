@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from postloom.llm import set_sketch
-from postloom.llm.arrays import bounds_of
+from postloom.llm.arrays import BATCH_BYTES, bounds_of
 from postloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from postloom.llm.queries import document_duplicates
 from postloom.llm.set_sketch import JointEstimate, merge, shingle_sets, sketch
 from tests.llm.support import ODD_DOCUMENTS, bag, documents, prose, smallest_ids
 
@@ -112,6 +113,17 @@ def test_crowded_groups_and_chains_lose_no_link(spark, at_scale):
     assert classes(spark, docs, block_weight=30_000) == brute_force(docs, 5, 80)
 
 
+def test_the_query_equals_brute_force_with_texts_longer_than_a_batch(spark, tmp_path):
+    dice, start = random.Random(2), f"{prose(1, 100)} " * (BATCH_BYTES // 700)
+    texts = [start + prose(seed, words) for seed, words in [(2, 900), (2, 890), (3, 900)]]
+    texts += [edited(prose(4, 100), dice.randint(0, 6), dice) for _ in range(30)]
+    docs = list(enumerate(texts))
+    documents(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+
+    expected = Counter((*row, row[0] == row[2]) for row in brute_force(docs, 3, 85))
+    assert len(start) > BATCH_BYTES and bag(document_duplicates(spark, str(tmp_path))) == expected
+
+
 def test_one_row_of_each_class_stays_unchanged(spark):
     docs = [*ODD_DOCUMENTS, (1, prose(906, 41)), (None, prose(907, 41))]
     gone = [(905, prose(905, 40)), (906, prose(906, 40)), (None, prose(907, 41))]

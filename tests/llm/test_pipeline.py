@@ -1,10 +1,14 @@
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from postloom.llm.corpus import read_table
+from postloom.llm.encoding import tokenizer_file
+from postloom.llm.positional_index import SEGMENT_BYTES
 from postloom.storage import materialize
 from tests.llm.support import ODD_DOCUMENTS, bag, prose, with_clashing_columns
 
@@ -81,5 +85,19 @@ def test_packing_places_every_odd_row(spark, odd_dir):
     assert len({(row.sequence_id, row.offset) for row in pieces}) == len(pieces)
 
 
+def test_every_stage_reads_to_the_end_of_a_text_longer_than_any_batch(spark, tmp_path):
+    start = f"{prose(1, 100)} " * (SEGMENT_BYTES // 700)
+    # The password is made up for the test.
+    endings = [f"{prose(2, 200)} password=made-up-value", f"{prose(3, 200)} {prose(99, 12)}"]
+    docs = [(n, start + ending, "aa") for n, ending in enumerate(endings)]
+    pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, docs, [(1, prose(99, 30))]))
+
+    ids = np.frombuffer(b"".join(row.ids for row in pieces.orderBy("piece").collect()), "<u4")
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    ending = tokenizer.encode(f"{prose(2, 200)} password=[REDACTED]", add_special_tokens=False).ids
+    assert len(start) > SEGMENT_BYTES and set(bag(pieces.select("doc_id"))) == {(0,)}
+    assert ids[-len(ending) - 1 :].tolist() == [*ending, 1]
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []

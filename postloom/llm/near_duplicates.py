@@ -5,11 +5,12 @@ connected member as its pivot, and all buckets of one pivot form a star, so that
 copies is examined once and not once for each band. A small star is compared in full. In a crowded
 one, members are first compared with the pivot alone, which settles a large group in linear time;
 then the members that this left outside its class are compared with all the rest of their buckets.
-A comparison is a likelihood test on the sketches, followed by an exact count on the full sets.
+A comparison is a likelihood test on the sketches, followed by an exact count on the full sets. Only
+the members that pass the test with someone have their texts fetched.
 """
 
 from collections.abc import Iterator
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,6 @@ from postloom.llm.set_sketch import (
     REGISTER_TYPE,
     REGISTERS,
     JointEstimate,
-    Shingles,
     band_length,
     shingle_sets,
     sketch,
@@ -32,6 +32,7 @@ from postloom.llm.set_sketch import (
 from postloom.llm.tiles import crowded_buckets, map_tiles, seats
 from postloom.operators.components import component_roots
 from postloom.operators.joins import lookup
+from postloom.operators.partitioning import gathered
 from postloom.operators.sieve import sifted_lookup
 from postloom.storage import materialize
 
@@ -43,6 +44,10 @@ LEAST_WEIGHT = 2_000
 SKETCHES = pa.schema(
     {"id": pa.int64(), "digest": pa.binary(), "n_shingles": pa.int64(), "registers": pa.binary()}
 )
+SUSPECTS = pa.schema(
+    dict.fromkeys(["tile", "node", "known"], pa.int64())
+    | dict.fromkeys(["left", "right"], pa.bool_())
+)
 LINKS = pa.schema({"node": pa.int64(), "reaches": pa.int64()})
 
 
@@ -65,10 +70,15 @@ def near_duplicate_classes(
         rows = store(sketches.withColumn("row", F.monotonically_increasing_id()))
         nodes = store(distinct_nodes(rows.where("n_shingles > 0"), "n_shingles", "registers"))
         members = _bucket_members(nodes, band_length(percent / 100, MISS_CHANCE), store)
-        profiles = store(_profiles(keyed, nodes.join(members, "node", "left_semi"), store))
+        in_buckets = store(gathered(members.select("node")).distinct())
+        candidates = store(sifted_lookup(nodes, in_buckets, ["node"], "left_semi"))
 
         def compared(buckets: DataFrame, crowded: DataFrame) -> DataFrame:
-            seated = lookup(seats(buckets, crowded), profiles, ["node"], "inner")
+            sketches = candidates.select("node", "n_shingles", "registers")
+            seated = lookup(seats(buckets, crowded), sketches, ["node"], "inner")
+            suspects = store(map_tiles(seated, partial(_screen_tile, percent), SUSPECTS))
+            fetched = _texts(keyed, candidates.join(suspects, "node", "left_semi"), store)
+            seated = fetched.join(suspects, "node")
             return store(map_tiles(seated, partial(_link_tile, width, percent), LINKS))
 
         stars = store(_stars(members))
@@ -129,10 +139,9 @@ def _bucket_members(nodes: DataFrame, length: int, store: Store) -> DataFrame:
     return store(lookup(members, pivots, ["bucket"], salt_by="node").drop("pull"))
 
 
-def _profiles(keyed: DataFrame, candidates: DataFrame, store: Store) -> DataFrame:
-    """The sketch and the text of each candidate node."""
-    wanted = candidates.withColumn("doc_id", F.col("first.id")).drop("first", "copies")
-    fetched = sifted_lookup(keyed, store(wanted), DOCUMENT_KEY, "inner")
+def _texts(keyed: DataFrame, nodes: DataFrame, store: Store) -> DataFrame:
+    wanted = store(nodes.selectExpr("first.id AS doc_id", "digest", "node"))
+    fetched = sifted_lookup(keyed, wanted, DOCUMENT_KEY, "inner")
     return fetched.drop(*DOCUMENT_KEY).dropDuplicates(["node"])
 
 
@@ -164,41 +173,47 @@ def _unsettled_buckets(
     return store(others.selectExpr("bucket", "node", "weight", "known = main AS settled", "known"))
 
 
-class _Tile:
-    """The texts of a tile. Their full sets are built only once a pair passes the sketches."""
-
-    def __init__(self, rows: pa.Table, width: int, percent: int):
-        self._texts, self._width, self._percent = rows["text"], width, percent
-        self._sizes = rows["n_shingles"].to_numpy()
-        self._registers = unpack_rows(rows["registers"], REGISTER_TYPE)
+def _plausible(
+    registers: np.ndarray, sizes: np.ndarray, percent: int, one: int, others: np.ndarray
+) -> np.ndarray:
+    """Those of the other texts whose sketches do not rule out a link with this one."""
+    if not len(others):
+        return others
+    estimate = JointEstimate(registers[one], sizes[one], registers[others], sizes[others])
+    return others[estimate.may_reach(percent / 100)]
 
-    def similar(self, one: int, others: np.ndarray) -> np.ndarray:
-        """Those of the other texts that link with this one."""
-        registers, sizes = self._registers, self._sizes
-        estimate = JointEstimate(registers[one], sizes[one], registers[others], sizes[others])
-        others = others[estimate.may_reach(self._percent / 100)]
-        if not len(others):
-            return others
-        codes, bounds, hashes = self._full_sets
-        held = np.zeros(len(hashes), bool)
-        held[codes[bounds[one] : bounds[one + 1]]] = True
-        theirs = codes[ranges(bounds[others], sizes[others])]
-        common = row_sums(held[theirs], bounds_of(sizes[others]))
-        return others[100 * common >= self._percent * (sizes[one] + sizes[others] - common)]
 
-    @cached_property
-    def _full_sets(self) -> Shingles:
-        return shingle_sets(self._texts, self._width)
+def _screen_tile(percent: int, rows: pa.Table) -> pa.Table:
+    """The members that have a plausible partner of another class in the tile."""
+    registers, sizes = unpack_rows(rows["registers"], REGISTER_TYPE), rows["n_shingles"].to_numpy()
+    known, waiting = rows["known"].to_numpy(), np.array(rows["right"])
+    suspect = np.zeros(len(rows), bool)
+    for one in np.flatnonzero(rows["left"]):
+        waiting[one] = False
+        others = np.flatnonzero(waiting & (known != known[one]) & ~(suspect & suspect[one]))
+        if len(partners := _plausible(registers, sizes, percent, one, others)):
+            suspect[partners] = suspect[one] = True
+    return rows.select(SUSPECTS.names).filter(suspect)
 
 
 def _link_tile(width: int, percent: int, rows: pa.Table) -> pa.Table:
-    """Links that span the tile's classes; texts already in one class are not compared."""
-    tile, known = _Tile(rows, width, percent), rows["known"].to_numpy()
-    classes, waiting = known.copy(), np.array(rows["right"])
+    """Links that span the tile's classes; texts already in one class are not compared.
+
+    Sketches cost little once the full sets are there, so they are made again rather than sent.
+    """
+    codes, bounds, hashes = shingle_sets(rows["text"], width)
+    registers, sizes = sketch(hashes[codes], bounds), np.diff(bounds)
+    known, waiting = rows["known"].to_numpy(), np.array(rows["right"])
+    classes = known.copy()
     for one in np.flatnonzero(rows["left"]):
         waiting[one] = False
         others = np.flatnonzero(waiting & (classes != classes[one]))
-        if len(others) and len(linked := tile.similar(one, others)):
+        if len(others := _plausible(registers, sizes, percent, one, others)):
+            held = np.zeros(len(hashes), bool)
+            held[codes[bounds[one] : bounds[one + 1]]] = True
+            theirs = codes[ranges(bounds[others], sizes[others])]
+            common = row_sums(held[theirs], bounds_of(sizes[others]))
+            linked = others[100 * common >= percent * (sizes[one] + sizes[others] - common)]
             joined = classes[np.append(linked, one)]
             classes[np.isin(classes, joined)] = joined.min()
     return pa.table([known, classes], schema=LINKS).filter(known != classes)

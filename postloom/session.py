@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A shuffled lookup table whose partitions all measure less than this is hashed, and spares the
+    # lines a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Rows are several times larger in memory than in Parquet, which matters for broadcasts.
     "spark.sql.sources.fileCompressionFactor": "3",
     # A megabyte of Parquet holds some 60,000 lines, which is worth a task on an idle core.

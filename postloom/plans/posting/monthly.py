@@ -21,6 +21,7 @@ from postloom.plans.posting.checks import RunRefused, report_residuals, require_
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import POSTINGS_SCHEMA
 from postloom.sinks.editions import Draft, new_edition, roll_forward
+from postloom.sinks.fixed_paths import MANIFEST_SCHEMA
 from postloom.sinks.invoice_sheets import SHEETS, write_invoice_workbooks
 from postloom.sources.tables import Tables
 from postloom.storage import no_rows, output_folder, side_by_side
@@ -43,9 +44,10 @@ def posting_run(
     """Check and post the last workbook, replacing the stored postings of both feeds together.
 
     Publishes the tables of `store_run`, and with `sheets` also one import workbook per invoice in
-    the fixed folder `konteringsark`, all in one commit. `run_date` overrides the date in the
-    listing. A run that finds no workbook or a faulty charge code publishes none of these: it raises
-    `RunRefused` if `strict`, as on the command line, and otherwise logs why and returns no rows.
+    the fixed folder `konteringsark`, all in one commit. An earlier run's workbooks are retired
+    either way. `run_date` overrides the date in the listing. A run that finds no workbook or a
+    faulty charge code publishes none of these: it raises `RunRefused` if `strict`, as on the
+    command line, and otherwise logs why and returns no rows.
     """
     folder = output_folder(spark, output_dir, "posting_run")
     roll_forward(spark, folder)
@@ -55,7 +57,11 @@ def posting_run(
     except RunRefused as refusal:
         return end_refused(spark, POSTINGS_SCHEMA, refusal, strict)
     with new_edition(spark, folder) as edition:
-        return store_run(edition, books, rules, *([_stage_sheets] if sheets else []))
+        if sheets:
+            return store_run(edition, books, rules, _stage_sheets)
+        if (edition.files_dir / SHEETS).exists():
+            edition.hand_over(no_rows(spark, MANIFEST_SCHEMA), [SHEETS])
+        return store_run(edition, books, rules)
 
 
 def cost_center_map_refresh(

@@ -140,6 +140,12 @@ def test_a_refused_rerun_finishes_a_committed_run(spark, june_dir, empty_dir, ou
     assert len(exported(f"{out}/konteringsark")) == 5
 
 
+def test_a_run_without_sheets_leaves_none_of_the_run_before(spark, june_dir, out):
+    posting_run(spark, june_dir, out, sheets=True)
+    posting_run(spark, june_dir, out)
+    assert not exported(f"{out}/konteringsark") and len(exported(out + SUPERSEDED)) == 5
+
+
 def test_the_map_comes_from_the_last_name_and_replaces_the_old_one(spark, june_dir, out):
     cost_center_map_refresh(spark, june_dir, out)
     arrivals = {"2023-9.xlsm": "2023-09-01", "2023-10.xlsm": "2023-10-01", "~$9.xlsm": "2023-11-01"}

@@ -89,11 +89,16 @@ def without_mapping(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     return lookup(rows, mapping.select(*keys), keys, "left_anti")
 
 
+def line_counts(lines: DataFrame) -> list[Column]:
+    """The aggregates `line_count` and first `row_no`, over lines or over earlier counts of them."""
+    count = F.sum("line_count") if "line_count" in lines.columns else F.count("*")
+    return [count.alias("line_count"), F.min("row_no").alias("row_no")]
+
+
 def code_usage(lines: DataFrame) -> DataFrame:
     """One row per workbook, feed and charge code: how many lines use it, and the first of them."""
-    return lines.groupBy(*code_key(lines)).agg(
-        F.count("*").alias("line_count"), F.min("row_no").alias("first_row_no")
-    )
+    usage = lines.groupBy(*code_key(lines)).agg(*line_counts(lines))
+    return usage.withColumnRenamed("row_no", "first_row_no")
 
 
 def unmapped_codes(lines: DataFrame, mapping: DataFrame) -> DataFrame:

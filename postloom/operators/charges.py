@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postloom.books import Books, scope_of
 from postloom.functions.amounts import totals
 from postloom.functions.periods import prepaid_prefix
-from postloom.operators.accounts import attach_account_keys, code_key, is_complete
+from postloom.operators.accounts import attach_account_keys, code_key, is_complete, line_counts
 from postloom.operators.cost_centers import attach_unit, attach_unit_to_few
 from postloom.operators.heavy_keys import KeySummary
 from postloom.operators.invoice_blocks import InvoiceBlocks
@@ -97,10 +97,7 @@ def sum_by_code(placed: DataFrame) -> DataFrame:
     Each sum has the `line_count` and the first `row_no` of its lines.
     """
     keys = [*REQUIRED_VALUES, "prepaid", "run_date", *scope_of(placed), "feed"]
-    lines = F.sum("line_count") if "line_count" in placed.columns else F.count("*")
-    return placed.groupBy(*keys).agg(
-        lines.alias("line_count"), F.min("row_no").alias("row_no"), *totals("billed_net", "vat")
-    )
+    return placed.groupBy(*keys).agg(*line_counts(placed), *totals("billed_net", "vat"))
 
 
 def coded_lines(placed: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ The answers are estimates. They only decide how work is spread over tasks, never
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.operators.partitioning import gathered, max_rows_per_key
@@ -31,6 +32,7 @@ class KeySummary:
     salt_by: str
     kept_columns: Sequence[str] = ()
     probes_per_key: int = 1_000
+    stored_probes: DataFrame | None = None
 
     @cached_property
     def limit(self) -> int:
@@ -44,11 +46,24 @@ class KeySummary:
 
     @cached_property
     def probes(self) -> DataFrame:
-        probes = self.rows.where(F.hash(self.salt_by) % self.weight == 0)
+        if self.stored_probes is not None:
+            return self.stored_probes
+        probes = self.rows.where(self._is_probe())
         if not self.kept_columns:
             return probes
         return gathered(materialize(probes.selectExpr(self.salt_by, *self.kept_columns)))
 
+    def while_grouping(self, keys: Sequence[str], *totals: Column) -> tuple[Self, DataFrame]:
+        """Store the probes in a pass that also totals all rows by keys with few values.
+
+        Each probe is a group of its own, so the totals are partial ones that need a second
+        grouping.
+        """
+        probe = F.when(self._is_probe(), F.struct(self.salt_by, *self.kept_columns)).alias("probe")
+        stored = gathered(materialize(self.rows.groupBy(*keys, probe).agg(*totals)))
+        probes = stored.where("probe IS NOT NULL").select("probe.*")
+        return replace(self, stored_probes=probes), stored.drop("probe")
+
     def heavy_keys(self, keys: Sequence[str]) -> DataFrame:
         """At most `MOST_HEAVY_KEYS` rows: the heaviest values of `keys`, with their `key_rows`."""
         return (
@@ -62,3 +77,6 @@ class KeySummary:
     def thinned(self, one_in: int) -> DataFrame:
         """About one in so many of the probes."""
         return self.probes.where(F.xxhash64(self.salt_by) % one_in == 0)
+
+    def _is_probe(self) -> Column:
+        return F.hash(self.salt_by) % self.weight == 0

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postloom.books import Books, scope_of
+from postloom.books import scope_of
 from postloom.feeds import LEASE, PASS_ON, Feed
 from postloom.functions.labels import quoted
 from postloom.operators.accounts import faulty_codes, unmapped_codes
@@ -66,14 +66,14 @@ def pass_on_mapping_check(
     return _report_unmapped(Tables(spark, input_dir), PASS_ON, output_dir)
 
 
-def require_sound_codes(books: Books, report_dir: str) -> None:
-    """Raise `RunRefused` unless every line has exactly one mapping row.
+def require_sound_codes(lines: DataFrame, mapping: DataFrame, report_dir: str) -> None:
+    """Raise `RunRefused` unless every line, or count of lines, has exactly one mapping row.
 
     A line with none would be lost, and a line with several would be posted several times. On
     refusal, every offending code is named in the error, and published in `report_dir` as the table
     `faulty_codes` and as the text `message`.
     """
-    faults = faulty_codes(books.lines, books.mapping)
+    faults = faulty_codes(lines, mapping)
     if faults.isEmpty():
         return
     sentence = F.format_string(

@@ -13,7 +13,7 @@ from postloom.plans.posting.checks import RunRefused
 from postloom.plans.posting.monthly import end_refused, last_books
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import POSTINGS_SCHEMA, TOTAL
-from postloom.sinks.editions import new_edition
+from postloom.sinks.editions import new_edition, roll_forward
 from postloom.sinks.invoice_sheets import (
     as_in_workbooks,
     read_invoice_csv,
@@ -47,12 +47,12 @@ def invoice_workbook_export(
     The files lie at `<output_dir>/<feed>/<invoice number>.xlsx`, and those of an earlier run are
     moved out of the output folder. Charge codes are not checked.
     """
+    folder = _import_folder(spark, output_dir, "invoice_workbooks")
     try:
         books = last_books(Tables(spark, input_dir)).dated(run_date)
     except RunRefused as refusal:
         return end_refused(spark, FILE_LIST_SCHEMA, refusal, strict)
     postings = materialize(post(books, rules))
-    folder = Location(spark, output_folder(spark, output_dir, "invoice_workbooks"))
     parts, invoices = side_by_side(
         spark,
         lambda: _export(folder, write_invoice_workbooks, postings),
@@ -77,15 +77,22 @@ def invoice_csv_export(
     The files lie at `<output_dir>/<feed>/<invoice number>.csv`, and those of an earlier run are
     moved out of the output folder. Charge codes are not checked.
     """
+    folder = _import_folder(spark, output_dir, "invoice_csv")
     try:
         books = last_books(Tables(spark, input_dir)).dated(run_date)
     except RunRefused as refusal:
         return end_refused(spark, POSTINGS_SCHEMA, refusal, strict).drop(*NOT_IN_CSV_RESULT)
-    folder = Location(spark, output_folder(spark, output_dir, "invoice_csv"))
     parts = _export(folder, write_invoice_csv, post(books, rules))
     return read_invoice_csv(folder, parts).drop(*NOT_IN_CSV_RESULT)
 
 
+def _import_folder(spark: SparkSession, output_dir: str | None, job: str) -> Location:
+    """The output folder, once any stopped export into it has been finished."""
+    folder = Location(spark, output_folder(spark, output_dir, job))
+    roll_forward(spark, folder.uri + RECORDS, files_dir=folder.uri)
+    return folder
+
+
 def _export(
     folder: Location, write: Callable[[Location, DataFrame], DataFrame], postings: DataFrame
 ) -> DataFrame:

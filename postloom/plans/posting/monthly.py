@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from postloom.books import Books
 from postloom.feeds import LEASE, PASS_ON, in_feed
-from postloom.operators.accounts import with_account_keys
+from postloom.operators.accounts import code_key, line_counts, with_account_keys
 from postloom.operators.charges import cut_invoices, placed_lines, summarize_lines
+from postloom.operators.heavy_keys import KeySummary
 from postloom.operators.outcomes import line_outcomes, outcome_columns, split_outcomes
 from postloom.operators.partitioning import gathered
 from postloom.operators.postings import balance, control_totals
@@ -53,15 +54,17 @@ def posting_run(
     roll_forward(spark, folder)
     try:
         books = last_books(Tables(spark, input_dir)).dated(run_date)
-        require_sound_codes(books, f"{folder}/{REFUSALS}")
+        lines = books.lines
+        summary, usage = summarize_lines(lines).while_grouping(code_key(lines), *line_counts(lines))
+        require_sound_codes(usage, books.mapping, f"{folder}/{REFUSALS}")
     except RunRefused as refusal:
         return end_refused(spark, POSTINGS_SCHEMA, refusal, strict)
     with new_edition(spark, folder) as edition:
         if sheets:
-            return store_run(edition, books, rules, _stage_sheets)
+            return store_run(edition, books, summary, rules, _stage_sheets)
         if (edition.files_dir / SHEETS).exists():
             edition.hand_over(no_rows(spark, MANIFEST_SCHEMA), [SHEETS])
-        return store_run(edition, books, rules)
+        return store_run(edition, books, summary, rules)
 
 
 def cost_center_map_refresh(
@@ -112,15 +115,18 @@ def last_books(tables: Tables) -> Books:
 
 
 def store_run(
-    edition: Draft, books: Books, rules: PostingRules, *exports: Callable[[Draft, DataFrame], None]
+    edition: Draft,
+    books: Books,
+    summary: KeySummary,
+    rules: PostingRules,
+    *exports: Callable[[Draft, DataFrame], None],
 ) -> DataFrame:
-    """Write one run's tables, and return its stored postings.
+    """Write one run's tables, given the `summary` of its lines, and return its stored postings.
 
     `cost_centers` and `accounts` are the two maps that the run used. One pass over the lines then
     gives both the `charges`, which name their accounts by `account_key`, and the `rejected` lines.
     The `postings` follow from the charges, and any `exports` of them run beside the `warnings`.
     """
-    summary = summarize_lines(books.lines)
     books = replace(books, mapping=with_account_keys(books.mapping))
     cost_centers, accounts, blocks = side_by_side(
         edition.folder.spark,

@@ -11,10 +11,13 @@ from postloom.feeds import FEEDS
 from postloom.operators.accounts import (
     TARGET_COLUMNS,
     attach_accounts,
+    code_key,
+    code_usage,
     keyed_line_order,
+    line_counts,
     with_account_keys,
 )
-from postloom.operators.charges import by_account, placed_lines, rejected
+from postloom.operators.charges import by_account, placed_lines, rejected, summarize_lines
 from postloom.operators.heavy_keys import KeySummary
 from postloom.operators.invoice_blocks import InvoiceBlocks, delivery_key, line_order
 from postloom.operators.numbering import number_lines
@@ -88,6 +91,16 @@ def test_a_summary_finds_the_heavy_values_of_any_key(spark):
     assert summary.probes.count() == pytest.approx(90_000 / 25, rel=0.1)
 
 
+def test_one_pass_gives_the_same_probes_and_the_exact_usage_of_codes(spark, awkward_dir):
+    lines = Tables(spark, awkward_dir).all_lines()
+    with configured(spark, {ROWS_PER_KEY_SETTING: 1_000}):
+        alone = summarize_lines(lines)
+        summary, counts = alone.while_grouping(code_key(lines), *line_counts(lines))
+
+    assert bag(summary.probes) == bag(alone.probes) and "billed_net" not in summary.probes.columns
+    assert bag(code_usage(counts)) == bag(code_usage(lines)) and counts.count() < lines.count() / 2
+
+
 def test_the_outcomes_are_the_charges_and_the_rejected_lines(spark, awkward_dir, charges):
     books = Tables(spark, awkward_dir).books()
     placed = placed_lines(books)

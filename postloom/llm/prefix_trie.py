@@ -7,11 +7,15 @@ splitters, the skeleton, holds all such nodes. It is broadcast. Each shard finis
 by itself, and gives partial sums for the skeleton's nodes, which one aggregation adds up.
 
 Equal paths are ordered by id, so even very many copies of one conversation spread over shards.
+
+A long conversation is cut into segments (see `conversation_paths`), and so spreads over shards too.
+Segments that follow the same turns form a tree of their own under their common stem. Its sums are
+handed up along its smallest member, which belongs to every node above it.
 """
 
 import hashlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched, groupby, starmap
 from operator import itemgetter
@@ -24,12 +28,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from postloom.llm.arrays import bounds_of, owners, ranges, text_bytes
-from postloom.llm.corpus import workspace
-from postloom.storage import materialize, observed
+from postloom.llm.arrays import bounds_of, owners, ranges, row_sums, text_bytes
+from postloom.llm.conversation_paths import SEGMENT, STEP, segments, stems, turn_steps
+from postloom.llm.corpus import Store, workspace
+from postloom.storage import materialize, materialized, observed, scratch_scope
 
-# A step is the SHA-224 of a turn's role and text, and then its number of tokens.
-STEP = np.dtype([("digest", "V28"), ("tokens", ">u4")])
+TURNS_PER_SEGMENT = 1 << 10
 TURNS_PER_SHARD = 1 << 19
 DRAWS_PER_SHARD = 16
 ROWS_PER_BATCH = 10_000
@@ -38,9 +42,11 @@ SKELETON_TURNS = 1 << 21
 
 NODE = ["conv_id", "depth"]
 SUMS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+# What the trees under a segment add to the node at which it ends.
+BELOW = ["children_below", "leaves_below", "saved_below"]
 PARTS = pa.schema(
-    dict.fromkeys(["shard", "bone", "parent_bone", *NODE, "parent_conv_id", "tokens"], pa.int64())
-    | dict.fromkeys(SUMS, pa.int64())
+    dict.fromkeys(["shard", "bone", "parent_bone", "level", *NODE, "parent_conv_id"], pa.int64())
+    | dict.fromkeys(["tokens", *SUMS], pa.int64())
     | {"ends": pa.list_(pa.int64())}
 )
 
@@ -65,6 +71,7 @@ def prefix_trie(
     conversations: DataFrame | None = None,
     tokens: Column | None = None,
     turns_per_shard: int = TURNS_PER_SHARD,
+    turns_per_segment: int = TURNS_PER_SEGMENT,
 ) -> PrefixTrie:
     """Build the trie of `turns`, a table with `conv_id`, `turn`, `role` and `text`.
 
@@ -73,35 +80,25 @@ def prefix_trie(
     `conv_id` is left out. `conversations` may list more values of `conv_id`, which have no turns
     and end at the root. Without any conversation there is no root either. `tokens` is the size of a
     turn as a function of its role and text, by default the text's bytes. Texts may have any length
-    and are never shuffled; a conversation is one row of 32 bytes for each turn.
+    and are never shuffled; a turn takes 32 bytes. A conversation may have any number of turns.
     """
-    spark = turns.sparkSession
-    with workspace(spark) as store:
-        paths, seen = observed(_paths(turns, conversations, tokens), weight=F.sum(_weight()))
-        paths = store(paths)
-        splitters = _splitters(paths, seen.get["weight"] or 0, turns_per_shard)
-        skeleton = spark.sparkContext.broadcast((splitters, _bones(splitters)))
-        parts = materialize(
-            paths.mapInArrow(partial(_deal, skeleton), "conv_id long, path binary, shard int")
-            .repartitionById(len(splitters) + 1, "shard")
-            .groupBy("shard")
-            .applyInArrow(lambda shard: _finish(skeleton, shard), from_arrow_schema(PARTS))
-        )
-        skeleton.destroy()
-        reduced = materialize(
-            parts.where("bone IS NOT NULL")
-            .groupBy("bone", "parent_bone", "depth", "tokens")
-            .agg(F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in SUMS))
+    length = turns_per_segment
+    with workspace(turns.sparkSession) as store:
+        with scratch_scope(), materialized(turn_steps(turns, conversations, tokens)) as steps:
+            paths, seen = observed(
+                segments(steps, length, store),
+                first=F.sum(F.when(F.col("level") == 0, _weight())),
+                later=F.sum(F.when(F.col("level") > 0, _weight())),
+            )
+            paths = store(paths)
+        first, later = (
+            partial(_sharded_trie, seen.get[name] or 0, turns_per_shard)
+            for name in ("first", "later")
         )
-
-    def resolved(rows: DataFrame, bone: str, member: str) -> DataFrame:
-        """Where `bone` names a node of the skeleton, take its smallest member over all shards."""
-        smallest = F.broadcast(reduced.selectExpr(f"bone AS {bone}", "conv_id AS smallest"))
-        return rows.join(smallest, bone, "left").withColumn(member, F.coalesce("smallest", member))
-
-    nodes = parts.where("bone IS NULL").unionByName(reduced, allowMissingColumns=True)
-    nodes = resolved(nodes, "parent_bone", "parent_conv_id")
-    endings = resolved(parts.where("size(ends) > 0"), "bone", "conv_id")
+        if seen.get["later"]:
+            nodes, endings = _grafted(paths, length, first, later, store)
+        else:
+            nodes, endings = first(_with_nothing_below(paths))
     return PrefixTrie(
         nodes.select(*NODE, "parent_conv_id", *SUMS, "tokens"),
         endings.selectExpr(*NODE, "shard AS piece", "ends AS conv_ids"),
@@ -136,17 +133,76 @@ def with_ending_digests(trie: PrefixTrie) -> DataFrame:
     return trie.nodes.join(digests, NODE, "left").fillna(nobody)
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, tokens: Column | None) -> DataFrame:
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    size = F.octet_length(text) if tokens is None else F.greatest(tokens.cast("int"), F.lit(0))
-    content = F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 224)
-    step = F.unhex(F.concat(content, F.lpad(F.hex(size), 8, "0")))
-    conv_id = F.col("conv_id").cast("long")
-    steps = turns.select(conv_id, "turn", step.alias("step"))
-    if conversations is not None:
-        steps = steps.unionByName(conversations.select(conv_id), allowMissingColumns=True)
-    path = F.expr("coalesce(listagg(step) WITHIN GROUP (ORDER BY turn, step), X'') AS path")
-    return steps.dropna(subset="conv_id").groupBy("conv_id").agg(path)
+def _sharded_trie(weight: int, turns_per_shard: int, paths: DataFrame) -> PrefixTrie:
+    """The trie of paths of that total `weight`, in columns of `PARTS`; depths count their steps."""
+    splitters = _splitters(paths, weight, turns_per_shard)
+    skeleton = paths.sparkSession.sparkContext.broadcast((splitters, _bones(splitters)))
+    parts = materialize(
+        paths.mapInArrow(partial(_deal, skeleton), f"{paths.schema.toDDL()}, shard int")
+        .repartitionById(len(splitters) + 1, "shard")
+        .groupBy("shard")
+        .applyInArrow(lambda shard: _finish(skeleton, shard), from_arrow_schema(PARTS))
+    )
+    skeleton.destroy()
+    reduced = materialize(
+        parts.where("bone IS NOT NULL")
+        .groupBy("bone", "parent_bone", "level", "depth", "tokens")
+        .agg(F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in SUMS))
+    )
+
+    def resolved(rows: DataFrame, bone: str, member: str) -> DataFrame:
+        """Where `bone` names a node of the skeleton, take its smallest member over all shards."""
+        smallest = F.broadcast(reduced.selectExpr(f"bone AS {bone}", "conv_id AS smallest"))
+        return rows.join(smallest, bone, "left").withColumn(member, F.coalesce("smallest", member))
+
+    nodes = parts.where("bone IS NULL").unionByName(reduced, allowMissingColumns=True)
+    return PrefixTrie(
+        resolved(nodes, "parent_bone", "parent_conv_id"),
+        resolved(parts.where("size(ends) > 0"), "bone", "conv_id"),
+    )
+
+
+def _grafted(
+    paths: DataFrame,
+    length: int,
+    first: Callable[[DataFrame], PrefixTrie],
+    later: Callable[[DataFrame], PrefixTrie],
+    store: Store,
+) -> PrefixTrie:
+    """Join the trie of the `first` segments and that of the `later` ones, which begin at stems.
+
+    A stem has the same members as the node at which the segment before it ends. That node is the
+    one to be reported, and the stem holds the conversations that end there.
+    """
+    stemmed = store(stems(paths.where((F.col("level") > 0) | (_weight() > length))))
+    tails = paths.where("level > 0").join(stemmed, SEGMENT)
+    tails = store(tails.selectExpr(*SEGMENT, "stem || path AS path"))
+    upwards = Window.partitionBy("conv_id").orderBy(F.desc("level"))
+    with scratch_scope():
+        trees = later(_with_nothing_below(tails)).nodes.where("depth = 1")
+        below = store(
+            stemmed.join(trees.withColumn("level", F.col("level") - 1), SEGMENT, "left").select(
+                *SEGMENT,
+                F.col("n_children").alias("children_below"),
+                F.sum(F.col("n_leaves") - 1).over(upwards).alias("leaves_below"),
+                F.sum("saved_tokens").over(upwards).alias("saved_below"),
+            )
+        )
+    top, rest = (
+        build(rows.join(below, SEGMENT, "left").fillna(0, BELOW))
+        for build, rows in ((first, paths.where("level = 0")), (later, tails))
+    )
+    from_root = {"depth": F.expr(f"level * {length} + depth - 1")}
+    return PrefixTrie(
+        top.nodes.unionByName(rest.nodes.where("depth > 1").withColumns(from_root)),
+        top.endings.where(f"depth < {length}").unionByName(
+            rest.endings.where(f"depth <= {length}").withColumns(from_root)
+        ),
+    )
+
+
+def _with_nothing_below(paths: DataFrame) -> DataFrame:
+    return paths.withColumns(dict.fromkeys(BELOW, F.lit(0).cast("long")))
 
 
 def _weight() -> Column:
@@ -165,10 +221,10 @@ def _splitters(paths: DataFrame, weight: int, turns_per_shard: int) -> list[tupl
     stride = max(per_shard // DRAWS_PER_SHARD, 1)
     stands_for = F.greatest(_weight(), F.lit(stride))
     chosen = (
-        paths.where(F.pmod(F.xxhash64("conv_id"), F.lit(stride)) < _weight())
+        paths.where(F.pmod(F.xxhash64(*SEGMENT), F.lit(stride)) < _weight())
         .withColumn("through", F.sum(stands_for).over(Window.orderBy("path", "conv_id")))
         .where(F.col("through") % per_shard < stands_for)
-        .withColumn("spent", F.sum(_weight()).over(Window.orderBy(_weight(), "conv_id")))
+        .withColumn("spent", F.sum(_weight()).over(Window.orderBy(_weight(), *SEGMENT)))
         .where(F.col("spent") <= SKELETON_TURNS)
     )
     return sorted((bytes(row.path), row.conv_id) for row in chosen.collect())
@@ -243,19 +299,21 @@ def _finish(skeleton: Broadcast, rows: pa.Table) -> pa.Table:
         return running[opened[beyond]] - running[:-1]
 
     is_root, is_childless = depth == 0, opened[beyond] == node + 1
-    ending = np.bincount(opened[1:] - 1, minlength=len(node))
+    ending = bounds_of(np.bincount(opened[1:] - 1, minlength=len(node)))
+    children, leaves, saved = (row_sums(rows[name].to_numpy(), ending) for name in BELOW)
     columns = [
         np.full(len(node), shard),
         pa.array(bone, mask=bone < 0),
         pa.array(bone[parent], mask=is_root | (bone[parent] < 0)),
+        np.where(is_root, 0, rows["level"].to_numpy()[first]),
         smallest,
         depth,
         pa.array(smallest[parent], mask=is_root),
         tokens,
         members,
-        np.bincount(parent[~is_root & ~goes_on], minlength=len(node)),
-        over_subtree(is_childless & ~goes_on),
-        over_subtree((members - ~goes_on) * tokens),
-        pa.ListArray.from_arrays(bounds_of(ending), ids),
+        children + np.bincount(parent[~is_root & ~goes_on], minlength=len(node)),
+        over_subtree(leaves + (is_childless & ~goes_on)),
+        over_subtree(saved + (members - ~goes_on) * tokens),
+        pa.ListArray.from_arrays(ending, ids),
     ]
     return pa.table(columns, schema=PARTS)

@@ -24,7 +24,7 @@ from postloom.plans.models import anomalies, coding, forecast, profiles
 from postloom.plans.posting import backfill, charges, checks, exports, feeds, monthly
 from postloom.plans.sites import completion, ingest, inspection, report, run
 from postloom.session import build_session
-from postloom.sinks.editions import new_edition
+from postloom.sinks.editions import RunOvertaken, new_edition
 from postloom.streaming import inbox
 
 log = logging.getLogger("postloom")
@@ -56,7 +56,7 @@ def jobs() -> dict[str, Job]:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if it refuses its input."""
+    """Run one job. The exit status is 1 if it refuses its input, and 3 if it is overtaken."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -66,6 +66,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except checks.RunRefused as refusal:
         refusal.write_to(log)
         return 1
+    except RunOvertaken as overtaken:
+        log.error("%s", overtaken)
+        return 3
     return 0
 
 

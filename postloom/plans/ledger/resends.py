@@ -107,11 +107,11 @@ def correction_postings(
 
 def _apply_load(table: KeyedTable, books: Books, names: Sequence[str], rules: PostingRules) -> None:
     """Upsert the invoices of some workbooks, except those that are stored in a later version."""
-    incoming = ledger(books.only(names), rules).drop(*REPORT_COLUMNS)
+    incoming, read_at = ledger(books.only(names), rules).drop(*REPORT_COLUMNS), table.version()
     # An invoice's stored versions only ever get later, so this filter cannot revive a replaced one.
     later = table.read((F.col("line_no") == 1) & (F.col("snapshot") > min(names)))
     if not later.isEmpty():
         versions = later.selectExpr(*INVOICE, "snapshot AS stored")
         compared = lookup(materialize(incoming), versions, INVOICE, salt_by="line_no")
         incoming = compared.where("stored IS NULL OR stored <= snapshot").drop("stored")
-    table.upsert(incoming, sources=names)
+    table.upsert(incoming, sources=names, read_at=read_at)

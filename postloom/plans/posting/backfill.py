@@ -13,7 +13,13 @@ from postloom.operators.postings import post
 from postloom.operators.snapshots import snapshot_names, without_lock_files
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import POSTINGS_SCHEMA, TOTAL
-from postloom.sinks.editions import current_edition, new_edition, read_appended
+from postloom.sinks.editions import (
+    Draft,
+    current_edition,
+    current_version,
+    new_edition,
+    read_appended,
+)
 from postloom.sources.tables import Tables
 from postloom.storage import no_rows, output_folder
 
@@ -35,18 +41,24 @@ def posting_backfill_resume(
 
     A workbook with a faulty charge code is refused without stopping the others, and is tried again
     only with `retry_refused`. Each step publishes its postings together with the status of all
-    workbooks so far, so a stop loses at most the step in progress: by default, one workbook.
+    workbooks so far, so a stop loses at most the step in progress: by default, one workbook. If
+    another run adds to the archive meanwhile, this one raises `RunOvertaken` and doubles nothing.
     """
     books = Tables(spark, input_dir).books()
     archive = output_folder(spark, output_dir, "posting_archive")
 
+    version = current_version(spark, archive)
     finished = archive_status(spark, archive)
     if retry_refused:
         finished = finished.where("status = 'posted'")
     waiting = without_lock_files(books.listing).join(finished, "snapshot", "left_anti")
 
     for names in batched(snapshot_names(waiting), workbooks_per_step):
-        _archive_step(spark, archive, books, names, rules)
+        earlier = archive_status(spark, archive)
+        with new_edition(spark, archive) as edition:
+            edition.must_follow(version)
+            _archive_step(edition, earlier, books, names, rules)
+        version = edition.name
     return archive_status(spark, archive)
 
 
@@ -62,17 +74,16 @@ def archived_postings(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _archive_step(
-    spark: SparkSession, archive: str, books: Books, names: Sequence[str], rules: PostingRules
+    edition: Draft, earlier: DataFrame, books: Books, names: Sequence[str], rules: PostingRules
 ) -> None:
     step = books.only(names)
-    others = archive_status(spark, archive).where(~F.col("snapshot").isin(list(names)))
-    with new_edition(spark, archive) as edition:
-        faults = edition.write("faulty_codes", faulty_codes(step.lines, step.mapping))
-        refused = snapshot_names(faults)
-        postings = post(books.only([name for name in names if name not in refused]), rules)
-        by_workbook = postings.withColumn("workbook", F.url_encode("snapshot"))
-        stored = edition.write("postings", by_workbook, partition_by=["workbook"])
-        edition.write("status", others.unionByName(_status(step.listing, faults, stored)))
+    others = earlier.where(~F.col("snapshot").isin(list(names)))
+    faults = edition.write("faulty_codes", faulty_codes(step.lines, step.mapping))
+    refused = snapshot_names(faults)
+    postings = post(books.only([name for name in names if name not in refused]), rules)
+    by_workbook = postings.withColumn("workbook", F.url_encode("snapshot"))
+    stored = edition.write("postings", by_workbook, partition_by=["workbook"])
+    edition.write("status", others.unionByName(_status(step.listing, faults, stored)))
 
 
 def _status(listing: DataFrame, faults: DataFrame, postings: DataFrame) -> DataFrame:

@@ -13,6 +13,11 @@ then on it can only go forward, and the next run finishes it if it is stopped:
 3. the new files are placed, and the edition is marked `_DELIVERED`.
 
 So at any moment, every file at a replaced path belongs to the run whose tables are current.
+
+Of runs that overlap, the one with the highest edition wins. A run makes its folder before it looks
+for the edition to build on, and looks for a higher folder after it has stored its record. So either
+the later run builds on the earlier one, or the earlier one learns that it was overtaken. That takes
+no lock, which a killed run would leave behind, and no atomic operation of the file system.
 """
 
 import json
@@ -35,10 +40,18 @@ log = logging.getLogger(__name__)
 COMMITTED, PUBLISHED, DELIVERED = "_COMMITTED", "_PUBLISHED", "_DELIVERED"
 MANIFEST = "manifest"
 EDITION_NAME = re.compile(r"edition-([0-9]{8})-\w+")
+# A record names this many of the editions before it, so a long history is read in few steps.
+EARLIER_PER_RECORD = 256
+# The version of an output folder in which no run has finished.
+NO_VERSION = ""
 
 Totals = Mapping[str, Column]
 
 
+class RunOvertaken(RuntimeError):
+    """Another run on the same output folder got ahead of this one. It is safe to run again."""
+
+
 @dataclass(frozen=True)
 class Edition:
     """The folder of one run, with a subfolder for each table or set of files."""
@@ -51,7 +64,10 @@ class Edition:
 
     @cached_property
     def record(self) -> dict:
-        """The `totals` of the run's tables, where its `routed` tables lie, and its `staging`."""
+        """The `totals` of the run's tables, where its `routed` tables lie, and its `staging`.
+
+        `earlier` names the last editions that it builds on, newest first.
+        """
         stored = next((name for name in (PUBLISHED, COMMITTED) if self.has(name)), None)
         text = stored and (self.folder / stored).read_text()
         return {"totals": {}, "routed": {}} | json.loads(text or "{}")
@@ -78,10 +94,16 @@ class Edition:
 
 @dataclass(frozen=True)
 class Draft(Edition):
-    """An edition that is being written. Its files will go to fixed paths under `files_dir`."""
+    """An edition that is being written, to follow `base`. Its files will go to `files_dir`."""
 
     files_dir: Location
     undo: ExitStack
+    base: Edition | None
+
+    def must_follow(self, version: str) -> None:
+        """Refuse work that was planned at a `current_version` which another run has replaced."""
+        if version != _version(self.base):
+            raise RunOvertaken(f"{self.folder.parent.uri} has changed since this run read it")
 
     def write(
         self,
@@ -152,35 +174,47 @@ def new_edition(
 
     A `stamp` names the piece of work, so that `is_done` can tell when it is offered again. Files
     are handed over to `files_dir`, by default the output folder itself. Scratch tables that are
-    made within the block are released at its end. Runs on one output folder must not overlap.
+    made within the block are released at its end.
+
+    Raises `RunOvertaken` if a later run has begun meanwhile. This run then leaves nothing behind,
+    unless it had just stored its record, in which case it counts wholly or not at all.
     """
-    roll_forward(spark, output_dir, files_dir)
     numbers = [int(name[1]) for name in _edition_names(Location(spark, output_dir))]
     with ExitStack() as undo:
         folder = OwnFolder(spark, output_dir, f"edition-{max(numbers, default=0) + 1:08d}")
         undo.callback(folder.discard)
-        draft = Draft(folder, Location(spark, files_dir or output_dir), undo)
+        base = roll_forward(spark, output_dir, files_dir)
+        draft = Draft(folder, Location(spark, files_dir or output_dir), undo, base)
         record = draft.record
+        earlier = [base.name, *base.record.get("earlier", ())] if base else []
+        record["earlier"] = earlier[:EARLIER_PER_RECORD]
         with scratch_scope():
             yield draft
         if stamp is not None:
             (folder / f"_{stamp}").touch()
-        has_files = "staging" in record
+        _require_highest(folder)
+        if has_files := "staging" in record:
+            # An overtaken run may have stored its record since. Its files must not move later.
+            roll_forward(spark, output_dir, files_dir)
         (folder / (COMMITTED if has_files else PUBLISHED)).write_whole(json.dumps(record))
         undo.pop_all()
+    _require_highest(folder)
     if has_files:
         _deliver(draft, draft.files_dir)
         draft.staging.discard()
     log.info("published %s", folder.uri)
 
 
-def roll_forward(spark: SparkSession, output_dir: str, files_dir: str | None = None) -> None:
-    """Finish the last run, if it was stopped between its commit and the delivery of its files."""
+def roll_forward(
+    spark: SparkSession, output_dir: str, files_dir: str | None = None
+) -> Edition | None:
+    """Return the last edition with a record, after delivering its files if that is still to do."""
     ended = (e for e in _editions(spark, output_dir) if e.has(PUBLISHED) or e.has(COMMITTED))
     last = next(ended, None)
     if last is not None and last.has(COMMITTED) and not last.has(DELIVERED):
         log.warning("finishing the stopped run %s", last.folder.uri)
         _deliver(last, Location(spark, files_dir or output_dir))
+    return last
 
 
 def published_editions(spark: SparkSession, output_dir: str) -> Iterator[Edition]:
@@ -193,6 +227,11 @@ def current_edition(spark: SparkSession, output_dir: str) -> Edition | None:
     return next(published_editions(spark, output_dir), None)
 
 
+def current_version(spark: SparkSession, output_dir: str) -> str:
+    """A name for the present state of the output, to be taken before that state is read."""
+    return _version(current_edition(spark, output_dir))
+
+
 def is_done(spark: SparkSession, output_dir: str, stamp: str) -> bool:
     """Whether the current edition was published with this stamp."""
     edition = current_edition(spark, output_dir)
@@ -202,9 +241,47 @@ def is_done(spark: SparkSession, output_dir: str, stamp: str) -> bool:
 def read_appended(
     spark: SparkSession, output_dir: str, table: str, schema: StructType | str
 ) -> DataFrame:
-    """All rows of a table to which each published edition adds a part."""
-    paths = [edition.path(table) for edition in published_editions(spark, output_dir)]
-    return read_parts(spark, schema, paths)
+    """All rows of a table to which the current edition, and each that it builds on, adds a part.
+
+    If one of those editions has been removed, this fails rather than return too few rows.
+    """
+    root = Location(spark, output_dir)
+    return read_parts(spark, schema, [f"{root.uri}/{name}/{table}" for name in _history(root)])
+
+
+def _history(root: Location) -> Iterator[str]:
+    """The names of the current edition and of all that it builds on, newest first.
+
+    An edition whose record does not name the `earlier` ones builds on all published ones below it.
+    """
+    published = published_editions(root.spark, root.uri)
+    if (edition := next(published, None)) is None:
+        return
+    yield edition.name
+    while earlier := edition.record.get("earlier"):
+        yield from earlier
+        edition = Edition(root / earlier[-1])
+    if earlier is None:
+        yield from (other.name for other in published if other.name < edition.name)
+
+
+def _version(edition: Edition | None) -> str:
+    return edition.name if edition else NO_VERSION
+
+
+def _require_highest(folder: Location) -> None:
+    if (highest := _edition_names(folder.parent)[-1][0]) != folder.name:
+        raise RunOvertaken(f"{folder.uri} gives way to the later run {highest}")
+
+
+def _mark(marker: Location, text: str = "") -> None:
+    """Store a marker, unless a run that is finishing the same edition has done so."""
+    try:
+        if not marker.exists():
+            marker.write_whole(text)
+    except OSError:
+        if not marker.exists():
+            raise
 
 
 def _deliver(edition: Edition, files_dir: Location) -> None:
@@ -214,9 +291,10 @@ def _deliver(edition: Edition, files_dir: Location) -> None:
         earlier = current_edition(files_dir.spark, edition.folder.parent.uri)
         known = _handover(earlier, files_dir) if earlier and earlier.has(COMMITTED) else None
         handover.retire(fence=edition.path(PUBLISHED), earlier=known)
-        (edition.folder / PUBLISHED).write_whole(json.dumps(edition.record))
-    handover.place(resumed=not isinstance(edition, Draft))
-    (edition.folder / DELIVERED).touch()
+        _mark(edition.folder / PUBLISHED, json.dumps(edition.record))
+    if not edition.has(DELIVERED):
+        handover.place(resumed=not isinstance(edition, Draft))
+        _mark(edition.folder / DELIVERED)
 
 
 def _handover(edition: Edition, files_dir: Location) -> Handover:

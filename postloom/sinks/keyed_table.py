@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from postloom.operators.joins import lookup
 from postloom.operators.partitioning import measured
-from postloom.sinks.editions import current_edition, is_done, new_edition
+from postloom.sinks.editions import Edition, current_edition, current_version, is_done, new_edition
 from postloom.storage import no_rows
 
 CHANGED_ROWS = "changed_rows"
@@ -57,19 +57,31 @@ class KeyedTable:
         """The `sources` of all loads so far, whether or not any of their rows are left."""
         return set(self._contents()["sources"])
 
+    def version(self) -> str:
+        """A name that changes with every load."""
+        return current_version(self.spark, self.folder)
+
     def upsert(
-        self, rows: DataFrame, stamp: str | None = None, sources: Iterable[str] = ()
+        self,
+        rows: DataFrame,
+        stamp: str | None = None,
+        sources: Iterable[str] = (),
+        read_at: str | None = None,
     ) -> DataFrame:
         """Store a load, noting the names of its `sources`, and return its rows as stored.
 
         Rows that were worked out from the table itself must not be applied twice. Give such a load
         a `stamp`: if the last load had the same one, that load stands and its rows are returned.
+        Nor may they overwrite a load that they have not seen. Pass the `version` that they were
+        `read_at`, and `RunOvertaken` is raised if there has been one.
         """
         if stamp is not None and is_done(self.spark, self.folder, stamp):
             return current_edition(self.spark, self.folder).read(CHANGED_ROWS, self.schema)
-        contents = self._contents()
-        loads, contents["sources"] = contents["loads"], sorted({*contents["sources"], *sources})
         with new_edition(self.spark, self.folder, stamp) as edition:
+            if read_at is not None:
+                edition.must_follow(read_at)
+            contents = _contents_of(edition.base)
+            loads, contents["sources"] = contents["loads"], sorted({*contents["sources"], *sources})
             names = {"sections": F.collect_set("snapshot")} if self._has_sections else {}
             stored = edition.write(CHANGED_ROWS, rows, totals=names)
             touched = sorted(edition.totals(CHANGED_ROWS).get("sections", [WHOLE_TABLE]))
@@ -87,10 +99,7 @@ class KeyedTable:
         return "snapshot" in self.keys
 
     def _contents(self) -> dict:
-        edition = current_edition(self.spark, self.folder)
-        if edition is None:
-            return {"loads": {}, "sources": []}
-        return json.loads((edition.folder / CONTENTS).read_text())
+        return _contents_of(current_edition(self.spark, self.folder))
 
     def _newest(
         self, loads: Mapping[str, list[str]], sections: Iterable[str], where: Column | str = "true"
@@ -117,3 +126,9 @@ class KeyedTable:
         versions = rows.select(*version).distinct().withColumn("newest", newest)
         replaced = measured(versions.where("load < newest"))
         return lookup(rows, replaced, version, "left_anti", self.salt_by).drop("load")
+
+
+def _contents_of(edition: Edition | None) -> dict:
+    if edition is None:
+        return {"loads": {}, "sources": []}
+    return json.loads((edition.folder / CONTENTS).read_text())

@@ -14,7 +14,7 @@ from postloom.llm.encoding import tokenizer_file
 from postloom.llm.language import LanguageModel
 from postloom.llm.near_duplicates import near_duplicate_classes
 from postloom.llm.packing import best_fit, cut_pieces
-from postloom.llm.repeats import remove_repeats
+from postloom.llm.repeats import remove_repeats, repeat_groups
 from postloom.llm.sanitization import sanitize
 from postloom.llm.secrets import BASE_RULES, find_secrets
 from postloom.llm.token_counts import count_tokens
@@ -115,6 +115,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passage_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which documents share which passage: the widest one around every repeated 100 bytes.
+
+    There is a row for each occurrence of a `group`, with its `doc_id` and its `start` in bytes.
+    """
+    return repeat_groups(read_table(spark, folder, "documents"), min_length=100)
+
+
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose three-word shingles are 85 % alike, and keep each smallest id."""
     classes = near_duplicate_classes(read_table(spark, folder, "documents"), width=3, percent=85)

@@ -36,7 +36,7 @@ from postloom.llm.fragments import (
     cut,
     pack_blocks,
 )
-from postloom.llm.suffix_array import maximal_repeats
+from postloom.llm.suffix_array import maximal_repeats, with_own_window
 from postloom.operators.joins import lookup
 from postloom.operators.partitioning import spread
 from postloom.storage import materialize
@@ -89,13 +89,14 @@ def remove_repeats(
 def repeat_groups(
     docs: DataFrame, min_length: int = 100, crowded_fragments: int = CROWDED_FRAGMENTS
 ) -> DataFrame:
-    """Maximal repeats of `min_length` bytes or more, each with all of its occurrences.
+    """The maximal repeat around every repeated `min_length` bytes, with all of its occurrences.
 
     Returns `group`, its `length` and number of `occurrences`, and each one's `doc_id` and `start`.
-    No group can be lengthened at either end without losing an occurrence, and every string of
-    `min_length` bytes that repeats lies in a group with exactly its occurrences. A maximal repeat
-    may be absent only if each such string in it also occurs elsewhere, so that larger groups cover
-    it. Rows count as in `remove_repeats`.
+    The groups are exactly the strings that result from lengthening such a window at both ends for
+    as long as it loses no occurrence. So there are no more rows than bytes of text. Any other
+    maximal repeat is pieced together from groups that each occur more often. Those are not listed,
+    as their occurrences can number the square of a text's length. Rows count as in
+    `remove_repeats`, and a null, empty or shorter text is in no group.
     """
     blocks, members = _group_members(docs, min_length, crowded_fragments, in_all_copies=True)
     occurrences = materialize(_by_block(blocks, members, min_length, _occurrences, OCCURRENCES))
@@ -347,7 +348,8 @@ def _scan_anchors(
     """`MEMBERS` for fragments that arrive sorted by anchor.
 
     A later copy of a fragment is an occurrence of the group of that whole fragment. The shorter
-    groups inside it cover nothing more, so they are listed for it only `in_all_copies`.
+    groups inside it cover nothing more, so they are listed for it only `in_all_copies`. That
+    mode keeps just the groups `with_own_window`, of which a fragment has no more than windows.
     """
     for batch in whole_groups(batches, "anchor"):
         rows = batch.sort_by([(name, "ascending") for name in ("doc_id", "block", "offset")])
@@ -356,7 +358,8 @@ def _scan_anchors(
         holders, by_fragment = np.argsort(codes, kind="stable"), bounds_of(np.bincount(codes))
         data, bounds = text_bytes(fragments.dictionary)
         twice = np.bincount(codes, rows["copies"].to_numpy()) > 1
-        places, lengths, firsts = maximal_repeats(data, bounds, twice, window)
+        found = maximal_repeats(data, bounds, twice, window)
+        places, lengths, firsts = with_own_window(*found, window) if in_all_copies else found
         fragment, origin = (bounds.searchsorted(at, side="right") - 1 for at in (places, firsts))
         everywhere = in_all_copies | (lengths == np.diff(bounds)[fragment])
         counts = np.where(everywhere, np.diff(by_fragment)[fragment], 1)

@@ -61,6 +61,24 @@ def maximal_repeats(
     return suffixes[members][real], np.repeat(lengths, sizes)[real], np.repeat(firsts, sizes)[real]
 
 
+def with_own_window(
+    places: np.ndarray, lengths: np.ndarray, firsts: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those of all `maximal_repeats` in which some `window` bytes occur nowhere else.
+
+    A window occurs as often as the most frequent repeat that holds it.
+    """
+    _, group, sizes = np.unique(firsts << 32 | lengths, return_inverse=True, return_counts=True)
+    size, last = sizes[group], places + lengths - window
+    shifts = range(lengths.max(initial=0) - window + 1)
+    times, is_kept = np.zeros(last.max(initial=0) + 1, size.dtype), np.zeros(len(places), bool)
+    for shift in shifts:
+        np.maximum.at(times, np.minimum(places + shift, last), size)
+    for shift in shifts:
+        is_kept |= times[np.minimum(places + shift, last)] == size
+    return places[is_kept], lengths[is_kept], firsts[is_kept]
+
+
 def _in_diverse_classes(hashes: np.ndarray, left: np.ndarray) -> np.ndarray:
     """The entries worth sorting: another has the same hash of its start, but another left byte."""
     order = np.argsort(hashes)

@@ -9,7 +9,7 @@ import pytest
 
 from postloom.llm.arrays import text_bytes, whole_groups
 from postloom.llm.fragments import BLOCK_BYTES
-from postloom.llm.queries import repeated_passages
+from postloom.llm.queries import repeated_passage_groups, repeated_passages
 from postloom.llm.repeats import remove_repeats, repeat_groups
 from postloom.llm.suffix_array import maximal_repeats
 from tests.llm.support import ODD_DOCUMENTS, bag, documents, prose
@@ -113,6 +113,15 @@ def test_a_long_repeat_is_one_group_with_all_its_occurrences(spark):
     assert sorted(row[1:] for row in groups) == [(len(passage), 5, n, n) for n in range(1, 6)]
 
 
+def windows_of(texts):
+    """The occurrences, (id, start) each, of every 100 bytes."""
+    windows = defaultdict(set)
+    for doc_id, text in texts.items():
+        for start in range(len(text) - 99):
+            windows[text[start : start + 100]].add((doc_id, start))
+    return windows
+
+
 def widest(texts, places, length):
     """Lengthen a string at both ends for as long as its occurrences, (id, start) each, agree."""
 
@@ -134,17 +143,14 @@ def test_groups_are_maximal_and_whole_around_more_frequent_stretches(spark, crow
     article = f"{notice}{prose(8, 40)}{notice}{prose(9, 40)}{notice}"
     docs = [*patchwork(2, 60), (801, article), (802, f"<{article}>"), (803, notice), (804, None)]
     texts = {doc_id: (text or "").encode() for doc_id, text in docs}
-    windows, groups = defaultdict(set), defaultdict(list)
-    for doc_id, text in texts.items():
-        for start in range(len(text) - 99):
-            windows[text[start : start + 100]].add((doc_id, start))
+    windows, groups = windows_of(texts), defaultdict(list)
     for row in repeat_groups(documents(spark, docs), crowded_fragments=crowded).collect():
         groups[row.group, row.length, row.occurrences].append((row.doc_id, row.start))
 
     found = {(length, frozenset(places)) for (_, length, _), places in groups.items()}
     assert len(found) == len(groups)
     assert (len(texts[801]), frozenset({(801, 0), (802, 1)})) in found
-    assert found >= {widest(texts, places, 100) for places in windows.values() if len(places) > 1}
+    assert found == {widest(texts, places, 100) for places in windows.values() if len(places) > 1}
     for (_, length, count), places in groups.items():
         (string,) = {texts[doc][at : at + length] for doc, at in places}
         begun = windows[string[:100]]
@@ -152,6 +158,21 @@ def test_groups_are_maximal_and_whole_around_more_frequent_stretches(spark, crow
         assert count == len(places) and widest(texts, places, length) == (length, every)
 
 
+def test_the_groups_of_near_copies_equal_brute_force(spark, tmp_path):
+    words = prose(3, 60).split()
+    docs = [(n, " ".join([*words[:n], f"ø{n}", *words[n + 1 :]])) for n in range(0, 60, 2)]
+    docs += [(61, docs[0][1]), (-62, "a" * 130), (63, None), (64, ""), (65, prose(4, 60))]
+    documents(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    texts = {doc_id: (text or "").encode() for doc_id, text in docs}
+    groups = defaultdict(list)
+    for row in repeated_passage_groups(spark, str(tmp_path)).collect():
+        groups[row.group, row.length, row.occurrences].append((row.doc_id, row.start))
+
+    repeated = {widest(texts, at, 100) for at in windows_of(texts).values() if len(at) > 1}
+    assert all(count == len(places) for (*_, count), places in groups.items())
+    assert Counter((key[1], frozenset(at)) for key, at in groups.items()) == Counter(repeated)
+
+
 @pytest.mark.parametrize("docs", [[], [(None, None)]], ids=["empty", "null"])
 def test_tables_without_text(spark, docs):
     assert bag(remove_repeats(documents(spark, docs))) == Counter(brute_force(docs, 100))

@@ -1,9 +1,10 @@
 """List folders of any size, without holding their entries all at once."""
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from itertools import batched
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,6 +15,8 @@ from postloom.storage import Location, ScratchTable, materialize, no_rows, pytho
 
 ENTRIES_PER_PAGE = 50_000
 NAMED_ENTRY = pa.struct({"name": pa.string(), "is_folder": pa.bool_()})
+# Python spells each byte of a file name that is not UTF-8 as one of these lone surrogates.
+UNDECODED = re.compile("[\udc80-\udcff]")
 
 
 class Entry(NamedTuple):
@@ -24,13 +27,51 @@ class Entry(NamedTuple):
     is_link: bool = False
 
 
+class _MountedFiles:
+    """Stands in for Arrow's client of a mounted file system, which takes only paths in UTF-8."""
+
+    def get_file_info(self, path: str) -> fs.FileInfo:
+        if not os.path.isfile(path):
+            kind = fs.FileType.Directory if os.path.isdir(path) else fs.FileType.NotFound
+            return fs.FileInfo(printable(path), kind)
+        status = os.stat(path)
+        figures = {"mtime_ns": status.st_mtime_ns, "size": status.st_size}
+        return fs.FileInfo(printable(path), fs.FileType.File, **figures)
+
+    def create_dir(self, path: str) -> None:
+        os.makedirs(path, exist_ok=True)
+
+    def move(self, source: str, target: str) -> None:
+        os.replace(source, target)
+
+    def open_input_file(self, path: str) -> BinaryIO:
+        return open(path, "rb")
+
+
+def client_for(files: fs.FileSystem, path: str) -> fs.FileSystem | _MountedFiles:
+    """What reaches a listed path. Only a mounted file system has names that are not UTF-8."""
+    return _MountedFiles() if UNDECODED.search(path) else files
+
+
+def file_info(files: fs.FileSystem, path: str) -> fs.FileInfo:
+    return client_for(files, path).get_file_info(path)
+
+
+def printable(name: str) -> str:
+    """A listed name as valid text. A byte that is not UTF-8 becomes U+FFFD and two hex digits.
+
+    So different names stay different, and such a byte sorts after every ordinary letter.
+    """
+    return UNDECODED.sub(lambda byte: f"\ufffd{os.fsencode(byte[0]).hex()}", name)
+
+
 def entries(files: fs.FileSystem, folder: str) -> Iterator[Entry]:
     """The entries of a folder in any order, for use in a task; none if it is absent or a file.
 
     A mounted file system is read as a stream. Python's clients for the others give a folder whole,
     so use `list_folder` for one that grows with the data.
     """
-    if files.get_file_info(folder).type != fs.FileType.Directory:
+    if file_info(files, folder).type != fs.FileType.Directory:
         return
     if isinstance(files, fs.LocalFileSystem):
         with os.scandir(folder) as found:
@@ -40,6 +81,21 @@ def entries(files: fs.FileSystem, folder: str) -> Iterator[Entry]:
         yield from (Entry(entry.base_name, not entry.is_file) for entry in found)
 
 
+def file_infos(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
+    """The name, and the size and time, of each of the `entries` that is a file.
+
+    A remote listing holds those figures itself, so no further request is made for any file.
+    """
+    if isinstance(files, fs.LocalFileSystem):
+        names = (entry.name for entry in entries(files, folder))
+        found = ((name, file_info(files, f"{folder}/{name}")) for name in names)
+    elif file_info(files, folder).type == fs.FileType.Directory:
+        found = ((info.base_name, info) for info in files.get_file_info(fs.FileSelector(folder)))
+    else:
+        found = ()
+    return ((name, info) for name, info in found if info.is_file)
+
+
 def list_folder(folder: Location) -> DataFrame:
     """A stored table of each entry's `name`, and whether it `is_folder`.
 

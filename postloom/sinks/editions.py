@@ -32,13 +32,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postloom.sinks.fixed_paths import MANIFEST_SCHEMA, SUPERSEDED, Handover, manifest_of
-from postloom.storage import Location, OwnFolder, observed, read_parts, scratch_scope, side_by_side
+from postloom.sinks.fixed_paths import (
+    MANIFEST_SCHEMA,
+    SUPERSEDED,
+    WHEREABOUTS_SCHEMA,
+    Handover,
+    manifest_of,
+)
+from postloom.storage import (
+    Location,
+    OwnFolder,
+    materialized,
+    no_rows,
+    observed,
+    read_parts,
+    scratch_scope,
+    side_by_side,
+)
 
 log = logging.getLogger(__name__)
 
 COMMITTED, PUBLISHED, DELIVERED = "_COMMITTED", "_PUBLISHED", "_DELIVERED"
-MANIFEST = "manifest"
+MANIFEST, UNACCOUNTED = "manifest", "unaccounted_files"
 EDITION_NAME = re.compile(r"edition-([0-9]{8})-\w+")
 # A record names this many of the editions before it, so a long history is read in few steps.
 EARLIER_PER_RECORD = 256
@@ -217,6 +232,14 @@ def roll_forward(
     return last
 
 
+def delivery_state(spark: SparkSession, output_dir: str, files_dir: str | None = None) -> DataFrame:
+    """The `Handover.whereabouts` of the current edition's files; no rows if it has none."""
+    edition = current_edition(spark, output_dir)
+    if edition is None or not edition.has(COMMITTED):
+        return no_rows(spark, WHEREABOUTS_SCHEMA)
+    return _handover(edition, Location(spark, files_dir or output_dir)).whereabouts()
+
+
 def published_editions(spark: SparkSession, output_dir: str) -> Iterator[Edition]:
     """The published editions, newest first."""
     return (edition for edition in _editions(spark, output_dir) if edition.has(PUBLISHED))
@@ -293,10 +316,22 @@ def _deliver(edition: Edition, files_dir: Location) -> None:
         handover.retire(fence=edition.path(PUBLISHED), earlier=known)
         _mark(edition.folder / PUBLISHED, json.dumps(edition.record))
     if not edition.has(DELIVERED):
-        handover.place(resumed=not isinstance(edition, Draft))
+        resumed = not isinstance(edition, Draft)
+        handover.place(resumed=resumed)
+        if resumed:
+            _report_unaccounted(edition, handover)
         _mark(edition.folder / DELIVERED)
 
 
+def _report_unaccounted(edition: Edition, handover: Handover) -> None:
+    """Store the files of a resumed run that are gone; only the importer knows if it took them."""
+    with materialized(handover.whereabouts().where("state = 'gone'").drop("state")) as gone:
+        if files := gone.count():
+            listing = edition.path(UNACCOUNTED)
+            gone.write.parquet(listing, mode="append")
+            log.warning("%d file(s) were imported or lost since the stop; see %s", files, listing)
+
+
 def _handover(edition: Edition, files_dir: Location) -> Handover:
     return Handover(
         manifest=edition.read(MANIFEST, MANIFEST_SCHEMA),

@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.listing import entries
+from postloom.listing import client_for, entries, file_info
 from postloom.operators.joins import lookup
 from postloom.storage import python_file_system
 
@@ -27,6 +27,7 @@ SUPERSEDED = ".superseded"
 # a file or folder whose earlier content is to be retired.
 MANIFEST_SCHEMA = "path string, part bigint, records bigint, bytes bigint"
 IS_STAGED, IS_REPLACED = "part = 0", "part IS NULL"
+WHEREABOUTS_SCHEMA = "path string, state string"
 PATHS_PER_TASK = 2_000
 
 
@@ -72,6 +73,27 @@ class Handover:
         staged = self.manifest.where(IS_STAGED)
         _move(staged, self.size, self.staging, self.output, must_arrive=not resumed)
 
+    def whereabouts(self) -> DataFrame:
+        """Each file's `path` and `state`: still `staged`, `placed`, or `gone` from both folders.
+
+        Tasks look the files up whenever the result is used, and no folder is listed.
+        """
+        uris = {"staged": self.staging, "placed": self.output}
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            places = [(state, *python_file_system(uri)) for state, uri in uris.items()]
+
+            def state_of(path: str) -> str:
+                holding = (state for state, files, at in places if _exists(files, f"{at}/{path}"))
+                return next(holding, "gone")
+
+            for batch in batches:
+                states = pa.array(map(state_of, batch["path"].to_pylist()), pa.string())
+                yield batch.append_column("state", states)
+
+        paths = _dealt_out(self.manifest.where(IS_STAGED), self.size)
+        return paths.mapInArrow(look_up, WHEREABOUTS_SCHEMA)
+
 
 def _move(
     paths: DataFrame,
@@ -87,7 +109,7 @@ def _move(
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (files, source), (_, target) = map(python_file_system, (source_uri, target_uri))
         stop = fence and python_file_system(fence)[1]
-        make_folder = cache(files.create_dir)
+        make_folder = cache(lambda folder: client_for(files, folder).create_dir(folder))
         for batch in batches:
             for path in batch["path"].to_pylist():
                 for file in expand(files, f"{source}/{path}"):
@@ -96,25 +118,29 @@ def _move(
                     moved = target + file.removeprefix(source)
                     make_folder(moved.rpartition("/")[0])
                     try:
-                        files.move(file, moved)
+                        client_for(files, file).move(file, moved)
                     except OSError:
                         if _exists(files, file) or (must_arrive and not _exists(files, moved)):
                             raise
             yield batch
 
-    paths = paths.select("path")
-    if at_most > PATHS_PER_TASK:
-        paths = paths.repartition(-(-at_most // PATHS_PER_TASK), "path")
-    paths.mapInArrow(move, "path string").write.format("noop").mode("append").save()
+    moves = _dealt_out(paths, at_most).mapInArrow(move, "path string")
+    moves.write.format("noop").mode("append").save()
+
+
+def _dealt_out(rows: DataFrame, at_most: int) -> DataFrame:
+    """The `path` of each of `at_most` rows, about `PATHS_PER_TASK` of them to a task."""
+    paths, tasks = rows.select("path"), -(-at_most // PATHS_PER_TASK)
+    return paths.repartition(tasks, "path") if tasks > 1 else paths
 
 
 def _exists(files: fs.FileSystem, path: str) -> bool:
-    return files.get_file_info(path).type != fs.FileType.NotFound
+    return file_info(files, path).type != fs.FileType.NotFound
 
 
 def _files_under(files: fs.FileSystem, path: str) -> Iterator[str]:
     """The file at `path`, or all files under it. A link inside is moved itself, never followed."""
-    if files.get_file_info(path).is_file:
+    if file_info(files, path).is_file:
         yield path
     for name, is_folder, is_link in entries(files, path):
         if is_folder and not is_link:

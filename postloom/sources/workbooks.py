@@ -4,6 +4,7 @@ Python only unpacks cell text. Numbers are read, checked and typed by Spark expr
 """
 
 import json
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from itertools import batched
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from postloom.feeds import FEEDS
 from postloom.functions.numbers import parse_number, plain_number_sql
+from postloom.listing import client_for
 from postloom.operators.accounts import TARGET_COLUMNS
 from postloom.operators.partitioning import fills_all_cores, measured, spread
 from postloom.operators.projections import as_mapping, stack_feeds
@@ -194,10 +196,11 @@ def _decode_file(
         yield from batches
 
 
-def _fetch(uri: str) -> bytes:
+def _fetch(uri: bytes) -> bytes:
     """A file's bytes. Failing to get them is an error of the task, not damage to the file."""
-    files, path = python_file_system(uri)
-    with files.open_input_file(path) as stream:
+    parent, _, name = os.fsdecode(uri).rpartition("/")
+    files, folder = python_file_system(parent)
+    with client_for(files, name).open_input_file(f"{folder}/{name}") as stream:
         return stream.read()
 
 

@@ -1,5 +1,6 @@
 """Tables and import files change together, wherever a run is stopped."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,14 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from postloom.sinks import fixed_paths
-from postloom.sinks.editions import MANIFEST, current_edition, new_edition, roll_forward
+from postloom.sinks.editions import (
+    MANIFEST,
+    UNACCOUNTED,
+    current_edition,
+    delivery_state,
+    new_edition,
+    roll_forward,
+)
 from postloom.sinks.fixed_paths import SUPERSEDED, Handover
 from tests.support.events import recorded
 from tests.support.results import bag, stored
@@ -57,6 +65,29 @@ def test_files_and_tables_belong_to_one_run_at_every_stop(spark, out, monkeypatc
     roll_forward(spark, out)
     assert dict(stored(spark, out, "runs").select("file", "run").collect()) == files_of("new")
     assert sheets(out) == files_of("new") and archives(out) == [files_of("old")]
+    assert not current_edition(spark, out).has(UNACCOUNTED)
+
+
+def test_a_file_lost_during_a_stop_is_reported(spark, tmp_path, out, monkeypatch, caplog):
+    assert delivery_state(spark, out).isEmpty()
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_around(patch, "place", after=False)
+        run(spark, out, "new")
+    assert dict(delivery_state(spark, out).collect()) == dict.fromkeys(FILES["new"], "staged")
+    next(tmp_path.glob("*.staging-*/lease/3")).unlink()
+
+    assert bag(roll_forward(spark, out).read(UNACCOUNTED)) == bag([("lease/3",)])
+    assert "1 file(s) were imported or lost" in caplog.text
+    states = dict(delivery_state(spark, out).collect())
+    assert states == {"lease/2": "placed", "lease/3": "gone", "lease/4": "placed"}
+
+
+def test_a_foreign_file_with_a_name_in_another_encoding_is_retired(spark, out):
+    name = os.fsdecode("lease/i går/kjøretøy".encode("latin-1"))
+    Path(out, name).parent.mkdir(parents=True)
+    Path(out, name).write_text("foreign")
+    run(spark, out, "new")
+    assert sheets(out) == files_of("new") and archives(out) == [{name: "foreign"}]
 
 
 def test_the_next_run_finishes_a_stopped_one_first_and_loses_no_file(spark, out, monkeypatch):

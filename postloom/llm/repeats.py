@@ -184,7 +184,10 @@ def _shared_margins(
 
 
 def _bytes_beyond(block: Block, asked: pa.Table) -> pa.Table:
-    """Up to `reach` bytes beyond one end of each occurrence, and none outside its document."""
+    """Up to `reach` bytes beyond one end of each occurrence, and none outside its document.
+
+    Only the least and the greatest of each end leave the block.
+    """
     names = "offset", "first_offset", "low", "high", "side", "reach"
     offset, first_offset, low, high, side, reach = (asked[name].to_numpy() for name in names)
     edge = offset - first_offset + np.where(side < 0, low, high)
@@ -192,7 +195,9 @@ def _bytes_beyond(block: Block, asked: pa.Table) -> pa.Table:
     steps = ranges(np.zeros_like(lengths), lengths) * np.repeat(side, lengths)
     beyond = block.data[np.repeat(edge - (side < 0), lengths) + steps]
     columns = [*asked.select([*GROUP, "side"]).columns, binary_array(beyond, bounds_of(lengths))]
-    return pa.table(columns, schema=BEYOND)
+    ends = pa.table(columns, schema=BEYOND).group_by([*GROUP, "side"], use_threads=False)
+    extremes = (ends.aggregate([("bytes", extreme)]) for extreme in ("min", "max"))
+    return pa.concat_tables(table.rename_columns(BEYOND.names) for table in extremes)
 
 
 def _group_members(

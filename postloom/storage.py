@@ -9,6 +9,7 @@ from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar, copy_context
 from urllib.parse import quote
 
+from py4j.java_gateway import JavaClass
 from pyarrow import fs
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,7 +27,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        unresolved = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        unresolved = _java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
         self._files = unresolved.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(unresolved)
         self.uri: str = self._path.toString()
@@ -46,10 +47,17 @@ class Location:
         return self._files.exists(self._path)
 
     def entries(self) -> list[str]:
-        """The sorted names in this folder; none if the folder is absent."""
+        """The sorted names in this folder, fetched as one text; none if the folder is absent."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        found = self._files.listStatus(self._path)
+        paths = _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        text = _java_class(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in text.split("\0") if path)
+
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def paged_entries(self) -> Iterator[tuple[str, bool]]:
         """Each name in this folder and whether it is a folder, fetched a page at a time."""
@@ -95,6 +103,11 @@ class OwnFolder(Location):
         self._files.deleteOnExit(self._path)
 
 
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    """Find a class in one call. Spelled out with dots, each package would be sought as a class."""
+    return getattr(spark._jvm, name)
+
+
 def python_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path by which Python code, as in a task, reaches a `Location.uri`."""
     parts = URI_PARTS.fullmatch(uri)

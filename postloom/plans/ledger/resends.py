@@ -28,7 +28,8 @@ from postloom.storage import materialize, output_folder, scratch_scope
 # What a line says. A pass-on line has null in the columns that only lease lines have.
 LINE_CONTENT = [name for name in LEASE_SHEET.names if name != "invoice_no"]
 CODING = ("segment", "account", "unit_no", "process", "tax_code")
-# An invoice can be resent in any snapshot, so merging the ledger rewrites all of it, and is rare.
+# An invoice can be resent in any snapshot, so the ledger is one section. Its loads are large, and
+# this many may pile up before any are merged.
 LOADS_PER_MERGE = 36
 
 

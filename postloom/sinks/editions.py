@@ -23,7 +23,7 @@ no lock, which a killed run would leave behind, and no atomic operation of the f
 import json
 import logging
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -39,6 +39,7 @@ from postloom.sinks.fixed_paths import (
     Handover,
     manifest_of,
 )
+from postloom.sinks.merging import Parts, due_for_merging, weight_of
 from postloom.storage import (
     Location,
     OwnFolder,
@@ -53,10 +54,12 @@ from postloom.storage import (
 log = logging.getLogger(__name__)
 
 COMMITTED, PUBLISHED, DELIVERED = "_COMMITTED", "_PUBLISHED", "_DELIVERED"
-MANIFEST, UNACCOUNTED = "manifest", "unaccounted_files"
+MANIFEST, UNACCOUNTED, MERGED = "manifest", "unaccounted_files", "merged"
 EDITION_NAME = re.compile(r"edition-([0-9]{8})-\w+")
 # A record names this many of the editions before it, so a long history is read in few steps.
 EARLIER_PER_RECORD = 256
+# However many runs have appended to a table, it lies in no more folders than this.
+MOST_PARTS = 32
 # The version of an output folder in which no run has finished.
 NO_VERSION = ""
 
@@ -81,11 +84,12 @@ class Edition:
     def record(self) -> dict:
         """The `totals` of the run's tables, where its `routed` tables lie, and its `staging`.
 
-        `earlier` names the last editions that it builds on, newest first.
+        `earlier` names the last editions that it builds on, newest first. `appended` has the parts
+        of the tables that grow, and `needs` the editions in which each table's rows lie.
         """
         stored = next((name for name in (PUBLISHED, COMMITTED) if self.has(name)), None)
         text = stored and (self.folder / stored).read_text()
-        return {"totals": {}, "routed": {}} | json.loads(text or "{}")
+        return {"totals": {}, "routed": {}, "appended": {}, "needs": {}} | json.loads(text or "{}")
 
     def path(self, name: str) -> str:
         """Where a table or a set of files lies."""
@@ -106,6 +110,11 @@ class Edition:
             return read_parts(spark, schema or StructType.fromJson(route["schema"]), parts)
         return (spark.read.schema(schema) if schema else spark.read).parquet(self.path(table))
 
+    def parts(self, table: str) -> Parts:
+        """Where a growing table lies: as recorded, or else in this and every earlier edition."""
+        recorded = self.record["appended"].get(table)
+        return recorded or {f"{name}/{table}": 0 for name in sorted(_history(self))}
+
 
 @dataclass(frozen=True)
 class Draft(Edition):
@@ -143,6 +152,33 @@ class Draft(Edition):
         writes = (partial(self.write, *table) for table in tables.items())
         return dict(zip(tables, side_by_side(self.folder.spark, *writes)))
 
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table that `read_appended` reads, merging its newest parts when due.
+
+        The merge is part of this edition, so it takes effect in the same commit or not at all.
+        """
+        self.write(table, rows)
+        has_rows = table in self.record["appended"] or (self.base and self.base.has(table))
+        parts = (self.base.parts(table) if has_rows else {}) | self.as_part(table)
+        parts, due = due_for_merging(parts, MOST_PARTS)
+        if due:
+            self.write(f"{MERGED}/{table}", _read_under(self.folder.parent, due, rows.schema))
+            parts |= self.as_part(f"{MERGED}/{table}")
+        self.record["appended"][table] = parts
+        self.rely_on(table, parts)
+
+    def append_all(self, **tables: DataFrame) -> None:
+        """Append to tables that do not depend on each other side by side."""
+        side_by_side(self.folder.spark, *(partial(self.append, *table) for table in tables.items()))
+
+    def as_part(self, table: str, shared_by: int = 1) -> Parts:
+        """A table of this edition as a part of a larger one; several may share its weight."""
+        return {f"{self.name}/{table}": weight_of(self.folder / table) // max(shared_by, 1)}
+
+    def rely_on(self, table: str, parts: Iterable[str]) -> None:
+        """Note all parts in which a table lies, so that `spent_editions` leaves those out."""
+        self.record["needs"][table] = sorted({path.partition("/")[0] for path in parts})
+
     def write_routed(
         self,
         name: str,
@@ -203,6 +239,8 @@ def new_edition(
         record = draft.record
         earlier = [base.name, *base.record.get("earlier", ())] if base else []
         record["earlier"] = earlier[:EARLIER_PER_RECORD]
+        if base is not None:
+            record |= {kept: dict(base.record[kept]) for kept in ("appended", "needs")}
         with scratch_scope():
             yield draft
         if stamp is not None:
@@ -266,25 +304,42 @@ def read_appended(
 ) -> DataFrame:
     """All rows of a table to which the current edition, and each that it builds on, adds a part.
 
-    If one of those editions has been removed, this fails rather than return too few rows.
+    If one of its parts has been removed, this fails rather than return too few rows.
     """
-    root = Location(spark, output_dir)
-    return read_parts(spark, schema, [f"{root.uri}/{name}/{table}" for name in _history(root)])
+    edition = current_edition(spark, output_dir)
+    return _read_under(Location(spark, output_dir), edition.parts(table) if edition else (), schema)
+
+
+def spent_editions(spark: SparkSession, output_dir: str) -> list[str]:
+    """The earlier editions that hold no part of a keyed table, or of one that `append` keeps.
+
+    Their rows have been merged onwards, or their run was stopped. Their owner may remove them once
+    no query is still reading them. An output without such a table has none.
+    """
+    edition = current_edition(spark, output_dir)
+    if edition is None or not edition.record["needs"]:
+        return []
+    root, needed = edition.folder.parent, set().union(*edition.record["needs"].values())
+    earlier = (name[0] for name in _edition_names(root) if name[0] < edition.name)
+    return [f"{root.uri}/{name}" for name in earlier if name not in needed]
+
+
+def _read_under(root: Location, parts: Iterable[str], schema: StructType | str) -> DataFrame:
+    return read_parts(root.spark, schema, [f"{root.uri}/{path}" for path in parts])
 
 
-def _history(root: Location) -> Iterator[str]:
-    """The names of the current edition and of all that it builds on, newest first.
+def _history(edition: Edition) -> Iterator[str]:
+    """The names of an edition and of all that it builds on, newest first.
 
     An edition whose record does not name the `earlier` ones builds on all published ones below it.
     """
-    published = published_editions(root.spark, root.uri)
-    if (edition := next(published, None)) is None:
-        return
+    root = edition.folder.parent
     yield edition.name
     while earlier := edition.record.get("earlier"):
         yield from earlier
         edition = Edition(root / earlier[-1])
     if earlier is None:
+        published = published_editions(root.spark, root.uri)
         yield from (other.name for other in published if other.name < edition.name)
 
 

@@ -12,7 +12,15 @@ from pyspark.sql.types import StructType
 
 from postloom.operators.joins import lookup
 from postloom.operators.partitioning import measured
-from postloom.sinks.editions import Edition, current_edition, current_version, is_done, new_edition
+from postloom.sinks.editions import (
+    Draft,
+    Edition,
+    current_edition,
+    current_version,
+    is_done,
+    new_edition,
+)
+from postloom.sinks.merging import Parts, due_for_merging
 from postloom.storage import no_rows
 
 CHANGED_ROWS = "changed_rows"
@@ -28,9 +36,10 @@ class KeyedTable:
 
     Reading takes each key's rows from the newest load that has the key, which also makes a repeated
     load harmless. If `snapshot` is among the keys, each snapshot is a section of its own, and the
-    newest edition lists the loads of each. A section with more than `merge_after` loads is merged
-    into one, and no other is read or rewritten for that. If a key can have very many rows,
-    `salt_by` names a column that varies among them.
+    newest edition lists the loads of each. In a section with more than `merge_after` loads, the
+    newest are merged into one (see `merging`); its large older loads and all other sections are not
+    read or rewritten for that. If a key can have very many rows, `salt_by` names a column that
+    varies among them.
     """
 
     spark: SparkSession
@@ -85,12 +94,9 @@ class KeyedTable:
             names = {"sections": F.collect_set("snapshot")} if self._has_sections else {}
             stored = edition.write(CHANGED_ROWS, rows, totals=names)
             touched = sorted(edition.totals(CHANGED_ROWS).get("sections", [WHOLE_TABLE]))
-            for section in touched:
-                loads.setdefault(section, []).append(f"{edition.name}/{CHANGED_ROWS}")
-            if full := [section for section in touched if len(loads[section]) > self.merge_after]:
-                merged = self._newest(loads, full).sortWithinPartitions(*self.keys)
-                edition.write(MERGED_ROWS, merged)
-                loads.update({section: [f"{edition.name}/{MERGED_ROWS}"] for section in full})
+            load = edition.as_part(CHANGED_ROWS, len(touched))
+            loads |= self._merged(edition, {name: loads.get(name, {}) | load for name in touched})
+            edition.rely_on(CHANGED_ROWS, (path for parts in loads.values() for path in parts))
             (edition.folder / CONTENTS).write_text(json.dumps(contents))
         return stored
 
@@ -101,8 +107,22 @@ class KeyedTable:
     def _contents(self) -> dict:
         return _contents_of(current_edition(self.spark, self.folder))
 
+    def _merged(self, edition: Draft, loads: Mapping[str, Parts]) -> dict[str, Parts]:
+        """The loads of each section after the merges that are due, which one write makes."""
+        kept, due = {}, {}
+        for section, parts in loads.items():
+            kept[section], due[section] = due_for_merging(parts, self.merge_after)
+        if not (full := [section for section in loads if due[section]]):
+            return kept
+        edition.write(MERGED_ROWS, self._newest(due, full).sortWithinPartitions(*self.keys))
+        merged = edition.as_part(MERGED_ROWS, len(full))
+        return kept | {section: kept[section] | merged for section in full}
+
     def _newest(
-        self, loads: Mapping[str, list[str]], sections: Iterable[str], where: Column | str = "true"
+        self,
+        loads: Mapping[str, Iterable[str]],
+        sections: Iterable[str],
+        where: Column | str = "true",
     ) -> DataFrame:
         """The rows of these sections, each key's from the last load that has the key."""
         wanted = defaultdict(list)
@@ -129,6 +149,11 @@ class KeyedTable:
 
 
 def _contents_of(edition: Edition | None) -> dict:
+    """The `loads` and `sources` of a table. Loads that are listed without weights weigh nothing."""
     if edition is None:
         return {"loads": {}, "sources": []}
-    return json.loads((edition.folder / CONTENTS).read_text())
+    contents = json.loads((edition.folder / CONTENTS).read_text())
+    for section, parts in contents["loads"].items():
+        if isinstance(parts, list):
+            contents["loads"][section] = dict.fromkeys(parts, 0)
+    return contents

@@ -23,7 +23,8 @@ def load_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
 
     Rows with a bad cell go to `quarantined_rows`, and files with an unusable sheet are kept whole
     in `quarantined_files`. A batch publishes all its tables as one stamped edition, and is skipped
-    if it is replayed after that. Read the tables with `sinks.editions.read_appended`.
+    if it is replayed after that. Read the tables with `sinks.editions.read_appended`; the small
+    parts that batches leave are merged as they pile up.
     """
     spark = files.sparkSession
 
@@ -35,7 +36,7 @@ def load_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
             tables |= {LOAD_LOG: _load_log(scan), **workbooks.problems(scan)}
             damaged = batch.join(tables["unusable_sheets"], list(workbooks.FILE_KEY), "left_semi")
             with new_edition(spark, output_dir, stamp) as edition:
-                edition.write_all(**tables, quarantined_files=damaged)
+                edition.append_all(**tables, quarantined_files=damaged)
 
     catch_up(workbooks.delivered_files(files), output_dir, append)
     return read_appended(spark, output_dir, LOAD_LOG, LOAD_LOG_SCHEMA)

@@ -4,7 +4,8 @@ A group is a source within a language. Its distribution gives every kept term of
 smoothed share, so it is dense, but it is fixed by the sparse counts of the terms that occur. Two
 groups are compared from those alone: their sorted arrays of term ids and counts meet in one task, a
 galloping intersection finds the terms that both have, and all terms that neither has are priced at
-once. A large vocabulary is cut into shards, so no array outgrows a task.
+once. A large vocabulary is cut into shards, so no array outgrows a task. An array travels once for
+each partner, so it is packed first.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from postloom.llm.arrays import split_words, text_batches
 from postloom.llm.corpus import whole_text, workspace
 from postloom.llm.galloping import intersect
+from postloom.llm.sparse_counts import pack_counts, unpack_counts
 from postloom.llm.tallies import combined, document_counts
 from postloom.operators.joins import lookup
 from postloom.operators.partitioning import spread
@@ -169,7 +171,13 @@ def _groups(counts: DataFrame, terms_per_shard: int) -> DataFrame:
 
 
 def _sparse_arrays(cells: DataFrame, groups: DataFrame) -> DataFrame:
-    """For each group and shard: sorted `ids` and their `counts`, both empty if no term occurs."""
+    """For each group and shard, its packed `counts`, which are empty if no term occurs."""
+
+    @F.arrow_udf("binary")
+    def packed(shards: pa.Array) -> pa.Array:
+        columns = ((column.to_numpy() for column in shard.values.flatten()) for shard in shards)
+        return pa.array([pack_counts(*both) for both in columns], pa.binary())
+
     entries = cells.selectExpr(
         *groups.columns, "pmod(xxhash64(term_id), shards) AS shard", "(term_id, count) AS entry"
     )
@@ -177,8 +185,8 @@ def _sparse_arrays(cells: DataFrame, groups: DataFrame) -> DataFrame:
     return (
         entries.unionByName(blanks, allowMissingColumns=True)
         .groupBy(blanks.columns)
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-        .selectExpr(*blanks.columns, "entries.term_id AS ids", "entries.count AS counts")
+        .agg(F.collect_list("entry").alias("entries"))
+        .select(*blanks.columns, packed("entries").alias("counts"))
     )
 
 
@@ -212,7 +220,7 @@ def _price(smoothing: Smoothing, first: pa.Table, second: pa.Table) -> pa.Table:
     """
 
     def unpack(group: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
-        ids, counts = (group[name][0].values.to_numpy() for name in ("ids", "counts"))
+        ids, counts = unpack_counts(group["counts"][0].as_py())
         sizes = (group[name][0].as_py() for name in ("total", "terms"))
         shares = smoothing.shares(np.append(counts, 0), *sizes)
         return ids, shares[:-1], int(shares[-1])

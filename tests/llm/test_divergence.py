@@ -14,6 +14,7 @@ from postloom.llm.arrays import BATCH_BYTES
 from postloom.llm.divergence import Smoothing, source_divergence
 from postloom.llm.galloping import intersect
 from postloom.llm.queries import source_divergence_audit
+from postloom.llm.sparse_counts import pack_counts, unpack_counts
 from tests.llm.support import ODD_DOCUMENTS, bag, prose, with_clashing_columns
 from tests.support.events import recorded
 from tests.support.results import configured
@@ -79,6 +80,19 @@ def test_galloping_finds_exactly_the_common_values(size, other_size, sparseness,
     assert all(map(np.array_equal, intersect(first, second), expected))
 
 
+@settings(max_examples=200)
+@given(st.dictionaries(st.integers(-(2**63), 2**63 - 1), st.integers(0, 2**63 - 1)))
+def test_packed_counts_come_back_exactly_and_sorted(counts):
+    packed = pack_counts(*(np.fromiter(side, np.int64) for side in (counts, counts.values())))
+    assert list(zip(*unpack_counts(packed))) == sorted(counts.items())
+
+
+def test_a_term_of_a_large_vocabulary_travels_in_under_two_bytes():
+    draw = np.random.default_rng(1)
+    ids = np.unique(draw.integers(0, 8, 100_000) << 33 | draw.integers(0, 500_000, 100_000))
+    assert len(pack_counts(ids, draw.zipf(2, len(ids)))) < 2 * len(ids)
+
+
 def test_the_audit_equals_dense_arithmetic_on_odd_and_long_rows(spark, tmp_path):
     longer_than_a_batch = prose(1, 1000) * (BATCH_BYTES // 5000)
     wordy = [("bb", "books", prose(n, 1000, "bb")) for n in range(50)]

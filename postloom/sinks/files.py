@@ -7,7 +7,7 @@ not hold up for millions of small documents.
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from itertools import count, groupby
+from itertools import batched, count, groupby
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -21,6 +21,8 @@ from postloom.operators.partitioning import spread
 from postloom.storage import Location, OwnFolder, materialize, observed, python_file_system
 
 WRITE_BUFFER_BYTES = 1 << 16
+# A task reports what it has written this many parts at a time, however many files it gets.
+PARTS_PER_REPORT = 10_000
 WRITTEN = pa.struct(
     {
         "path": pa.string(),
@@ -59,8 +61,8 @@ def write_files(
     folders = (drafts.uri, folder.uri)
     part_rows, write, join = form.part_rows, form.write, form.join
 
-    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        desk, written = _Desk(*folders), []
+    def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        desk = _Desk(*folders)
         for (file, part), group in groupby(_tuples(batches), itemgetter(0, 1)):
             tally = count()
             with desk.draft() as stream:
@@ -69,10 +71,13 @@ def write_files(
             records = next(tally)
             if part == 0 and records < part_rows:
                 desk.publish(file)
-                written.append((file, part, records, size, None))
+                yield file, part, records, size, None
             else:
-                written.append((file, part, records, size, desk.set_aside()))
-        yield pa.RecordBatch.from_struct_array(pa.array(written, WRITTEN))
+                yield file, part, records, size, desk.set_aside()
+
+    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for written in batched(write_each(batches), PARTS_PER_REPORT):
+            yield pa.RecordBatch.from_struct_array(pa.array(written, WRITTEN))
 
     def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         desk = _Desk(*folders)

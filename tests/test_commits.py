@@ -154,3 +154,10 @@ def test_one_write_routes_rows_to_tables_and_takes_their_totals(spark, tmp_path,
     assert bag(published.read("low")) == bag([(0,), (1,)])
     assert bag(published.read("high")) == bag((-n, n) for n in (2, 3, 4))
     assert published.read("none").columns == ["minus"] and published.read("none").isEmpty()
+
+
+def test_a_task_with_many_files_reports_them_all_in_pages(spark, out, monkeypatch):
+    monkeypatch.setattr("postloom.sinks.files.PARTS_PER_REPORT", 2)
+    paths = [f"lease/{number}" for number in range(25)]
+    run(spark, out, "new", paths)
+    assert sheets(out) == dict.fromkeys(paths, "new")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.functions.amounts import total, totals
+from postloom.operators.heavy_keys import KeySummary
 from postloom.operators.joins import lookup
 from postloom.operators.ordering import ranked
 from postloom.operators.partitioning import measured
@@ -105,11 +106,15 @@ def _scores(departures: DataFrame) -> DataFrame:
 def _with_sums(
     rows: DataFrame, source: DataFrame, measures: Sequence[str], *detail: str
 ) -> DataFrame:
-    """Add `own_<measure>` and `all_<measure>`: its sums over the row's `PEERS` in `source`."""
+    """Add `own_<measure>` and `all_<measure>`: its sums over the row's `PEERS` in `source`.
+
+    Both have the same keys, so hot ones are sought in the stored `source` and no join runs twice.
+    """
+    summary = KeySummary(source, "invoice_no")
     for level, peers in PEERS.items():
         sums = [F.expr(f"double(sum(CAST({m} AS {EXACT}))) AS {level}_{m}") for m in measures]
         keys = [*peers, *detail]
-        rows = lookup(rows, measured(source.groupBy(*keys).agg(*sums)), keys, salt_by="invoice_no")
+        rows = lookup(rows, measured(source.groupBy(*keys).agg(*sums)), keys, salt_by=summary)
     return rows
 
 

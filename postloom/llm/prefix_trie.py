@@ -1,8 +1,8 @@
 """The trie of all conversations' prefixes, which shows what a shared prefix cache would save.
 
 Each conversation becomes a path of fixed-width steps, one for each turn. Sorted by path, the
-members of any node are neighbours. Some conversations serve as splitters and cut that order into
-shards. A node that reaches over a cut must lie on the splitter's path, so the trie of the
+members of any node are neighbours. The openings of some paths serve as splitters and cut that order
+into shards. A node that reaches over a cut must lie on the splitter's path, so the trie of the
 splitters, the skeleton, holds all such nodes. It is broadcast. Each shard finishes every other node
 by itself, and gives partial sums for the skeleton's nodes, which one aggregation adds up.
 
@@ -211,19 +211,27 @@ def _weight() -> Column:
 
 
 def _splitters(paths: DataFrame, weight: int, turns_per_shard: int) -> list[tuple[bytes, int]]:
-    """The first path and id of each shard but the first, in order; every core gets a shard.
+    """The path and id at which each shard but the first begins, in order; every core gets a shard.
 
-    They come from a sample in proportion to weight. Any splitters give the same trie, so if their
-    paths exceed `SKELETON_TURNS`, the longest are left out, and their shards are merged.
+    They come from a sample in proportion to weight. A path is kept only as far as the step that
+    parts it from the draw before, so long conversations make no long splitters. Any splitters give
+    the same trie, so if they still exceed `SKELETON_TURNS`, the longest are left out, and their
+    shards are merged.
     """
     cores = paths.sparkSession.sparkContext.defaultParallelism
     per_shard = min(turns_per_shard, weight // cores + 1)
     stride = max(per_shard // DRAWS_PER_SHARD, 1)
-    stands_for = F.greatest(_weight(), F.lit(stride))
+    stands_for, in_order = F.greatest(_weight(), F.lit(stride)), Window.orderBy("path", "conv_id")
+    step = STEP.itemsize
+    parting = F.expr(f"""array_position(transform(
+        sequence(1, length(path) + 1, {step}),
+        n -> n > length(path) OR substr(path, n, {step}) != substr(before, n, {step})), true)""")
     chosen = (
         paths.where(F.pmod(F.xxhash64(*SEGMENT), F.lit(stride)) < _weight())
-        .withColumn("through", F.sum(stands_for).over(Window.orderBy("path", "conv_id")))
+        .withColumn("through", F.sum(stands_for).over(in_order))
+        .withColumn("before", F.coalesce(F.lag("path").over(in_order), F.lit(b"")))
         .where(F.col("through") % per_shard < stands_for)
+        .withColumn("path", F.substr("path", F.lit(1), parting.cast("int") * step))
         .withColumn("spent", F.sum(_weight()).over(Window.orderBy(_weight(), *SEGMENT)))
         .where(F.col("spent") <= SKELETON_TURNS)
     )
@@ -288,7 +296,7 @@ def _finish(skeleton: Broadcast, rows: pa.Table) -> pa.Table:
 
     bone, goes_on = np.full(len(node), -1), np.zeros(len(node), bool)
     if shard > 0:
-        bone[: opened[1]] = bones[shard - 1]
+        bone[: len(bones[shard - 1])] = bones[shard - 1]
     if shard < len(splitters):
         at_the_cut = pa.array([rows["path"][-1].as_py(), splitters[shard][0]])
         goes_on = (beyond == len(ids)) & (depth <= _shared_depths(*_steps(at_the_cut))[1])

@@ -16,7 +16,7 @@ from postloom.llm.near_duplicates import near_duplicate_classes
 from postloom.llm.packing import best_fit, cut_pieces
 from postloom.llm.repeats import remove_repeats, repeat_groups
 from postloom.llm.sanitization import sanitize
-from postloom.llm.secrets import BASE_RULES, find_secrets
+from postloom.llm.secrets import BASE_RULES, FORMAT_RULES, find_secrets
 from postloom.llm.token_counts import count_tokens
 from postloom.llm.token_files import read_token_files, with_checksums, write_token_files
 from postloom.llm.urls import UrlRule, judge_urls, url_path
@@ -141,8 +141,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """List each document's secrets, with counts and a digest of those that the base rules find."""
-    found = find_secrets(read_table(spark, folder, "documents"))
+    """List each document's secrets, with counts and a digest of those that the base rules find.
+
+    A base span is the whole match, so that of an assignment starts at its name.
+    """
+    rules = [*(rule._replace(whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
+    found = find_secrets(read_table(spark, folder, "documents"), rules)
     return _span_report(found, [rule.kind for rule in BASE_RULES])
 
 

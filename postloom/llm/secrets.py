@@ -29,13 +29,14 @@ class SecretRule(NamedTuple):
     """The `group` of a match of `pattern` is a secret if it has at least `min_length` characters.
 
     The pattern is a Java regular expression that cannot match the empty string, and the group is
-    the whole match or its end.
+    the whole match or its end. The span is that group, or with `whole_match` all of the match.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -69,10 +70,10 @@ def find_secrets(
 ) -> DataFrame:
     """`doc_id` and `spans` for each row, repeated or not, optionally from a stored `trigram_index`.
 
-    A span is the secret itself, without any name before it: `start` and `end` (exclusive) in code
-    points, the number of its `rule` and its `kind`. Each rule takes its leftmost matches that do
-    not overlap, in a text of any length. Spans are sorted by start and then by rule, and a null or
-    empty text has none.
+    A span is the secret, with the name before it only if its rule takes the `whole_match`: `start`
+    and `end` (exclusive) in code points, the number of its `rule` and its `kind`. Each rule takes
+    its leftmost matches that do not overlap, in a text of any length. Spans are sorted by start and
+    then by rule, and a null or empty text has none.
     """
     return _scanned(docs, rules, index).select("row.doc_id", "spans")
 
@@ -122,11 +123,12 @@ def _spans(number: int, rule: SecretRule) -> Column:
     values = lengths(F.regexp_extract_all("text", F.lit(rule.pattern), rule.group))
     ends = _running(F.zip_with(lengths(F.split("text", rule.pattern)), matches, add), add)
     # The piece after the last match leaves an entry of nulls, which the filter drops.
-    found = F.arrays_zip(ends.alias("end"), values.alias("length"))
+    found = F.arrays_zip(ends.alias("end"), values.alias("length"), matches.alias("whole"))
+    covered = "whole" if rule.whole_match else "length"
     return F.transform(
         F.filter(found, lambda match: match["length"] >= rule.min_length),
         lambda match: F.struct(
-            (match["end"] - match["length"]).alias("start"),
+            (match["end"] - match[covered]).alias("start"),
             F.lit(number).alias("rule"),
             F.lit(rule.kind).alias("kind"),
             match["end"].alias("end"),

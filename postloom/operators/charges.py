@@ -1,6 +1,7 @@
 """Sum invoice lines into charges. A line with a null in a grouping column is left out."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from postloom.books import Books, scope_of
 from postloom.functions.amounts import totals
 from postloom.functions.periods import prepaid_prefix
 from postloom.operators.accounts import attach_account_keys, code_key, is_complete, line_counts
-from postloom.operators.cost_centers import attach_unit, attach_unit_to_few
+from postloom.operators.cost_centers import attach_unit, attach_unit_to_few, units_fit_broadcast
 from postloom.operators.heavy_keys import KeySummary
 from postloom.operators.invoice_blocks import InvoiceBlocks
-from postloom.operators.joins import lookup
-from postloom.operators.partitioning import gathered
+from postloom.operators.joins import LOT, lookup
+from postloom.operators.narrowing import with_short_codes
+from postloom.operators.partitioning import fits_broadcast, gathered
 from postloom.operators.projections import all_filled
 
 # What a line needs in order to be posted, each with the reason given when it is missing.
@@ -81,23 +83,34 @@ def cut_invoices(
     return InvoiceBlocks.of(summary, code, across_deliveries)
 
 
-def placed_lines(books: Books, summary: KeySummary | None = None) -> DataFrame:
+def placed_lines(
+    books: Books, summary: KeySummary | None = None, in_lots: bool = False
+) -> DataFrame:
     """Every line with its `run_date`, `prepaid` flag and `unit_no`; null where there is none.
 
     This is the one join of the lines with a table that grows. A job that needs it more than once
-    stores their `sum_by_code` or their `line_outcomes`.
+    stores their `line_outcomes` or their `sum_by_code`. For the latter, ask for them `in_lots`: if
+    the join has to shuffle the lines, they are then summed where it has put them.
     """
     dated = flag_prepaid(books.lines, books.listing, "left")
-    return attach_unit(dated, books.cost_centers, summary)
+    place = partial(attach_unit, cost_centers=books.cost_centers, summary=summary)
+    if units_fit_broadcast(books.cost_centers):
+        return place(dated)
+    # Joining a mapping that is too large to broadcast would scatter the lots again.
+    in_lots = in_lots and fits_broadcast(books.mapping)
+    return with_short_codes(dated, books.mapping, partial(place, in_lots=in_lots))
 
 
 def sum_by_code(placed: DataFrame) -> DataFrame:
     """Merge the placed lines, or earlier sums of them, that any mapping treats alike.
 
-    Each sum has the `line_count` and the first `row_no` of its lines.
+    Each sum has the `line_count` and the first `row_no` of its lines. Lines that come in lots are
+    merged within each lot, which takes no shuffle and leaves the rest to `sum_charges`.
     """
     keys = [*REQUIRED_VALUES, "prepaid", "run_date", *scope_of(placed), "feed"]
-    return placed.groupBy(*keys).agg(*line_counts(placed), *totals("billed_net", "vat"))
+    if LOT in placed.columns:
+        keys.append(LOT)
+    return placed.groupBy(*keys).agg(*line_counts(placed), *totals("billed_net", "vat")).drop(LOT)
 
 
 def coded_lines(placed: DataFrame, mapping: DataFrame) -> DataFrame:

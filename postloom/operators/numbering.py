@@ -25,12 +25,17 @@ def number_lines(charges: DataFrame, blocks: InvoiceBlocks) -> DataFrame:
     return numbered.withColumn("line_no", F.expr("int(rows_before + 1)")).drop("rows_before")
 
 
-def _number(charges: DataFrame, together: Sequence[str]) -> DataFrame:
-    """Place each charge as a part of its own. The sort key is built after the shuffle.
+def dealt_for_numbering(rows: DataFrame, together: Sequence[str]) -> DataFrame:
+    """The rows in the partitions in which they are numbered. Spark does not repeat this shuffle.
 
-    That shuffle ignores `feed`: a window leaves out a constant column, and would shuffle again.
+    It ignores `feed`: a window leaves out a constant column, and would shuffle again.
     """
-    parts = charges.repartition(*(name for name in together if name != "feed")).withColumns(
+    return rows.repartition(*(name for name in together if name != "feed"))
+
+
+def _number(charges: DataFrame, together: Sequence[str]) -> DataFrame:
+    """Place each charge as a part of its own. The sort key is built after the shuffle."""
+    parts = dealt_for_numbering(charges, together).withColumns(
         {
             "line_order": line_order(),
             "part_rows": F.lit(1),

@@ -26,7 +26,9 @@ from postloom.operators.charges import (
 )
 from postloom.operators.heavy_keys import KeySummary
 from postloom.operators.invoice_blocks import InvoiceBlocks, line_order
-from postloom.operators.numbering import number_lines
+from postloom.operators.joins import lookup
+from postloom.operators.narrowing import shared_values_first
+from postloom.operators.numbering import dealt_for_numbering, number_lines
 from postloom.operators.partitioning import gathered
 from postloom.rules import DEFAULT_RULES, PostingRules
 
@@ -128,11 +130,25 @@ def balance(
 def post_placed(
     placed: DataFrame, mapping: DataFrame, rules: PostingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The postings for a stored table of placed lines, or of their `sum_by_code`."""
+    """The postings for a stored table of placed lines, or of their `sum_by_code`.
+
+    An ordinary invoice is shuffled once, to be summed and numbered in the same task. The rows of a
+    large one may all belong to a single charge, so they are summed before they meet.
+    """
     mapping = with_account_keys(mapping)
     code = partial(coded_lines, mapping=mapping)
     blocks = InvoiceBlocks.of(KeySummary(gathered(placed), "row_no"), code)
-    return balance(sum_charges(code(placed)), mapping, blocks, rules)
+
+    def post_whole(coded: DataFrame) -> DataFrame:
+        dealt = dealt_for_numbering(shared_values_first(coded), blocks.keys)
+        return balance(sum_charges(dealt), mapping, InvoiceBlocks(blocks.keys), rules)
+
+    if blocks.cuts is None:
+        return post_whole(code(placed))
+    ordinary, large = (
+        code(lookup(placed, blocks.cuts, blocks.keys, how)) for how in ("left_anti", "left_semi")
+    )
+    return post_whole(ordinary).union(balance(sum_charges(large), mapping, blocks, rules))
 
 
 def numbered_charges(

@@ -1,9 +1,9 @@
-"""A stored table in which a load replaces all rows of the keys that it has."""
+"""Stored tables in which a load replaces all rows of the keys that it has, or adds to them."""
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postloom.operators.joins import lookup
-from postloom.operators.partitioning import measured
+from postloom.operators.partitioning import fits_broadcast, measured
+from postloom.operators.sieve import listed_rows
 from postloom.sinks.editions import (
     Draft,
     Edition,
@@ -114,7 +115,8 @@ class KeyedTable:
             kept[section], due[section] = due_for_merging(parts, self.merge_after)
         if not (full := [section for section in loads if due[section]]):
             return kept
-        edition.write(MERGED_ROWS, self._newest(due, full).sortWithinPartitions(*self.keys))
+        rows = self._compacted(self._newest(due, full))
+        edition.write(MERGED_ROWS, rows.sortWithinPartitions(*self.keys))
         merged = edition.as_part(MERGED_ROWS, len(full))
         return kept | {section: kept[section] | merged for section in full}
 
@@ -124,7 +126,7 @@ class KeyedTable:
         sections: Iterable[str],
         where: Column | str = "true",
     ) -> DataFrame:
-        """The rows of these sections, each key's from the last load that has the key."""
+        """The rows of these sections that no later load has replaced."""
         wanted = defaultdict(list)
         for section in sections:
             for path in loads.get(section, []):
@@ -139,13 +141,37 @@ class KeyedTable:
         if not wanted:
             return no_rows(self.spark, self.schema)
         rows = reduce(DataFrame.union, (load(*numbered) for numbered in enumerate(sorted(wanted))))
-        if len(wanted) == 1:
-            return rows.drop("load")
+        return (rows if len(wanted) == 1 else self._in_force(rows)).drop("load")
+
+    def _in_force(self, rows: DataFrame) -> DataFrame:
+        """Each key's rows from its last `load`. Of keys with many rows, only the keys travel."""
         version = [*self.keys, "load"]
         newest = F.max("load").over(Window.partitionBy(*self.keys))
         versions = rows.select(*version).distinct().withColumn("newest", newest)
         replaced = measured(versions.where("load < newest"))
-        return lookup(rows, replaced, version, "left_anti", self.salt_by).drop("load")
+        if self.salt_by is None or fits_broadcast(replaced):
+            return lookup(rows, replaced, version, "left_anti")
+        return listed_rows(rows, measured(versions.where("load = newest")), version, self.salt_by)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+@dataclass(frozen=True)
+class SummedTable(KeyedTable):
+    """A table of partial sums, in which a load adds to the rows of its keys and replaces none.
+
+    So a load never has to repeat earlier rows. It always needs a `stamp`, as it would count twice
+    otherwise. Loads that are merged go through `add_up`, which keeps the parts of each sum few.
+    """
+
+    add_up: Callable[[DataFrame], DataFrame] = field(kw_only=True)
+
+    def _in_force(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return self.add_up(rows)
 
 
 def _contents_of(edition: Edition | None) -> dict:

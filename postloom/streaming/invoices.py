@@ -9,12 +9,12 @@ from postloom.books import Books, invoice_key
 from postloom.functions.amounts import is_large_residual, total, totals, vat_rate
 from postloom.operators.accounts import without_mapping
 from postloom.operators.charges import REQUIRED_VALUES, placed_lines, sum_by_code
-from postloom.operators.joins import lookup
 from postloom.operators.postings import post_placed
 from postloom.operators.projections import all_filled
+from postloom.operators.sieve import listed_rows
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.schemas import POSTINGS_SCHEMA, TOTAL
-from postloom.sinks.keyed_table import KeyedTable
+from postloom.sinks.keyed_table import KeyedTable, SummedTable
 from postloom.storage import materialize, observed
 from postloom.streaming.batches import catch_up, keep_table
 
@@ -22,25 +22,26 @@ from postloom.streaming.batches import catch_up, keep_table
 def keep_postings(books: Books, output_dir: str, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
     """Keep the table `postings` balanced for books whose `lines` are a stream.
 
-    A late line can change its invoice's sums, numbering, segment and rounding line. So a batch is
-    added to the stored `sums` per charge code of the invoices that it touches, and those are posted
-    anew. The sums are kept in a table rather than as stream state, because reposting needs all of
-    an invoice's sums, and so that a batch has to meet only the vouchers of its own snapshots.
+    A late line can change its invoice's sums, numbering, segment and rounding line. So a batch adds
+    its own sums per charge code to `batch_sums`, and the invoices that it touches are posted anew.
+    The sums are kept in a table rather than as stream state, because reposting needs all of an
+    invoice's sums, and so that a batch has to meet only the vouchers of its own snapshots. Running
+    `sums` that an earlier version has left in the folder still count.
     """
     spark, invoice = books.lines.sparkSession, invoice_key(books.lines)
     schema = sum_by_code(placed_lines(books)).schema
-    sums = KeyedTable(spark, f"{output_dir}/sums", schema, invoice, "row_no")
+    carried = KeyedTable(spark, f"{output_dir}/sums", schema, invoice, "row_no")
+    sums = SummedTable(spark, f"{output_dir}/batch_sums", schema, invoice, add_up=sum_by_code)
     postings = KeyedTable(spark, f"{output_dir}/postings", POSTINGS_SCHEMA, invoice, "line_no")
 
     def repost(batch: DataFrame, stamp: str) -> None:
         arrived, seen = observed(batch.select(*invoice).distinct(), names=F.collect_set("snapshot"))
         arrived, snapshots = materialize(arrived), sorted(seen.get["names"])
-        placed = placed_lines(replace(books, lines=batch).only(snapshots))
-        added = placed.where(all_filled(["run_date", *REQUIRED_VALUES]))
-        added = added.withColumn("line_count", F.lit(1)).select(*schema.names)
-        touched = lookup(sums.read_snapshots(snapshots), arrived, invoice, "left_semi", "row_no")
-        stored = sums.upsert(sum_by_code(touched.unionByName(added)), stamp)
-        postings.upsert(post_placed(stored, books.mapping, rules))
+        placed = placed_lines(replace(books, lines=batch).only(snapshots), in_lots=True)
+        sums.upsert(sum_by_code(placed.where(all_filled(["run_date", *REQUIRED_VALUES]))), stamp)
+        stored = sums.read_snapshots(snapshots).union(carried.read_snapshots(snapshots))
+        touched = listed_rows(stored, arrived, invoice, "row_no")
+        postings.upsert(post_placed(touched, books.mapping, rules))
 
     catch_up(books.lines, output_dir, repost)
     return postings.read()

@@ -28,6 +28,12 @@ class EventLog(list):
         updates = (update for task in self._tasks() for update in task["Task Info"]["Accumulables"])
         return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
 
+    def rows_shuffled(self) -> int:
+        return self._shuffled("Shuffle Records Written")
+
+    def bytes_shuffled(self) -> int:
+        return self._shuffled("Shuffle Bytes Written")
+
     def jobs(self) -> int:
         return sum(event["Event"] == "SparkListenerJobStart" for event in self)
 
@@ -50,6 +56,9 @@ class EventLog(list):
         large = (tasks for tasks in stages.values() if tasks.total() >= of_at_least)
         return max(max(tasks.values()) / tasks.total() for tasks in large)
 
+    def _shuffled(self, figure: str) -> int:
+        return sum(task["Task Metrics"]["Shuffle Write Metrics"][figure] for task in self._tasks())
+
     def _tasks(self) -> Iterator[dict]:
         return (event for event in self if "Task Metrics" in event)
 

@@ -23,6 +23,7 @@ from postloom.operators.invoice_blocks import line_order
 from postloom.operators.joins import lookup
 from postloom.operators.numbering import number_lines
 from postloom.operators.postings import residuals, with_net
+from postloom.operators.screening import screen_for_rejects
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.sinks.editions import new_edition
 from postloom.sources.tables import Tables
@@ -39,7 +40,8 @@ def rejected_lines(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     books = Tables(spark, input_dir).books()
     with new_edition(spark, output_folder(spark, output_dir, "rejected_lines")) as edition:
-        lines = edition.write("rejected", rejected(placed_lines(books), books.mapping))
+        books, summary = screen_for_rejects(books)
+        lines = edition.write("rejected", rejected(placed_lines(books, summary), books.mapping))
     return lines.select(*LINE, "cost_center_key", "billed_net", "vat", "reason")
 
 

@@ -9,6 +9,7 @@ from postloom.feeds import LEASE
 from postloom.operators.charges import placed_lines, sum_by_code
 from postloom.operators.joins import LOT
 from postloom.operators.partitioning import ROWS_PER_KEY_SETTING
+from postloom.plans.audit.invoices import rejected_lines
 from postloom.plans.statements import statement
 from postloom.sinks.keyed_table import KeyedTable, SummedTable
 from postloom.sources.tables import Inbox, Tables
@@ -112,3 +113,13 @@ def test_partial_sums_count_once_and_are_added_up_when_merged(spark, out):
     for net in (1, 2, 2, 4, 8):
         table.upsert(spark.createDataFrame([("s", net)], schema), f"LOAD_{net}")
     assert bag(table.read()) == bag([("s", 7), ("s", 8)])
+
+
+def test_sound_lines_stay_where_they_are_read(spark, fleet_dir, padded_dir, tmp_path):
+    with recorded(spark, tmp_path) as log:
+        rejected_lines(spark, fleet_dir).collect()
+    assert log.rows_shuffled() < LINES / 4
+
+    with configured(spark, HOT_KEYS):
+        found = bag(rejected_lines(spark, padded_dir))
+    assert found == bag(run_sql(statement("audit/rejected_lines"), padded_dir))

@@ -14,7 +14,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -38,7 +38,8 @@ from postloom.llm.fragments import (
 )
 from postloom.llm.suffix_array import maximal_repeats, with_own_window
 from postloom.operators.joins import lookup
-from postloom.operators.partitioning import spread
+from postloom.operators.partitioning import spread, stored_spread
+from postloom.operators.sieve import listed_rows
 from postloom.storage import materialize
 
 CROWDED_FRAGMENTS = 4096
@@ -57,8 +58,13 @@ PIECES = pa.schema(
     }
 )
 MEMBERS = pa.schema({**PIECE, "shift": pa.int64(), **GROUP})
+# The bytes just before and after an occurrence are -1 where its document has none.
 OCCURRENCES = pa.schema(
-    {**GROUP, "block": pa.int64(), "offset": pa.int64(), "doc_id": pa.int64(), "start": pa.int64()}
+    {
+        **GROUP,
+        **dict.fromkeys(["block", "offset", "doc_id", "start"], pa.int64()),
+        **dict.fromkeys(["byte_before", "byte_after"], pa.int16()),
+    }
 )
 # One end of a group: its `side`, -1 or 1, and the bytes beyond it at one occurrence, read outwards.
 BEYOND = pa.schema({**GROUP, "side": pa.int32(), "bytes": pa.binary()})
@@ -98,16 +104,23 @@ def repeat_groups(
     as their occurrences can number the square of a text's length. Rows count as in
     `remove_repeats`, and a null, empty or shorter text is in no group.
     """
-    blocks, members = _group_members(docs, min_length, crowded_fragments, in_all_copies=True)
+    # Every step below reads the blocks again, so they are stored as those steps are partitioned.
+    in_place = partial(stored_spread, key="block")
+    blocks, members = _group_members(
+        docs, min_length, crowded_fragments, in_all_copies=True, keep_blocks=in_place
+    )
     occurrences = materialize(_by_block(blocks, members, min_length, _occurrences, OCCURRENCES))
     parts = occurrences.groupBy(*GROUP).agg(
         F.count("*").alias("occurrences"),
         F.expr("bit_xor(xxhash64(block, offset - first_offset)) AS distances"),
         F.expr("first_offset AS low"),
         F.expr("first_offset + length AS high"),
+        F.expr("min(byte_before) = greatest(max(byte_before), 0) AS low_open"),
+        F.expr("min(byte_after) = greatest(max(byte_after), 0) AS high_open"),
     )
+    ends = {"low_open": F.min_by("low_open", "low"), "high_open": F.max_by("high_open", "high")}
     with workspace(docs.sparkSession) as store:
-        chains = store(_chained(parts))
+        chains = store(_chained(parts, **ends))
         margins = _shared_margins(chains, occurrences, blocks, min_length, store)
         wholes = materialize(_chained(reduce(DataFrame.unionByName, margins, chains)))
     return lookup(occurrences, wholes, list(GROUP), "inner", salt_by="block").selectExpr(
@@ -119,20 +132,22 @@ def repeat_groups(
     )
 
 
-def _chained(parts: DataFrame) -> DataFrame:
+def _chained(parts: DataFrame, **figures: Column) -> DataFrame:
     """Join the spans from `low` to `high` that overlap and have the `SAME_PLACES`.
 
-    A chain keeps the `GROUP` of its first part, whose occurrences stand for its own.
+    A chain keeps the `GROUP` of its first part, whose occurrences stand for its own. `figures` are
+    further aggregates over its parts.
     """
     along = Window.partitionBy(SAME_PLACES).orderBy("low", "high")
     reached = F.max("high").over(along.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.coalesce(F.col("low") >= reached, F.lit(True))
     head = F.min(F.struct("first_offset", "length")).alias("head")
+    figures = {"low": F.min("low"), "high": F.max("high"), **figures}
     return (
         parts.withColumn("chain", F.sum(begins.cast("int")).over(along))
         .groupBy(*SAME_PLACES, "chain")
-        .agg(head, F.min("low").alias("low"), F.max("high").alias("high"))
-        .select(*SAME_PLACES, "head.*", "low", "high")
+        .agg(head, *(figure.alias(name) for name, figure in figures.items()))
+        .select(*SAME_PLACES, "head.*", *figures)
     )
 
 
@@ -141,18 +156,20 @@ def _shared_margins(
 ) -> Iterator[DataFrame]:
     """Tables of the chains, each widened at one end by bytes that all its occurrences have there.
 
-    A chain ends early where a stretch follows that occurs more often. The first step looks at one
-    byte, which settles most ends, and each further step reaches farther. An end has `room` only
-    until it meets the next chain of the same places, so no text is compared over and over.
+    A chain ends early where a stretch follows that occurs more often. Most ends are settled by the
+    one byte that their occurrences came with. For the open ones, each step reaches farther. An end
+    has `room` only until it meets the next chain of the same places, so no text is compared over
+    and over.
     """
     along = Window.partitionBy(SAME_PLACES).orderBy("low")
     gaps = {
         "before": F.col("low") - F.lag("high").over(along),
         "after": F.lead("low").over(along) - F.col("high"),
     }
-    ends = (
+    ends = store(
         chains.withColumns(gaps)
         .selectExpr("*", "stack(2, -1, before + 1, 1, after + 1) AS (side, room)")
+        .where("IF(side < 0, low_open, high_open)")
         .drop(*gaps)
     )
     # What the least and the greatest of some strings have in common, all of them have.
@@ -166,10 +183,11 @@ def _shared_margins(
         "high": F.expr("high + IF(side > 0, agreed, 0)"),
         "room": F.expr("room - agreed"),
     }
-    reach, end = 1, [*GROUP, "side"]
+    reach, end = REACH_GROWTH, [*GROUP, "side"]
     while not ends.isEmpty():
         wanted = ends.withColumn("reach", F.least("room", F.lit(reach)))
-        asked = store(lookup(occurrences, wanted, list(GROUP), "inner", salt_by="block"))
+        unsettled = listed_rows(occurrences, ends, list(GROUP), salt_by="block")
+        asked = store(lookup(unsettled, wanted, list(GROUP), "inner", salt_by="block"))
         holders = lookup(blocks, store(asked.select("block").distinct()), ["block"], "left_semi")
         common = (
             _by_block(holders, asked, window, _bytes_beyond, BEYOND)
@@ -201,12 +219,16 @@ def _bytes_beyond(block: Block, asked: pa.Table) -> pa.Table:
 
 
 def _group_members(
-    docs: DataFrame, window: int, crowded_fragments: int, in_all_copies: bool
+    docs: DataFrame,
+    window: int,
+    crowded_fragments: int,
+    in_all_copies: bool,
+    keep_blocks: Store = materialize,
 ) -> tuple[DataFrame, DataFrame]:
     """The blocks, and rows that say: each piece like this one holds that group at that shift."""
     with workspace(docs.sparkSession) as store:
         packed = texts(docs).mapInArrow(partial(pack_blocks, window), from_arrow_schema(BLOCKS))
-        blocks = materialize(packed)
+        blocks = keep_blocks(packed)
         shared = _shared_anchors(blocks, window, crowded_fragments, store)
         pieces = store(_by_block(blocks, shared, window, _distinct_pieces, PIECES))
         scan = partial(_scan, window=window, in_all_copies=in_all_copies)
@@ -391,7 +413,12 @@ def _occurrences(block: Block, members: pa.Table) -> pa.Table:
     document = block.document_at(offsets)
     in_document = [block.doc_ids.take(document), offsets - block.bounds[document]]
     in_block = [np.full(len(offsets), block.number), offsets]
-    return pa.table([*groups.columns, *in_block, *in_document], schema=OCCURRENCES)
+    low, high = block.bounds[document], block.bounds[document + 1]
+    around = [
+        np.where((low <= at) & (at < high), block.data.take(at, mode="clip").astype(np.int16), -1)
+        for at in (offsets - 1, offsets + groups["length"].to_numpy())
+    ]
+    return pa.table([*groups.columns, *in_block, *in_document, *around], schema=OCCURRENCES)
 
 
 def _cleaned(block: Block, members: pa.Table) -> pa.Table:

@@ -113,6 +113,19 @@ def test_a_long_repeat_is_one_group_with_all_its_occurrences(spark):
     assert sorted(row[1:] for row in groups) == [(len(passage), 5, n, n) for n in range(1, 6)]
 
 
+def test_texts_are_not_shuffled_to_find_and_widen_their_groups(spark, tmp_path):
+    dice, notice = random.Random(5), prose(7, 70, "cc")
+    article = f"{notice}{prose(8, 40)}{notice}"
+    docs = [(n, dice.randbytes(5_000).hex()) for n in range(60)]
+    docs += [(60, article), (61, article), (62, notice)]
+    with recorded(spark, tmp_path) as log:
+        found = repeat_groups(documents(spark, docs)).where("occurrences = 2").collect()
+
+    assert sorted(row[1:] for row in found) == [(len(article.encode()), 2, n, 0) for n in (60, 61)]
+    assert log.bytes_shuffled() < sum(len(text) for _, text in docs) * 3 / 4
+    assert not spark.catalog.listTables(pattern="scratch*")
+
+
 def windows_of(texts):
     """The occurrences, (id, start) each, of every 100 bytes."""
     windows = defaultdict(set)

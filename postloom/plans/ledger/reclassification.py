@@ -1,5 +1,7 @@
 """Restate lease postings when the accountants amend the mapping."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from postloom.feeds import LEASE
 from postloom.functions.amounts import totals
 from postloom.operators.accounts import amend_mapping, attach_accounts, with_account_keys
 from postloom.operators.charges import coded_lines, placed_lines, sum_by_code, sum_charges
+from postloom.operators.code_classes import merge_alike_codes
 from postloom.operators.postings import residuals, with_net
 from postloom.operators.projections import as_stored
 from postloom.rules import DEFAULT_RULES, PostingRules
@@ -26,8 +29,9 @@ def mapping_change_reclassification(
     """Merge the amendments into the lease mapping, and return the entries that move money to match.
 
     Publishes the amended `lease_accounts.parquet`, ready to take the input table's place. The
-    lines are summed by code once. Whole invoices are then worked out under both mappings, because
-    an amendment can also change which line comes first, and with it the rounding line's unit.
+    lines are summed once, together for the codes that both mappings treat alike. Whole invoices are
+    then worked out under both mappings, because an amendment can also change which line comes
+    first, and with it the rounding line's unit.
     """
     tables = Tables(spark, input_dir)
     books = tables.books([LEASE])
@@ -36,8 +40,10 @@ def mapping_change_reclassification(
         edition.write(f"{LEASE.mapping.table}.parquet", as_stored(merged, LEASE.mapping))
     amended = Tables(spark, edition.folder.uri).mapping(LEASE)
 
-    sums = materialize(sum_by_code(placed_lines(books)))
-    old = _posted_nets(sums, books.mapping, rules).toDF(*CODING, "old_net")
+    lines, original, amended = merge_alike_codes(books.lines, books.mapping, amended)
+    placed = placed_lines(replace(books, lines=lines, mapping=original), in_lots=True)
+    sums = materialize(sum_by_code(placed).drop("line_count", "row_no"))
+    old = _posted_nets(sums, original, rules).toDF(*CODING, "old_net")
     new = _posted_nets(sums, amended, rules).toDF(*CODING, "new_net")
     return (
         old.unionByName(new, allowMissingColumns=True)
@@ -51,7 +57,7 @@ def mapping_change_reclassification(
 def _posted_nets(sums: DataFrame, mapping: DataFrame, rules: PostingRules) -> DataFrame:
     """The `CODING` and net of every posting, rounding lines included, without numbering them."""
     mapping = with_account_keys(mapping)
-    charges = sum_charges(coded_lines(sums, mapping))
+    charges = materialize(sum_charges(coded_lines(sums, mapping)))
     own = ["snapshot", "unit_no", "string(account)", "string(process)", "net"]
     rounding = F.lit(rules.rounding_account), F.lit(rules.rounding_process)
     return (

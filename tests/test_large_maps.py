@@ -10,6 +10,7 @@ from postloom.operators.charges import placed_lines, sum_by_code
 from postloom.operators.joins import LOT
 from postloom.operators.partitioning import ROWS_PER_KEY_SETTING
 from postloom.plans.audit.invoices import rejected_lines
+from postloom.plans.ledger.reclassification import mapping_change_reclassification
 from postloom.plans.statements import statement
 from postloom.sinks.keyed_table import KeyedTable, SummedTable
 from postloom.sources.tables import Inbox, Tables
@@ -123,3 +124,13 @@ def test_sound_lines_stay_where_they_are_read(spark, fleet_dir, padded_dir, tmp_
     with configured(spark, HOT_KEYS):
         found = bag(rejected_lines(spark, padded_dir))
     assert found == bag(run_sql(statement("audit/rejected_lines"), padded_dir))
+
+
+def test_restating_sums_once_for_each_mapping(spark, fleet_dir, padded_dir, tmp_path):
+    with recorded(spark, tmp_path) as log:
+        mapping_change_reclassification(spark, fleet_dir).collect()
+    assert log.rows_shuffled() < 2 * LINES
+
+    with configured(spark, HOT_KEYS):
+        found = bag(mapping_change_reclassification(spark, padded_dir))
+    assert found == bag(run_sql(statement("ledger/mapping_change_reclassification"), padded_dir))

@@ -1,5 +1,7 @@
 """Follow each invoice from what was billed to what was posted."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from postloom.operators.charges import (
     summarize_lines,
     with_rejection_reason,
 )
+from postloom.operators.code_classes import merge_alike_codes
 from postloom.operators.invoice_blocks import line_order
 from postloom.operators.joins import lookup
 from postloom.operators.numbering import number_lines
@@ -61,14 +64,16 @@ def invoice_reconciliation(
     `excess_net` is money that was posted more than once, through a code with several mapping rows.
     """
     books = Tables(spark, input_dir).books()
-    sums = materialize(with_rejection_reason(sum_by_code(placed_lines(books)), books.mapping))
+    lines, mapping = merge_alike_codes(books.lines, books.mapping)
+    placed = placed_lines(replace(books, lines=lines, mapping=mapping), in_lots=True)
+    sums = materialize(with_rejection_reason(sum_by_code(placed), mapping).drop("row_no"))
     billed = sums.groupBy(*INVOICE).agg(
         F.sum("line_count").alias("line_count"),
         total("billed_net").alias("billed_net"),
         F.expr("sum(IF(reason IS NULL, 0, line_count)) AS rejected_count"),
         total("billed_net", where=F.isnotnull("reason")).alias("rejected_net"),
     )
-    posted = residuals(sum_charges(coded_lines(sums, books.mapping)), rules).selectExpr(
+    posted = residuals(sum_charges(coded_lines(sums, mapping)), rules).selectExpr(
         *INVOICE, "charge_rows + 1 AS posting_rows", "posted_net + residual AS posted_net"
     )
     status = (

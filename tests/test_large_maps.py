@@ -9,7 +9,7 @@ from postloom.feeds import LEASE
 from postloom.operators.charges import placed_lines, sum_by_code
 from postloom.operators.joins import LOT
 from postloom.operators.partitioning import ROWS_PER_KEY_SETTING
-from postloom.plans.audit.invoices import rejected_lines
+from postloom.plans.audit.invoices import invoice_reconciliation, rejected_lines
 from postloom.plans.ledger.reclassification import mapping_change_reclassification
 from postloom.plans.statements import statement
 from postloom.sinks.keyed_table import KeyedTable, SummedTable
@@ -134,3 +134,13 @@ def test_restating_sums_once_for_each_mapping(spark, fleet_dir, padded_dir, tmp_
     with configured(spark, HOT_KEYS):
         found = bag(mapping_change_reclassification(spark, padded_dir))
     assert found == bag(run_sql(statement("ledger/mapping_change_reclassification"), padded_dir))
+
+
+def test_reconciling_sums_lines_in_their_lots(spark, fleet_dir, padded_dir, tmp_path):
+    with recorded(spark, tmp_path) as log:
+        invoice_reconciliation(spark, fleet_dir).collect()
+    assert log.rows_shuffled() < 1.5 * LINES
+
+    with configured(spark, HOT_KEYS):
+        found = bag(invoice_reconciliation(spark, padded_dir))
+    assert found == bag(run_sql(statement("audit/invoice_reconciliation"), padded_dir))

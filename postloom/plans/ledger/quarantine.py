@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postloom.operators.charges import placed_lines, summarize_lines, with_rejection_reason
+from postloom.operators.charges import placed_lines, with_rejection_reason
 from postloom.operators.cost_centers import propose_units
 from postloom.operators.joins import lookup
 from postloom.operators.outcomes import line_outcomes, split_outcomes
 from postloom.operators.postings import post_placed, residuals
+from postloom.operators.screening import screen_for_rejects
 from postloom.operators.snapshots import DELIVERY
 from postloom.rules import DEFAULT_RULES, PostingRules
 from postloom.sinks.editions import new_edition
@@ -32,7 +33,8 @@ def quarantine_replay(
     tables = Tables(spark, input_dir)
     books = tables.books()
     with new_edition(spark, output_folder(spark, output_dir, "quarantine_replay")) as edition:
-        summary = summarize_lines(books.lines)
+        # Only an invoice with a line that lacks a unit can get a supplement. Those stay whole.
+        books, summary = screen_for_rejects(books, together=DELIVERY)
         outcomes = line_outcomes(placed_lines(books, summary), books.mapping)
         charges, rejected = split_outcomes(materialize(outcomes.sortWithinPartitions("outcome")))
         proposed = propose_units(rejected, tables.voucher(), summary)

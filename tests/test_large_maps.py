@@ -10,6 +10,7 @@ from postloom.operators.charges import placed_lines, sum_by_code
 from postloom.operators.joins import LOT
 from postloom.operators.partitioning import ROWS_PER_KEY_SETTING
 from postloom.plans.audit.invoices import invoice_reconciliation, rejected_lines
+from postloom.plans.ledger.quarantine import quarantine_replay
 from postloom.plans.ledger.reclassification import mapping_change_reclassification
 from postloom.plans.statements import statement
 from postloom.sinks.keyed_table import KeyedTable, SummedTable
@@ -144,3 +145,13 @@ def test_reconciling_sums_lines_in_their_lots(spark, fleet_dir, padded_dir, tmp_
     with configured(spark, HOT_KEYS):
         found = bag(invoice_reconciliation(spark, padded_dir))
     assert found == bag(run_sql(statement("audit/invoice_reconciliation"), padded_dir))
+
+
+def test_a_replay_moves_only_affected_invoices(spark, fleet_dir, padded_dir, tmp_path):
+    with recorded(spark, tmp_path) as log:
+        quarantine_replay(spark, fleet_dir).collect()
+    assert log.rows_shuffled() < LINES
+
+    with configured(spark, HOT_KEYS):
+        found = bag(quarantine_replay(spark, padded_dir))
+    assert found == bag(run_sql(statement("ledger/quarantine_replay"), padded_dir))

@@ -119,9 +119,12 @@ def coded_lines(placed: DataFrame, mapping: DataFrame) -> DataFrame:
     return attach_account_keys(placed.where(all_filled(needed)), mapping)
 
 
-def sum_charges(coded: DataFrame) -> DataFrame:
-    """Billed net and VAT per `charge_key`, from coded lines or from partial sums of them."""
-    return coded.groupBy(*charge_key(coded)).agg(*totals("billed_net", "vat"))
+def sum_charges(coded: DataFrame, within: Sequence[str] = (), *more: Column) -> DataFrame:
+    """Billed net and VAT per `charge_key`, from coded lines or from partial sums of them.
+
+    Rows that differ in a column of `within` are kept apart, and `more` are further aggregates.
+    """
+    return coded.groupBy(*charge_key(coded), *within).agg(*totals("billed_net", "vat"), *more)
 
 
 def by_account(books: Books) -> DataFrame:

@@ -15,13 +15,17 @@ def number_lines(charges: DataFrame, blocks: InvoiceBlocks) -> DataFrame:
     """Add `line_no` and the `INVOICE_FIGURES` to charges with a `net`.
 
     One window on invoice and block numbers all charges, an ordinary invoice being a single block.
-    If `blocks` takes all deliveries of an invoice together, only the last of them is kept.
+    If `blocks` takes all deliveries of an invoice together, only the last of them is kept. Charges
+    that lie in their blocks already come with `block`, and with `is_cut` where that is not null.
     """
     if blocks.cuts is None:
         numbered = _number(charges, blocks.keys)
     else:
-        numbered = _number(blocks.assign(charges), [*blocks.keys, "block"])
-        numbered = _across_blocks(numbered, blocks.assign(charges, "inner"), blocks.keys)
+        if "block" in charges.columns:
+            assigned, cut = charges.drop("is_cut"), charges.where("is_cut")
+        else:
+            assigned, cut = blocks.assign(charges), blocks.assign(charges, "inner")
+        numbered = _across_blocks(_number(assigned, [*blocks.keys, "block"]), cut, blocks.keys)
     return numbered.withColumn("line_no", F.expr("int(rows_before + 1)")).drop("rows_before")
 
 

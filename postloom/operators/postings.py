@@ -26,7 +26,7 @@ from postloom.operators.charges import (
 )
 from postloom.operators.heavy_keys import KeySummary
 from postloom.operators.invoice_blocks import InvoiceBlocks, line_order
-from postloom.operators.joins import lookup
+from postloom.operators.joins import LOT, lookup
 from postloom.operators.narrowing import shared_values_first
 from postloom.operators.numbering import dealt_for_numbering, number_lines
 from postloom.operators.partitioning import gathered
@@ -161,8 +161,10 @@ def numbered_charges(
     """
     books = replace(books, mapping=with_account_keys(books.mapping))
     summary = summarize_lines(books.lines)
-    charges = sum_charges(coded_lines(placed_lines(books, summary), books.mapping))
-    return _numbered(charges, books.mapping, cut_invoices(books, summary, latest_only), rules)
+    blocks = cut_invoices(books, summary, latest_only)
+    coded = coded_lines(placed_lines(books, summary, in_lots=True), books.mapping)
+    charges = _sum_lots(coded, blocks) if LOT in coded.columns else sum_charges(coded)
+    return _numbered(charges, books.mapping, blocks, rules)
 
 
 def entries(books: Books, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
@@ -198,6 +200,16 @@ def control_totals(rules: PostingRules = DEFAULT_RULES) -> dict[str, Column]:
     }
 
 
+def _sum_lots(coded: DataFrame, blocks: InvoiceBlocks) -> DataFrame:
+    """Sum charges with no shuffle of their own: in each lot, and then where they are numbered."""
+    parts = shared_values_first(sum_charges(coded, [LOT]).drop(LOT))
+    if blocks.cuts is None:
+        return sum_charges(dealt_for_numbering(parts, blocks.keys))
+    dealt = dealt_for_numbering(blocks.assign(parts), [*blocks.keys, "block"])
+    # A filter on `block` itself would move below the shuffle, which could then not be reused.
+    return sum_charges(dealt, ["block"], F.expr("count(block) > 0 AS is_cut"))
+
+
 def _numbered(
     charges: DataFrame, mapping: DataFrame, blocks: InvoiceBlocks, rules: PostingRules
 ) -> DataFrame:

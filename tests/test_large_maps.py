@@ -9,10 +9,11 @@ from postloom.feeds import LEASE
 from postloom.operators.charges import placed_lines, sum_by_code
 from postloom.operators.joins import LOT
 from postloom.operators.partitioning import ROWS_PER_KEY_SETTING
+from postloom.operators.postings import REPORT_COLUMNS, ledger, post
 from postloom.plans.audit.invoices import invoice_reconciliation, rejected_lines
 from postloom.plans.ledger.quarantine import quarantine_replay
 from postloom.plans.ledger.reclassification import mapping_change_reclassification
-from postloom.plans.statements import statement
+from postloom.plans.statements import over_common_views, statement
 from postloom.sinks.keyed_table import KeyedTable, SummedTable
 from postloom.sources.tables import Inbox, Tables
 from postloom.streaming.invoices import keep_postings
@@ -155,3 +156,19 @@ def test_a_replay_moves_only_affected_invoices(spark, fleet_dir, padded_dir, tmp
     with configured(spark, HOT_KEYS):
         found = bag(quarantine_replay(spark, padded_dir))
     assert found == bag(run_sql(statement("ledger/quarantine_replay"), padded_dir))
+
+
+@pytest.mark.parametrize("posting", [post, ledger])
+def test_charges_are_summed_without_a_shuffle_of_their_own(spark, fleet_dir, tmp_path, posting):
+    with recorded(spark, tmp_path) as log:
+        posting(Tables(spark, fleet_dir).books()).collect()
+    assert log.rows_shuffled() < 1.4 * LINES
+
+
+@pytest.mark.parametrize("settings", [{}, HOT_KEYS], ids=["whole invoices", "in blocks"])
+def test_charges_summed_in_lots_give_the_same_postings(spark, padded_dir, settings):
+    books = Tables(spark, padded_dir).books()
+    with configured(spark, settings):
+        postings, latest = bag(post(books)), bag(ledger(books).drop(*REPORT_COLUMNS))
+    assert postings == bag(run_sql(over_common_views("FROM postings"), padded_dir))
+    assert latest == bag(run_sql(statement("ledger/postings_upsert"), padded_dir))
